@@ -1,0 +1,49 @@
+"""Filling and tidying the raw layer. Tidying writes a new layer and leaves the old one alone."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlake.operators import bronze
+from cartlake.sources.lake import Lake
+from cartlake.sources.raw import FOLDER_COLUMNS, RawLayer
+
+_LEDGER_COLUMNS = {"message_id": "bigint", "folder": "string", "load_id": "string"}
+
+
+def backfill(lake: Lake, messages: DataFrame, load_id: str) -> DataFrame:
+    """Land an export of the topics in one batch, once, and record each message's ``folder``."""
+    routed = bronze.route(messages)
+    ledger = lake.append_table("backfill_ledger", _LEDGER_COLUMNS, ["load_id"])
+    lake.raw.append(routed, load_id)
+    entries = routed.withColumns({"folder": bronze.folder_path(), "load_id": F.lit(load_id)})
+    ledger.append(entries, load_id)
+    return ledger.read().where(F.col("load_id") == load_id).drop("load_id")
+
+
+def compact(objects: DataFrame, target: RawLayer) -> DataFrame:
+    """Copy many small files into few large ones per folder, changing no line.
+
+    Returns, per folder, the number of files before and the fingerprint of what was written.
+    """
+    target.append(bronze.lines_of(objects), "compaction")
+    before = bronze.with_folder(objects).groupBy(*FOLDER_COLUMNS).count()
+    after = bronze.folder_fingerprints(target.lines())
+    return before.join(after, list(FOLDER_COLUMNS)).withColumnsRenamed(
+        {"count": "files_before", "files": "files_after"}
+    )
+
+
+def refile(lines: DataFrame, target: RawLayer) -> DataFrame:
+    """Copy each line into the folder of its own event time, and count the lines per move.
+
+    This mends a layer from a consumer that filed whole batches under their first event.
+    """
+    routed = bronze.route(lines.withColumnsRenamed({"date": "old_date", "hour": "old_hour"}))
+    target.append(routed, "refiling")
+    moved = (F.col("old_date") != F.col("date")) | (F.col("old_hour") != F.col("hour"))
+    return (
+        routed.groupBy("topic", "old_date", "old_hour", "date", "hour")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("moved", moved)
+        .withColumnsRenamed({"date": "new_date", "hour": "new_hour"})
+    )
