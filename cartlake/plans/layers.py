@@ -3,19 +3,28 @@
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_messages, with_payload_fields
+from cartlake.session import concurrently
 from cartlake.sources.lake import SILVER_TABLE, Lake
-from cartlake.sources.tables import FIRST_LOAD, NULL_PARTITION, AppendTable, RevisedTable
+from cartlake.sources.tables import FIRST_LOAD, AppendTable, RevisedTable, append_together
 
 
 def set_aside(lake: Lake, rejected: DataFrame, load_id: str) -> None:
     """Store a load's rejects in the quarantine, once."""
-    lake.quarantine.append(rejected.withColumn("load_id", F.lit(load_id)), load_id)
+    lake.quarantine.append(_labelled(rejected, load_id), load_id)
+
+
+def append_screened(lake: Lake, table: AppendTable, screened: Screened, load_id: str) -> bool:
+    """Add a load to ``table`` together with its rejects to the quarantine, once."""
+    rejects = (lake.quarantine, _labelled(screened.rejected, load_id))
+    return append_together([rejects, (table, screened.accepted)], load_id)
 
 
 def append_silver(lake: Lake, screened: Screened, load_id: str) -> bool:
@@ -23,8 +32,7 @@ def append_silver(lake: Lake, screened: Screened, load_id: str) -> bool:
 
     Late events become new files in old partitions; no existing file is read or rewritten.
     """
-    set_aside(lake, screened.rejected, load_id)
-    return lake.silver.append(screened.accepted, load_id)
+    return append_screened(lake, lake.silver, screened, load_id)
 
 
 def create_silver(lake: Lake, screened: Screened) -> bool:
@@ -44,8 +52,7 @@ def append_widened(
     accepted, rejected = screen_messages(messages)
     added = {name: kind for name, (kind, _) in fields.items()}
     widened = replace(lake.silver, columns=lake.silver.columns | added)
-    set_aside(lake, rejected, load_id)
-    widened.append(with_payload_fields(accepted, fields), load_id)
+    append_screened(lake, widened, Screened(with_payload_fields(accepted, fields), rejected), load_id)
     widened.register()
     return widened
 
@@ -74,7 +81,8 @@ def create_missing(lake: Lake, screened: Screened) -> list[str]:
     """Create whichever of silver and the summaries do not exist, and return their names."""
     created = [SILVER_TABLE] if create_silver(lake, screened) else []
     lake.silver.register()
-    return created + [summary.table for summary in SUMMARIES if create_gold(lake, summary)]
+    built = concurrently(lake.spark, partial(create_gold, lake), SUMMARIES)
+    return created + [summary.table for summary in compress(SUMMARIES, built)]
 
 
 def rebuild_gold(lake: Lake, summary: Summary, dates: Collection[str], load_id: str = "") -> None:
@@ -96,13 +104,16 @@ def refresh(lake: Lake, screened: Screened, load_id: str) -> None:
     Repeating a refresh finishes whatever was left undone and adds nothing twice.
     """
     append_silver(lake, screened, load_id)
-    stale = [summary for summary in SUMMARIES if not gold_table(lake, summary).has_load(load_id)]
-    if not stale:
-        return
-    touched = screened.accepted.select("topic", F.col("date").cast("string")).distinct().collect()
-    for summary in stale:
+    touched = lake.silver.partitions_of(load_id)
+
+    def refresh_summary(summary: Summary) -> None:
         if gold_table(lake, summary).exists():
-            dates = {day or NULL_PARTITION for topic, day in touched if topic == summary.topic}
-            rebuild_gold(lake, summary, dates, load_id)
+            rebuild_gold(lake, summary, touched, load_id)
         else:
             create_gold(lake, summary)
+
+    concurrently(lake.spark, refresh_summary, SUMMARIES)
+
+
+def _labelled(rejected: DataFrame, load_id: str) -> DataFrame:
+    return rejected.withColumn("load_id", F.lit(load_id))

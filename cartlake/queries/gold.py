@@ -10,7 +10,7 @@ from cartlake.operators import dashboards
 from cartlake.operators.events import timed
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY, Summary
 from cartlake.operators.silver import screen_events
-from cartlake.plans.layers import backfill_gold, create_gold, create_silver, gold_table, refresh
+from cartlake.plans.layers import backfill_gold, create_gold, create_missing, gold_table, refresh
 from cartlake.plans.serving import DASHBOARDS, dashboard
 from cartlake.queries.loads import split_by_time
 from cartlake.queries.sql_inputs import WITH_EVENTS
@@ -50,9 +50,7 @@ def gold_incremental_refresh(
     """Refresh the summaries with the newest landings, and total each date before and after."""
     lake = Lake.scratch(spark)
     old, new = split_by_time(read_events(spark, data_dir), "landed_at", built_before)
-    create_silver(lake, screen_events(old))
-    for summary in SUMMARIES:
-        create_gold(lake, summary)
+    create_missing(lake, screen_events(old))
     keys = ["gold_table", "date"]
     before = checkpointed(_gold_totals(lake).select(*keys, F.col("events").alias("events_before")))
     refresh(lake, screen_events(new), built_before)

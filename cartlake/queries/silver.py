@@ -8,7 +8,13 @@ from cartlake.functions.columns import count_equal
 from cartlake.operators import silver
 from cartlake.operators.events import amount, timed
 from cartlake.plans import repairs, upserts
-from cartlake.plans.layers import append_silver, append_widened, create_silver, set_aside
+from cartlake.plans.layers import (
+    append_screened,
+    append_silver,
+    append_widened,
+    create_silver,
+    set_aside,
+)
 from cartlake.queries.bronze import lake_with_raw_files
 from cartlake.queries.loads import WEEKLY_CUTOFFS, split_by_time
 from cartlake.queries.sql_inputs import (
@@ -18,7 +24,7 @@ from cartlake.queries.sql_inputs import (
     WITH_MESSAGES,
     instant_sql,
 )
-from cartlake.schemas import ORDERS, PAYMENTS, SILVER_COLUMNS, USERS
+from cartlake.schemas import MESSAGE_COLUMNS, ORDERS, PAYMENTS, SILVER_COLUMNS, USERS
 from cartlake.session import checkpointed
 from cartlake.sources import catalog
 from cartlake.sources.dataset import read_events, read_table
@@ -112,9 +118,8 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and rejected messages apart, and return the rejected ones with the reason."""
     lake = Lake.scratch(spark, MESSAGE_LINEAGE)
     messages = read_table(spark, data_dir, "topic_messages")
-    accepted, rejected = silver.screen_messages(messages)
-    set_aside(lake, rejected, "export")
-    lake.append_table("accepted_messages", dict(messages.dtypes), ["topic"]).append(accepted, "export")
+    accepted = lake.append_table("accepted_messages", MESSAGE_COLUMNS, ["topic"])
+    append_screened(lake, accepted, silver.screen_messages(messages), "export")
     return lake.quarantine.read().select("message_id", "topic", "reason", "payload")
 
 

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,5 +73,15 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
+    """Run a few independent Spark jobs side by side, so that one's tail leaves no cores idle.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
+    return [future.result() for future in started]
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,12 +5,14 @@ table. Each table takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from cartlake.schemas import Columns, ddl
+from cartlake.session import concurrently
 from cartlake.sources import catalog
 from cartlake.sources.folders import Draft, Location
 
@@ -53,27 +55,12 @@ class AppendTable:
         return _read(reader, self.folder, paths, self.columns)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
-        """Add ``rows`` unless this load was added before. Returns whether it is new.
+        """Add ``rows`` unless this load was added before. Returns whether it is new."""
+        return append_together([(self, rows)], load_id)
 
-        The files are written to a hidden draft, recorded, and only then moved in. So no reader
-        ever meets the files of a failed task or job.
-        """
-        if self.has_load(load_id):
-            self.finish(load_id)
-            return False
-        with Draft(self.folder, "_draft-") as draft:
-            _clustered(rows.select(*self.columns), self.partition_by, self.sort_by).write.save(
-                draft.path, self.file_format, partitionBy=list(self.partition_by), **self.options
-            )
-        self._loads.write_record(f"{load_id}.json", {"draft": draft.name})
-        _move_contents(draft, self.folder)
-        draft.remove()
-        return True
-
-    def finish(self, load_id: str) -> None:
-        """Move in any files that a recorded load left behind when it was interrupted."""
-        draft = self._loads.read_record(f"{load_id}.json")["draft"]
-        _move_contents(self.folder / draft, self.folder)
+    def partitions_of(self, load_id: str) -> set[str]:
+        """The values of the first partition column that a load brought rows to."""
+        return set(self._loads.read_record(f"{load_id}.json")["partitions"])
 
     def register(self) -> None:
         """Enter the table and all its partitions in the catalog."""
@@ -87,6 +74,44 @@ class AppendTable:
     def _loads(self) -> Location:
         return self.folder / "_loads"
 
+    def _write(self, rows: DataFrame, draft: Draft) -> None:
+        _clustered(rows.select(*self.columns), self.partition_by, self.sort_by).write.save(
+            draft.path, self.file_format, partitionBy=list(self.partition_by), **self.options
+        )
+
+    def _record(self, draft: Draft, load_id: str) -> None:
+        partitions = [name.partition("=")[2] for name in draft.names() if "=" in name]
+        self._loads.write_record(f"{load_id}.json", {"draft": draft.name, "partitions": partitions})
+
+    def _move_in(self, load_id: str) -> None:
+        draft = self._loads.read_record(f"{load_id}.json")["draft"]
+        _move_contents(self.folder / draft, self.folder)
+
+
+def append_together(parts: Sequence[tuple[AppendTable, DataFrame]], load_id: str) -> bool:
+    """Add one load's rows to each of several tables, once. Returns whether any part was new.
+
+    All parts are written to hidden drafts, then recorded, and only then moved in. So no reader
+    meets the files of a failed task or job, and if one part cannot be written no table changes.
+    Repeating a load that was interrupted after its record moves in the files that are left.
+    """
+    new = [
+        (table, rows, Draft(table.folder, "_draft-"))
+        for table, rows in parts
+        if not table.has_load(load_id)
+    ]
+    with ExitStack() as drafts:
+        for _, _, draft in new:
+            drafts.enter_context(draft)
+        concurrently(parts[0][0].folder.spark, lambda part: AppendTable._write(*part), new)
+    for table, _, draft in new:
+        table._record(draft, load_id)
+    for table, _ in parts:
+        table._move_in(load_id)
+    for _, _, draft in new:
+        draft.remove()
+    return bool(new)
+
 
 @dataclass(frozen=True)
 class RevisedTable:
