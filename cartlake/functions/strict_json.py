@@ -12,6 +12,7 @@ STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": CORRUPT,
 }
+_SEAL = "_cartlake_seal"
 
 
 def parse_fields(text: Column, fields: Columns) -> Column:
@@ -25,15 +26,21 @@ def is_object(text: Column, parsed_cleanly: Column) -> Column:
     A clean parse of a text whose first ``}`` is its last character cannot have left anything
     over. That settles nearly all events, and only the rest are parsed a second time.
     """
-    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    return F.when(parsed_cleanly & flat, True).otherwise(
-        _whole_object(text, "struct<seal: string>").isNotNull()
-    )
+    flat = text.endswith("}") & (F.size(F.split(text, "}")) == 2)
+    nothing = F.lit(None).cast("string")
+    intact = F.struct(F.array(*[F.struct(each.alias(_SEAL)) for each in (nothing, _seal(text))]), nothing)
+    sealed = _parse_sealed(text, f"struct<{_SEAL}: string>")
+    return F.when(parsed_cleanly & flat, True).otherwise(sealed.eqNullSafe(intact))
 
 
 def members(text: Column) -> Column:
     """A map from top-level key to variant, or null unless ``text`` is exactly one JSON object."""
-    return _whole_object(text, "map<string, variant>")
+
+    def unseal(parsed: Column) -> Column:
+        intact = F.get(parsed["items"], 1)[_SEAL].try_cast("string") == _seal(text)
+        return F.when(parsed[CORRUPT].isNull() & intact, F.get(parsed["items"], 0))
+
+    return let(_parse_sealed(text, "map<string, variant>"), unseal)
 
 
 def kind_of(value: Column) -> Column:
@@ -51,7 +58,7 @@ def kind_of(value: Column) -> Column:
         "ARR": "array",
         "OBJ": "struct",
     }
-    lookup = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
+    lookup = F.expr(f"map{tuple(word for pair in kinds.items() for word in pair)}")
     return F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
 
 
@@ -66,24 +73,22 @@ def typed_value(value: Column, declared: str) -> Column:
 
 
 def member_texts(text: Column) -> Column:
-    """The members of a well-formed object, in order, as a map from key to JSON text."""
-    return F.map_zip_with(
-        F.from_json(text, "map<string, string>"),
-        F.from_json(text, "map<string, variant>"),
-        lambda _, plain, value: _json_text(plain, value),
-    )
+    """The members of a well-formed object, in order, as a map from key to JSON text.
 
+    This takes two readings. As a string a value loses its quotes; as a variant ``1.0`` becomes 1.
+    """
 
-def element_texts(text: Column) -> Column:
-    """The elements of a well-formed array, in order, each as JSON text."""
-    return F.zip_with(
-        F.from_json(text, "array<string>"), F.from_json(text, "array<variant>"), _json_text
-    )
+    def as_written(_: Column, plain: Column, value: Column) -> Column:
+        is_string = F.schema_of_variant(value) == "STRING"
+        return F.when(is_string, string_text(plain)).otherwise(F.coalesce(plain, F.lit("null")))
+
+    readings = [F.from_json(text, f"map<string, {kind}>") for kind in ("string", "variant")]
+    return F.map_zip_with(*readings, as_written)
 
 
 def string_text(value: Column) -> Column:
     """A string as JSON text: quoted and escaped."""
-    return F.to_json(value.cast("variant"))
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
 
 
 def object_text(texts: Column) -> Column:
@@ -100,24 +105,15 @@ def joined_objects(first: Column, second: Column) -> Column:
     return F.overlay(second, F.regexp_replace(first, r"\}\z", ","), 1, 1)
 
 
-def _json_text(plain: Column, value: Column) -> Column:
-    """Join two readings of a value: as a string it loses quotes, as a variant ``1.0`` becomes 1."""
-    encoded = F.to_json(value)
-    return F.when(encoded.startswith('"'), encoded).otherwise(F.coalesce(plain, F.lit("null")))
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _whole_object(text: Column, as_type: str) -> Column:
-    """Parse ``text`` as one object, giving null if it is anything more or less than that.
+def _parse_sealed(text: Column, as_type: str) -> Column:
+    """Parse ``text`` as the first of the ``items`` of an array, followed by its seal.
 
-    Spark stops at the end of the first value and overlooks what follows. So the text is placed in
-    an array, followed by a seal made from its hash: the seal is read as the second item only if
-    the text was exactly one value.
+    Spark stops at the end of the first value and overlooks what follows. The seal, which is made
+    from the text's hash, is read as the second item only if the text was exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.get(parsed["items"], 1)["seal"].try_cast("string") == seal
-        return F.when(parsed[CORRUPT].isNull() & intact, F.get(parsed["items"], 0))
-
-    return let(parse_fields(sealed, {"items": f"array<{as_type}>"}), unseal)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]}'))
+    return parse_fields(sealed, {"items": f"array<{as_type}>"})

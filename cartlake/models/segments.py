@@ -1,6 +1,6 @@
 """Behavioural segments of users."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import count_equal
 from cartlake.operators.users import user_rows
 from cartlake.schemas import ORDERS, PAYMENTS, USERS
-from cartlake.session import checkpointed
+from cartlake.session import checkpointed, concurrently
 
 _ROW_COUNTS = {"order_rows": ORDERS, "payment_rows": PAYMENTS, "user_rows": USERS}
 _MEASURES = (*_ROW_COUNTS, "active_days")
@@ -34,7 +34,10 @@ def user_segments(events: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
 
-    models = [KMeans(k=segments, weightCol="count", seed=seed).fit(points) for seed in range(attempts)]
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed).fit(points)
+
+    models = concurrently(events.sparkSession, fit, range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     distances = [
         sum(F.pow(F.log1p(name) - float(at), 2) for name, at in zip(_MEASURES, centre, strict=True))

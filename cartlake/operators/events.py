@@ -64,7 +64,8 @@ def payload_of_event() -> Column:
 
 def encode(events: DataFrame) -> DataFrame:
     """Typed events as messages, ready to publish. ``decode`` restores them."""
-    return events.select("topic", payload_of_event().alias("payload"))
+    no_key = F.lit(None).cast("string")
+    return events.select("topic", payload_of_event().alias("payload"), no_key.alias("key"))
 
 
 def with_event_time(events: DataFrame) -> DataFrame:

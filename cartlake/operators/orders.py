@@ -30,17 +30,18 @@ def order_rows(events: DataFrame) -> DataFrame:
     return timed(events, ORDERS).where(F.col("order_id").isNotNull())
 
 
-def order_states(events: DataFrame) -> DataFrame:
-    """One row per order: the values of its latest event, its time span and its number of events."""
-    return combine_order_states(
-        order_rows(events).withColumns(
-            {"first_time": F.col("event_at"), "last_time": F.col("event_at"), "events": F.lit(1)}
-        )
+def order_state_changes(events: DataFrame) -> DataFrame:
+    """Each order event as the state that its order would have if it were the only one."""
+    return order_rows(events).withColumns(
+        {"first_time": F.col("event_at"), "last_time": F.col("event_at"), "events": F.lit(1)}
     )
 
 
 def combine_order_states(states: DataFrame) -> DataFrame:
-    """Reduce partial states of an order to one. ``date`` is that of its first event."""
+    """One row per order: the values of its latest state, its time span and its number of events.
+
+    ``date`` is that of its first event.
+    """
     newest_first = F.struct(-F.unix_micros("last_time"), nulls_last(*_STATE).alias("state"))
     return (
         states.groupBy("order_id")

@@ -47,25 +47,24 @@ def attempt_outcomes(events: DataFrame) -> DataFrame:
 
 
 def failure_breakdown(events: DataFrame) -> DataFrame:
-    """Per method and reason: failures, the users hit, and their weight within the method."""
-    failed = F.col("failed")
-    method = Window.partitionBy("payment_method")
-    method_failures = F.sum(F.when(failed, F.col("rows"))).over(method)
-    return (
-        timed(events, PAYMENTS)
-        .withColumn("failed", F.col("payment_status").eqNullSafe("FAILED"))
-        .withColumns({name: F.when(failed, F.col(name)) for name in ("failure_reason", "user_id")})
-        .groupBy("payment_method", "failed", "failure_reason")
-        .agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"))
-        .withColumns(
-            {
-                "share_of_failures": F.col("rows") / method_failures,
-                "method_failure_ratio": method_failures / F.sum("rows").over(method),
-            }
-        )
-        .where(failed)
-        .drop("failed")
-        .withColumnRenamed("rows", "failures")
+    """Per method and reason: failures, the users hit, and their weight within the method.
+
+    Reasons are free text, so a method can have any number of them. Its totals are therefore
+    joined on, where a window would gather all of its reasons in one task.
+    """
+    payments = timed(events, PAYMENTS)
+    reasons = (
+        payments.where(has_status("FAILED"))
+        .groupBy("payment_method", "failure_reason")
+        .agg(F.count("*").alias("failures"), F.count_distinct("user_id").alias("users"))
+    )
+    methods = payments.groupBy(F.col("payment_method").alias("method")).agg(
+        F.count("*").alias("method_rows"), F.count_if(has_status("FAILED")).alias("method_failures")
+    )
+    return reasons.join(methods, F.col("payment_method").eqNullSafe(F.col("method"))).select(
+        *reasons.columns,
+        (F.col("failures") / F.col("method_failures")).alias("share_of_failures"),
+        (F.col("method_failures") / F.col("method_rows")).alias("method_failure_ratio"),
     )
 
 

@@ -48,10 +48,7 @@ class Screened(NamedTuple):
 
 def screen_events(events: DataFrame) -> Screened:
     """Split typed events by whether their time is valid. Rejects are kept as JSON."""
-    rejected = with_event_time(events).where(F.col("event_at").isNull())
-    return Screened(
-        timed(events), rejected.withColumns({"reason": _time_flaw(), "payload": payload_of_event()})
-    )
+    return Screened(timed(events), _rejects(events, _time_flaw()))
 
 
 def screen_messages(messages: DataFrame) -> Screened:
@@ -97,11 +94,8 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 def screen_for_merge(events: DataFrame) -> Screened:
     """``screen_events``, also rejecting rows that lack the event id to merge by."""
-    accepted, rejected = screen_events(events)
-    anonymous = accepted.where(is_blank("event_id")).withColumns(
-        {"reason": F.lit("missing_id"), "payload": payload_of_event()}
-    )
-    return Screened(accepted.where(~is_blank("event_id")), rejected.unionByName(anonymous))
+    reason = _time_flaw().when(is_blank("event_id"), "missing_id")
+    return Screened(timed(events).where(~is_blank("event_id")), _rejects(events, reason))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -148,6 +142,11 @@ def _time_flaw() -> Column:
     )
 
 
+def _rejects(events: DataFrame, reason: Column) -> DataFrame:
+    flawed = with_event_time(events).withColumn("reason", reason).where(F.isnotnull("reason"))
+    return flawed.withColumn("payload", payload_of_event())
+
+
 def _with_reason(decoded: DataFrame) -> DataFrame:
     reason = (
         F.when(is_blank("payload"), "empty")

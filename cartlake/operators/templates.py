@@ -12,33 +12,34 @@ from pyspark.sql import functions as F
 from cartlake.functions import strict_json
 from cartlake.functions.columns import fields_of, once
 from cartlake.functions.times import format_instant
+from cartlake.schemas import Columns
 
 # Times that get the new clock too, but only in events that have the key.
 OPTIONAL_TIMES = ("created_at", "processed_at", "registered_at")
+# With the topic, these tell which copy of which template event a message is.
+PLACE_COLUMNS: Columns = {"template_id": "bigint", "position": "int", "cycle": "int"}
 
 
 def template_events(documents: DataFrame) -> DataFrame:
     """One row per event: ``template_id``, ``topic``, ``position`` from 1, and its ``payload``."""
+    # The texts keep the values as they were written; the variants tell what kind they are.
+    parsed = F.col("members")[F.col("topic")].try_cast("array<struct<event_id: string>>")
+    events = F.arrays_zip(F.from_json("text", "array<string>").alias("text"), parsed.alias("parsed"))
     return (
-        documents.where(_is_readable())
-        .select(
-            "template_id",
-            F.explode(strict_json.member_texts(F.col("body"))).alias("topic", "events"),
-        )
-        .where(F.col("events").startswith("["))
-        .select(
-            "template_id",
-            "topic",
-            F.posexplode(strict_json.element_texts(F.col("events"))).alias("index", "payload"),
-        )
-        .where(F.col("payload").startswith("{"))
-        .select("template_id", "topic", (F.col("index") + 1).alias("position"), "payload")
+        # Documents compress well and swell many times over, so a file split is too large a task.
+        documents.repartition("template_id")
+        .withColumn("members", once(strict_json.members(F.col("body"))))
+        .where(F.col("members").isNotNull())
+        .select("*", F.explode(F.from_json("body", "map<string, string>")).alias("topic", "text"))
+        .select("template_id", "topic", F.posexplode(events).alias("index", "event"))
+        .where(F.col("event.parsed").isNotNull())
+        .selectExpr("template_id", "topic", "index + 1 AS position", "event.text AS payload")
     )
 
 
 def unreadable(documents: DataFrame) -> DataFrame:
     """The documents that give no events because they are not exactly one JSON object."""
-    return documents.where(~_is_readable())
+    return documents.where(~strict_json.is_object(F.col("body"), parsed_cleanly=F.lit(False)))
 
 
 def describe(events: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def stamp(
 
     All other keys keep their values and JSON types. The clock defaults to now. Ids are derived
     from the ``seed``, which is random by default, and the copy's place, so a task that is run again
-    gives the same ids as before.
+    gives the same ids as before. The message ``key`` names that place, as JSON.
     """
     if cycles < 1:
         raise ValueError("A replay needs at least one cycle.")
@@ -85,16 +86,13 @@ def stamp(
         events.withColumn("payload", strict_json.object_text(retimed))
         .withColumn("cycle", F.explode(F.sequence(F.lit(1), F.lit(cycles))))
         .withColumn("payload", strict_json.joined_objects(F.to_json(ids), F.col("payload")))
+        .withColumn("key", F.to_json(F.struct(*PLACE_COLUMNS)))
     )
 
 
-def _is_readable() -> Column:
-    return strict_json.is_object(F.col("body"), parsed_cleanly=F.lit(False))
-
-
 def _uuid(purpose: str) -> Column:
     """A version 4 UUID whose random bits are a hash of ``purpose`` and the copy's place."""
-    place = F.concat_ws("/", F.lit(purpose), "template_id", "position", "cycle", "topic")
+    place = F.concat_ws("/", F.lit(purpose), *PLACE_COLUMNS, "topic")
     return F.regexp_replace(
         F.sha2(place, 256), "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-4$3-a$4-$5"
     )

@@ -13,7 +13,13 @@ from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_messages, with_payload_fields
 from cartlake.session import concurrently
 from cartlake.sources.lake import SILVER_TABLE, Lake
-from cartlake.sources.tables import FIRST_LOAD, AppendTable, RevisedTable, append_together
+from cartlake.sources.tables import (
+    FIRST_LOAD,
+    AppendTable,
+    RevisedTable,
+    append_together,
+    dates_of,
+)
 
 
 def set_aside(lake: Lake, rejected: DataFrame, load_id: str) -> None:
@@ -37,7 +43,7 @@ def append_silver(lake: Lake, screened: Screened, load_id: str) -> bool:
 
 def create_silver(lake: Lake, screened: Screened) -> bool:
     """Build silver and its quarantine unless silver exists. Returns whether it was built."""
-    if lake.silver.exists() and not lake.silver.has_load(FIRST_LOAD):
+    if lake.silver.exists() and not lake.silver.has_begun(FIRST_LOAD):
         return False
     return append_silver(lake, screened, FIRST_LOAD)
 
@@ -52,7 +58,8 @@ def append_widened(
     accepted, rejected = screen_messages(messages)
     added = {name: kind for name, (kind, _) in fields.items()}
     widened = replace(lake.silver, columns=lake.silver.columns | added)
-    append_screened(lake, widened, Screened(with_payload_fields(accepted, fields), rejected), load_id)
+    screened = Screened(with_payload_fields(accepted, fields), rejected)
+    append_screened(lake, widened, screened, load_id)
     widened.register()
     return widened
 
@@ -104,10 +111,16 @@ def refresh(lake: Lake, screened: Screened, load_id: str) -> None:
     Repeating a refresh finishes whatever was left undone and adds nothing twice.
     """
     append_silver(lake, screened, load_id)
-    touched = lake.silver.partitions_of(load_id)
+    refresh_gold(lake, load_id)
+
+
+def refresh_gold(lake: Lake, load_id: str) -> None:
+    """Recompute each summary for the dates on which a load of silver has events of its topic."""
+    loaded = lake.silver.read_load(load_id)
 
     def refresh_summary(summary: Summary) -> None:
         if gold_table(lake, summary).exists():
+            touched = dates_of(loaded.where(F.col("topic") == summary.topic))
             rebuild_gold(lake, summary, touched, load_id)
         else:
             create_gold(lake, summary)

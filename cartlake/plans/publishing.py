@@ -1,12 +1,9 @@
 """Sending events to the topics."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from cartlake.operators import templates
 from cartlake.operators.events import encode
-from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
 from cartlake.sources.tables import AppendTable
 from cartlake.sources.topics import FileLog, KafkaLog
@@ -14,13 +11,14 @@ from cartlake.sources.topics import FileLog, KafkaLog
 DEFAULT_CYCLES = 5
 
 
-def publish_events(events: DataFrame, log: FileLog | KafkaLog, load_id: str) -> None:
+def publish_events(events: DataFrame, log: FileLog | KafkaLog) -> None:
     """Send every typed event, repeats and bad times included, to its topic as JSON."""
-    log.publish(encode(events), load_id)
+    log.publish(encode(events))
 
 
 def unreadable_templates_table(lake: Lake) -> AppendTable:
-    return lake.append_table("unreadable_templates", {"template_id": "bigint", "body": "string"}, [])
+    columns = {"template_id": "bigint", "body": "string"}
+    return lake.append_table("unreadable_templates", columns, [])
 
 
 def load_templates(lake: Lake, documents: DataFrame, load_id: str) -> DataFrame:
@@ -34,10 +32,6 @@ def replay_templates(
     log: FileLog | KafkaLog,
     cycles: int = DEFAULT_CYCLES,
     clock: str | None = None,
-) -> DataFrame:
-    """Publish ``cycles`` freshly stamped copies of every template event, and return the copies."""
-    replay_id = uuid.uuid4().hex
-    events = templates.template_events(documents)
-    stamped = checkpointed(templates.stamp(events, cycles, clock, seed=replay_id))
-    log.publish(stamped, replay_id)
-    return stamped
+) -> None:
+    """Publish ``cycles`` freshly stamped copies of every template event."""
+    log.publish(templates.stamp(templates.template_events(documents), cycles, clock))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import bronze
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw import FOLDER_COLUMNS, RawLayer
+from cartlake.sources.tables import append_together
 
 _LEDGER_COLUMNS = {"message_id": "bigint", "folder": "string", "load_id": "string"}
 
@@ -14,10 +15,9 @@ def backfill(lake: Lake, messages: DataFrame, load_id: str) -> DataFrame:
     """Land an export of the topics in one batch, once, and record each message's ``folder``."""
     routed = bronze.route(messages)
     ledger = lake.append_table("backfill_ledger", _LEDGER_COLUMNS, ["load_id"])
-    lake.raw.append(routed, load_id)
     entries = routed.withColumns({"folder": bronze.folder_path(), "load_id": F.lit(load_id)})
-    ledger.append(entries, load_id)
-    return ledger.read().where(F.col("load_id") == load_id).drop("load_id")
+    append_together([(lake.raw, routed), (ledger, entries)], load_id)
+    return ledger.read_load(load_id).drop("load_id")
 
 
 def compact(objects: DataFrame, target: RawLayer) -> DataFrame:

@@ -9,10 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.orders import ORDER_STATE_COLUMNS, combine_order_states, order_states
+from cartlake.operators.orders import ORDER_STATE_COLUMNS, combine_order_states, order_state_changes
 from cartlake.operators.silver import MERGED_COLUMNS, latest_versions, screen_for_merge
 from cartlake.plans.layers import set_aside
-from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
 from cartlake.sources.tables import RevisedTable
 
@@ -30,13 +29,14 @@ def merge_events(lake: Lake, events: DataFrame, load: int) -> None:
     load_id = f"merge-{load}"
     accepted, rejected = screen_for_merge(events)
     set_aside(lake, rejected, load_id)
-    changes = latest_versions(accepted.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(load))))
+    changes = accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
     upsert(merged_events_table(lake), changes, "event_id", latest_versions, load_id)
 
 
 def upsert_orders(lake: Lake, events: DataFrame, load_id: str) -> None:
     """Fold a load of order events into each order's state. Old news never replaces newer."""
-    upsert(order_state_table(lake), order_states(events), "order_id", combine_order_states, load_id)
+    changes = order_state_changes(events)
+    upsert(order_state_table(lake), changes, "order_id", combine_order_states, load_id)
 
 
 def upsert(
@@ -46,8 +46,6 @@ def upsert(
     combine: Callable[[DataFrame], DataFrame],
     load_id: str,
 ) -> None:
-    """Merge ``changes``, which have one row per ``key``, with the stored rows of the same keys."""
-    if not table.has_load(load_id):
-        changes = checkpointed(changes)
-    keys = changes.select(key)
+    """Reduce ``changes`` and the stored rows of the same keys to one row per ``key``."""
+    keys = changes.select(key).distinct()
     table.merge(changes, combine, load_id, lambda stored: stored.join(keys, key, "left_semi"))

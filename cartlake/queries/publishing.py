@@ -8,6 +8,7 @@ from cartlake.functions.strict_json import parse_fields
 from cartlake.operators import templates
 from cartlake.plans import publishing
 from cartlake.queries.sql_inputs import object_sql
+from cartlake.session import scratch_path
 from cartlake.sources.dataset import read_events, read_table
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import open_log
@@ -40,21 +41,25 @@ FROM items WHERE json_type(item) = 'OBJECT'
 def template_replay_stamped(
     spark: SparkSession, data_dir: str, clock: str | None = "2026-02-01T08:30:00.250000Z"
 ) -> DataFrame:
-    """Publish five stamped copies of each template event, and return their ids and times."""
-    log = open_log(spark, (Lake.scratch(spark).root / "log").path)
-    documents = read_table(spark, data_dir, "template_documents")
-    stamped = publishing.replay_templates(documents, log, clock=clock)
-    shown = ("event_id", "trace_id", "event_time", *templates.OPTIONAL_TIMES, "event_type", "user_id")
-    event = once(parse_fields(F.col("payload"), dict.fromkeys(shown, "string")))
-    return stamped.withColumn("event", event).select(
-        "template_id", "topic", "position", "cycle", *fields_of("event", *shown)
+    """Publish five stamped copies of each template event, and read back their ids and times."""
+    log = open_log(spark, scratch_path(spark))
+    publishing.replay_templates(read_table(spark, data_dir, "template_documents"), log, clock=clock)
+    stamped = ("event_id", "trace_id", "event_time", *templates.OPTIONAL_TIMES)
+    shown = dict.fromkeys((*stamped, "event_type", "user_id"), "string")
+    return (
+        log.read(topics=())
+        .withColumn("place", once(parse_fields(F.col("key"), templates.PLACE_COLUMNS)))
+        .withColumn("event", once(parse_fields(F.col("payload"), shown)))
+        .select(
+            "place.template_id", "topic", "place.position", "place.cycle", *fields_of("event", *shown)
+        )
     )
 
 
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every typed event as JSON, and return the messages read back and decoded."""
-    log = open_log(spark, (Lake.scratch(spark).root / "log").path)
-    publishing.publish_events(read_events(spark, data_dir), log, "export")
+    log = open_log(spark, scratch_path(spark))
+    publishing.publish_events(read_events(spark, data_dir), log)
     event = F.col("event")
     return (
         log.read()

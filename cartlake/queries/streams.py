@@ -1,5 +1,6 @@
 """The streaming jobs, fed with the dataset in several batches and restarted part way through."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from cartlake.operators.users import USER_TRAITS
 from cartlake.plans.layers import gold_table
 from cartlake.queries.sql_inputs import SILVER_LIST, WITH_EVENTS, WITH_MESSAGES
 from cartlake.queries.users import WITH_USER_ROWS, session_numbers_sql
-from cartlake.schemas import ORDERS, PAYMENTS, USERS
+from cartlake.schemas import ORDERS, PAYMENTS, TOPICS, USERS
 from cartlake.sources.dataset import read_events, read_table
 from cartlake.sources.lake import MESSAGE_LINEAGE, Lake
 from cartlake.streaming import layers, payments, summaries, users
@@ -45,7 +46,7 @@ def stream_gold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily payment summary current straight from the raw topic, and return it."""
-    lake, replay = Lake.scratch(spark), _messages(spark, data_dir)
+    lake, replay = Lake.scratch(spark), _messages(spark, data_dir, [PAYMENTS])
     silver = usable_events(replay.stream)
     play([replay], partial(summaries.maintain_daily_summary, silver, lake, PAYMENT_SUMMARY))
     return gold_table(lake, PAYMENT_SUMMARY).read()
@@ -63,7 +64,7 @@ def stream_gold_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's failure ratio over a sliding hour, with untimely events stored aside."""
-    lake, replay = Lake.scratch(spark), _events(spark, data_dir, PAYMENTS)
+    lake, replay = Lake.scratch(spark), _events(spark, data_dir, PAYMENTS, without=())
     # One delivery per run keeps the rows in order of landing, which the watermark relies on.
     play([replay], partial(payments.watch_failures, replay.stream, lake), stop_after=(1, 1))
     payments.set_aside_untimely(replay.stream, lake, interval=None).awaitTermination()
@@ -132,9 +133,13 @@ FROM activity GROUP BY user_id
 """
 
 
-def _messages(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "topic_messages"), "arrived_at")
+def _messages(spark: SparkSession, data_dir: str, topics: Sequence[str] = TOPICS) -> Replay:
+    messages = read_table(spark, data_dir, "topic_messages")
+    return Replay(messages.where(messages["topic"].isin(*topics)), "arrived_at")
 
 
-def _events(spark: SparkSession, data_dir: str, topic: str) -> Replay:
-    return Replay(read_events(spark, data_dir, topic), "landed_at")
+def _events(
+    spark: SparkSession, data_dir: str, topic: str, without: tuple = ("event_id", "trace_id")
+) -> Replay:
+    """A topic's events, by default without the two ids that make up most of their size."""
+    return Replay(read_events(spark, data_dir, topic).drop(*without), "landed_at")

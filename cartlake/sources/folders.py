@@ -11,17 +11,18 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder. Only names and small records pass through here; Spark moves the rows."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The path with its scheme, in a form that can be compared."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -33,6 +34,10 @@ class Location:
         if not self.exists():
             self._file_system.mkdirs(self._hadoop_path)
 
+    def touch(self) -> None:
+        """Create an empty file here, unless there is one."""
+        self._file_system.createNewFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark's readers skip."""
         if not self.exists():
@@ -70,28 +75,9 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
-
-
-class Draft(Location):
-    """A new, uniquely named subfolder to write into, and the only kind of path that is removed.
-
-    Used as a context manager, it removes itself if the writing fails.
-    """
-
-    def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
-
-    def __enter__(self) -> "Draft":
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        if error is not None:
-            self.remove()
-
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)

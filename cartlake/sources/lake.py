@@ -36,7 +36,8 @@ class Lake:
         self.database = database
         catalog.create_database(database, self.root)
         lineage = lineage or {}
-        self.raw = RawLayer(Location(spark, raw_path) if raw_path else self.root / "raw")
+        raw_folder = Location(spark, raw_path) if raw_path else self.root / "raw"
+        self.raw = RawLayer.at(raw_folder, self.qualified("raw_lines"))
         self.silver = self.event_table(SILVER_TABLE, lineage | SILVER_COLUMNS)
         self.quarantine = self.append_table("quarantine", lineage | QUARANTINE_COLUMNS, ["topic"])
 

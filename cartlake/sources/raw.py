@@ -12,33 +12,26 @@ from cartlake.sources.tables import AppendTable
 FOLDER_COLUMNS = ("topic", "date", "hour")
 # The folder columns are text, since ``hour=09`` and ``date=unknown`` must read back as written.
 LINE_COLUMNS = dict.fromkeys(("payload", *FOLDER_COLUMNS), "string")
-_TEXT_OPTIONS = {"lineSep": "\n"}
 
 
-class RawLayer:
-    """Append-only JSON-lines folders, written by this library or by any other consumer."""
+class RawLayer(AppendTable):
+    """Append-only JSON-lines folders, written by this library or by any other consumer.
 
-    def __init__(self, folder: Location):
-        self.folder = folder
-        self._table = AppendTable(
-            None, folder, LINE_COLUMNS, FOLDER_COLUMNS, file_format="text", options=_TEXT_OPTIONS
-        )
+    ``append`` writes each ``payload`` into the folder that its row names.
+    """
 
-    def append(self, lines: DataFrame, load_id: str) -> bool:
-        """Write each ``payload`` into the folder its row names, unless the load is there."""
-        # Text readers swallow a byte order mark that opens a file, but not one after a blank line.
-        payload = F.col("payload")
-        guarded = F.when(payload.startswith("\ufeff"), F.concat(F.lit("\n"), payload))
-        return self._table.append(lines.withColumn("payload", guarded.otherwise(payload)), load_id)
+    @classmethod
+    def at(cls, folder: Location, name: str = "raw_lines") -> "RawLayer":
+        return cls(name, folder, LINE_COLUMNS, FOLDER_COLUMNS, (), "text", {"lineSep": "\n"})
 
     def lines(self, topics: Collection[str] = TOPICS) -> DataFrame:
         """The non-empty lines, as ``payload``, with their folder's topic, date and hour."""
-        return self._table.read(topics).where(F.col("payload") != "")
+        return self.read(topics).where(F.col("payload") != "")
 
     def stream_lines(self) -> DataFrame:
         """``lines`` as a stream, which remembers the files that it has already seen."""
         self.folder.make_folder()
-        reader = self.folder.spark.readStream.schema(ddl(LINE_COLUMNS)).options(**_TEXT_OPTIONS)
+        reader = self.folder.spark.readStream.schema(ddl(LINE_COLUMNS)).options(**self.options)
         # By default Spark would skip a restored file that is a week older than the newest.
         lines = reader.option("maxFileAge", "36500d").text(self.folder.path)
         return lines.where(F.col("topic").isin(*TOPICS) & (F.col("payload") != ""))
@@ -54,3 +47,9 @@ class RawLayer:
             F.col("modificationTime").alias("written_at"),
             F.col("content").cast("string").alias("body"),
         )
+
+    def _write(self, rows: DataFrame, load_id: str) -> None:
+        # Text readers swallow a byte order mark that opens a file, but not one after a blank line.
+        payload = F.col("payload")
+        guarded = F.when(payload.startswith("\ufeff"), F.concat(F.lit("\n"), payload))
+        super()._write(rows.withColumn("payload", guarded.otherwise(payload)), load_id)

@@ -1,24 +1,33 @@
 """Partitioned tables that take each named load once, however often a job is retried.
 
-No write overwrites or deletes what an earlier one stored, so a failed job can never damage a
-table. Each table takes one writer at a time.
+Rows are written by Spark's ordinary file writer, so lost tasks are its committer's concern. No
+write overwrites or deletes what an earlier one stored, so a failed job cannot damage a table. As
+with any table of plain files, only one job may write to a table at a time.
 """
 
+import hashlib
+import secrets
+import uuid
 from collections.abc import Callable, Collection, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartlake.schemas import Columns, ddl
 from cartlake.session import concurrently
 from cartlake.sources import catalog
-from cartlake.sources.folders import Draft, Location
+from cartlake.sources.folders import Location
 
 FIRST_LOAD = "initial"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# On a mounted disk Hadoop would otherwise put a checksum file beside each data file.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def dates_of(rows: DataFrame) -> set[str]:
     """The date partitions that ``rows`` belong to. The calendar bounds how many there can be."""
@@ -30,7 +39,7 @@ def dates_of(rows: DataFrame) -> set[str]:
 class AppendTable:
     """A table that only grows, in the plain ``key=value`` folder layout that any engine reads."""
 
-    name: str | None
+    name: str
     folder: Location
     columns: Columns
     partition_by: Sequence[str]
@@ -39,29 +48,28 @@ class AppendTable:
     options: dict[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
-        return bool(self.folder.names() or self._loads.names())
+        return bool(self.folder.names()) or self.has_load(FIRST_LOAD)
 
     def has_load(self, load_id: str) -> bool:
-        return (self._loads / f"{load_id}.json").exists()
+        """Whether all rows of the load are stored."""
+        return self._marker(load_id, "finished").exists()
+
+    def has_begun(self, load_id: str) -> bool:
+        """Whether some rows of the load may be stored."""
+        return self._marker(load_id, "begun").exists()
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """All rows, or ``only`` some values of the first partition column, listing no others."""
-        names = self.folder.names()
-        if only is None:
-            paths = [self.folder.path] if names else []
-        else:
-            paths = [(self.folder / name).path for name in names if name.partition("=")[2] in only]
-        reader = self.folder.spark.read.format(self.file_format).options(**self.options)
-        return _read(reader, self.folder, paths, self.columns)
+        return self._scan(only)
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load has stored, which are found by the names of their files."""
+        return self._scan(None, pathGlobFilter=f"{_tag(load_id)}-*")
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add ``rows`` unless this load was added before. Returns whether it is new."""
         return append_together([(self, rows)], load_id)
 
-    def partitions_of(self, load_id: str) -> set[str]:
-        """The values of the first partition column that a load brought rows to."""
-        return set(self._loads.read_record(f"{load_id}.json")["partitions"])
-
     def register(self) -> None:
         """Enter the table and all its partitions in the catalog."""
         catalog.register(
@@ -70,47 +78,52 @@ class AppendTable:
         if self.partition_by:
             self.folder.spark.catalog.recoverPartitions(self.name)
 
-    @property
-    def _loads(self) -> Location:
-        return self.folder / "_loads"
+    def _marker(self, load_id: str, state: str) -> Location:
+        return self.folder / "_loads" / f"{_tag(load_id)}.{state}"
 
-    def _write(self, rows: DataFrame, draft: Draft) -> None:
-        _clustered(rows.select(*self.columns), self.partition_by, self.sort_by).write.save(
-            draft.path, self.file_format, partitionBy=list(self.partition_by), **self.options
-        )
-
-    def _record(self, draft: Draft, load_id: str) -> None:
-        partitions = [name.partition("=")[2] for name in draft.names() if "=" in name]
-        self._loads.write_record(f"{load_id}.json", {"draft": draft.name, "partitions": partitions})
+    def _scan(self, only: Collection[str] | None, **options: str) -> DataFrame:
+        names = self.folder.names()
+        if only is None:
+            paths = [self.folder.path] if names else []
+        else:
+            paths = [(self.folder / name).path for name in names if name.partition("=")[2] in only]
+        reader = self.folder.spark.read.format(self.file_format).options(**self.options, **options)
+        return _read(reader, self.folder, paths, self.columns)
 
-    def _move_in(self, load_id: str) -> None:
-        draft = self._loads.read_record(f"{load_id}.json")["draft"]
-        _move_contents(self.folder / draft, self.folder)
+    def _complete(self, rows: DataFrame, load_id: str) -> None:
+        """Write the rows of a load, less those that an interrupted attempt has already stored."""
+        rows = rows.select(*self.columns)
+        if not self.has_begun(load_id):
+            self._marker(load_id, "begun").touch()
+        elif (stored := self.read_load(load_id)).inputFiles():
+            rows = rows.exceptAll(stored)
+        self._write(rows, load_id)
+
+    def _write(self, rows: DataFrame, load_id: str) -> None:
+        committer = {
+            "mapreduce.output.basename": _tag(load_id),
+            # Without an id of its own, a job would also commit the tasks that a killed one left.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        writer = _writer(rows, self.partition_by, self.sort_by).options(**self.options, **committer)
+        writer.save(self.folder.path, self.file_format, mode="append")
 
 
 def append_together(parts: Sequence[tuple[AppendTable, DataFrame]], load_id: str) -> bool:
     """Add one load's rows to each of several tables, once. Returns whether any part was new.
 
-    All parts are written to hidden drafts, then recorded, and only then moved in. So no reader
-    meets the files of a failed task or job, and if one part cannot be written no table changes.
-    Repeating a load that was interrupted after its record moves in the files that are left.
+    No part counts as finished before all are written. Repeat a failed load to finish it.
     """
-    new = [
-        (table, rows, Draft(table.folder, "_draft-"))
-        for table, rows in parts
-        if not table.has_load(load_id)
-    ]
-    with ExitStack() as drafts:
-        for _, _, draft in new:
-            drafts.enter_context(draft)
-        concurrently(parts[0][0].folder.spark, lambda part: AppendTable._write(*part), new)
-    for table, _, draft in new:
-        table._record(draft, load_id)
-    for table, _ in parts:
-        table._move_in(load_id)
-    for _, _, draft in new:
-        draft.remove()
-    return bool(new)
+    unfinished = [(table, rows) for table, rows in parts if not table.has_load(load_id)]
+
+    def complete(part: tuple[AppendTable, DataFrame]) -> None:
+        table, rows = part
+        table._complete(rows, load_id)
+
+    concurrently(parts[0][0].folder.spark, complete, unfinished)
+    for table, _ in unfinished:
+        table._marker(load_id, "finished").touch()
+    return bool(unfinished)
 
 
 @dataclass(frozen=True)
@@ -127,11 +140,15 @@ class RevisedTable:
     columns: Columns
 
     def exists(self) -> bool:
-        latest = self._latest()
-        return latest is not None and "dates" in self._revisions.read_record(latest)
+        return "dates" in self._record(self._latest())
 
     def has_load(self, load_id: str) -> bool:
-        return any(name.partition("-")[2] == f"{load_id}.json" for name in self._revisions.names())
+        ending = f"-{_tag(load_id)}.json"
+        return any(name.endswith(ending) for name in self._revisions.names())
+
+    def dates(self) -> set[str]:
+        """The dates that currently hold rows."""
+        return set(self._writes(self._latest()))
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all dates or of the given ones."""
@@ -140,23 +157,16 @@ class RevisedTable:
         reader = self.folder.spark.read.format("parquet")
         return _read(reader, self.folder, paths, {**self.columns, "write": "string"}).drop("write")
 
-    def dates(self) -> set[str]:
-        """The dates that currently hold rows."""
-        return set(self._writes(self._latest()))
-
     def replace(self, rows: DataFrame, clear: Collection[str] = (), load_id: str = "") -> None:
         """Replace the dates that ``rows`` fall on, and empty the other dates in ``clear``.
 
         With a ``load_id``, a repeat of the same load does nothing.
         """
         if not (load_id and self.has_load(load_id)):
-            latest = self._latest()
-            with Draft(self.folder, "write=") as draft:
-                _clustered(rows.select(*self.columns), ["date"]).write.parquet(
-                    draft.path, partitionBy="date"
-                )
+            latest, write = self._latest(), f"write={uuid.uuid4().hex}"
+            _writer(rows.select(*self.columns), ["date"]).parquet((self.folder / write).path)
             kept = {date: at for date, at in self._writes(latest).items() if date not in clear}
-            written = {name.removeprefix("date="): draft.name for name in draft.names()}
+            written = {name.removeprefix("date="): write for name in (self.folder / write).names()}
             self._commit(latest, load_id, {"dates": kept | written})
         self.register()
 
@@ -167,7 +177,7 @@ class RevisedTable:
         load_id: str = "",
         affected: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Upsert ``changes``, once per ``load_id`` if one is given, rewriting only the dates involved.
+        """Upsert ``changes``, once per ``load_id`` if given, rewriting only the dates involved.
 
         ``combine`` reduces the union of stored rows and changes to the new rows. Where a change
         can concern a stored row of another date, ``affected`` picks such rows from the table.
@@ -179,8 +189,9 @@ class RevisedTable:
         if affected and self.dates():
             involved = involved.union(affected(self.read()).select("date"))
         dates = dates_of(involved)
-        combined = combine(self.read(dates).unionByName(changes.select(*self.columns)))
-        self.replace(combined, dates, load_id)
+        if dates or not self.exists():
+            combined = combine(self.read(dates).unionByName(changes.select(*self.columns)))
+            self.replace(combined, dates, load_id)
 
     def drop(self) -> None:
         """Mark the table as gone, so that the next run creates it anew. Its files stay."""
@@ -190,7 +201,7 @@ class RevisedTable:
     def superseded(self) -> list[str]:
         """The partition folders that are no longer read, for a retention policy to expire."""
         written = {
-            (self.folder / write / date).path
+            f"{self.folder.uri}/{write}/{date}"
             for write in self.folder.names()
             for date in (self.folder / write).names()
         }
@@ -212,8 +223,11 @@ class RevisedTable:
     def _latest(self) -> str | None:
         return max(self._revisions.names(), default=None)
 
+    def _record(self, revision: str | None) -> dict:
+        return self._revisions.read_record(revision) if revision else {}
+
     def _writes(self, revision: str | None) -> dict[str, str]:
-        return self._revisions.read_record(revision).get("dates", {}) if revision else {}
+        return self._record(revision).get("dates", {})
 
     def _date_paths(self, revision: str | None) -> dict[str, str]:
         root = self.folder.uri
@@ -229,16 +243,26 @@ class RevisedTable:
         if self._latest() != based_on:
             raise RuntimeError(f"Another job changed {self.name} in the meantime; run this again.")
         number = int(based_on.partition("-")[0]) + 1 if based_on else 1
-        self._revisions.write_record(f"{number:010d}-{load_id}.json", record)
+        name = f"{number:010d}-{_tag(load_id)}.json"
+        self._revisions.write_record(name, {"load_id": load_id, **record})
+
+
+def _tag(load_id: str) -> str:
+    """The load's name in file names, whatever characters its id holds."""
+    return "load-" + hashlib.sha256(load_id.encode()).hexdigest()[:20]
 
 
-def _clustered(
+def _writer(
     rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> DataFrame:
-    """Gather each partition's rows into few files. Unlike ``repartition``, rebalancing splits a
-    partition that is too large for one task."""
+) -> DataFrameWriter:
+    """A writer that gathers each partition's rows into few files.
+
+    Unlike ``repartition``, rebalancing splits a partition that is too large for one task.
+    """
     rows = rows.hint("rebalance", *partition_by)
-    return rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    return rows.write.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUM_FILES)
 
 
 def _read(reader: DataFrameReader, base: Location, paths: list[str], columns: Columns) -> DataFrame:
@@ -246,13 +270,3 @@ def _read(reader: DataFrameReader, base: Location, paths: list[str], columns: Co
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
         return base.spark.range(1).selectExpr(*nulls).limit(0)
     return reader.schema(ddl(columns)).option("basePath", base.path).load(paths).select(*columns)
-
-
-def _move_contents(source: Location, target: Location) -> None:
-    """Move files across, taking a partition that the target lacks in a single rename."""
-    taken = set(target.names())
-    for name in source.names():
-        if name in taken and "=" in name:
-            _move_contents(source / name, target / name)
-        elif name not in taken:
-            (source / name).rename(target / name)

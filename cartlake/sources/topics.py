@@ -1,8 +1,10 @@
 """The message log: a Kafka cluster, or Parquet files standing in for one.
 
-Both deliver ``message_id``, ``topic``, ``arrived_at`` and ``payload``.
+Both deliver ``message_id``, ``topic``, ``arrived_at``, ``payload`` and ``key``, and both take
+``topic``, ``payload`` and ``key``. Publishing is at least once: a job that is run again sends again.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.schemas import MESSAGE_COLUMNS, TOPICS, ddl
-from cartlake.sources.folders import Location
-from cartlake.sources.tables import AppendTable
+
+_RECORD_COLUMNS = MESSAGE_COLUMNS | {"key": "string"}
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,10 @@ class KafkaLog:
         reader = self.spark.read.format("kafka").options(**self.reader_options(topics))
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Send each payload to its topic. A broker knows no loads: a retry sends them again."""
+    def publish(self, messages: DataFrame) -> None:
+        """Send each payload to its topic, and wait until all replicas have it."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
-        records = messages.select("topic", F.col("payload").alias("value"))
+        records = messages.select("topic", "key", F.col("payload").alias("value"))
         records.write.format("kafka").options(**options).save()
 
 
@@ -63,21 +65,20 @@ class FileLog:
         """All messages of the topics so far; of every topic if none is named."""
         return self._load(self.spark.read, topics)
 
-    def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Write each payload into its topic's folder, unless this load was published before."""
+    def publish(self, messages: DataFrame) -> None:
+        """Add each payload to the folder of its topic."""
         records = messages.withColumns(
             {
-                "message_id": F.xxhash64(F.lit(load_id), F.monotonically_increasing_id()),
+                "message_id": F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id()),
                 "arrived_at": F.current_timestamp(),
-                "sink": F.col("topic"),
             }
         )
-        columns = MESSAGE_COLUMNS | {"sink": "string"}
-        table = AppendTable(None, Location(self.spark, self.path), columns, ["sink"])
-        table.append(records, load_id)
+        # The files keep the topic as well, so that they can be read without their folders' names.
+        filed = records.select(*_RECORD_COLUMNS, F.col("topic").alias("sink"))
+        filed.write.parquet(self.path, mode="append", partitionBy="sink")
 
     def _load(self, reader, topics: Sequence[str]) -> DataFrame:
-        reader = reader.schema(ddl(MESSAGE_COLUMNS)).option("recursiveFileLookup", True)
+        reader = reader.schema(ddl(_RECORD_COLUMNS)).option("recursiveFileLookup", True)
         messages = reader.options(**self.options).parquet(self.path)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
@@ -101,4 +102,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "topic",
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
+        F.col("key").cast("string"),
     )

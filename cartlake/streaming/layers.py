@@ -40,7 +40,7 @@ def follow_raw(
     interval: str | None = MERGE_INTERVAL,
 ) -> StreamingQuery:
     """Add each new raw file to silver, once, and refresh the dates of gold that it touches."""
-    if lake.silver.has_load(FIRST_LOAD):
+    if lake.silver.has_begun(FIRST_LOAD):
         raise ValueError("This silver table was built in one go; following would repeat its rows.")
 
     def write(lines: DataFrame, load_id: str) -> None:
@@ -77,9 +77,12 @@ def deduplicate(
     identity = ["topic", "event_id", "event_at"]
 
     def write(batch: DataFrame, load_id: str) -> None:
-        passed_on = table.read(dates_of(batch)).where(~is_blank("event_id"))
-        unique = batch.where(~is_blank("event_id")).dropDuplicates(identity)
-        new = unique.join(passed_on, identity, "left_anti")
+        identified = batch.where(~is_blank("event_id"))
+        # Looking the batch up in the output, rather than the reverse, lets Spark broadcast a small
+        # batch's keys and spare the much larger output a shuffle.
+        keys = identified.select(*identity).distinct()
+        passed_on = table.read(dates_of(batch)).join(keys, identity, "left_semi")
+        new = identified.dropDuplicates(identity).join(passed_on, identity, "left_anti")
         table.append(new.unionByName(batch.where(is_blank("event_id"))), load_id)
 
     events = timed(decode(subscribed(messages), ["event_id", "event_time"]))

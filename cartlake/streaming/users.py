@@ -44,12 +44,12 @@ def maintain_sessions(
 
     def write(batch: DataFrame, load_id: str) -> None:
         fragments = checkpointed(activity_fragments(batch))
-        reach = fragments.groupBy(F.col("user_id").alias("active_user")).agg(
-            shifted(F.min("session_start"), -SESSION_GAP).alias("earliest"),
-            shifted(F.max("session_end"), SESSION_GAP).alias("latest"),
-        )
-        near = F.expr("user_id = active_user AND session_end >= earliest AND session_start <= latest")
-        table.merge(fragments, join_fragments, load_id, lambda s: s.join(reach, near, "left_semi"))
+        reach = _by_day_spanned(fragments, SESSION_GAP).select("user_id", "day").distinct()
+
+        def near(stored: DataFrame) -> DataFrame:
+            return _by_day_spanned(stored).join(reach, ["user_id", "day"], "left_semi")
+
+        table.merge(fragments, join_fragments, load_id, near)
 
     return start(events.select(*_ACTIVITY), lake, "sessions", write, interval, reads_once=True)
 
@@ -64,4 +64,10 @@ def maintain_latest_state(
         upsert(table, latest_states(batch), "user_id", combine_states, load_id)
 
     needed = events.select(*_ACTIVITY, *USER_TRAITS)
-    return start(needed, lake, "user_state", write, interval, reads_once=True)
+    return start(needed, lake, "user_state", write, interval)
+
+
+def _by_day_spanned(sessions: DataFrame, margin: int = 0) -> DataFrame:
+    """Repeat each session for every ``day`` that it touches when widened by ``margin``."""
+    first, last = shifted("session_start", -margin), shifted("session_end", margin)
+    return sessions.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
