@@ -13,6 +13,16 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT,
 }
 _SEAL = "_cartlake_seal"
+# The first letters of Spark's variant type names, and the kinds of JSON value they stand for.
+_KINDS = {
+    "STR": "string",
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "struct",
+}
 
 
 def parse_fields(text: Column, fields: Columns) -> Column:
@@ -20,17 +30,23 @@ def parse_fields(text: Column, fields: Columns) -> Column:
     return F.from_json(text, ddl({**fields, CORRUPT: "string"}), STRICT_OPTIONS)
 
 
-def is_object(text: Column, parsed_cleanly: Column) -> Column:
-    """Whether the whole of ``text`` is one JSON object, given the outcome of ``parse_fields``.
+def is_object(text: Column) -> Column:
+    """Whether the whole of ``text`` is one JSON object, with nothing but white space around it."""
+    nothing = F.lit(None).cast("string")
+    # What a sound text parses to: an object without the seal, the seal, and no corrupt record.
+    items = F.array(F.struct(nothing.alias(_SEAL)), F.struct(_seal(text).alias(_SEAL)))
+    sound = F.struct(items.alias("items"), nothing.alias(CORRUPT))
+    return _parse_sealed(text, f"struct<{_SEAL}: string>").eqNullSafe(sound)
+
+
+def is_parsed_object(text: Column, parsed_cleanly: Column) -> Column:
+    """``is_object`` at less cost, for a text that ``parse_fields`` has already read.
 
     A clean parse of a text whose first ``}`` is its last character cannot have left anything
     over. That settles nearly all events, and only the rest are parsed a second time.
     """
     flat = text.endswith("}") & (F.size(F.split(text, "}")) == 2)
-    nothing = F.lit(None).cast("string")
-    intact = F.struct(F.array(*[F.struct(each.alias(_SEAL)) for each in (nothing, _seal(text))]), nothing)
-    sealed = _parse_sealed(text, f"struct<{_SEAL}: string>")
-    return F.when(parsed_cleanly & flat, True).otherwise(sealed.eqNullSafe(intact))
+    return F.when(parsed_cleanly & flat, True).otherwise(is_object(text))
 
 
 def members(text: Column) -> Column:
@@ -48,17 +64,7 @@ def kind_of(value: Column) -> Column:
 
     Only a 64-bit integer written without fraction or exponent is a bigint.
     """
-    # The first letters of the variant type names, and the kinds they stand for.
-    kinds = {
-        "STR": "string",
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "struct",
-    }
-    lookup = F.expr(f"map{tuple(word for pair in kinds.items() for word in pair)}")
+    lookup = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
     return F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
 
 
@@ -115,5 +121,6 @@ def _parse_sealed(text: Column, as_type: str) -> Column:
     Spark stops at the end of the first value and overlooks what follows. The seal, which is made
     from the text's hash, is read as the second item only if the text was exactly one value.
     """
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]}'))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(","), seal, F.lit("]}"))
     return parse_fields(sealed, {"items": f"array<{as_type}>"})

@@ -1,6 +1,6 @@
 """Reading, repairing and formatting event times. The session's time zone must be UTC."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Durations, in microseconds.
@@ -22,6 +22,14 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
+def register_parse_instant(spark: SparkSession) -> None:
+    """Offer ``parse_instant`` to the session's SQL, as ``from_iso8601_timestamp``."""
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION from_iso8601_timestamp(text string)
+        RETURN CASE WHEN text RLIKE r'{_INSTANT}' THEN try_cast(text AS timestamp) END"""
+    )
+
+
 def format_instant(instant: Column) -> Column:
     """ISO-8601 text with microseconds and ``Z``."""
     return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

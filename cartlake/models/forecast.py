@@ -29,6 +29,7 @@ def order_volume_forecast(events: DataFrame, cutoff: date, training_weeks: int =
     calendar = events.sparkSession.range(first, _WEEK_HOURS, numPartitions=1).toDF("offset")
     learned = F.sum(F.when(offset < 0, F.col("actual")))
     day = Window.partitionBy("day")
+    day_total = F.col("on_this_weekday") / training_weeks
     share_of_day = F.try_divide("in_this_hour", F.sum("in_this_hour").over(day))
     return (
         calendar.join(counted, "offset", "left")
@@ -40,6 +41,6 @@ def order_volume_forecast(events: DataFrame, cutoff: date, training_weeks: int =
         .select(
             F.timestamp_add("HOUR", offset, F.lit(cutoff).cast("timestamp")).alias("hour_start"),
             "actual",
-            F.zeroifnull(F.col("on_this_weekday") / training_weeks * share_of_day).alias("forecast"),
+            F.zeroifnull(day_total * share_of_day).alias("forecast"),
         )
     )

@@ -43,7 +43,8 @@ def payment_failure_scores(events: DataFrame, cutoff: date) -> DataFrame:
         with_track_record(payments, payments, "user_id", **history).withColumns(traits)
     )
     past = F.col("event_at") < cutoff
-    scored = score(examples.where(past), examples.where(~past), ["payment_method", *traits, *history])
+    features = ["payment_method", *traits, *history]
+    scored = score(examples.where(past), examples.where(~past), features)
     return scored.select("payment_id", F.col("label").alias("failed"), "score")
 
 
@@ -66,9 +67,13 @@ def cancellation_scores(events: DataFrame, cutoff: date) -> DataFrame:
         .where(F.col("creation").isNotNull())
         .select("order_id", "cancelled", "label", *fields_of("creation", *details))
     )
-    usual = orders.where(past).groupBy("currency").agg(F.avg(_log_size("order_amount")).alias("usual"))
-    excess = F.zeroifnull(_log_size("order_amount") - F.col("usual"))
-    history = {"user_cancellations": status == "CANCELLED", "user_completions": status == "COMPLETED"}
+    size = _log_size("order_amount")
+    usual = orders.where(past).groupBy("currency").agg(F.avg(size).alias("usual"))
+    excess = F.zeroifnull(size - F.col("usual"))
+    history = {
+        "user_cancellations": status == "CANCELLED",
+        "user_completions": status == "COMPLETED",
+    }
     traits = {
         "above_usual": F.greatest(excess, F.lit(0.0)),
         "below_usual": F.least(excess, F.lit(0.0)),

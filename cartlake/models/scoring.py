@@ -46,6 +46,7 @@ def score(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> Data
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096)
     # This penalty is a standard normal prior on each weight, which fades as examples accumulate.
     regression = LogisticRegression(regParam=1 / examples, standardization=False, tol=1e-4)
-    model = regression.fit(hasher.transform(training.withColumn("label", F.col("label").cast("double"))))
+    labelled = training.withColumn("label", F.col("label").cast("double"))
+    model = regression.fit(hasher.transform(labelled))
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))

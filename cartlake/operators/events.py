@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import once
-from cartlake.functions.strict_json import CORRUPT, is_object, parse_fields
+from cartlake.functions.strict_json import CORRUPT, is_parsed_object, parse_fields
 from cartlake.functions.times import parse_instant
 from cartlake.schemas import EVENT_FIELDS, TOPIC_FIELDS, TOPICS, quoted
 
@@ -39,7 +39,7 @@ def decode(messages: DataFrame, fields: Collection[str] = tuple(EVENT_FIELDS)) -
     clean = f"{parsed_field(CORRUPT)} IS NULL"
     return (
         messages.withColumn("parsed", once(F.struct(*by_topic)))
-        .withColumn("is_object", once(is_object(F.col("payload"), F.expr(clean))))
+        .withColumn("is_object", once(is_parsed_object(F.col("payload"), F.expr(clean))))
         .selectExpr(
             *map(quoted, messages.columns),
             *[f"if(is_object, {parsed_field(name)}, NULL) AS {name}" for name in fields],

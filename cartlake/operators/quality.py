@@ -25,40 +25,23 @@ from cartlake.schemas import (
     USERS,
 )
 
+_DECLARED = [[topic, *field] for topic, fields in TOPIC_FIELDS.items() for field in fields.items()]
+
 
 def column_profile(events: DataFrame) -> DataFrame:
     """Per topic and declared column: rows, nulls, exact distinct values, empty and longest texts.
 
-    All columns are unpivoted and counted in a single scan. Every column also gets a cell of no
-    weight, so that the columns of a topic without events are listed.
+    All columns are unpivoted and counted in a single scan.
     """
-    declared = [
-        F.struct(F.lit(topic).alias("topic"), F.lit(name).alias("column_name"), F.lit(kind).alias("kind"))
-        for topic, fields in TOPIC_FIELDS.items()
-        for name, kind in fields.items()
-    ]
-    cells = events.sparkSession.range(len(declared), numPartitions=1).select(
-        F.col("id").cast("int").alias("column"),
-        F.lit(None).cast("string").alias("value"),
-        F.lit(0).alias("weight"),
-    )
-    first_column = 0
-    for topic, fields in TOPIC_FIELDS.items():
-        # Adding zero turns -0.0 into 0.0, so that the two have the same text.
-        texts = [n if kind == "string" else f"CAST({n} + 0 AS string)" for n, kind in fields.items()]
-        cells = cells.union(
-            events.where(F.col("topic") == topic)
-            .selectExpr(f"posexplode(array({', '.join(texts)}))")
-            .select(F.col("pos") + first_column, "col", F.lit(1))
-        )
-        first_column += len(fields)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    is_text = F.col("kind") == "string"
+    declared = F.lit(_DECLARED)[F.col("column")]
+    is_text = declared[2] == "string"
     return (
-        cells.groupBy("column", "value")
+        _cells(events)
+        .groupBy("column", "value")
         .agg(F.sum("weight").alias("rows"))
         .groupBy("column")
         .agg(
@@ -68,10 +51,15 @@ def column_profile(events: DataFrame) -> DataFrame:
             rows_where(F.col("value") == "").alias("empty_count"),
             F.max(F.length("value")).alias("max_length"),
         )
-        .withColumn("declared", F.array(*declared)[F.col("column")])
-        .select("declared.*", "*")
-        .withColumns({name: F.when(is_text, F.col(name)) for name in ("empty_count", "max_length")})
-        .drop("column", "declared", "kind")
+        .select(
+            declared[0].alias("topic"),
+            declared[1].alias("column_name"),
+            "row_count",
+            "null_count",
+            "distinct_count",
+            F.when(is_text, F.col("empty_count")).alias("empty_count"),
+            F.when(is_text, F.col("max_length")).alias("max_length"),
+        )
     )
 
 
@@ -152,3 +140,23 @@ def silence_gaps(messages: DataFrame, longer_than: int = 30 * MINUTE) -> DataFra
         .where(micros_between("gap_start", "gap_end") > longer_than)
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
+
+
+def _cells(events: DataFrame) -> DataFrame:
+    """One row of weight 1 per event and field. ``column`` is the field's place in ``_DECLARED``.
+
+    Every column also gets a cell of no weight, so that a topic without events is still listed.
+    """
+    columns = events.sparkSession.range(len(_DECLARED), numPartitions=1)
+    cells = columns.selectExpr("int(id) AS column", "string(NULL) AS value", "0 AS weight")
+    first_column = 0
+    for topic, fields in TOPIC_FIELDS.items():
+        # Adding zero turns -0.0 into 0.0, so that the two have the same text.
+        texts = [
+            F.col(name) if kind == "string" else (F.col(name) + 0).cast("string")
+            for name, kind in fields.items()
+        ]
+        unpivoted = events.where(F.col("topic") == topic).select(F.posexplode(F.array(*texts)))
+        cells = cells.union(unpivoted.select(F.col("pos") + first_column, "col", F.lit(1)))
+        first_column += len(fields)
+    return cells

@@ -16,8 +16,8 @@ def daily_user_sketches(events: DataFrame, precision: int = 14) -> DataFrame:
     At the default precision a sketch takes about 8 KiB and has a standard error below 1%. Ids are
     hashed first because the sketch would ignore an empty one.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision)
-    return user_rows(events).groupBy("date").agg(F.count("*").alias("events"), sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision).alias("sketch")
+    return user_rows(events).groupBy("date").agg(F.count("*").alias("events"), sketch)
 
 
 def active_users(sketches: DataFrame) -> DataFrame:

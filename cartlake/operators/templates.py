@@ -24,7 +24,8 @@ def template_events(documents: DataFrame) -> DataFrame:
     """One row per event: ``template_id``, ``topic``, ``position`` from 1, and its ``payload``."""
     # The texts keep the values as they were written; the variants tell what kind they are.
     parsed = F.col("members")[F.col("topic")].try_cast("array<struct<event_id: string>>")
-    events = F.arrays_zip(F.from_json("text", "array<string>").alias("text"), parsed.alias("parsed"))
+    texts = F.from_json("text", "array<string>")
+    events = F.arrays_zip(texts.alias("text"), parsed.alias("parsed"))
     return (
         # Documents compress well and swell many times over, so a file split is too large a task.
         documents.repartition("template_id")
@@ -39,7 +40,7 @@ def template_events(documents: DataFrame) -> DataFrame:
 
 def unreadable(documents: DataFrame) -> DataFrame:
     """The documents that give no events because they are not exactly one JSON object."""
-    return documents.where(~strict_json.is_object(F.col("body"), parsed_cleanly=F.lit(False)))
+    return documents.where(~strict_json.is_object(F.col("body")))
 
 
 def describe(events: DataFrame) -> DataFrame:

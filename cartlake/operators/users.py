@@ -44,11 +44,12 @@ def lifetime_summary(events: DataFrame) -> DataFrame:
         "failed_payments": id_where("payment_id", "payment_status", "FAILED"),
     }
     facts = counted | {"method": F.col("payment_method")}
+    stated = F.array(*facts.values())
     about = {name: F.col("fact") == index for index, name in enumerate(facts)}
     most_used_first = F.when(about["method"], F.struct(-F.col("rows"), "value"))
     return (
         user_rows(events)
-        .select("user_id", "event_at", F.posexplode(F.array(*facts.values())).alias("fact", "value"))
+        .select("user_id", "event_at", F.posexplode(stated).alias("fact", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("user_id", "fact", "value")
         .agg(

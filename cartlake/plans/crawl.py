@@ -57,9 +57,7 @@ def register_event_tables(lake: Lake, data_dir: str) -> None:
 def _table_columns(topic: str, found: list[Row]) -> Columns:
     """Declared fields first, then the others by name, then the partition columns."""
     types = {
-        row["column_name"]: _sql_type(T.DataType.fromDDL(row["shape"].replace("OBJECT<", "STRUCT<")))
-        if row["data_type"] in ("array", "struct")
-        else row["data_type"]
+        row["column_name"]: _column_type(row)
         for row in found
         if row["column_name"].lower() not in PARTITION_COLUMNS
     }
@@ -69,6 +67,12 @@ def _table_columns(topic: str, found: list[Row]) -> Columns:
     return columns | dict.fromkeys(PARTITION_COLUMNS, "string")
 
 
+def _column_type(column: Row) -> str:
+    if column["data_type"] not in ("array", "struct"):
+        return column["data_type"]
+    return _sql_type(T.DataType.fromDDL(column["shape"].replace("OBJECT<", "STRUCT<")))
+
+
 def _sql_type(shape: T.DataType) -> str:
     """A type that the JSON reader can fill. Values of mixed or unknown kind are read as text."""
     if isinstance(shape, T.ArrayType):

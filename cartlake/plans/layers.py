@@ -111,12 +111,14 @@ def refresh(lake: Lake, screened: Screened, load_id: str) -> None:
     Repeating a refresh finishes whatever was left undone and adds nothing twice.
     """
     append_silver(lake, screened, load_id)
-    refresh_gold(lake, load_id)
+    refresh_gold(lake, screened.accepted, load_id)
 
 
-def refresh_gold(lake: Lake, load_id: str) -> None:
-    """Recompute each summary for the dates on which a load of silver has events of its topic."""
-    loaded = lake.silver.read_load(load_id)
+def refresh_gold(lake: Lake, loaded: DataFrame, load_id: str) -> None:
+    """Recompute each summary for the dates on which the ``loaded`` rows have events of its topic.
+
+    No other date of silver is read or even listed, so the cost does not grow with the history.
+    """
 
     def refresh_summary(summary: Summary) -> None:
         if gold_table(lake, summary).exists():

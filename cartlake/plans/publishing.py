@@ -6,12 +6,12 @@ from cartlake.operators import templates
 from cartlake.operators.events import encode
 from cartlake.sources.lake import Lake
 from cartlake.sources.tables import AppendTable
-from cartlake.sources.topics import FileLog, KafkaLog
+from cartlake.sources.topics import Log
 
 DEFAULT_CYCLES = 5
 
 
-def publish_events(events: DataFrame, log: FileLog | KafkaLog) -> None:
+def publish_events(events: DataFrame, log: Log) -> None:
     """Send every typed event, repeats and bad times included, to its topic as JSON."""
     log.publish(encode(events))
 
@@ -28,10 +28,8 @@ def load_templates(lake: Lake, documents: DataFrame, load_id: str) -> DataFrame:
 
 
 def replay_templates(
-    documents: DataFrame,
-    log: FileLog | KafkaLog,
-    cycles: int = DEFAULT_CYCLES,
-    clock: str | None = None,
-) -> None:
-    """Publish ``cycles`` freshly stamped copies of every template event."""
+    documents: DataFrame, log: Log, cycles: int = DEFAULT_CYCLES, clock: str | None = None
+) -> DataFrame:
+    """Publish ``cycles`` stamped copies of every event, and return the unreadable documents."""
     log.publish(templates.stamp(templates.template_events(documents), cycles, clock))
+    return templates.unreadable(documents)

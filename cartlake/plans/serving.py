@@ -1,11 +1,12 @@
-"""From the topics all the way to the figures of the dashboards."""
+"""Serving a lake to those who read it: dashboards and SQL users."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from cartlake.functions.times import register_parse_instant
 from cartlake.operators import dashboards
-from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, USER_SUMMARY
+from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY
 from cartlake.plans.layers import gold_table, register_silver
 from cartlake.sources.lake import Lake
 from cartlake.streaming.layers import follow_raw, ingest_raw
@@ -30,6 +31,14 @@ def side_by_side(*daily_figures: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "date", "full"), daily_figures)
 
 
+def open_for_sql(lake: Lake) -> None:
+    """Enter silver, the quarantine and gold in a catalog that does not know them yet."""
+    register_parse_instant(lake.spark)
+    for table in (lake.silver, lake.quarantine, *(gold_table(lake, each) for each in SUMMARIES)):
+        if table.exists():
+            table.register()
+
+
 def carry_through(messages: DataFrame, lake: Lake) -> DataFrame:
     """Take a stream's new messages through raw, silver and gold, and return all dashboards."""
     ingest_raw(messages, lake, interval=None).awaitTermination()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators import bronze
-from cartlake.plans import raw_maintenance
+from cartlake.plans import maintenance
 from cartlake.plans.crawl import crawl_raw
 from cartlake.queries.loads import split_by_time
 from cartlake.queries.sql_inputs import WITH_LINES, WITH_MESSAGES, kind_sql
@@ -75,7 +75,7 @@ FROM stamped WHERE payload <> '' GROUP BY 1, 2, 3
 def bronze_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported log in one batch, and return the folder that each message went to."""
     messages = read_table(spark, data_dir, "topic_messages")
-    return raw_maintenance.backfill(Lake.scratch(spark), messages, "export")
+    return maintenance.backfill(Lake.scratch(spark), messages, "export")
 
 
 MESSAGE_FOLDERS_SQL = f"""{WITH_MESSAGES}
@@ -143,13 +143,17 @@ FROM typed
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tiny raw files into large ones, and return each new folder's fingerprint."""
     objects = read_table(spark, data_dir, "bronze_objects")
-    return raw_maintenance.compact(objects, Lake.scratch(spark).raw)
+    before = bronze.with_folder(objects).groupBy(*FOLDER_COLUMNS).count()
+    after = maintenance.compact_raw(bronze.lines_of(objects), Lake.scratch(spark).raw)
+    return before.join(after, list(FOLDER_COLUMNS)).withColumnsRenamed(
+        {"count": "files_before", "files": "files_after"}
+    )
 
 
 def bronze_refile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refile each raw line under its own hour, and count the lines by old and new folder."""
     lines = bronze.lines_of(read_table(spark, data_dir, "bronze_objects"))
-    return raw_maintenance.refile(lines, Lake.scratch(spark).raw)
+    return maintenance.refile(lines, Lake.scratch(spark).raw)
 
 
 LINE_MOVES_SQL = f"""{WITH_LINES}

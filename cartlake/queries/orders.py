@@ -81,7 +81,8 @@ WITH ordered AS (
 attempts AS (
     SELECT order_id, payment_id, max(payment_amount) AS worth
     FROM payment_events WHERE payment_status = 'SUCCESS' AND payment_id IS NOT NULL GROUP BY ALL),
-paid AS (SELECT order_id, count(*) AS successes, sum(worth) AS paid_amount FROM attempts GROUP BY ALL)
+paid AS (
+    SELECT order_id, count(*) AS successes, sum(worth) AS paid_amount FROM attempts GROUP BY ALL)
 SELECT order_id, order_amount, coalesce(successes, 0) AS payments, paid_amount,
     CASE WHEN known IS NULL THEN 'no_order' WHEN payments = 0 THEN 'unpaid'
         WHEN payments > 1 THEN 'multiple_payments' WHEN order_amount = paid_amount THEN 'matched'

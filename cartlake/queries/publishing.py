@@ -50,9 +50,7 @@ def template_replay_stamped(
         log.read(topics=())
         .withColumn("place", once(parse_fields(F.col("key"), templates.PLACE_COLUMNS)))
         .withColumn("event", once(parse_fields(F.col("payload"), shown)))
-        .select(
-            "place.template_id", "topic", "place.position", "place.cycle", *fields_of("event", *shown)
-        )
+        .select("place.template_id", "topic", "place.position", "place.cycle", "event.*")
     )
 
 
@@ -61,6 +59,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     log = open_log(spark, scratch_path(spark))
     publishing.publish_events(read_events(spark, data_dir), log)
     event = F.col("event")
+    amount = F.coalesce(event["order_amount"], event["payment_amount"])
     return (
         log.read()
         .withColumn("event", once(F.from_json("payload", "map<string, string>")))
@@ -68,7 +67,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             "topic",
             "payload",
             *fields_of("event", "event_id", "event_time", "user_id", "failure_reason"),
-            F.coalesce(event["order_amount"], event["payment_amount"]).cast("double").alias("amount"),
+            amount.cast("double").alias("amount"),
             F.size(event).alias("key_count"),
             F.size(F.filter(F.map_values(event), F.isnull)).alias("null_keys"),
         )

@@ -5,16 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators.bronze import lines_of
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES
 from cartlake.operators.silver import screen_events, screen_messages
-from cartlake.plans.daily import run_daily
+from cartlake.plans.daily import run_daily, tasks_for_raw
 from cartlake.plans.layers import create_missing, gold_table
 from cartlake.plans.reconciliation import reconcile
 from cartlake.plans.serving import carry_through, dashboard, side_by_side
 from cartlake.queries.bronze import lake_with_raw_files
 from cartlake.queries.loads import split_by_time
 from cartlake.queries.sql_inputs import WITH_EVENTS, WITH_LINES, WITH_MESSAGES
-from cartlake.sources.dataset import read_events, table_path
+from cartlake.sources.dataset import read_events, read_table, table_path
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import open_log
 
@@ -22,7 +23,22 @@ from cartlake.sources.topics import open_log
 def daily_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily batch over the raw files, and return the gold tables side by side."""
     lake = lake_with_raw_files(spark, data_dir)
-    run_daily(lake)
+    run_daily(lake, retry_delay=0)
+    return _gold_overview(lake)
+
+
+def daily_lake_run_incremental(
+    spark: SparkSession, data_dir: str, first_run_before: str = "2026-01-11"
+) -> DataFrame:
+    """Run the daily batch twice, the second time over just the raw files written since the first.
+
+    Returns the gold tables side by side, which equal those of a single run over all files.
+    """
+    lake = Lake.scratch(spark)
+    objects = read_table(spark, data_dir, "bronze_objects")
+    for day, files in enumerate(split_by_time(objects, "written_at", first_run_before), start=1):
+        lake.raw.append(lines_of(files), f"export-{day}")
+        run_daily(lake, tasks_for_raw(lake, incremental=True), retry_delay=0)
     return _gold_overview(lake)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import count_equal
 from cartlake.operators import silver
 from cartlake.operators.events import amount, timed
-from cartlake.plans import repairs, upserts
+from cartlake.plans import maintenance, repairs, upserts
 from cartlake.plans.layers import (
     append_screened,
     append_silver,
@@ -260,6 +260,17 @@ FROM (SELECT *, if(arrived_at >= '2026-01-01', doc, NULL) AS later FROM silver)
 """
 
 
+def silver_compaction(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = WEEKLY_CUTOFFS
+) -> DataFrame:
+    """Fill silver load by load, then copy it into few files and show that each hour is intact."""
+    lake = Lake.scratch(spark)
+    loads = split_by_time(timed(read_events(spark, data_dir)), "landed_at", *cutoffs)
+    for number, events in enumerate(loads, start=1):
+        lake.silver.append(events, f"load-{number}")
+    return maintenance.compact_silver(lake.silver, lake.root / "silver_compacted")
+
+
 def _identified(events: DataFrame, *more: str) -> DataFrame:
     shown = ("event_id", "topic", "event_time", "user_id", amount().alias("amount"), "device_type")
     return events.select(*shown, *more)

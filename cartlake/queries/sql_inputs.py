@@ -8,15 +8,21 @@ from cartlake.schemas import EVENT_FIELDS, SILVER_COLUMNS, TOPIC_FIELDS, TOPICS
 
 SILVER_LIST = ", ".join(SILVER_COLUMNS)
 
+# An ISO-8601 instant: date, time of day, optional fraction, and a zone of at most 18 hours.
+_INSTANT = (
+    r"\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?"
+    r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
+)
+
 
 def instant_sql(text: str) -> str:
     """The UTC timestamp of a valid ISO-8601 instant, else null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}'
-            || '(\.\d{{1,9}})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))')
+    sign, hours, minutes = (f"({text})[{part}]" for part in ("-6:-6", "-5:-4", "-2:"))
+    return rf"""CASE WHEN regexp_full_match({text}, '{_INSTANT}')
         THEN TRY_CAST(left({text}, 19) AS TIMESTAMP)
             + to_microseconds(rpad(regexp_extract({text}, '\.(\d+)', 1), 6, '0')::BIGINT)
-            - to_minutes(CASE WHEN {text} LIKE '%Z' THEN 0 ELSE
-                (({text})[-6:-6] || '1')::INT * (({text})[-5:-4]::INT * 60 + ({text})[-2:]::INT) END)
+            - to_minutes(CASE WHEN {text} LIKE '%Z' THEN 0
+                ELSE ({sign} || '1')::INT * ({hours}::INT * 60 + {minutes}::INT) END)
         END"""
 
 
@@ -46,11 +52,12 @@ def _field(name: str, kind: str) -> str:
     if kind == "string":
         return f"{_field_text(name)} AS {name}"
     found = kind_sql(f"json_extract(doc, '$.{name}')")
-    return f"CASE WHEN {found} IN ('bigint', '{kind}') THEN ({_field_text(name)})::{kind} END AS {name}"
+    value = f"({_field_text(name)})::{kind}"
+    return f"CASE WHEN {found} IN ('bigint', '{kind}') THEN {value} END AS {name}"
 
 
 _NUMBERS = [name for name, kind in EVENT_FIELDS.items() if kind != "string"]
-_MISTYPED = " OR ".join(f"({name} IS NULL AND {_field_text(name)} IS NOT NULL)" for name in _NUMBERS)
+_MISTYPED = " OR ".join(f"{name} IS NULL AND {_field_text(name)} IS NOT NULL" for name in _NUMBERS)
 
 _LAYERS = f"""
 stamped AS (

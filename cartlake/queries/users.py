@@ -133,7 +133,8 @@ TRANSITIONS_SQL = f"""{WITH_USER_ROWS},
 steps AS (
     SELECT user_id, event_type AS from_type,
         lead(event_type) OVER (PARTITION BY user_id ORDER BY event_at, event_type) AS to_type
-    FROM (SELECT DISTINCT user_id, event_at, event_type FROM user_rows WHERE event_type IS NOT NULL))
+    FROM (SELECT DISTINCT user_id, event_at, event_type FROM user_rows)
+    WHERE event_type IS NOT NULL)
 SELECT from_type, to_type, count(*) AS transitions, count(DISTINCT user_id) AS users,
     count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS share
 FROM steps WHERE to_type IS NOT NULL GROUP BY from_type, to_type

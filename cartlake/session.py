@@ -19,6 +19,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )

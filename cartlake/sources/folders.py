@@ -45,10 +45,10 @@ class Location:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
             self._file_system.listStatus(self._hadoop_path)
         )
-        # One call to the JVM for the whole listing, rather than several per entry.
+        # The listing crosses from the JVM as one text, "{uri/a,uri/b}", not in calls per entry.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         names = f",{listing[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:]
-        return sorted(name for name in names if name[0] not in "_.")
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename(self, target: "Location") -> None:
         """Move to a path that must not exist yet."""

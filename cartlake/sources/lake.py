@@ -12,6 +12,7 @@ from cartlake.sources.folders import Location
 from cartlake.sources.raw import RawLayer
 from cartlake.sources.tables import AppendTable, RevisedTable
 
+DEFAULT_DATABASE = "cartlake"
 SILVER_TABLE = "silver_events"
 MESSAGE_LINEAGE: Columns = {"message_id": "bigint"}
 
@@ -27,7 +28,7 @@ class Lake:
         self,
         spark: SparkSession,
         root: str,
-        database: str = "cartlake",
+        database: str = DEFAULT_DATABASE,
         raw_path: str | None = None,
         lineage: Columns | None = None,
     ):

@@ -36,18 +36,6 @@ class RawLayer(AppendTable):
         lines = reader.option("maxFileAge", "36500d").text(self.folder.path)
         return lines.where(F.col("topic").isin(*TOPICS) & (F.col("payload") != ""))
 
-    def objects(self) -> DataFrame:
-        """One row per non-empty file: ``object_key``, ``written_at`` and the whole ``body``.
-
-        This suits a layer of small files, which is what the maintenance jobs are for.
-        """
-        files = self.folder.spark.read.format("binaryFile").load(self.folder.path)
-        return files.select(
-            F.substring_index("path", "/", -4).alias("object_key"),
-            F.col("modificationTime").alias("written_at"),
-            F.col("content").cast("string").alias("body"),
-        )
-
     def _write(self, rows: DataFrame, load_id: str) -> None:
         # Text readers swallow a byte order mark that opens a file, but not one after a blank line.
         payload = F.col("payload")

@@ -9,7 +9,7 @@ import hashlib
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from cartlake.schemas import Columns, ddl
 from cartlake.session import concurrently
 from cartlake.sources import catalog
 from cartlake.sources.folders import Location
+from cartlake.sources.layout import Layout, rebalanced
 
 FIRST_LOAD = "initial"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,6 +47,7 @@ class AppendTable:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    layout: Layout = rebalanced
 
     def exists(self) -> bool:
         return bool(self.folder.names()) or self.has_load(FIRST_LOAD)
@@ -66,6 +68,13 @@ class AppendTable:
         """The rows that one load has stored, which are found by the names of their files."""
         return self._scan(None, pathGlobFilter=f"{_tag(load_id)}-*")
 
+    def with_stored_columns(self) -> "AppendTable":
+        """This Parquet table, widened by any further columns that some of its files hold."""
+        if not self.folder.names():
+            return self
+        stored = self.folder.spark.read.parquet(self.folder.path, mergeSchema=True)
+        return replace(self, columns=dict(stored.dtypes) | self.columns)
+
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add ``rows`` unless this load was added before. Returns whether it is new."""
         return append_together([(self, rows)], load_id)
@@ -105,7 +114,10 @@ class AppendTable:
             # Without an id of its own, a job would also commit the tasks that a killed one left.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        writer = _writer(rows, self.partition_by, self.sort_by).options(**self.options, **committer)
+        rows = self.layout(rows, self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = _writer(rows, self.partition_by).options(**self.options, **committer)
         writer.save(self.folder.path, self.file_format, mode="append")
 
 
@@ -164,7 +176,8 @@ class RevisedTable:
         """
         if not (load_id and self.has_load(load_id)):
             latest, write = self._latest(), f"write={uuid.uuid4().hex}"
-            _writer(rows.select(*self.columns), ["date"]).parquet((self.folder / write).path)
+            by_date = rebalanced(rows.select(*self.columns), ["date"])
+            _writer(by_date, ["date"]).parquet((self.folder / write).path)
             kept = {date: at for date, at in self._writes(latest).items() if date not in clear}
             written = {name.removeprefix("date="): write for name in (self.folder / write).names()}
             self._commit(latest, load_id, {"dates": kept | written})
@@ -252,16 +265,7 @@ def _tag(load_id: str) -> str:
     return "load-" + hashlib.sha256(load_id.encode()).hexdigest()[:20]
 
 
-def _writer(
-    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> DataFrameWriter:
-    """A writer that gathers each partition's rows into few files.
-
-    Unlike ``repartition``, rebalancing splits a partition that is too large for one task.
-    """
-    rows = rows.hint("rebalance", *partition_by)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.write.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUM_FILES)
 
 

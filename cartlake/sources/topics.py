@@ -1,7 +1,7 @@
 """The message log: a Kafka cluster, or Parquet files standing in for one.
 
 Both deliver ``message_id``, ``topic``, ``arrived_at``, ``payload`` and ``key``, and both take
-``topic``, ``payload`` and ``key``. Publishing is at least once: a job that is run again sends again.
+``topic``, ``payload`` and ``key``. Publishing is at least once: a repeated job sends again.
 """
 
 import uuid
@@ -83,9 +83,10 @@ class FileLog:
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
-def open_log(
-    spark: SparkSession, address: str, options: dict[str, str] | None = None
-) -> KafkaLog | FileLog:
+Log = KafkaLog | FileLog
+
+
+def open_log(spark: SparkSession, address: str, options: dict[str, str] | None = None) -> Log:
     """The log at ``kafka://host:port[,host:port]``, or else at a path.
 
     ``options`` go to Spark's source or sink, for example to limit the size of a micro-batch.

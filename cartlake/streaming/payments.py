@@ -111,10 +111,9 @@ def match_orders(
 
     def write(batch: DataFrame, load_id: str) -> None:
         successes.append(batch.where(F.col("topic") == PAYMENTS), load_id)
-        order_dates = batch.select(
-            F.explode(F.array("date", F.to_date(shifted("event_at", -PAYMENT_DEADLINE)))).alias("date")
-        )
-        payment_dates = order_dates.select(F.explode(F.array("date", F.date_add("date", 1))).alias("date"))
+        # The deadline can span midnight, so an order and its payment can be a date apart.
+        order_dates = _own_date_and(batch, F.to_date(shifted("event_at", -PAYMENT_DEADLINE)))
+        payment_dates = _own_date_and(order_dates, F.date_add("date", 1))
         known = matches.read(dates_of(order_dates)).select("order_id", "ordered_at")
         created = known.union(batch.where(F.col("topic") == ORDERS).select("order_id", "event_at"))
         matched = match_payments(created, successes.read(dates_of(payment_dates)))
@@ -125,5 +124,9 @@ def match_orders(
     return start(rows.select("topic", *_SUCCESS_COLUMNS), lake, "order_matches", write, interval)
 
 
+def _own_date_and(rows: DataFrame, other_date: Column) -> DataFrame:
+    return rows.select(F.explode(F.array("date", other_date)).alias("date"))
+
+
 def _is_timely() -> Column:
     return (F.abs(micros_between("event_at", "landed_at")) <= TOLERANCE).eqNullSafe(True)

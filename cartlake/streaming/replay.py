@@ -14,7 +14,7 @@ from cartlake.sources.folders import Location
 
 
 class Replay:
-    """``rows`` cut into ``deliveries`` equal spans of their ``arrival`` time, and a stream of them."""
+    """A ``stream`` of ``rows``, cut into ``deliveries`` equal spans of their ``arrival`` time."""
 
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 3):
         spark = rows.sparkSession
