@@ -31,7 +31,7 @@ def user_segments(events: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     )
     position = array_to_vector(F.array(*[F.log1p(name) for name in _MEASURES]))
     points = checkpointed(users.groupBy(*_MEASURES).count().withColumn("features", position))
-    if points.isEmpty():
+    if points.count() < 2:
         return users.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import is_blank
 from cartlake.operators.events import decode, with_event_time
 from cartlake.operators.gold import SUMMARIES
+from cartlake.operators.silver import repaired_events
 from cartlake.plans.layers import gold_table
 from cartlake.plans.repairs import released_table
 from cartlake.sources.lake import Lake
@@ -19,7 +20,8 @@ def reconcile(lake: Lake) -> DataFrame:
     """Count each topic and event date in every stored layer. The date is null if unreadable.
 
     ``balanced`` says that each raw line is in silver or in quarantine, and that gold accounts for
-    all of silver. ``repeated_ids`` is the number of silver rows that are redeliveries.
+    all of silver. ``repeated_ids`` is the number of silver rows that are redeliveries. A line that
+    was released from quarantine counts under its repaired date.
     """
 
     def per_date(rows: DataFrame, **counts: Column) -> DataFrame:
@@ -32,13 +34,16 @@ def reconcile(lake: Lake) -> DataFrame:
     layers = [
         per_date(dated(lake.raw.lines()), bronze_lines=F.count("*")),
         per_date(dated(lake.quarantine.read()), quarantined_lines=F.count("*")),
-        per_date(dated(released_table(lake).read()), quarantined_lines=-F.count("*")),
         per_date(
             lake.silver.read(),
             silver_rows=F.count("*"),
             repeated_ids=F.count(event_id) - F.count_distinct(event_id),
         ),
     ]
+    if released_table(lake).exists():
+        released, fewer = released_table(lake).read(), -F.count("*")
+        layers.append(per_date(dated(released), bronze_lines=fewer, quarantined_lines=fewer))
+        layers.append(per_date(repaired_events(released), bronze_lines=F.count("*")))
     for summary in SUMMARIES:
         stored = gold_table(lake, summary).read().withColumn("topic", F.lit(summary.topic))
         layers.append(per_date(stored, gold_events=F.sum(summary.event_count)))

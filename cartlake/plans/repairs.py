@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.silver import repaired_events, with_repair
-from cartlake.session import broadcast_if_small
 from cartlake.sources.lake import Lake
+from cartlake.sources.recovery import missing_rows
 from cartlake.sources.tables import AppendTable
 
 
@@ -19,14 +19,7 @@ def released_table(lake: Lake) -> AppendTable:
 
 def held(lake: Lake) -> DataFrame:
     """The rows still in quarantine, decoded, each with the ``repair`` that it is open to."""
-    replayed_loads = released_table(lake).read().select("load_id").distinct()
-    marks = broadcast_if_small(replayed_loads.withColumn("replayed", F.lit(True)))
-    return (
-        with_repair(lake.quarantine.read())
-        .join(marks, "load_id", "left")
-        .where(F.isnull("replayed") | F.isnull("repaired_time"))
-        .drop("replayed")
-    )
+    return with_repair(missing_rows(lake.quarantine.read(), released_table(lake).read()))
 
 
 def replay_repairable(lake: Lake, replay_id: str) -> DataFrame:
@@ -35,8 +28,10 @@ def replay_repairable(lake: Lake, replay_id: str) -> DataFrame:
     No row is released twice. If a replay fails, repeat it under the same id to finish it.
     """
     released = released_table(lake)
-    repairable = held(lake).where(F.col("repaired_time").isNotNull())
+    by_other_replays = released.read().where(F.col("replay_id") != replay_id)
+    waiting = with_repair(missing_rows(lake.quarantine.read(), by_other_replays))
+    repairable = waiting.where(F.col("repaired_time").isNotNull())
     released.append(repairable.withColumn("replay_id", F.lit(replay_id)), replay_id)
-    events = repaired_events(released.read().where(F.col("replay_id") == replay_id))
+    events = repaired_events(released.read_load(replay_id))
     lake.silver.append(events, f"repair-{replay_id}")
     return events

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import fields_of, once
-from cartlake.functions.strict_json import parse_fields
+from cartlake.functions.strict_json import CORRUPT, parse_fields
 from cartlake.operators import templates
 from cartlake.plans import publishing
 from cartlake.queries.sql_inputs import object_sql
@@ -51,6 +51,7 @@ def template_replay_stamped(
         .withColumn("place", once(parse_fields(F.col("key"), templates.PLACE_COLUMNS)))
         .withColumn("event", once(parse_fields(F.col("payload"), shown)))
         .select("place.template_id", "topic", "place.position", "place.cycle", "event.*")
+        .drop(CORRUPT)
     )
 
 

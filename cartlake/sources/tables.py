@@ -19,6 +19,7 @@ from cartlake.session import concurrently
 from cartlake.sources import catalog
 from cartlake.sources.folders import Location
 from cartlake.sources.layout import Layout, rebalanced
+from cartlake.sources.recovery import missing_rows
 
 FIRST_LOAD = "initial"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -102,10 +103,10 @@ class AppendTable:
     def _complete(self, rows: DataFrame, load_id: str) -> None:
         """Write the rows of a load, less those that an interrupted attempt has already stored."""
         rows = rows.select(*self.columns)
-        if not self.has_begun(load_id):
+        if self.has_begun(load_id):
+            rows = missing_rows(rows, self.read_load(load_id))
+        else:
             self._marker(load_id, "begun").touch()
-        elif (stored := self.read_load(load_id)).inputFiles():
-            rows = rows.exceptAll(stored)
         self._write(rows, load_id)
 
     def _write(self, rows: DataFrame, load_id: str) -> None:

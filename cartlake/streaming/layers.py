@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.columns import is_blank
@@ -74,7 +75,7 @@ def deduplicate(
     Messages without an id are never copies, and those without a valid time are left out.
     """
     table = unique_events_table(lake)
-    identity = ["topic", "event_id", "event_at"]
+    identity = ["topic", "event_id", "event_at", "date"]
 
     def write(batch: DataFrame, load_id: str) -> None:
         identified = batch.where(~is_blank("event_id"))
@@ -82,7 +83,8 @@ def deduplicate(
         # batch's keys and spare the much larger output a shuffle.
         keys = identified.select(*identity).distinct()
         passed_on = table.read(dates_of(batch)).join(keys, identity, "left_semi")
-        new = identified.dropDuplicates(identity).join(passed_on, identity, "left_anti")
+        one_each = identified.groupBy(*identity).agg(F.min("payload").alias("payload"))
+        new = one_each.join(passed_on, identity, "left_anti")
         table.append(new.unionByName(batch.where(is_blank("event_id"))), load_id)
 
     events = timed(decode(subscribed(messages), ["event_id", "event_time"]))

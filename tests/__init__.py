@@ -1,0 +1 @@
+"""Tests of the library. ``TEST_DATA_DIR`` must name the folder of the sample datasets."""

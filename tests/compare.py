@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartlake.sources.dataset import TABLES, table_path
+from cartlake.sources.folders import Location
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -34,8 +35,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
         result = zip(*[column.to_pylist() for column in as_arrow(result).columns], strict=True)
 
     def order(row: tuple) -> tuple:
-        exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
-        return exact, [value for value in row if isinstance(value, float)]
+        exact = [0 if isinstance(value, float | None) else value for value in row]
+        inexact = [value for value in row if isinstance(value, float)]
+        return [value is None for value in row], exact, inexact
 
     return sorted(map(tuple, result), key=order)
 
@@ -53,6 +55,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
     assert_same_rows(actual, expected)
 
 
+def files_under(folder: Location | Path) -> dict[str, tuple[int, bytes]]:
+    """The visible files by their relative paths, each with its time of change and its content."""
+    root = Path(folder.path if isinstance(folder, Location) else folder)
+    relative = {path.relative_to(root): path for path in root.rglob("*") if path.is_file()}
+    return {
+        str(name): (path.stat().st_mtime_ns, path.read_bytes())
+        for name, path in relative.items()
+        if not any(part.startswith(("_", ".")) for part in name.parts)
+    }
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
