@@ -1,6 +1,6 @@
 """Exact percentiles of groups that are too large to sort or collect."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.session import broadcast_if_small
@@ -9,27 +9,35 @@ _BIN_BITS = 20
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: list[str], value: str, percents: list[int]
+    rows: DataFrame, keys: list[str], value: str, percents: list[int], **counted: Column
 ) -> DataFrame:
     """Per group, ``p<percent>``: the whole number ``value`` at rank ceiling(percent * n / 100).
 
     One pass counts the values in bins about a million wide, which tells the bin that holds each
     rank. A second pass counts the single values of just those bins. Only counts are shuffled.
-    Keys and values must not be null.
+    Keys and values must not be null. The rows that meet each ``counted`` condition are added up on
+    the way, which saves the caller a third pass.
     """
-    binned = rows.select(*keys, value, F.shiftright(value, _BIN_BITS).alias("bin"))
+    whole_group = Window.partitionBy(*keys)
+    bin_of_value = F.shiftright(value, _BIN_BITS).alias("bin")
+    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
     bins = (
-        binned.groupBy(*keys, "bin")
-        .count()
-        .withColumn("size", F.sum("count").over(Window.partitionBy(*keys)))
+        rows.groupBy(*keys, bin_of_value)
+        .agg(F.count("*").alias("count"), *counts)
+        .withColumns({name: F.sum(name).over(whole_group) for name in counted})
+        .withColumn("size", F.sum("count").over(whole_group))
         .withColumn("percent", F.explode(F.lit(percents)))
         .withColumn("rank", F.expr("(percent * size + 99) DIV 100"))
     )
-    targets = broadcast_if_small(_cell_at_rank(bins, keys, "bin"))
-    values = binned.join(targets, [*keys, "bin"]).groupBy(*keys, "percent", "rank", value).count()
+    values = (
+        rows.select(*keys, value, bin_of_value)
+        .join(broadcast_if_small(_cell_at_rank(bins, keys, "bin")), [*keys, "bin"])
+        .groupBy(*keys, *counted, "percent", "rank", value)
+        .count()
+    )
     return (
         _cell_at_rank(values, keys, value)
-        .groupBy(*keys)
+        .groupBy(*keys, *counted)
         .agg(*[F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents])
     )
 
@@ -41,5 +49,5 @@ def _cell_at_rank(cells: DataFrame, keys: list[str], cell: str) -> DataFrame:
     return (
         cells.withColumn("rank", F.col("rank") - below)
         .where(F.col("rank").between(1, F.col("count")))
-        .select(*keys, "percent", cell, "rank")
+        .drop("count")
     )

@@ -108,20 +108,20 @@ def landing_delays(events: DataFrame) -> DataFrame:
 
     The percentiles are exact. They tell how far back a refresh has to reach.
     """
-    keys = ["topic", "date"]
     delays = timed(events).withColumn("delay", micros_between("event_at", "landed_at"))
-    counts = delays.groupBy(*keys).agg(
-        F.count("*").alias("events"),
-        F.count_if(F.col("delay") < 0).alias("early"),
-        F.count_if(F.col("delay") > HOUR).alias("over_one_hour"),
-        F.count_if(F.to_date("landed_at") > F.col("date")).alias("later_date"),
-        (F.max("delay") / SECOND).alias("max_delay"),
-    )
-    return counts.join(exact_percentiles(delays, keys, "delay", [50, 99]), keys).select(
-        *counts.drop("max_delay").columns,
+    counted = {
+        "events": F.lit(True),
+        "early": F.col("delay") < 0,
+        "over_one_hour": F.col("delay") > HOUR,
+        "later_date": F.to_date("landed_at") > F.col("date"),
+    }
+    return exact_percentiles(delays, ["topic", "date"], "delay", [50, 99, 100], **counted).select(
+        "topic",
+        "date",
+        *counted,
         (F.col("p50") / SECOND).alias("p50_delay"),
         (F.col("p99") / SECOND).alias("p99_delay"),
-        "max_delay",
+        (F.col("p100") / SECOND).alias("max_delay"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import count_equal
-from cartlake.functions.times import MINUTE, micros_between, time_slice
+from cartlake.functions.times import MINUTE, micros_between, shifted, time_slice
 from cartlake.operators.users import user_rows
 from cartlake.schemas import ORDERS, USERS
 
@@ -34,7 +34,7 @@ def shopping_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
     described = ("user_id", "session_number", "session_start", "session_end", "events")
     return (
-        _numbered(_fragments(user_rows(events), gap, paid), gap)
+        _numbered(_fragments(user_rows(events), gap, paid), gap, "user_id")
         .withColumns(totals)
         .join(created, ["user_id", "slice"], "left")
         .groupBy(*described, "paid")
@@ -44,23 +44,35 @@ def shopping_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def activity_fragments(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Pieces of sessions of the user topic, in the form that ``join_fragments`` takes and gives."""
+    """Pieces of sessions of the user topic. If ``gap`` divides a day, none spans midnight."""
     logins = count_equal("event_type", "USER_LOGIN").alias("logins")
     fragments = _fragments(user_rows(events, USERS), gap, logins)
     return fragments.withColumn("date", F.to_date("session_start")).drop("slice")
 
 
-def join_fragments(fragments: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Fuse pieces, or earlier sessions, that overlap or lie within ``gap`` of each other."""
+def join_within_dates(fragments: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Fuse a date's pieces, or earlier sessions, that overlap or lie within ``gap`` of another."""
+    return _fused(fragments, gap, "user_id", "date")
+
+
+def join_across_midnight(daily_sessions: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Whole sessions from those of ``join_within_dates``. Only the few near midnight are moved."""
+    earliest, latest = shifted("session_start", -gap), shifted("session_end", gap)
+    near_midnight = F.to_date(earliest) != F.to_date(latest)
+    pieces = daily_sessions.drop("date")
+    joined = _fused(pieces.where(near_midnight), gap, "user_id")
+    return pieces.where(~near_midnight).unionByName(joined)
+
+
+def _fused(fragments: DataFrame, gap: int, *keys: str) -> DataFrame:
     return (
-        _numbered(fragments, gap)
-        .groupBy("user_id", "session_number")
+        _numbered(fragments, gap, *keys)
+        .groupBy(*keys, "session_number")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("events").alias("events"),
             F.sum("logins").alias("logins"),
-            F.min("date").alias("date"),
         )
         .drop("session_number")
     )
@@ -75,8 +87,8 @@ def _fragments(rows: DataFrame, gap: int, *measures: Column) -> DataFrame:
     )
 
 
-def _numbered(fragments: DataFrame, gap: int) -> DataFrame:
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
+def _numbered(fragments: DataFrame, gap: int, *keys: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     paused = fragments.withColumn("after_pause", micros_between(reached, "session_start") > gap)
     number = F.count_if("after_pause").over(in_order) + 1

@@ -34,10 +34,8 @@ def crawl_raw(lake: Lake) -> DataFrame:
         raise ValueError("Too many different keys for a table: does a producer use ids as keys?")
     rows = found.collect()
     for topic in sorted({row["topic"] for row in rows}):
-        name, folder = bronze_table(lake, topic), lake.raw.folder / f"topic={topic}"
         columns = _table_columns(topic, [row for row in rows if row["topic"] == topic])
-        catalog.register(name, folder, columns, PARTITION_COLUMNS, "json", STRICT_OPTIONS)
-        lake.spark.catalog.recoverPartitions(name)
+        _register_raw(lake, topic, columns)
     return found.select(
         F.concat(F.lit(TABLE_PREFIX), F.translate("topic", "-", "_")).alias("table_name"),
         "column_name",
@@ -46,6 +44,13 @@ def crawl_raw(lake: Lake) -> DataFrame:
     )
 
 
+def declare_raw(lake: Lake) -> None:
+    """Register each topic's raw files as a JSON table of its declared fields, reading no line."""
+    for topic, fields in TOPIC_FIELDS.items():
+        if (lake.raw.folder / f"topic={topic}").exists():
+            _register_raw(lake, topic, fields)
+
+
 def register_event_tables(lake: Lake, data_dir: str) -> None:
     """Register a dataset's typed event tables as the lake's bronze tables."""
     for topic in TOPICS:
@@ -54,8 +59,15 @@ def register_event_tables(lake: Lake, data_dir: str) -> None:
         catalog.register(bronze_table(lake, topic), files, dataset.TABLES[table], [])
 
 
+def _register_raw(lake: Lake, topic: str, fields: Columns) -> None:
+    name, folder = bronze_table(lake, topic), lake.raw.folder / f"topic={topic}"
+    columns = fields | dict.fromkeys(PARTITION_COLUMNS, "string")
+    catalog.register(name, folder, columns, PARTITION_COLUMNS, "json", STRICT_OPTIONS)
+    lake.spark.catalog.recoverPartitions(name)
+
+
 def _table_columns(topic: str, found: list[Row]) -> Columns:
-    """Declared fields first, then the others by name, then the partition columns."""
+    """Declared fields first, then the others by name."""
     types = {
         row["column_name"]: _column_type(row)
         for row in found
@@ -63,8 +75,7 @@ def _table_columns(topic: str, found: list[Row]) -> Columns:
     }
     names = [name for name in TOPIC_FIELDS[topic] if name in types] + sorted(types)
     # A table cannot consist of partition columns alone.
-    columns = _one_spelling((name, types[name]) for name in names) or TOPIC_FIELDS[topic]
-    return columns | dict.fromkeys(PARTITION_COLUMNS, "string")
+    return _one_spelling((name, types[name]) for name in names) or TOPIC_FIELDS[topic]
 
 
 def _column_type(column: Row) -> str:

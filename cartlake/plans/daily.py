@@ -1,7 +1,8 @@
 """The daily batch: catalog bronze, build silver, catalog it, build the three summaries.
 
-By default a run creates only the tables that are missing, which makes a rerun cheap. In
-``incremental`` mode it also takes in the raw files that have arrived since the last run.
+By default a run infers the bronze columns from all raw lines and creates the tables that are
+missing. In ``incremental`` mode it reads only the raw files that have arrived since the last run:
+bronze gets the declared columns, and silver and gold take in the new events.
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from cartlake.operators.events import decode
 from cartlake.operators.gold import SUMMARIES
 from cartlake.operators.silver import Screened, screen_events, screen_messages, screen_strictly
-from cartlake.plans.crawl import crawl_raw, register_event_tables
+from cartlake.plans.crawl import crawl_raw, declare_raw, register_event_tables
 from cartlake.plans.layers import create_gold, create_silver, register_silver
 from cartlake.sources.dataset import read_events
 from cartlake.sources.lake import Lake
@@ -40,7 +41,7 @@ def tasks_for_raw(lake: Lake, strict: bool = False, incremental: bool = False) -
         else:
             create_silver(lake, screen(lake.raw.lines()))
 
-    return _tasks(lake, partial(crawl_raw, lake), build_silver)
+    return _tasks(lake, partial(declare_raw if incremental else crawl_raw, lake), build_silver)
 
 
 def tasks_for_dataset(lake: Lake, data_dir: str) -> Tasks:

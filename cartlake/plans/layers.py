@@ -13,13 +13,9 @@ from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_messages, with_payload_fields
 from cartlake.session import concurrently
 from cartlake.sources.lake import SILVER_TABLE, Lake
-from cartlake.sources.tables import (
-    FIRST_LOAD,
-    AppendTable,
-    RevisedTable,
-    append_together,
-    dates_of,
-)
+from cartlake.sources.partitions import dates_of
+from cartlake.sources.revised import RevisedTable
+from cartlake.sources.tables import FIRST_LOAD, AppendTable, append_together
 
 
 def set_aside(lake: Lake, rejected: DataFrame, load_id: str) -> None:

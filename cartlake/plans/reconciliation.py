@@ -16,7 +16,7 @@ from cartlake.sources.lake import Lake
 _COUNTS = ("bronze_lines", "quarantined_lines", "silver_rows", "gold_events", "repeated_ids")
 
 
-def reconcile(lake: Lake) -> DataFrame:
+def reconcile(lake: Lake, raw_lines: DataFrame) -> DataFrame:
     """Count each topic and event date in every stored layer. The date is null if unreadable.
 
     ``balanced`` says that each raw line is in silver or in quarantine, and that gold accounts for
@@ -32,7 +32,7 @@ def reconcile(lake: Lake) -> DataFrame:
 
     event_id = F.when(~is_blank("event_id"), F.col("event_id"))
     layers = [
-        per_date(dated(lake.raw.lines()), bronze_lines=F.count("*")),
+        per_date(dated(raw_lines), bronze_lines=F.count("*")),
         per_date(dated(lake.quarantine.read()), quarantined_lines=F.count("*")),
         per_date(
             lake.silver.read(),

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from cartlake.functions.times import register_parse_instant
 from cartlake.operators import dashboards
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY
+from cartlake.plans.crawl import bronze_table, declare_raw
 from cartlake.plans.layers import gold_table, register_silver
+from cartlake.schemas import TOPICS
 from cartlake.sources.lake import Lake
 from cartlake.streaming.layers import follow_raw, ingest_raw
 
@@ -32,8 +34,10 @@ def side_by_side(*daily_figures: DataFrame) -> DataFrame:
 
 
 def open_for_sql(lake: Lake) -> None:
-    """Enter silver, the quarantine and gold in a catalog that does not know them yet."""
+    """Enter bronze, silver, the quarantine and gold in a catalog that does not know them yet."""
     register_parse_instant(lake.spark)
+    if not any(lake.spark.catalog.tableExists(bronze_table(lake, topic)) for topic in TOPICS):
+        declare_raw(lake)
     for table in (lake.silver, lake.quarantine, *(gold_table(lake, each) for each in SUMMARIES)):
         if table.exists():
             table.register()

@@ -4,8 +4,6 @@ A load reads the key column of the whole table to find the rows that it replaces
 the dates that hold them or receive new rows.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from cartlake.operators.orders import ORDER_STATE_COLUMNS, combine_order_states,
 from cartlake.operators.silver import MERGED_COLUMNS, latest_versions, screen_for_merge
 from cartlake.plans.layers import set_aside
 from cartlake.sources.lake import Lake
-from cartlake.sources.tables import RevisedTable
+from cartlake.sources.revised import RevisedTable
 
 
 def merged_events_table(lake: Lake) -> RevisedTable:
@@ -30,22 +28,10 @@ def merge_events(lake: Lake, events: DataFrame, load: int) -> None:
     accepted, rejected = screen_for_merge(events)
     set_aside(lake, rejected, load_id)
     changes = accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-    upsert(merged_events_table(lake), changes, "event_id", latest_versions, load_id)
+    merged_events_table(lake).merge(changes, latest_versions, load_id, key="event_id")
 
 
 def upsert_orders(lake: Lake, events: DataFrame, load_id: str) -> None:
     """Fold a load of order events into each order's state. Old news never replaces newer."""
     changes = order_state_changes(events)
-    upsert(order_state_table(lake), changes, "order_id", combine_order_states, load_id)
-
-
-def upsert(
-    table: RevisedTable,
-    changes: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    load_id: str,
-) -> None:
-    """Reduce ``changes`` and the stored rows of the same keys to one row per ``key``."""
-    keys = changes.select(key).distinct()
-    table.merge(changes, combine, load_id, lambda stored: stored.join(keys, key, "left_semi"))
+    order_state_table(lake).merge(changes, combine_order_states, load_id, key="order_id")

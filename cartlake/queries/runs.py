@@ -121,9 +121,9 @@ FROM gold_orders FULL JOIN gold_payments USING (date) FULL JOIN user_days USING
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers from the raw files, and show that their counts agree on every date."""
-    lake = lake_with_raw_files(spark, data_dir)
-    create_missing(lake, screen_messages(lake.raw.lines()))
-    return reconcile(lake)
+    lake, lines = Lake.scratch(spark), lines_of(read_table(spark, data_dir, "bronze_objects"))
+    create_missing(lake, screen_messages(lines))
+    return reconcile(lake, lines)
 
 
 LAYER_COUNTS_SQL = f"""{WITH_LINES}

@@ -105,7 +105,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain sessions from the activity stream, joining them as late events come in."""
     lake, replay = Lake.scratch(spark), _events(spark, data_dir, USERS)
     play([replay], partial(users.maintain_sessions, replay.stream, lake))
-    return users.sessions_table(lake).read().drop("date")
+    return users.read_sessions(lake)
 
 
 ACTIVITY_SESSIONS_SQL = f"""{WITH_USER_ROWS}

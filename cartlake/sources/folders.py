@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for: HDFS, an object store or local disk."""
 
+import hashlib
 import json
 import uuid
 from contextlib import closing
@@ -8,6 +9,11 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
+def load_tag(load_id: str) -> str:
+    """A load's name in file names, whatever characters its id holds."""
+    return "load-" + hashlib.sha256(load_id.encode()).hexdigest()[:20]
+
+
 class Location:
     """A file or folder. Only names and small records pass through here; Spark moves the rows."""
 

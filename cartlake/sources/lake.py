@@ -10,7 +10,8 @@ from cartlake.session import configure, scratch_path
 from cartlake.sources import catalog
 from cartlake.sources.folders import Location
 from cartlake.sources.raw import RawLayer
-from cartlake.sources.tables import AppendTable, RevisedTable
+from cartlake.sources.revised import RevisedTable
+from cartlake.sources.tables import AppendTable
 
 DEFAULT_DATABASE = "cartlake"
 SILVER_TABLE = "silver_events"

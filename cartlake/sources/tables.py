@@ -1,40 +1,25 @@
-"""Partitioned tables that take each named load once, however often a job is retried.
+"""Tables that only grow, and take each named load once however often a job is retried.
 
-Rows are written by Spark's ordinary file writer, so lost tasks are its committer's concern. No
-write overwrites or deletes what an earlier one stored, so a failed job cannot damage a table. As
-with any table of plain files, only one job may write to a table at a time.
+Rows are written by Spark's ordinary file writer, so lost tasks are its committer's concern. Files
+carry their load's name, which tells a repeated job what is already there. As with any table of
+plain files, only one job may write to a table at a time.
 """
 
-import hashlib
 import secrets
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartlake.schemas import Columns, ddl
+from cartlake.schemas import Columns
 from cartlake.session import concurrently
 from cartlake.sources import catalog
-from cartlake.sources.folders import Location
+from cartlake.sources.folders import Location, load_tag
 from cartlake.sources.layout import Layout, rebalanced
+from cartlake.sources.partitions import partitioned_writer, read_partitions
 from cartlake.sources.recovery import missing_rows
 
 FIRST_LOAD = "initial"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# On a mounted disk Hadoop would otherwise put a checksum file beside each data file.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
-def dates_of(rows: DataFrame) -> set[str]:
-    """The date partitions that ``rows`` belong to. The calendar bounds how many there can be."""
-    dates = rows.select("date").distinct().select(F.col("date").cast("string"))
-    return {row["date"] or NULL_PARTITION for row in dates.collect()}
 
 
 @dataclass(frozen=True)
@@ -67,7 +52,7 @@ class AppendTable:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load has stored, which are found by the names of their files."""
-        return self._scan(None, pathGlobFilter=f"{_tag(load_id)}-*")
+        return self._scan(None, pathGlobFilter=f"{load_tag(load_id)}-*")
 
     def with_stored_columns(self) -> "AppendTable":
         """This Parquet table, widened by any further columns that some of its files hold."""
@@ -89,7 +74,7 @@ class AppendTable:
             self.folder.spark.catalog.recoverPartitions(self.name)
 
     def _marker(self, load_id: str, state: str) -> Location:
-        return self.folder / "_loads" / f"{_tag(load_id)}.{state}"
+        return self.folder / "_loads" / f"{load_tag(load_id)}.{state}"
 
     def _scan(self, only: Collection[str] | None, **options: str) -> DataFrame:
         names = self.folder.names()
@@ -98,7 +83,7 @@ class AppendTable:
         else:
             paths = [(self.folder / name).path for name in names if name.partition("=")[2] in only]
         reader = self.folder.spark.read.format(self.file_format).options(**self.options, **options)
-        return _read(reader, self.folder, paths, self.columns)
+        return read_partitions(reader, self.folder, paths, self.columns)
 
     def _complete(self, rows: DataFrame, load_id: str) -> None:
         """Write the rows of a load, less those that an interrupted attempt has already stored."""
@@ -111,14 +96,14 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, load_id: str) -> None:
         committer = {
-            "mapreduce.output.basename": _tag(load_id),
+            "mapreduce.output.basename": load_tag(load_id),
             # Without an id of its own, a job would also commit the tasks that a killed one left.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
         rows = self.layout(rows, self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = _writer(rows, self.partition_by).options(**self.options, **committer)
+        writer = partitioned_writer(rows, self.partition_by).options(**self.options, **committer)
         writer.save(self.folder.path, self.file_format, mode="append")
 
 
@@ -137,141 +122,3 @@ def append_together(parts: Sequence[tuple[AppendTable, DataFrame]], load_id: str
     for table, _ in unfinished:
         table._marker(load_id, "finished").touch()
     return bool(unfinished)
-
-
-@dataclass(frozen=True)
-class RevisedTable:
-    """A Parquet table partitioned by ``date`` in which whole dates can be replaced.
-
-    Each write goes to a new folder. One small record, written last, says which folder holds each
-    date, so ``read`` sees the table wholly before or wholly after a change. The catalog's
-    partitions are then pointed at the same folders.
-    """
-
-    name: str
-    folder: Location
-    columns: Columns
-
-    def exists(self) -> bool:
-        return "dates" in self._record(self._latest())
-
-    def has_load(self, load_id: str) -> bool:
-        ending = f"-{_tag(load_id)}.json"
-        return any(name.endswith(ending) for name in self._revisions.names())
-
-    def dates(self) -> set[str]:
-        """The dates that currently hold rows."""
-        return set(self._writes(self._latest()))
-
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all dates or of the given ones."""
-        current = self._date_paths(self._latest())
-        paths = [path for date, path in current.items() if dates is None or date in dates]
-        reader = self.folder.spark.read.format("parquet")
-        return _read(reader, self.folder, paths, {**self.columns, "write": "string"}).drop("write")
-
-    def replace(self, rows: DataFrame, clear: Collection[str] = (), load_id: str = "") -> None:
-        """Replace the dates that ``rows`` fall on, and empty the other dates in ``clear``.
-
-        With a ``load_id``, a repeat of the same load does nothing.
-        """
-        if not (load_id and self.has_load(load_id)):
-            latest, write = self._latest(), f"write={uuid.uuid4().hex}"
-            by_date = rebalanced(rows.select(*self.columns), ["date"])
-            _writer(by_date, ["date"]).parquet((self.folder / write).path)
-            kept = {date: at for date, at in self._writes(latest).items() if date not in clear}
-            written = {name.removeprefix("date="): write for name in (self.folder / write).names()}
-            self._commit(latest, load_id, {"dates": kept | written})
-        self.register()
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        load_id: str = "",
-        affected: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Upsert ``changes``, once per ``load_id`` if given, rewriting only the dates involved.
-
-        ``combine`` reduces the union of stored rows and changes to the new rows. Where a change
-        can concern a stored row of another date, ``affected`` picks such rows from the table.
-        """
-        if load_id and self.has_load(load_id):
-            self.register()
-            return
-        involved = changes.select("date")
-        if affected and self.dates():
-            involved = involved.union(affected(self.read()).select("date"))
-        dates = dates_of(involved)
-        if dates or not self.exists():
-            combined = combine(self.read(dates).unionByName(changes.select(*self.columns)))
-            self.replace(combined, dates, load_id)
-
-    def drop(self) -> None:
-        """Mark the table as gone, so that the next run creates it anew. Its files stay."""
-        catalog.unregister(self.name, self.folder)
-        self._commit(self._latest(), "", {})
-
-    def superseded(self) -> list[str]:
-        """The partition folders that are no longer read, for a retention policy to expire."""
-        written = {
-            f"{self.folder.uri}/{write}/{date}"
-            for write in self.folder.names()
-            for date in (self.folder / write).names()
-        }
-        return sorted(written - set(self._date_paths(self._latest()).values()))
-
-    def register(self) -> None:
-        """Enter the table in the catalog, or move its entry on to the latest revision."""
-        spark = self.folder.spark
-        catalog.register(self.name, self.folder, self.columns, ["date"])
-        shown, latest = catalog.get_property(spark, self.name, "revision"), self._latest()
-        if shown != latest:
-            catalog.repoint_partitions(spark, self.name, self._specs(shown), self._specs(latest))
-            catalog.set_property(spark, self.name, "revision", latest)
-
-    @property
-    def _revisions(self) -> Location:
-        return self.folder / "_revisions"
-
-    def _latest(self) -> str | None:
-        return max(self._revisions.names(), default=None)
-
-    def _record(self, revision: str | None) -> dict:
-        return self._revisions.read_record(revision) if revision else {}
-
-    def _writes(self, revision: str | None) -> dict[str, str]:
-        return self._record(revision).get("dates", {})
-
-    def _date_paths(self, revision: str | None) -> dict[str, str]:
-        root = self.folder.uri
-        return {date: f"{root}/{at}/date={date}" for date, at in self._writes(revision).items()}
-
-    def _specs(self, revision: str | None) -> dict[str, str]:
-        return {
-            "date=null" if date == NULL_PARTITION else f"date='{date}'": path
-            for date, path in self._date_paths(revision).items()
-        }
-
-    def _commit(self, based_on: str | None, load_id: str, record: dict) -> None:
-        if self._latest() != based_on:
-            raise RuntimeError(f"Another job changed {self.name} in the meantime; run this again.")
-        number = int(based_on.partition("-")[0]) + 1 if based_on else 1
-        name = f"{number:010d}-{_tag(load_id)}.json"
-        self._revisions.write_record(name, {"load_id": load_id, **record})
-
-
-def _tag(load_id: str) -> str:
-    """The load's name in file names, whatever characters its id holds."""
-    return "load-" + hashlib.sha256(load_id.encode()).hexdigest()[:20]
-
-
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    return rows.write.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUM_FILES)
-
-
-def _read(reader: DataFrameReader, base: Location, paths: list[str], columns: Columns) -> DataFrame:
-    if not paths:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-        return base.spark.range(1).selectExpr(*nulls).limit(0)
-    return reader.schema(ddl(columns)).option("basePath", base.path).load(paths).select(*columns)

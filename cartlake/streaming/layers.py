@@ -12,7 +12,8 @@ from cartlake.operators.events import decode, subscribed, timed
 from cartlake.operators.silver import Screened, screen_messages
 from cartlake.plans.layers import append_silver, refresh
 from cartlake.sources.lake import Lake
-from cartlake.sources.tables import FIRST_LOAD, AppendTable, dates_of
+from cartlake.sources.partitions import dates_of
+from cartlake.sources.tables import FIRST_LOAD, AppendTable
 from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 
 _UNIQUE_EVENT_COLUMNS = {
@@ -32,7 +33,7 @@ def ingest_raw(
     Spark's own file sink is not used because it leaves the files of lost tasks in place and hides
     them only from readers of its log, which the per-topic catalog tables are not.
     """
-    return start(route(messages), lake, "ingest", lake.raw.append, interval, reads_once=True)
+    return start(route(messages), lake, "ingest", lake.raw.append, interval, cache=False)
 
 
 def follow_raw(
@@ -47,7 +48,7 @@ def follow_raw(
     def write(lines: DataFrame, load_id: str) -> None:
         refresh(lake, screen(lines), load_id)
 
-    return start(lake.raw.stream_lines(), lake, "follow", write, interval)
+    return start(lake.raw.stream_lines(), lake, "follow", write, interval, cache=False)
 
 
 def fill_silver(
@@ -82,7 +83,8 @@ def deduplicate(
         # Looking the batch up in the output, rather than the reverse, lets Spark broadcast a small
         # batch's keys and spare the much larger output a shuffle.
         keys = identified.select(*identity).distinct()
-        passed_on = table.read(dates_of(batch)).join(keys, identity, "left_semi")
+        stored = table.read(dates_of(batch)).where(~is_blank("event_id"))
+        passed_on = stored.join(keys, identity, "left_semi")
         one_each = identified.groupBy(*identity).agg(F.min("payload").alias("payload"))
         new = one_each.join(passed_on, identity, "left_anti")
         table.append(new.unionByName(batch.where(is_blank("event_id"))), load_id)

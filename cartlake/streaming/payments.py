@@ -10,7 +10,9 @@ from cartlake.operators.events import timed, with_event_time
 from cartlake.operators.orders import PAYMENT_DEADLINE, match_payments
 from cartlake.schemas import ORDERS, PAYMENTS, TOPIC_FIELDS
 from cartlake.sources.lake import Lake
-from cartlake.sources.tables import AppendTable, RevisedTable, dates_of
+from cartlake.sources.partitions import dates_of
+from cartlake.sources.revised import RevisedTable
+from cartlake.sources.tables import AppendTable
 from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 
 TOLERANCE = 2 * HOUR
@@ -94,7 +96,7 @@ def set_aside_untimely(
     payments = with_event_time(events.where(F.col("topic") == PAYMENTS))
     untimely = payments.where(~_is_timely()).withColumn("landed_date", F.to_date("landed_at"))
     append = untimely_payments_table(lake).append
-    return start(untimely, lake, "untimely_payments", append, interval, reads_once=True)
+    return start(untimely, lake, "untimely_payments", append, interval, cache=False)
 
 
 def match_orders(

@@ -18,19 +18,21 @@ def start(
     job: str,
     write: Callable[[DataFrame, str], object],
     interval: str | None,
-    reads_once: bool = False,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call ``write(batch, load_id)`` every ``interval``; with none, catch up and then stop.
 
     After a crash Spark replays the last batch under the same load id, which the tables then
     recognise. The id includes the stream's own, so a stream with new progress never takes another
     one's batches for its own. An aggregating stream delivers just the rows that changed.
+
+    ``cache`` spares the broker when ``write`` reads a batch more than once.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            write(batch if reads_once else batch.persist(), f"{job}-{stream_id}-{number}")
+            write(batch.persist() if cache else batch, f"{job}-{stream_id}-{number}")
         finally:
             batch.unpersist()
 

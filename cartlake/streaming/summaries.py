@@ -15,8 +15,9 @@ from cartlake.operators.gold import (
     roll_up_devices,
 )
 from cartlake.plans.layers import gold_table
+from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
-from cartlake.sources.tables import dates_of
+from cartlake.sources.partitions import dates_of
 from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 
 _DEVICE_KEYS = {"user_id": "string", "device_type": "string", "date": "date"}
@@ -35,7 +36,7 @@ def maintain_daily_summary(
         # Written even when repeated: a batch that is not read would not save its state.
         table.replace(changed_dates)
 
-    return start(summary.build(silver), lake, summary.table, write, interval, reads_once=True)
+    return start(summary.build(silver), lake, summary.table, write, interval, cache=False)
 
 
 def maintain_user_summary(
@@ -53,10 +54,10 @@ def maintain_user_summary(
         return rows.groupBy(*_DEVICE_KEYS).agg(*[F.sum(n).alias(n) for n in ACTIVITY_COUNTS])
 
     def write(batch: DataFrame, load_id: str) -> None:
-        changes = device_activity(batch)
+        changes = checkpointed(device_activity(batch))
         per_device.merge(changes, add_up, load_id)
         touched = per_device.read(dates_of(changes))
         gold_table(lake, USER_SUMMARY).replace(roll_up_devices(touched), load_id=load_id)
 
     needed = silver.select("topic", "event_type", *_DEVICE_KEYS)
-    return start(needed, lake, USER_SUMMARY.table, write, interval)
+    return start(needed, lake, USER_SUMMARY.table, write, interval, cache=False)

@@ -5,16 +5,13 @@ are therefore the state, rather than a second copy of them in the executors' mem
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.times import shifted
-from cartlake.operators.sessions import SESSION_GAP, activity_fragments, join_fragments
+from cartlake.operators.sessions import activity_fragments, join_across_midnight, join_within_dates
 from cartlake.operators.users import USER_STATE_COLUMNS, USER_TRAITS, combine_states, latest_states
-from cartlake.plans.upserts import upsert
 from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
-from cartlake.sources.tables import RevisedTable
+from cartlake.sources.revised import RevisedTable
 from cartlake.streaming.runner import MERGE_INTERVAL, start
 
 _ACTIVITY = ("topic", "user_id", "event_type", "event_time")
@@ -28,30 +25,30 @@ _SESSION_COLUMNS = {
 }
 
 
-def sessions_table(lake: Lake) -> RevisedTable:
-    return lake.revised_table("user_sessions", _SESSION_COLUMNS)
+def daily_sessions_table(lake: Lake) -> RevisedTable:
+    """Sessions cut at midnight, so that a batch never has to look beyond its own dates."""
+    return lake.revised_table("user_daily_sessions", _SESSION_COLUMNS)
 
 
 def user_state_table(lake: Lake) -> RevisedTable:
     return lake.revised_table("user_state", USER_STATE_COLUMNS)
 
 
+def read_sessions(lake: Lake) -> DataFrame:
+    """One row per session that ``maintain_sessions`` has seen, open ones included."""
+    return join_across_midnight(daily_sessions_table(lake).read())
+
+
 def maintain_sessions(
     events: DataFrame, lake: Lake, interval: str | None = MERGE_INTERVAL
 ) -> StreamingQuery:
-    """Keep one row per session, open ones included. A late event can extend one or join two."""
-    table = sessions_table(lake)
+    """Keep the users' sessions current. A late event can extend one or join two."""
+    table = daily_sessions_table(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        fragments = checkpointed(activity_fragments(batch))
-        reach = _by_day_spanned(fragments, SESSION_GAP).select("user_id", "day").distinct()
-
-        def near(stored: DataFrame) -> DataFrame:
-            return _by_day_spanned(stored).join(reach, ["user_id", "day"], "left_semi")
+        table.merge(checkpointed(activity_fragments(batch)), join_within_dates, load_id)
 
-        table.merge(fragments, join_fragments, load_id, near)
-
-    return start(events.select(*_ACTIVITY), lake, "sessions", write, interval, reads_once=True)
+    return start(events.select(*_ACTIVITY), lake, "sessions", write, interval, cache=False)
 
 
 def maintain_latest_state(
@@ -61,13 +58,7 @@ def maintain_latest_state(
     table = user_state_table(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        upsert(table, latest_states(batch), "user_id", combine_states, load_id)
+        table.merge(checkpointed(latest_states(batch)), combine_states, load_id, key="user_id")
 
     needed = events.select(*_ACTIVITY, *USER_TRAITS)
-    return start(needed, lake, "user_state", write, interval)
-
-
-def _by_day_spanned(sessions: DataFrame, margin: int = 0) -> DataFrame:
-    """Repeat each session for every ``day`` that it touches when widened by ``margin``."""
-    first, last = shifted("session_start", -margin), shifted("session_end", margin)
-    return sessions.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+    return start(needed, lake, "user_state", write, interval, cache=False)

@@ -57,12 +57,12 @@ def test_a_day_goes_from_raw_files_to_the_dashboards(spark, lake):
     }
     sizes = {"bronze_topic_order_events": 6, "silver_events": 13, "quarantine": 1}
     assert {table: spark.table(lake.qualified(table)).count() for table in sizes} == sizes
-    assert reconcile(lake).where("NOT balanced").isEmpty()
+    assert reconcile(lake, lake.raw.lines()).where("NOT balanced").isEmpty()
 
     land(lake, "second", order("E", "CREATED"))
     daily.run_daily(lake, retries=0)
     assert gold(lake, ORDER_SUMMARY) == [(5, 1, 1, 95.0, MONDAY)]
-    unbalanced = reconcile(lake).where("NOT balanced")
+    unbalanced = reconcile(lake, lake.raw.lines()).where("NOT balanced")
     assert rows_of(unbalanced) == [(ORDERS, MONDAY, 6, 0, 5, 5, 0, False)]
 
 

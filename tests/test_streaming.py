@@ -103,10 +103,10 @@ def test_a_late_event_joins_two_sessions_across_midnight(lake, crashes):
         visit("U", "LOGIN", iso(hours=14.75)),
         visit("U", time=iso(hours=15.25, microseconds=1)),
     )
-    assert users.sessions_table(lake).read().count() == 3
+    assert users.read_sessions(lake).count() == 3
     feed.deliver(visit("U", time=iso(hours=14.25)), crashes=crashes)
     apart = moment(hours=15.25, microseconds=1)
-    assert rows_of(users.sessions_table(lake).read().drop("date")) == [
+    assert rows_of(users.read_sessions(lake)) == [
         ("U", moment(hours=13.75), moment(hours=14.75), 3, 2),
         ("U", apart, apart, 1, 0),
     ]
