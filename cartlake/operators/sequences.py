@@ -103,8 +103,10 @@ def runs(rows: DataFrame, key: str, value: str) -> DataFrame:
         (runs_so_far - F.col("openers")).alias("offset"),
         F.min(first_start).over(later_slices).alias("later_start"),
     )
+    # Every opener has its context. An inner join would add a filter to one side only, and Spark
+    # could then no longer share the shuffles that both sides have in common.
     return (
-        openers.join(context, [key, "slice"])
+        openers.join(context, [key, "slice"], "left")
         .where(~(continues & (F.col("place") == 1)))
         .select(
             key,

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from itertools import compress
 
@@ -13,7 +13,7 @@ from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_messages, with_payload_fields
 from cartlake.session import concurrently
 from cartlake.sources.lake import SILVER_TABLE, Lake
-from cartlake.sources.partitions import dates_of
+from cartlake.sources.partitions import dates_between, dates_of
 from cartlake.sources.revised import RevisedTable
 from cartlake.sources.tables import FIRST_LOAD, AppendTable, append_together
 
@@ -95,10 +95,7 @@ def rebuild_gold(lake: Lake, summary: Summary, dates: Collection[str], load_id:
 
 def backfill_gold(lake: Lake, summary: Summary, first: date, last: date) -> None:
     """Recompute the dates from ``first`` to ``last`` inclusive and leave all others as they are."""
-    if last < first:
-        raise ValueError(f"The range ends on {last}, before it starts on {first}.")
-    days = range((last - first).days + 1)
-    rebuild_gold(lake, summary, {(first + timedelta(day)).isoformat() for day in days})
+    rebuild_gold(lake, summary, dates_between(first, last))
 
 
 def refresh(lake: Lake, screened: Screened, load_id: str) -> None:

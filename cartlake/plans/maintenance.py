@@ -1,5 +1,6 @@
 """Filling and tidying layers in bulk. Tidying writes a new copy and leaves the old one alone."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -39,17 +40,21 @@ def compact_raw(lines: DataFrame, target: RawLayer, file_bytes: int = RAW_FILE_B
 
 
 def compact_silver(
-    source: AppendTable, folder: Location, file_rows: int = SILVER_FILE_ROWS
+    source: AppendTable,
+    folder: Location,
+    dates: Collection[str] | None = None,
+    file_rows: int = SILVER_FILE_ROWS,
 ) -> DataFrame:
-    """Copy a table that gained a file per load and hour into one with few large files.
+    """Copy all or some ``dates`` of a table with a file per load and hour into few large files.
 
-    Columns that only some files have are kept. Returns each partition's files and rows in both
-    tables, and whether the rows are ``intact``.
+    Columns that only some files have are kept. Returns each hour's files and rows in both tables,
+    and whether the rows are ``intact``.
     """
-    source = source.with_stored_columns()
+    source = source.with_stored_columns(dates)
     target = replace(source, folder=folder, layout=sized_by(F.lit(1), file_rows))
-    _copy(source.read(), target, "compaction")
-    before, after = _fingerprints(source, "before"), _fingerprints(target, "after")
+    rows = source.read(dates)
+    _copy(rows, target, "compaction")
+    before, after = _fingerprints(rows, "before"), _fingerprints(target.read(), "after")
     counts = ["files_before", "files_after", "rows_before", "rows_after"]
     intact = F.col("checksum_before").eqNullSafe(F.col("checksum_after"))
     return (
@@ -82,14 +87,13 @@ def _copy(rows: DataFrame, target: AppendTable, load_id: str) -> None:
     target.append(rows, load_id)
 
 
-def _fingerprints(table: AppendTable, label: str) -> DataFrame:
-    """Per partition: its files, its rows and a checksum that ignores their order."""
+def _fingerprints(stored: DataFrame, label: str) -> DataFrame:
+    """Per date and hour: its files, its rows and a checksum that ignores their order."""
     return (
-        table.read()
-        .select(
-            F.struct(*table.partition_by).alias("partition"),
+        stored.select(
+            F.struct("date", "hour").alias("partition"),
             F.input_file_name().alias("file"),
-            F.xxhash64(*table.columns).cast("decimal(20, 0)").alias("hash"),
+            F.xxhash64(*stored.columns).cast("decimal(20, 0)").alias("hash"),
         )
         .groupBy("partition")
         .agg(

@@ -34,10 +34,13 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # A small load still spans hundreds of hourly folders, too many for one task to write.
     defaults = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Adaptive execution merges partitions that turn out small, but never adds any.
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = max(8 * cores, 200)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

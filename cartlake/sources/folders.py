@@ -46,14 +46,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark's readers skip."""
-        if not self.exists():
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not entries:
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._file_system.listStatus(self._hadoop_path)
-        )
-        # The listing crosses from the JVM as one text, "{uri/a,uri/b}", not in calls per entry.
+        # The listing crosses from the JVM as one text, "{parent/a,parent/b}", not entry by entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:]
+        parent = paths[0].toString().rpartition("/")[0]
+        names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename(self, target: "Location") -> None:

@@ -1,6 +1,7 @@
 """Reading and writing folders in the ``key=value`` layout."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ def dates_of(rows: DataFrame) -> set[str]:
     return {row["date"] or NULL_PARTITION for row in dates.collect()}
 
 
+def dates_between(first: date, last: date) -> set[str]:
+    """The date partitions from ``first`` to ``last`` inclusive."""
+    if last < first:
+        raise ValueError(f"The range ends on {last}, before it starts on {first}.")
+    return {(first + timedelta(day)).isoformat() for day in range((last - first).days + 1)}
+
+
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.write.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUM_FILES)
 

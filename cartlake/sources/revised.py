@@ -89,7 +89,12 @@ class RevisedTable:
         self._history.add(self._history.latest(), None)
 
     def superseded(self) -> list[str]:
-        """The partition folders that are no longer read, for a retention policy to expire."""
+        """The partition folders that are not read, for a retention policy to expire.
+
+        Those of a write in progress are among them, so the policy must spare recent folders.
+        """
+        if self._history.latest() is None:
+            raise ValueError(f"{self.folder.path} is not a table of replaceable dates.")
         written = {
             f"{self.folder.uri}/{write}/{date}"
             for write in self.folder.names()

@@ -54,11 +54,13 @@ class AppendTable:
         """The rows that one load has stored, which are found by the names of their files."""
         return self._scan(None, pathGlobFilter=f"{load_tag(load_id)}-*")
 
-    def with_stored_columns(self) -> "AppendTable":
-        """This Parquet table, widened by any further columns that some of its files hold."""
-        if not self.folder.names():
+    def with_stored_columns(self, only: Collection[str] | None = None) -> "AppendTable":
+        """This Parquet table, widened by any further columns in the files of ``read(only)``."""
+        paths = self._paths(only)
+        if not paths:
             return self
-        stored = self.folder.spark.read.parquet(self.folder.path, mergeSchema=True)
+        reader = self.folder.spark.read.options(basePath=self.folder.path, mergeSchema=True)
+        stored = reader.parquet(*paths)
         return replace(self, columns=dict(stored.dtypes) | self.columns)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
@@ -76,14 +78,15 @@ class AppendTable:
     def _marker(self, load_id: str, state: str) -> Location:
         return self.folder / "_loads" / f"{load_tag(load_id)}.{state}"
 
-    def _scan(self, only: Collection[str] | None, **options: str) -> DataFrame:
+    def _paths(self, only: Collection[str] | None) -> list[str]:
         names = self.folder.names()
         if only is None:
-            paths = [self.folder.path] if names else []
-        else:
-            paths = [(self.folder / name).path for name in names if name.partition("=")[2] in only]
+            return [self.folder.path] if names else []
+        return [(self.folder / name).path for name in names if name.partition("=")[2] in only]
+
+    def _scan(self, only: Collection[str] | None, **options: str) -> DataFrame:
         reader = self.folder.spark.read.format(self.file_format).options(**self.options, **options)
-        return read_partitions(reader, self.folder, paths, self.columns)
+        return read_partitions(reader, self.folder, self._paths(only), self.columns)
 
     def _complete(self, rows: DataFrame, load_id: str) -> None:
         """Write the rows of a load, less those that an interrupted attempt has already stored."""

@@ -67,6 +67,7 @@ _ODD_MEMBERS = [
     {"user_id": {"id": [1, "a"]}},
     {"event_time": 1767569400000},
     {"Event_Time": "2026-01-04T23:30:00Z", "a.b": 1, "date": 5},
+    {"": 1, "a`b, ${c}": {"": [], "x y": None, "OBJECT<": [1, "a"]}, "_corrupt_record": 1},
     {"nested": {"event_time": "2020-01-01T00:00:00Z"}},
 ]
 _CORRUPTIONS = [

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture

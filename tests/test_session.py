@@ -1,6 +1,7 @@
 """Session settings and the helpers around the shared folder."""
 
 from threading import Event
+from unittest.mock import Mock
 
 import pytest
 
@@ -24,6 +25,14 @@ def test_tuning_that_the_session_already_has_is_kept(spark):
     assert session.configure(other).conf.get("spark.sql.shuffle.partitions") == "77"
 
 
+def test_an_untuned_cluster_starts_its_shuffles_wide():
+    cluster = Mock(sparkContext=Mock(master="yarn", defaultParallelism=4000))
+    cluster.conf.get.return_value = None
+    settings = dict(call.args for call in session.configure(cluster).conf.set.call_args_list)
+    assert settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == 32_000
+    assert "spark.sql.shuffle.partitions" not in settings
+
+
 def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     first, second = session.scratch_path(spark), session.scratch_path(spark)
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

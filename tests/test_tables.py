@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartlake import Lake
@@ -83,6 +84,19 @@ def test_task_output_left_by_a_killed_job_is_not_committed_by_the_next(growing,
     assert rows_of(growing.read()) == [("a", MONDAY)]
 
 
+def test_a_task_that_is_lost_while_writing_leaves_no_rows_behind(spark, lake):
+    @F.udf("string")
+    def lose_first_attempt(number):
+        if number == 4000 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+        return f"{number} in attempt {TaskContext.get().attemptNumber()}"
+
+    table = replace(lake.append_table("keys", {"key": "string"}, []), layout=lambda rows, _: rows)
+    numbers = spark.range(0, 5000, numPartitions=1)
+    table.append(numbers.select(lose_first_attempt("id").alias("key")), "load")
+    assert_same_rows(table.read(), [(f"{number} in attempt 1",) for number in range(5000)])
+
+
 def test_reading_some_dates_lists_no_others(growing, rows):
     growing.append(rows(("a", MONDAY), ("b", TUESDAY)), "load")
     [file] = growing.read({"2026-01-06", "2030-01-01"}).inputFiles()
@@ -135,6 +149,22 @@ def test_the_catalog_catches_up_after_a_crash_that_followed_the_change(spark, re
     assert rows_of(spark.table(revised.name)) == [("b", TUESDAY), ("c", MONDAY)]
 
 
+def test_a_failed_load_is_not_mistaken_for_the_one_that_took_its_place(revised, rows):
+    with before_a_change_is_recorded():
+        revised.replace(rows(("c", MONDAY)), load_id="failed at first")
+    revised.replace(rows(("d", TUESDAY)), load_id="other")
+    revised.replace(rows(("c", MONDAY)), load_id="failed at first")
+    assert rows_of(revised.read()) == [("c", MONDAY), ("d", TUESDAY)]
+
+
+def test_revisions_go_on_past_the_thousandth(revised, rows):
+    [first] = Path(revised.folder.path).glob("_revisions/*/0*.json")
+    first.with_name("0000000999-copy.json").write_bytes(first.read_bytes())
+    revised.replace(rows(("c", MONDAY)))
+    revised.replace(rows(("d", TUESDAY)))
+    assert rows_of(revised.read()) == [("c", MONDAY), ("d", TUESDAY)]
+
+
 def test_dropping_keeps_the_files_and_lets_the_table_start_anew(spark, revised, rows):
     before = files_under(revised.folder)
     revised.drop()
