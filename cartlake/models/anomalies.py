@@ -18,7 +18,7 @@ from cartlake.session import checkpointed
 # The signals of each pattern. A day shows a pattern only if the first is above zero.
 PATTERNS = {
     "bot": ("actions_per_order", "actions", "active_hours"),
-    "account_takeover": ("new_countries", "new_platforms", "logins", "orders"),
+    "account_takeover": ("new_countries", "new_platforms", "login_surge", "order_surge"),
     "card_testing": ("excess_failures", "failures", "failed_methods"),
 }
 SIGNALS = tuple(signal for signals in PATTERNS.values() for signal in signals)
@@ -47,10 +47,11 @@ def unusual_days(events: DataFrame, places: int = 100) -> DataFrame:
 
 
 def daily_signals(events: DataFrame) -> DataFrame:
-    """One row per user and date with the count of each signal.
+    """One row per user and date with the value of each signal.
 
     A country or platform is new on the first date that it is used, unless that is also the first
-    date on which the user showed any.
+    date on which the user showed any. A surge is measured against the user's own other days, so an
+    account that is always busy has none.
     """
     rows = user_rows(events)
     failed = F.col("payment_status") == "FAILED"
@@ -85,12 +86,21 @@ def daily_signals(events: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("actions_per_order", F.expr("actions DIV (orders + 1)"))
         .withColumn("excess_failures", F.expr("greatest(failures - successes, 0)"))
+        .withColumns({"login_surge": _surge("logins"), "order_surge": _surge("orders")})
         .select("user_id", "date", *SIGNALS)
     )
 
 
+def _surge(count: str) -> Column:
+    """A day's excess over the mean of the user's other days, relative to that mean plus one."""
+    own_days = Window.partitionBy("user_id")
+    on_other_days = F.sum(count).over(own_days) - F.col(count)
+    usual = F.zeroifnull(F.try_divide(on_other_days, F.count("*").over(own_days) - 1))
+    return F.greatest((F.col(count) - usual) / (usual + 1), F.lit(0.0))
+
+
 def _level(value: Column) -> Column:
-    """A count on a logarithmic scale with eight levels per doubling, so at most 505 levels."""
+    """A value on a logarithmic scale with eight levels per doubling, so at most 505 levels."""
     return F.floor(8 * F.log2(value + 1)).cast("int")
 
 

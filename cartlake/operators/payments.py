@@ -101,7 +101,10 @@ def retry_recovery(events: DataFrame, within: int = DAY) -> DataFrame:
 
 
 def failure_spikes(events: DataFrame, min_failures: int = 3, factor: float = 2.0) -> DataFrame:
-    """Per method and hour: is the failure ratio over ``factor`` times that of the day before?"""
+    """Per method and hour: did payments fail far more often than in the 24 hours before?
+
+    A spike takes ``min_failures`` failures and a ratio of more than ``factor`` times the baseline.
+    """
     day_before = Window.partitionBy("payment_method").orderBy("slice").rangeBetween(-DAY, -HOUR)
     baseline = F.sum("failed").over(day_before) / F.sum("settled").over(day_before)
     ratio = F.col("failed") / F.col("settled")

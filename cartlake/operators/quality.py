@@ -126,10 +126,10 @@ def landing_delays(events: DataFrame) -> DataFrame:
 
 
 def silence_gaps(messages: DataFrame, longer_than: int = 30 * MINUTE) -> DataFrame:
-    """The stretches, ``longer_than`` so many microseconds, in which a topic received nothing.
+    """The long stretches in which a topic received nothing, a sign of a stalled producer.
 
-    No such gap fits inside a slice of that length, so only each slice's first and last arrival
-    need to be put in order.
+    No gap ``longer_than`` so many microseconds fits inside a slice of that length, so only each
+    slice's first and last arrival need to be put in order.
     """
     in_order = Window.partitionBy("topic").orderBy("slice")
     return (

@@ -59,10 +59,10 @@ def order_amount_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame
 
 
 def heavy_users(events: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The users estimated to hold at least ``share`` of a topic's events, such as guests and bots.
+    """The accounts that dominate each topic, such as guests and bots, with estimated counts.
 
-    A frequent-items sketch keeps a fixed number of counters per task. It is sized so that no count
-    is off by more than a quarter of ``share`` of the topic.
+    Those with at least ``share`` of the topic's events are listed. A frequent-items sketch keeps a
+    fixed number of counters per task, enough that no count is off by a quarter of that share.
     """
     candidates, counters = int(2 / share), int(15 / share)
     leaders = F.expr(f"approx_top_k(user_id, {candidates}, {counters})")

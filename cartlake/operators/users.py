@@ -148,7 +148,7 @@ def rolling_active_users(events: DataFrame, days: int = 7) -> DataFrame:
 
 
 def activity_cube(events: DataFrame) -> DataFrame:
-    """Events, logins and exact distinct users for every subset of ``CUBE_DIMENSIONS``.
+    """Events, logins and exact distinct users by every subset of date, device, platform, country.
 
     ``level`` has a bit set for each dimension left out, which tells a subtotal from a real null.
     Events are first reduced to one row per user and cell, so far fewer rows are copied 16 times.

@@ -76,7 +76,7 @@ def create_gold(lake: Lake, summary: Summary) -> bool:
     if table.exists():
         table.register()
         return False
-    table.replace(summary.build(lake.silver.read()))
+    table.replace(summary.build(_finished_silver(lake)))
     return True
 
 
@@ -90,11 +90,13 @@ def create_missing(lake: Lake, screened: Screened) -> list[str]:
 
 def rebuild_gold(lake: Lake, summary: Summary, dates: Collection[str], load_id: str = "") -> None:
     """Recompute some dates of a summary, reading only those dates of silver."""
-    gold_table(lake, summary).replace(summary.build(lake.silver.read(dates)), dates, load_id)
+    gold_table(lake, summary).replace(summary.build(_finished_silver(lake, dates)), dates, load_id)
 
 
 def backfill_gold(lake: Lake, summary: Summary, first: date, last: date) -> None:
     """Recompute the dates from ``first`` to ``last`` inclusive and leave all others as they are."""
+    if not gold_table(lake, summary).exists():
+        raise ValueError(f"Build {summary.table} first; a range alone would pass for all of it.")
     rebuild_gold(lake, summary, dates_between(first, last))
 
 
@@ -123,5 +125,11 @@ def refresh_gold(lake: Lake, loaded: DataFrame, load_id: str) -> None:
     concurrently(lake.spark, refresh_summary, SUMMARIES)
 
 
+def _finished_silver(lake: Lake, dates: Collection[str] | None = None) -> DataFrame:
+    if lake.silver.has_begun(FIRST_LOAD) and not lake.silver.has_load(FIRST_LOAD):
+        raise ValueError("The build of silver was interrupted; finish it before summarising.")
+    return lake.silver.read(dates)
+
+
 def _labelled(rejected: DataFrame, load_id: str) -> DataFrame:
     return rejected.withColumn("load_id", F.lit(load_id))

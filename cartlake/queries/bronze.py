@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import bronze
 from cartlake.plans import maintenance
 from cartlake.plans.crawl import crawl_raw
-from cartlake.queries.loads import split_by_time
+from cartlake.queries.loads import lake_with_raw_files, split_by_time
 from cartlake.queries.sql_inputs import WITH_LINES, WITH_MESSAGES, kind_sql
 from cartlake.session import checkpointed
 from cartlake.sources.dataset import read_table, table_path
@@ -19,13 +19,6 @@ _OWN_DATE = "coalesce(strftime(event_at, '%Y-%m-%d'), 'unknown')"
 _OWN_HOUR = "coalesce(strftime(event_at, '%H'), 'unknown')"
 
 
-def lake_with_raw_files(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose raw layer holds the lines of the exported files, each in its old folder."""
-    lake = Lake.scratch(spark)
-    lake.raw.append(bronze.lines_of(read_table(spark, data_dir, "bronze_objects")), "export")
-    return lake
-
-
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message log into the raw layer, and return every landed line with its folder."""
     lake = Lake.scratch(spark)

@@ -1,9 +1,12 @@
-"""Cutting an export into the successive loads in which it would have arrived."""
+"""Turning an export back into the raw files or the successive loads in which it arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import utc
+from cartlake.operators.bronze import lines_of
+from cartlake.sources.dataset import read_table
+from cartlake.sources.lake import Lake
 
 WEEKLY_CUTOFFS = ("2025-12-29", "2026-01-05")
 
@@ -15,3 +18,10 @@ def split_by_time(rows: DataFrame, column: str, *cutoffs: str) -> list[DataFrame
         loads.append(rows.where(F.col(column) < utc(cutoff)))
         rows = rows.where(F.col(column) >= utc(cutoff))
     return [*loads, rows]
+
+
+def lake_with_raw_files(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose raw layer holds the lines of the exported files, each in its old folder."""
+    lake = Lake.scratch(spark)
+    lake.raw.append(lines_of(read_table(spark, data_dir, "bronze_objects")), "export")
+    return lake

@@ -12,8 +12,7 @@ from cartlake.plans.daily import run_daily, tasks_for_raw
 from cartlake.plans.layers import create_missing, gold_table
 from cartlake.plans.reconciliation import reconcile
 from cartlake.plans.serving import carry_through, dashboard, side_by_side
-from cartlake.queries.bronze import lake_with_raw_files
-from cartlake.queries.loads import split_by_time
+from cartlake.queries.loads import lake_with_raw_files, split_by_time
 from cartlake.queries.sql_inputs import WITH_EVENTS, WITH_LINES, WITH_MESSAGES
 from cartlake.sources.dataset import read_events, read_table, table_path
 from cartlake.sources.lake import Lake

@@ -15,8 +15,7 @@ from cartlake.plans.layers import (
     create_silver,
     set_aside,
 )
-from cartlake.queries.bronze import lake_with_raw_files
-from cartlake.queries.loads import WEEKLY_CUTOFFS, split_by_time
+from cartlake.queries.loads import WEEKLY_CUTOFFS, lake_with_raw_files, split_by_time
 from cartlake.queries.sql_inputs import (
     SILVER_LIST,
     WITH_EVENTS,

@@ -10,8 +10,13 @@ from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, USER_SUMMARY
 from cartlake.operators.silver import usable_events
 from cartlake.operators.users import USER_TRAITS
 from cartlake.plans.layers import gold_table
-from cartlake.queries.sql_inputs import SILVER_LIST, WITH_EVENTS, WITH_MESSAGES
-from cartlake.queries.users import WITH_USER_ROWS, session_numbers_sql
+from cartlake.queries.sql_inputs import (
+    SILVER_LIST,
+    WITH_EVENTS,
+    WITH_MESSAGES,
+    WITH_USER_ROWS,
+    session_numbers_sql,
+)
 from cartlake.schemas import ORDERS, PAYMENTS, TOPICS, USERS
 from cartlake.sources.dataset import read_events, read_table
 from cartlake.sources.lake import MESSAGE_LINEAGE, Lake
@@ -39,16 +44,14 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily order summary current from the order stream, and return it."""
     lake, replay = Lake.scratch(spark), _events(spark, data_dir, ORDERS)
-    silver = timed(replay.stream)
-    play([replay], partial(summaries.maintain_daily_summary, silver, lake, ORDER_SUMMARY))
+    play([replay], partial(summaries.maintain_order_summary, timed(replay.stream), lake))
     return gold_table(lake, ORDER_SUMMARY).read()
 
 
 def stream_gold_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily payment summary current straight from the raw topic, and return it."""
     lake, replay = Lake.scratch(spark), _messages(spark, data_dir, [PAYMENTS])
-    silver = usable_events(replay.stream)
-    play([replay], partial(summaries.maintain_daily_summary, silver, lake, PAYMENT_SUMMARY))
+    play([replay], partial(summaries.maintain_payment_summary, usable_events(replay.stream), lake))
     return gold_table(lake, PAYMENT_SUMMARY).read()
 
 

@@ -3,24 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators import journeys, sessions, users
-from cartlake.queries.sql_inputs import WITH_EVENTS
+from cartlake.queries.sql_inputs import WITH_EVENTS, WITH_USER_ROWS, session_numbers_sql
 from cartlake.schemas import ORDERS, PAYMENTS, USERS
 from cartlake.sources.dataset import read_events
 
-WITH_USER_ROWS = f"""{WITH_EVENTS},
-user_rows AS (FROM silver WHERE user_id IS NOT NULL),
-activity AS (FROM user_rows WHERE topic = 'user-events')"""
-
-
-def session_numbers_sql(rows: str) -> str:
-    """The rows with the ``session_number`` that each has within its user."""
-    return f"""(
-    SELECT *, (1 + count(*) FILTER (pause > INTERVAL 30 MINUTES)
-        OVER (PARTITION BY user_id ORDER BY event_at))::INT AS session_number
-    FROM (
-        SELECT *, event_at - lag(event_at) OVER (PARTITION BY user_id ORDER BY event_at) AS pause
-        FROM {rows}))"""
-
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions over all topics, with their orders and whether a payment succeeded."""

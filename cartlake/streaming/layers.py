@@ -42,7 +42,7 @@ def follow_raw(
     interval: str | None = MERGE_INTERVAL,
 ) -> StreamingQuery:
     """Add each new raw file to silver, once, and refresh the dates of gold that it touches."""
-    if lake.silver.has_begun(FIRST_LOAD):
+    if lake.silver.exists() and lake.silver.has_begun(FIRST_LOAD):
         raise ValueError("This silver table was built in one go; following would repeat its rows.")
 
     def write(lines: DataFrame, load_id: str) -> None:

@@ -92,7 +92,7 @@ def watch_failures(
 def set_aside_untimely(
     events: DataFrame, lake: Lake, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
-    """Store the payment events that ``watch_failures`` leaves out."""
+    """Store the payment events whose time keeps them out of the failure windows."""
     payments = with_event_time(events.where(F.col("topic") == PAYMENTS))
     untimely = payments.where(~_is_timely()).withColumn("landed_date", F.to_date("landed_at"))
     append = untimely_payments_table(lake).append

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.gold import (
     ACTIVITY_COUNTS,
+    ORDER_SUMMARY,
+    PAYMENT_SUMMARY,
     USER_SUMMARY,
     Summary,
     device_activity,
@@ -23,20 +25,18 @@ from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 _DEVICE_KEYS = {"user_id": "string", "device_type": "string", "date": "date"}
 
 
-def maintain_daily_summary(
-    silver: DataFrame, lake: Lake, summary: Summary, interval: str | None = FLUSH_INTERVAL
+def maintain_order_summary(
+    silver: DataFrame, lake: Lake, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
-    """Keep the order or the payment summary current, with the very aggregation of the batch.
+    """Keep the daily order summary current."""
+    return _maintain_by_date(ORDER_SUMMARY, silver, lake, interval)
 
-    Its state is one row per date, so no watermark is needed and no event is too late.
-    """
-    table = gold_table(lake, summary)
 
-    def write(changed_dates: DataFrame, load_id: str) -> None:
-        # Written even when repeated: a batch that is not read would not save its state.
-        table.replace(changed_dates)
-
-    return start(summary.build(silver), lake, summary.table, write, interval, cache=False)
+def maintain_payment_summary(
+    silver: DataFrame, lake: Lake, interval: str | None = FLUSH_INTERVAL
+) -> StreamingQuery:
+    """Keep the daily payment summary current."""
+    return _maintain_by_date(PAYMENT_SUMMARY, silver, lake, interval)
 
 
 def maintain_user_summary(
@@ -61,3 +61,19 @@ def maintain_user_summary(
 
     needed = silver.select("topic", "event_type", *_DEVICE_KEYS)
     return start(needed, lake, USER_SUMMARY.table, write, interval, cache=False)
+
+
+def _maintain_by_date(
+    summary: Summary, silver: DataFrame, lake: Lake, interval: str | None
+) -> StreamingQuery:
+    """Run the very aggregation of the batch as a stream.
+
+    Its state is one row per date, so no watermark is needed and no event is too late.
+    """
+    table = gold_table(lake, summary)
+
+    def write(changed_dates: DataFrame, load_id: str) -> None:
+        # Written even when repeated: a batch that is not read would not save its state.
+        table.replace(changed_dates)
+
+    return start(summary.build(silver), lake, summary.table, write, interval, cache=False)

@@ -11,7 +11,7 @@ from cartlake.plans import daily, layers, serving
 from cartlake.plans.reconciliation import reconcile
 from cartlake.schemas import ORDERS
 from tests.compare import files_under, rows_of
-from tests.faults import before_a_change_is_recorded
+from tests.faults import before_a_change_is_recorded, before_a_load_is_finished
 from tests.rows import events_frame, iso, order, payload_of, payment, visit, write_raw_file
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
@@ -96,6 +96,21 @@ def test_a_failed_task_is_retried_once_then_stops_the_run_which_can_resume(lake,
     assert rows_of(outcomes.select("attempt", "error")) == [(1, "first"), (2, "second"), (3, None)]
 
 
+def test_nothing_is_built_on_a_half_written_table(lake):
+    land(lake, "first", order("A", "CREATED"))
+    with before_a_load_is_finished():
+        daily.run_daily(lake, retries=0)
+    with pytest.raises(ValueError, match="interrupted"):
+        layers.create_gold(lake, ORDER_SUMMARY)
+    with pytest.raises(ValueError, match="Build orders_daily_summary first"):
+        layers.backfill_gold(lake, ORDER_SUMMARY, MONDAY, MONDAY)
+    with pytest.raises(ValueError, match="would repeat its rows"):
+        daily.run_daily(lake, daily.tasks_for_raw(lake, incremental=True), retries=0)
+
+    daily.run_daily(lake, retries=0)
+    assert gold(lake, ORDER_SUMMARY) == [(1, 0, 0, 100.0, MONDAY)]
+
+
 def test_amounts_are_null_or_zero_when_there_is_nothing_to_add(spark, lake):
     events = events_frame(
         spark,

@@ -75,7 +75,7 @@ def test_copies_are_recognised_after_a_restart_and_a_year_of_other_events(lake):
 
 def test_a_late_order_corrects_its_own_date_only(lake, crashes):
     def job(stream, lake, interval):
-        return summaries.maintain_daily_summary(timed(stream), lake, ORDER_SUMMARY, interval)
+        return summaries.maintain_order_summary(timed(stream), lake, interval)
 
     feed, table = Feed(lake, job), gold_table(lake, ORDER_SUMMARY)
     feed.deliver(order("A", "CREATED"), order("B", "CREATED", "2036-01-01T00:00:00Z"))
