@@ -7,10 +7,12 @@ from cartlake.operators.gold import ACTIVITY_COUNTS
 
 
 def orders_per_day(order_summary: DataFrame) -> DataFrame:
+    """Each date's order events, of any status."""
     return order_summary.select("date", "total_orders")
 
 
 def revenue_trend(order_summary: DataFrame) -> DataFrame:
+    """The summed amount of each date's order events, whatever their status or currency."""
     return order_summary.select("date", "total_order_amount")
 
 

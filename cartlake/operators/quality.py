@@ -37,8 +37,8 @@ def column_profile(events: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    declared = F.lit(_DECLARED)[F.col("column")]
-    is_text = declared[2] == "string"
+    topic, name, kind = (F.lit(_DECLARED)[F.col("column")][part] for part in range(3))
+    is_text = kind == "string"
     return (
         _cells(events)
         .groupBy("column", "value")
@@ -52,8 +52,8 @@ def column_profile(events: DataFrame) -> DataFrame:
             F.max(F.length("value")).alias("max_length"),
         )
         .select(
-            declared[0].alias("topic"),
-            declared[1].alias("column_name"),
+            topic.alias("topic"),
+            name.alias("column_name"),
             "row_count",
             "null_count",
             "distinct_count",

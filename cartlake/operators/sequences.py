@@ -26,6 +26,7 @@ def nearest_mark(
     ``at`` or, going ``forward``, the earliest after it. Both ends count. ``marks`` must have one
     row per key and ``event_at``. A null key matches nothing.
     """
+    # Looking forward is looking back along a reversed time axis.
     direction = -1 if forward else 1
     mark_position = (F.unix_micros("event_at") * direction).alias("position")
     probe_position = (F.unix_micros(at) * direction).alias("position")
@@ -39,22 +40,12 @@ def nearest_mark(
     )
 
     so_far = Window.partitionBy(key, "slice").orderBy("position")
-    in_own_slice = timeline.withColumn("own", F.max("mark").over(so_far))
-    slices_before = (
-        Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried_in = (
-        timeline.groupBy(key, "slice")
-        .agg(F.max("mark").alias("mark"), F.bool_or(F.isnull("mark")).alias("probed"))
-        .withColumn("carried", F.max("mark").over(slices_before))
-        .where("probed")
-        .select(key, "slice", "carried")
-    )
-    found = F.coalesce("own", "carried")
+    found = F.coalesce("in_own_slice", "carried")
     in_reach = F.col("position") - found["position"] <= within
     return (
-        in_own_slice.where(F.col("probe").isNotNull())
-        .join(carried_in, [key, "slice"], "left")
+        timeline.withColumn("in_own_slice", F.max("mark").over(so_far))
+        .where(F.col("probe").isNotNull())
+        .join(_carried_marks(timeline, key), [key, "slice"], "left")
         .select("probe.*", F.when(in_reach, found.dropFields("position")).alias("mark"))
     )
 
@@ -65,49 +56,12 @@ def runs(rows: DataFrame, key: str, value: str) -> DataFrame:
     Rows go by ``event_at``, and simultaneous ones by descending value. The result has the key,
     ``run`` from 1, the value, ``run_start``, and ``run_end``, which is null for the last run.
     """
-    in_slice = Window.partitionBy(key, "slice").orderBy("event_at", F.desc(value))
-    # Each of these opens a run, except that a slice's first row may continue the slice before.
-    openers = (
-        rows.select(key, "event_at", value)
-        .distinct()
-        .withColumn("slice", time_slice("event_at", SLICE))
-        .withColumn("repeats", F.lag(value).over(in_slice).eqNullSafe(F.col(value)))
-        .where(~F.col("repeats"))
-        .withColumn("place", F.row_number().over(in_slice))
-        .withColumn("next_at", F.lead("event_at").over(in_slice))
-    )
-
-    def of_first(name: str) -> Column:
-        return F.min(F.when(F.col("place") == 1, F.col(name)))
-
-    slices = openers.groupBy(key, "slice").agg(
-        F.count("*").alias("openers"),
-        of_first(value).alias("first_value"),
-        of_first("event_at").alias("first_at"),
-        of_first("next_at").alias("second_at"),
-        F.max_by(value, "place").alias("last_value"),
-    )
-    onward = Window.partitionBy(key).orderBy("slice")
-    later_slices = (
-        Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    continues = F.col("continues")
-    runs_so_far = F.sum(F.col("openers") - continues.cast("int")).over(onward)
-    first_start = F.when(continues, F.col("second_at")).otherwise(F.col("first_at"))
-    context = slices.withColumn(
-        "continues", F.lag("last_value").over(onward).eqNullSafe(F.col("first_value"))
-    ).select(
-        key,
-        "slice",
-        "continues",
-        (runs_so_far - F.col("openers")).alias("offset"),
-        F.min(first_start).over(later_slices).alias("later_start"),
-    )
+    openers = _openers(rows, key, value)
     # Every opener has its context. An inner join would add a filter to one side only, and Spark
     # could then no longer share the shuffles that both sides have in common.
     return (
-        openers.join(context, [key, "slice"], "left")
-        .where(~(continues & (F.col("place") == 1)))
+        openers.join(_slice_context(openers, key, value), [key, "slice"], "left")
+        .where(~(F.col("continues") & (F.col("place") == 1)))
         .select(
             key,
             (F.col("offset") + F.col("place")).alias("run"),
@@ -132,3 +86,60 @@ def with_group_total(
         .withColumn("total", aggregate(F.col("total")).over(Window.partitionBy(key)))
     )
     return salted.join(totals, [key, "salt"]).drop("salt")
+
+
+def _carried_marks(timeline: DataFrame, key: str) -> DataFrame:
+    """For each slice that has a probe: the last mark of the key's slices before it."""
+    before = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        timeline.groupBy(key, "slice")
+        .agg(F.max("mark").alias("mark"), F.bool_or(F.isnull("mark")).alias("probed"))
+        .withColumn("carried", F.max("mark").over(before))
+        .where("probed")
+        .select(key, "slice", "carried")
+    )
+
+
+def _openers(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows that open a run within their slice, with their ``place`` and the next one's time."""
+    in_slice = Window.partitionBy(key, "slice").orderBy("event_at", F.desc(value))
+    return (
+        rows.select(key, "event_at", value)
+        .distinct()
+        .withColumn("slice", time_slice("event_at", SLICE))
+        .withColumn("repeats", F.lag(value).over(in_slice).eqNullSafe(F.col(value)))
+        .where(~F.col("repeats"))
+        .withColumn("place", F.row_number().over(in_slice))
+        .withColumn("next_at", F.lead("event_at").over(in_slice))
+    )
+
+
+def _slice_context(openers: DataFrame, key: str, value: str) -> DataFrame:
+    """What each slice needs to know of the key's other slices.
+
+    That is whether its first run ``continues`` the slice before, the ``offset`` that turns its
+    places into run numbers, and the ``later_start`` of the first run after it.
+    """
+
+    def of_first(name: str) -> Column:
+        return F.min(F.when(F.col("place") == 1, F.col(name)))
+
+    slices = openers.groupBy(key, "slice").agg(
+        F.count("*").alias("openers"),
+        of_first(value).alias("first_value"),
+        of_first("event_at").alias("first_at"),
+        of_first("next_at").alias("second_at"),
+        F.max_by(value, "place").alias("last_value"),
+    )
+    onward = Window.partitionBy(key).orderBy("slice")
+    later_slices = onward.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.lag("last_value").over(onward).eqNullSafe(F.col("first_value"))
+    runs_so_far = F.sum(F.col("openers") - F.col("continues").cast("int")).over(onward)
+    first_start = F.when(F.col("continues"), F.col("second_at")).otherwise(F.col("first_at"))
+    return slices.withColumn("continues", continues).select(
+        key,
+        "slice",
+        "continues",
+        (runs_so_far - F.col("openers")).alias("offset"),
+        F.min(first_start).over(later_slices).alias("later_start"),
+    )
