@@ -1,16 +1,16 @@
 """The session, the datasets and the empty lake that the tests share."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+import sys
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 
 from cartlake import Lake, build_session
 from tests.awkward import awkward_tables
-from tests.compare import as_arrow
 from tests.rows import write_dataset
+from tests.runner import Runner
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
+    if sys.platform == "linux":
+        # Hadoop starts a chmod process for every local file; this is the quicker way to start one.
+        settings["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
     # As on a cluster, a failed task gets another attempt.
     return build_session("local[*, 2]", settings)
 
@@ -52,14 +55,5 @@ def data_dir(request, datasets):
 
 @pytest.fixture(scope="session")
 def run(spark, datasets):
-    """Gives a query's result on one dataset. It is run on all of them at once, to save time."""
-    with ThreadPoolExecutor() as pool:
-
-        def result_of(query, data_dir):
-            return as_arrow(query(spark, data_dir))
-
-        @cache
-        def started(query):
-            return {path: pool.submit(result_of, query, path) for path in datasets.values()}
-
-        yield lambda query, data_dir: started(query)[data_dir].result()
+    with closing(Runner(spark, datasets.values())) as runner:
+        yield runner

@@ -85,6 +85,14 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def head_start(request, run):
+    """Queue all selected queries, so that the next ones run while one is being compared."""
+    for test in request.session.items:
+        if test.module is request.module:
+            run.start(test.callspec.params["query"])
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_result_equals_its_sql(run, query, data_dir):
     assert_matches_sql(run(query, data_dir), STATEMENTS[query], data_dir)
