@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.times import HOUR
 from cartlake.operators.events import timed
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, USER_SUMMARY
 from cartlake.operators.silver import usable_events
@@ -69,7 +70,8 @@ def stream_payment_failure_windows(spark: SparkSession, data_dir: str) -> DataFr
     """Each method's failure ratio over a sliding hour, with untimely events stored aside."""
     lake, replay = Lake.scratch(spark), _events(spark, data_dir, PAYMENTS, without=())
     # One delivery per run keeps the rows in order of landing, which the watermark relies on.
-    play([replay], partial(payments.watch_failures, replay.stream, lake), stop_after=(1, 1))
+    watch = partial(payments.watch_failures, replay.stream, lake, disorder=HOUR)
+    play([replay], watch, stop_after=(1, 1))
     payments.set_aside_untimely(replay.stream, lake, interval=None).awaitTermination()
     return payments.failure_windows_table(lake).read().drop("date")
 

@@ -49,20 +49,24 @@ def order_matches_table(lake: Lake) -> RevisedTable:
 
 
 def watch_failures(
-    events: DataFrame, lake: Lake, interval: str | None = FLUSH_INTERVAL, disorder: int = HOUR
+    events: DataFrame,
+    lake: Lake,
+    interval: str | None = FLUSH_INTERVAL,
+    disorder: int | None = None,
 ) -> StreamingQuery:
     """Keep each method's counts over a sliding hour, every quarter of an hour, of timely events.
 
-    An event is timely if its time is within ``TOLERANCE`` of its ``landed_at``. The stream must
-    deliver rows in order of landing, give or take ``disorder`` microseconds. A timely event then
-    never falls behind the watermark, so state is freed without losing any.
+    An event is timely if its time is within ``TOLERANCE`` of its ``landed_at``. By default every
+    window stays open, at 96 rows of state per method and day, so rows may come in any order. If the
+    stream is in order of landing, give or take ``disorder`` microseconds, a watermark that no
+    timely event can fall behind frees the old windows.
     """
     table = failure_windows_table(lake)
+    timely = timed(events, PAYMENTS).where(_is_timely())
+    if disorder is not None:
+        timely = timely.withWatermark("event_at", f"{2 * TOLERANCE + disorder} microseconds")
     counts = (
-        timed(events, PAYMENTS)
-        .where(_is_timely())
-        .withWatermark("event_at", f"{2 * TOLERANCE + disorder} microseconds")
-        .groupBy(F.window("event_at", "1 hour", "15 minutes"), "payment_method")
+        timely.groupBy(F.window("event_at", "1 hour", "15 minutes"), "payment_method")
         .agg(
             F.count("*").alias("events"),
             count_equal("payment_status", "SUCCESS").alias("succeeded"),

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from cartlake.functions.times import HOUR
 from cartlake.operators.events import timed
 from cartlake.operators.gold import ORDER_SUMMARY, USER_SUMMARY
 from cartlake.plans.layers import gold_table
@@ -138,7 +139,7 @@ def test_payments_match_whether_they_land_before_or_long_after_their_orders(lake
 
 def test_no_timely_payment_falls_behind_the_watermark(lake, crashes):
     wrong_clock = payment("A", "FAILED", "2036-01-01T00:00:00Z")
-    feed = Feed(lake, payments.watch_failures)
+    feed = Feed(lake, partial(payments.watch_failures, disorder=HOUR))
     feed.deliver(wrong_clock, payment("B", "SUCCESS", iso(hours=-2)))
     feed.deliver(payment("C", "SUCCESS", iso(hours=2), payment_method="WALLET"))
     feed.deliver(payment("D", "FAILED", iso(hours=-2)), payment("E", None, None), crashes=crashes)
@@ -151,6 +152,13 @@ def test_no_timely_payment_falls_behind_the_watermark(lake, crashes):
     assert rows_of(untimely.select("order_id")) == [("A",), ("E",)]
 
 
+def test_by_default_payments_count_however_far_out_of_order_they_come(lake):
+    feed = Feed(lake, payments.watch_failures)
+    for days in (30, 31, 0):
+        feed.deliver(payment("A", "FAILED", iso(days=days), landed_at=moment(days=days)))
+    assert rows_of(payments.failure_windows_table(lake).read().select("failed")) == 12 * [(1,)]
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, lake):
     events = [order(str(day), "CREATED", landed_at=moment(days=day)) for day in (4, 0, 8, 1, 5)]
     replay, batches = Replay(events_frame(spark, *events), "landed_at"), []
