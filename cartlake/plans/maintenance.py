@@ -29,13 +29,20 @@ def backfill(lake: Lake, messages: DataFrame, load_id: str) -> DataFrame:
     return ledger.read_load(load_id).drop("load_id")
 
 
-def compact_raw(lines: DataFrame, target: RawLayer, file_bytes: int = RAW_FILE_BYTES) -> DataFrame:
-    """Copy the lines of many small files into few large ones per folder, changing none.
+def compact_raw(
+    lines: DataFrame,
+    target: RawLayer,
+    dates: Collection[str] | None = None,
+    file_bytes: int = RAW_FILE_BYTES,
+) -> DataFrame:
+    """Copy the lines of all or some ``dates`` into few large files per folder, changing none.
 
     Returns the fingerprint of each folder, read from the new files.
     """
+    if dates is not None:
+        lines = lines.where(F.col("date").isin(list(dates)))
     layout = sized_by(F.octet_length("payload"), file_bytes)
-    _copy(lines, replace(target, layout=layout), "compaction")
+    _copy(lines, replace(target, layout=layout), _compaction_id(dates))
     return bronze.folder_fingerprints(target.lines())
 
 
@@ -53,7 +60,7 @@ def compact_silver(
     source = source.with_stored_columns(dates)
     target = replace(source, folder=folder, layout=sized_by(F.lit(1), file_rows))
     rows = source.read(dates)
-    _copy(rows, target, "compaction")
+    _copy(rows, target, _compaction_id(dates))
     before, after = _fingerprints(rows, "before"), _fingerprints(target.read(), "after")
     counts = ["files_before", "files_after", "rows_before", "rows_after"]
     intact = F.col("checksum_before").eqNullSafe(F.col("checksum_after"))
@@ -80,6 +87,10 @@ def refile(lines: DataFrame, target: RawLayer) -> DataFrame:
     )
 
 
+def _compaction_id(dates: Collection[str] | None) -> str:
+    return f"compaction of {'all dates' if dates is None else sorted(dates)}"
+
+
 def _copy(rows: DataFrame, target: AppendTable, load_id: str) -> None:
     """Start or finish a copy. A target with other rows, such as the source itself, is refused."""
     if target.exists() and not target.has_begun(load_id):

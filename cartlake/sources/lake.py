@@ -57,7 +57,7 @@ class Lake:
         return AppendTable(self.qualified(name), self.root / name, columns, partition_by, sort_by)
 
     def event_table(self, name: str, columns: Columns) -> AppendTable:
-        """A table by date and hour, sorted by topic so that one topic's scan skips row groups."""
+        """A table by date and hour, sorted by topic so that a topic's scan skips other pages."""
         return self.append_table(name, columns, ["date", "hour"], sort_by=["topic"])
 
     def revised_table(self, name: str, columns: Columns) -> RevisedTable:
