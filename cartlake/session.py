@@ -32,10 +32,11 @@ def configure(spark: SparkSession) -> SparkSession:
     A tuning setting that the session already has is left as it is.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # A small load still spans hundreds of hourly folders, too many for one task to write.
-    defaults = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    defaults = {}
     cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
+        # A small load still spans hundreds of hourly folders, too many for one task to write.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:

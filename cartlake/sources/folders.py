@@ -70,9 +70,13 @@ class Location:
 
     def write_record(self, name: str, record: dict) -> None:
         """Add a small JSON file to this folder. It appears whole or not at all."""
+        self.write_file(name, json.dumps(record).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file to this folder. It appears whole or not at all."""
         draft = self / f"_{uuid.uuid4().hex}"
         with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         draft.rename(self / name)
 
     @cached_property
