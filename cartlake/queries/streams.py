@@ -69,9 +69,9 @@ def stream_gold_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's failure ratio over a sliding hour, with untimely events stored aside."""
     lake, replay = Lake.scratch(spark), _events(spark, data_dir, PAYMENTS, without=())
-    # One delivery per run keeps the rows in order of landing, which the watermark relies on.
+    # A replay keeps the rows in order of landing, which the watermark relies on.
     watch = partial(payments.watch_failures, replay.stream, lake, disorder=HOUR)
-    play([replay], watch, stop_after=(1, 1))
+    play([replay], watch)
     payments.set_aside_untimely(replay.stream, lake, interval=None).awaitTermination()
     return payments.failure_windows_table(lake).read().drop("date")
 

@@ -59,7 +59,8 @@ class FileLog:
 
     def subscribe(self, topics: Sequence[str] = TOPICS) -> DataFrame:
         """A stream of the topics from the oldest file."""
-        return self._load(self.spark.readStream, topics)
+        # By default Spark would skip a restored file that is a week older than the newest.
+        return self._load(self.spark.readStream.option("maxFileAge", "36500d"), topics)
 
     def read(self, topics: Sequence[str] = TOPICS) -> DataFrame:
         """All messages of the topics so far; of every topic if none is named."""

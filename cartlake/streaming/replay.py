@@ -18,42 +18,33 @@ class Replay:
 
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 3):
         spark = rows.sparkSession
-        folder = Location(spark, scratch_path(spark))
-        self._waiting, self._released = folder / "waiting", folder / "released"
+        self._folder = Location(spark, scratch_path(spark))
+        self._folder.make_folder()
+        self.stream = spark.readStream.schema(rows.schema).parquet(self._folder.path)
 
         micros = F.unix_micros(arrival)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        span = (last - first) // deliveries + 1 if last is not None else 1
-        numbered = rows.withColumn("delivery", F.floor((micros - (first or 0)) / span))
-        numbered.write.parquet(self._waiting.path, partitionBy="delivery")
-        self._queue = sorted(self._waiting.names(), key=lambda name: int(name.partition("=")[2]))
-
-        files = max((len((self._waiting / name).names()) for name in self._queue), default=1)
-        self._released.make_folder()
-        self.stream = (
-            spark.readStream.schema(rows.schema)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files)
-            .parquet(self._released.path)
-        )
-
-    def release(self, deliveries: int | None = None) -> None:
-        """Let the stream see the next few deliveries, or all that are left."""
-        for name in self._queue[:deliveries]:
-            (self._waiting / name).rename(self._released / name)
-        del self._queue[:deliveries]
-
-
-def play(
-    replays: Sequence[Replay],
-    *jobs: Callable[..., StreamingQuery],
-    stop_after: Sequence[int] = (2,),
-) -> None:
+        first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+        span = (last - first) // deliveries + 1
+
+        def delivery(start: int) -> DataFrame:
+            ends = (F.timestamp_micros(F.lit(at)) for at in (start, start + span - 1))
+            return rows.where(F.col(arrival).between(*ends))
+
+        self.waiting = [delivery(start) for start in range(first, last + 1, span)]
+
+    def release(self) -> None:
+        """Write the next delivery, if one is left, to where the stream sees it."""
+        if self.waiting:
+            self.waiting.pop(0).write.parquet(self._folder.path, mode="append")
+
+
+def play(replays: Sequence[Replay], *jobs: Callable[..., StreamingQuery]) -> None:
     """Run the ``jobs``, which take the ``interval`` argument, until the replays are used up.
 
-    After each number of deliveries in ``stop_after`` they stop, and resume from saved progress.
+    After each delivery they stop, and resume from saved progress.
     """
-    for deliveries in (*stop_after, None):
+    while any(replay.waiting for replay in replays):
         for replay in replays:
-            replay.release(deliveries)
+            replay.release()
         for query in [job(interval=None) for job in jobs]:
             query.awaitTermination()

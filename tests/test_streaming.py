@@ -1,5 +1,7 @@
 """Streams that crash in the middle of a batch, resume, and receive very late events."""
 
+import os
+import time
 from datetime import date
 from functools import partial
 
@@ -10,6 +12,7 @@ from cartlake.operators.events import timed
 from cartlake.operators.gold import ORDER_SUMMARY, USER_SUMMARY
 from cartlake.plans.layers import gold_table
 from cartlake.schemas import ORDERS
+from cartlake.sources.topics import open_log
 from cartlake.streaming import layers, payments, summaries, users
 from cartlake.streaming.replay import Replay, play
 from cartlake.streaming.runner import start
@@ -54,6 +57,16 @@ def test_an_interrupted_raw_batch_is_neither_lost_nor_doubled(lake):
     assert files_under(lake.raw.folder).items() > first_files.items()
 
 
+def test_a_restored_file_of_the_log_lands_however_old_it_looks(spark, lake, tmp_path):
+    log = open_log(spark, str(tmp_path))
+    for name, age in (("fresh", 0), ("newer", 0), ("restored", 9 * 86_400)):
+        messages_frame(spark, (ORDERS, name)).write.parquet(str(tmp_path / name))
+        for file in (tmp_path / name).iterdir():
+            os.utime(file, 2 * (time.time() - age,))
+        layers.ingest_raw(log.subscribe(), lake, interval=None).awaitTermination()
+    assert rows_of(lake.raw.lines().select("payload")) == [("fresh",), ("newer",), ("restored",)]
+
+
 def test_silver_and_its_dead_letters_resume_together(lake):
     feed = Feed(lake, layers.fill_silver, messages_frame)
     feed.deliver(order("A", "CREATED"), (ORDERS, None), crashes=[before_a_load_is_finished])
@@ -166,5 +179,5 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, lake):
     def note(batch, load_id):
         batches.append(sorted(row["order_id"] for row in batch.collect()))
 
-    play([replay], partial(start, replay.stream, lake, "notes", note), stop_after=(1, 1))
+    play([replay], partial(start, replay.stream, lake, "notes", note))
     assert batches == [["0", "1"], ["4", "5"], ["8"]]
