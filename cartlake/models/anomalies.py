@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import count_equal
+from cartlake.operators.sequences import with_rank
 from cartlake.operators.users import user_rows
 from cartlake.schemas import USERS
 from cartlake.session import checkpointed
@@ -24,8 +25,8 @@ PATTERNS = {
 SIGNALS = tuple(signal for signals in PATTERNS.values() for signal in signals)
 
 
-def unusual_days(events: DataFrame, places: int = 100) -> DataFrame:
-    """A queue for investigators: per pattern, the user-days of highest score, with all signals."""
+def unusual_days(events: DataFrame) -> DataFrame:
+    """A queue for investigators: per pattern, every user-day that shows it, ranked by its score."""
     days = checkpointed(daily_signals(events))
     surprise = _learn_surprise(days)
     scores = [
@@ -35,15 +36,9 @@ def unusual_days(events: DataFrame, places: int = 100) -> DataFrame:
         )
         for pattern, signals in PATTERNS.items()
     ]
-    # The filter on the rank lets Spark keep just each task's leaders before the shuffle.
-    queue = Window.partitionBy("pattern").orderBy(F.desc("score"), "user_id", "date")
-    return (
-        days.select("*", F.inline(F.array(*scores)))
-        .where(F.col("score").isNotNull())
-        .withColumn("rank", F.row_number().over(queue))
-        .where(F.col("rank") <= places)
-        .select("pattern", "rank", "user_id", "date", "score", *SIGNALS)
-    )
+    scored = days.select("*", F.inline(F.array(*scores))).where(F.col("score").isNotNull())
+    ranked = with_rank(scored, "pattern", F.desc("score"), "user_id", "date")
+    return ranked.select("pattern", "rank", "user_id", "date", "score", *SIGNALS)
 
 
 def daily_signals(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import MINUTE, time_slice
+from cartlake.session import broadcast_if_small, checkpointed
 
 SLICE = 5 * MINUTE
 SALTS = 4096
@@ -88,6 +89,26 @@ def with_group_total(
     return salted.join(totals, [key, "salt"]).drop("salt")
 
 
+def with_rank(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """Add ``rank``, the row's place from 1 among those of its key, for a few very large groups.
+
+    The rows are sorted in range partitions, and only each partition's count meets the others.
+    """
+    placed = checkpointed(
+        rows.repartitionByRange(key, *order)
+        .sortWithinPartitions(key, *order)
+        .withColumns({"split": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    up_to_here = F.sum("count").over(Window.partitionBy(key).orderBy("split"))
+    shifts = (
+        placed.groupBy(key, "split")
+        .agg(F.count("*").alias("count"), F.max("serial").alias("last"))
+        .select(key, "split", (up_to_here - F.col("last")).alias("shift"))
+    )
+    ranked = placed.join(broadcast_if_small(shifts), [key, "split"])
+    return ranked.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("rank"))
+
+
 def _carried_marks(timeline: DataFrame, key: str) -> DataFrame:
     """For each slice that has a probe: the last mark of the key's slices before it."""
     before = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
