@@ -1,5 +1,7 @@
 """Payment attempts: how they end, why they fail, and who pays the most."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,10 +131,10 @@ def top_customers(events: DataFrame, places: int = 10) -> DataFrame:
     """Per date, the users with the greatest successful payment amounts.
 
     Amounts are added as decimals of two places, so ties do not depend on the order of addition.
-    An amount too large for a decimal is added as a double instead of failing the report.
+    The decimals reach up to 1e36. A total that overflows them is infinite, and ranks accordingly.
     """
-    exact = F.col("payment_amount").try_cast("decimal(28, 2)")
-    oversized = F.when(exact.isNull(), F.col("payment_amount")).otherwise(0.0)
+    cents = F.col("payment_amount").try_cast("decimal(38, 2)")
+    overflow = F.when(F.sum("payment_amount") < 0, -math.inf).otherwise(math.inf)
     # The filter on the rank lets Spark keep just each task's leaders before the shuffle.
     leaders = Window.partitionBy("date").orderBy(F.desc("paid_amount"), F.desc("exact"), "user_id")
     return (
@@ -141,10 +143,10 @@ def top_customers(events: DataFrame, places: int = 10) -> DataFrame:
         .groupBy("date", "user_id")
         .agg(
             F.count("*").alias("payments"),
-            F.zeroifnull(F.sum(exact)).alias("exact"),
-            F.sum(oversized).alias("oversized"),
+            F.when(F.every(cents.isNotNull()), F.try_sum(cents)).alias("exact"),
+            overflow.alias("overflow"),
         )
-        .withColumn("paid_amount", F.col("exact").cast("double") + F.col("oversized"))
+        .withColumn("paid_amount", F.coalesce(F.col("exact").cast("double"), "overflow"))
         .withColumn("rank", F.row_number().over(leaders))
         .where(F.col("rank") <= places)
         .select("date", "rank", "user_id", "payments", "paid_amount")

@@ -1,6 +1,7 @@
 """The reports' rules, each shown on a few events whose result is worked out by hand."""
 
 from datetime import date
+from math import inf
 
 import pytest
 
@@ -78,9 +79,10 @@ def test_a_rescue_comes_strictly_after_the_failure(result):
 
 def test_customer_totals_round_each_amount_and_tie_by_id(result):
     paid = [("U", 0.1), ("U", 0.2), ("T", 0.3), ("V", 1.005), ("W", -1.005), ("X", 1e300)]
+    paid += [("Y", 1e30), ("Y", 0.05), ("Y", -1e30)]
     events = [payment("A", "SUCCESS", user_id=user, payment_amount=each) for user, each in paid]
     ranked = [(row[2], row[4]) for row in result(payments.top_customers, *events)]
-    assert ranked == [("X", 1e300), ("V", 1.01), ("T", 0.3), ("U", 0.3), ("W", -1.01)]
+    assert ranked == [("X", inf), ("V", 1.01), ("T", 0.3), ("U", 0.3), ("Y", 0.05), ("W", -1.01)]
 
 
 def test_a_spike_needs_three_failures_and_more_than_twice_the_baseline(result):
