@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 200_000
+# Whether tables on a mounted disk get a checksum file beside each data file.
+CHECKSUM_FILES = "spark.cartlake.checksumFiles"
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -38,6 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
         # A small load still spans hundreds of hourly folders, too many for one task to write.
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         defaults["spark.sql.shuffle.partitions"] = cores
+        defaults[CHECKSUM_FILES] = "false"
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         # Adaptive execution merges partitions that turn out small, but never adds any.

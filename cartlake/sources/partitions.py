@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartlake.schemas import Columns, ddl
+from cartlake.session import CHECKSUM_FILES
 from cartlake.sources.folders import Location
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # On a mounted disk Hadoop would otherwise put a checksum file beside each data file.
-_WITHOUT_CHECKSUM_FILES = {
+_NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -32,7 +33,8 @@ def dates_between(first: date, last: date) -> set[str]:
 
 
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    return rows.write.partitionBy(*partition_by).options(**_WITHOUT_CHECKSUM_FILES)
+    wanted = rows.sparkSession.conf.get(CHECKSUM_FILES, "true").lower() == "true"
+    return rows.write.partitionBy(*partition_by).options(**({} if wanted else _NO_CHECKSUM_FILES))
 
 
 def read_partitions(

@@ -31,6 +31,8 @@ def test_an_untuned_cluster_starts_its_shuffles_wide():
     settings = dict(call.args for call in session.configure(cluster).conf.set.call_args_list)
     assert settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == 32_000
     assert "spark.sql.shuffle.partitions" not in settings
+    assert "spark.sql.adaptive.coalescePartitions.minPartitionSize" not in settings
+    assert session.CHECKSUM_FILES not in settings
 
 
 def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
