@@ -1,5 +1,7 @@
 """Strict reading of JSON text, and editing of objects that keeps their other members intact."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT,
 }
 _SEAL = "_cartlake_seal"
+_NUMBER_MARK = "_cartlake_number:"
+# Everything up to the next number that is outside all strings and is not a plain integer; then it.
+_UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)([\d.eE+-]++)'
 # The first letters of Spark's variant type names, and the kinds of JSON value they stand for.
 _KINDS = {
     "STR": "string",
@@ -78,18 +83,44 @@ def typed_value(value: Column, declared: str) -> Column:
     return F.when(kind_fits(kind_of(value), F.lit(declared)), value.try_cast(declared))
 
 
+def with_quoted_numbers(text: Column) -> Column:
+    """Well-formed JSON in which numbers other than integers are marked strings.
+
+    Spark passes such a number through a double even when it is asked for text, so ``1.50`` would
+    come out as ``1.5``. ``with_bare_numbers`` restores them in whatever part is read.
+    """
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+
+def with_bare_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"?{_NUMBER_MARK}([\d.eE+-]++)"?', "$1")
+
+
+def written_values(text: Column, names: Collection[str]) -> Column:
+    """A map from key to value as text, with its numbers exactly as they were written.
+
+    It is null, and costs no parsing, unless one of the ``names`` may hold or contain a number.
+    """
+    # A key can also spell its letters as escapes.
+    doubtful = rf'"(?=\s*:\s*[-\d\[{{])(?<="(?:{"|".join(names)})")|\\u00[5-7]'
+    values = F.from_json(with_quoted_numbers(text), "map<string, string>")
+    restored = F.transform_values(values, lambda _, value: with_bare_numbers(value))
+    return F.when(text.rlike(doubtful), restored)
+
+
 def member_texts(text: Column) -> Column:
     """The members of a well-formed object, in order, as a map from key to JSON text.
 
-    This takes two readings. As a string a value loses its quotes; as a variant ``1.0`` becomes 1.
+    This takes two readings. As a string a value loses its quotes; the variant says if it had any.
     """
 
     def as_written(_: Column, plain: Column, value: Column) -> Column:
         is_string = F.schema_of_variant(value) == "STRING"
-        return F.when(is_string, string_text(plain)).otherwise(F.coalesce(plain, F.lit("null")))
+        other = F.coalesce(with_bare_numbers(plain), F.lit("null"))
+        return F.when(is_string, string_text(plain)).otherwise(other)
 
-    readings = [F.from_json(text, f"map<string, {kind}>") for kind in ("string", "variant")]
-    return F.map_zip_with(*readings, as_written)
+    plain = F.from_json(with_quoted_numbers(text), "map<string, string>")
+    return F.map_zip_with(plain, F.from_json(text, "map<string, variant>"), as_written)
 
 
 def string_text(value: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.events import timed
+from cartlake.operators.events import around, timed
 from cartlake.schemas import ORDERS
 
 _WEEK_HOURS = 7 * 24
@@ -20,7 +20,7 @@ def order_volume_forecast(events: DataFrame, cutoff: date, training_weeks: int =
     first = -training_weeks * _WEEK_HOURS
     offset = F.col("offset")
     counted = (
-        timed(events, ORDERS)
+        timed(around(events, cutoff, 7 * training_weeks, 6), ORDERS)
         .select((F.datediff("date", F.lit(cutoff)) * 24 + F.col("hour")).alias("offset"))
         .where(offset.between(first, _WEEK_HOURS - 1))
         .groupBy("offset")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.columns import fields_of, nulls_last
 from cartlake.models.scoring import score, with_track_record
-from cartlake.operators.events import timed
+from cartlake.operators.events import around, timed
 from cartlake.operators.orders import order_rows
 from cartlake.operators.payments import has_status
 from cartlake.operators.users import user_rows
@@ -96,7 +96,7 @@ def churn_scores(events: DataFrame, cutoff: date) -> DataFrame:
     """
     day = F.datediff("date", F.lit(cutoff))
     weeks = (
-        user_rows(events, USERS)
+        user_rows(around(events, cutoff, 14, 6), USERS)
         .where(day.between(-14, 6))
         .withColumns({"week": F.floor(day / 7), "weekday": F.pmod(day, F.lit(7))})
         .groupBy("user_id", "week")

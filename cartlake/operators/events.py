@@ -1,14 +1,15 @@
 """Between JSON messages and typed events, and from an event's time text to its instant."""
 
 from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import once
-from cartlake.functions.strict_json import CORRUPT, is_parsed_object, parse_fields
+from cartlake.functions.strict_json import CORRUPT, is_parsed_object, parse_fields, written_values
 from cartlake.functions.times import parse_instant
-from cartlake.schemas import EVENT_FIELDS, TOPIC_FIELDS, TOPICS, quoted
+from cartlake.schemas import EVENT_FIELDS, TOPIC_FIELDS, TOPICS, Columns, quoted
 
 
 def subscribed(messages: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def decode(messages: DataFrame, fields: Collection[str] = tuple(EVENT_FIELDS)) -
 
     No payload fails the job. ``is_object`` says whether it is exactly one strict JSON object; if
     not, all fields are null. ``is_mistyped`` says that one of the numeric ``fields`` holds
-    something else; that field is null and the others are kept.
+    something else; that field is null and the others are kept. A text field that holds another
+    kind of value reads as its JSON text.
     """
     schemas = {
         topic: {name: kind for name, kind in declared.items() if name in fields}
@@ -36,19 +38,40 @@ def decode(messages: DataFrame, fields: Collection[str] = tuple(EVENT_FIELDS)) -
         topics = [topic for topic in TOPICS if name == CORRUPT or name in schemas[topic]]
         return f"coalesce({', '.join(f'parsed.{quoted(topic)}.{name}' for topic in topics)})"
 
+    def value(name: str) -> str:
+        parsed = f"if(is_object, {parsed_field(name)}, NULL)"
+        if name not in texts:
+            return parsed
+        return f"if(parsed.written IS NULL OR {parsed} IS NULL, {parsed}, parsed.written.{name})"
+
+    texts = [name for name in fields if EVENT_FIELDS[name] == "string"]
+    written = written_values(F.col("payload"), texts).alias("written")
     clean = f"{parsed_field(CORRUPT)} IS NULL"
     return (
-        messages.withColumn("parsed", once(F.struct(*by_topic)))
+        messages.withColumn("parsed", once(F.struct(*by_topic, written)))
         .withColumn("is_object", once(is_parsed_object(F.col("payload"), F.expr(clean))))
         .selectExpr(
             *map(quoted, messages.columns),
-            *[f"if(is_object, {parsed_field(name)}, NULL) AS {name}" for name in fields],
+            *[f"{value(name)} AS {name}" for name in fields],
             "is_object",
             f"is_object AND NOT {clean} AS is_mistyped",
         )
     )
 
 
+def with_fields(messages: DataFrame, fields: Columns) -> DataFrame:
+    """Add top-level ``fields`` of well-formed payloads, whatever their topic."""
+    texts = [name for name, kind in fields.items() if kind == "string"]
+    columns = {name: F.col(f"parsed.{name}") for name in fields}
+    columns |= {name: F.coalesce(F.col("written")[name], columns[name]) for name in texts}
+    return (
+        messages.withColumn("parsed", once(parse_fields(F.col("payload"), fields)))
+        .withColumn("written", once(written_values(F.col("payload"), texts)))
+        .withColumns(columns)
+        .drop("parsed", "written")
+    )
+
+
 def payload_of_event() -> Column:
     """The row's declared fields as a one-line JSON object, with nulls written out."""
     return F.coalesce(
@@ -82,6 +105,13 @@ def timed(events: DataFrame, *topics: str) -> DataFrame:
     return with_event_time(events).where(F.col("event_at").isNotNull())
 
 
+def around(events: DataFrame, day: date, before: int, after: int) -> DataFrame:
+    """Skip the stored partitions that lie further from a day. Rows without a date column stay."""
+    if "date" not in events.columns:
+        return events
+    return events.where(F.col("date").between(day - timedelta(before), day + timedelta(after)))
+
+
 def amount() -> Column:
     """The amount of an order or payment event; null for a user event."""
     return F.coalesce("order_amount", "payment_amount")

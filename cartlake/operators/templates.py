@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions import strict_json
-from cartlake.functions.columns import fields_of, once
+from cartlake.functions.columns import once
 from cartlake.functions.times import format_instant
+from cartlake.operators.events import with_fields
 from cartlake.schemas import Columns
 
 # Times that get the new clock too, but only in events that have the key.
@@ -24,14 +25,15 @@ def template_events(documents: DataFrame) -> DataFrame:
     """One row per event: ``template_id``, ``topic``, ``position`` from 1, and its ``payload``."""
     # The texts keep the values as they were written; the variants tell what kind they are.
     parsed = F.col("members")[F.col("topic")].try_cast("array<struct<event_id: string>>")
-    texts = F.from_json("text", "array<string>")
+    texts = F.transform(F.from_json("text", "array<string>"), strict_json.with_bare_numbers)
+    topics = F.from_json(strict_json.with_quoted_numbers(F.col("body")), "map<string, string>")
     events = F.arrays_zip(texts.alias("text"), parsed.alias("parsed"))
     return (
         # Documents compress well and swell many times over, so a file split is too large a task.
         documents.repartition("template_id")
         .withColumn("members", once(strict_json.members(F.col("body"))))
         .where(F.col("members").isNotNull())
-        .select("*", F.explode(F.from_json("body", "map<string, string>")).alias("topic", "text"))
+        .select("*", F.explode(topics).alias("topic", "text"))
         .select("template_id", "topic", F.posexplode(events).alias("index", "event"))
         .where(F.col("event.parsed").isNotNull())
         .selectExpr("template_id", "topic", "index + 1 AS position", "event.text AS payload")
@@ -47,12 +49,8 @@ def describe(events: DataFrame) -> DataFrame:
     """Replace each template event's payload by its main fields and its number of keys."""
     texts = ("event_id", "event_type", "event_time", "user_id", "order_id")
     fields = dict.fromkeys(texts, "string") | {"order_amount": "double", "payment_amount": "double"}
-    parsed = events.withColumn("event", once(strict_json.parse_fields(F.col("payload"), fields)))
-    return parsed.select(
-        *events.drop("payload").columns,
-        *fields_of("event", *fields),
-        F.size(F.json_object_keys("payload")).alias("key_count"),
-    )
+    key_count = F.size(F.json_object_keys("payload"))
+    return with_fields(events, fields).withColumn("key_count", key_count).drop("payload")
 
 
 def stamp(

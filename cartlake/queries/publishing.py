@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import fields_of, once
-from cartlake.functions.strict_json import CORRUPT, parse_fields
+from cartlake.functions.strict_json import parse_fields
 from cartlake.operators import templates
+from cartlake.operators.events import with_fields
 from cartlake.plans import publishing
 from cartlake.queries.sql_inputs import object_sql
 from cartlake.session import scratch_path
@@ -47,11 +48,9 @@ def template_replay_stamped(
     stamped = ("event_id", "trace_id", "event_time", *templates.OPTIONAL_TIMES)
     shown = dict.fromkeys((*stamped, "event_type", "user_id"), "string")
     return (
-        log.read(topics=())
+        with_fields(log.read(topics=()), shown)
         .withColumn("place", once(parse_fields(F.col("key"), templates.PLACE_COLUMNS)))
-        .withColumn("event", once(parse_fields(F.col("payload"), shown)))
-        .select("place.template_id", "topic", "place.position", "place.cycle", "event.*")
-        .drop(CORRUPT)
+        .select("place.template_id", "topic", "place.position", "place.cycle", *shown)
     )
 
 
