@@ -25,8 +25,6 @@ _KINDS = {
     "DEC": "double",
     "DOU": "double",
     "BOO": "boolean",
-    "ARR": "array",
-    "OBJ": "struct",
 }
 
 
@@ -70,7 +68,12 @@ def kind_of(value: Column) -> Column:
     Only a 64-bit integer written without fraction or exponent is a bigint.
     """
     lookup = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
+    # Only scalars are asked for their schema; that of a deeply nested value overflows the stack.
+    return (
+        F.when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(value.try_cast("map<string, variant>").isNotNull(), "struct")
+        .otherwise(F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3)))
+    )
 
 
 def kind_fits(kind: Column, declared: Column) -> Column:
@@ -115,7 +118,7 @@ def member_texts(text: Column) -> Column:
     """
 
     def as_written(_: Column, plain: Column, value: Column) -> Column:
-        is_string = F.schema_of_variant(value) == "STRING"
+        is_string = kind_of(value) == "string"
         other = F.coalesce(with_bare_numbers(plain), F.lit("null"))
         return F.when(is_string, string_text(plain)).otherwise(other)
 

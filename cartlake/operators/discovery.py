@@ -9,38 +9,42 @@ from cartlake.operators.events import subscribed
 from cartlake.schemas import TOPIC_FIELDS
 
 PARTITION_COLUMNS = ("date", "hour")
+KIND_COLUMNS = {"topic": "string", "column_name": "string", "kind": "string", "lines": "bigint"}
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """One row per topic and top-level key, with the narrowest ``data_type`` that fits all values.
-
-    Every line counts; nothing is sampled. The folder columns ``date`` and ``hour`` take the place
-    of keys of those names. ``shape`` is the full variant schema of an array or struct column.
-    """
+def kinds_seen(lines: DataFrame) -> DataFrame:
+    """A row of ``KIND_COLUMNS`` for each top-level key of each line, and for its folder columns."""
     folder_entries = [
         F.struct(F.lit(name).alias("key"), F.lit("").cast("variant").alias("value"))
         for name in PARTITION_COLUMNS
     ]
-    nested = F.when(F.col("kind").isin("array", "struct"), F.col("value"))
-    kinds = F.sort_array("kinds")
+    return (
+        _objects(lines)
+        .select("topic", F.inline(F.concat(F.map_entries("members"), F.array(*folder_entries))))
+        .select("topic", "key", kind_of(F.col("value")), F.lit(1))
+        .toDF(*KIND_COLUMNS)
+    )
+
+
+def add_up_kinds(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("topic", "column_name", "kind").agg(F.sum("lines").alias("lines"))
+
+
+def inferred_columns(seen: DataFrame) -> DataFrame:
+    """One row per topic and key, with the narrowest ``data_type`` that fits all kinds ``seen``.
+
+    The folder columns ``date`` and ``hour`` take the place of keys of those names.
+    """
+    kinds = F.sort_array(F.collect_set("kind"))
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
     return (
-        _objects(lines)
-        .select("topic", F.inline(F.concat(F.map_entries("members"), F.array(*folder_entries))))
-        .withColumn("kind", kind_of(F.col("value")))
-        .groupBy("topic", F.col("key").alias("column_name"))
-        .agg(F.collect_set("kind").alias("kinds"), F.schema_of_variant_agg(nested).alias("shape"))
-        .select(
-            "topic",
-            "column_name",
-            data_type.alias("data_type"),
-            F.col("column_name").isin(*PARTITION_COLUMNS).alias("is_partition"),
-            "shape",
-        )
+        seen.groupBy("topic", "column_name")
+        .agg(data_type.alias("data_type"), F.sum("lines").alias("lines"))
+        .withColumn("is_partition", F.col("column_name").isin(*PARTITION_COLUMNS))
     )
 
 

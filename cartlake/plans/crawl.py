@@ -1,21 +1,25 @@
 """Making the bronze layer queryable: one catalog table per topic."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartlake.functions.strict_json import STRICT_OPTIONS
-from cartlake.operators.discovery import PARTITION_COLUMNS, infer_columns
-from cartlake.schemas import TOPIC_FIELDS, TOPICS, Columns, ddl, table_name
-from cartlake.session import checkpointed
+from cartlake.operators import discovery
+from cartlake.operators.discovery import PARTITION_COLUMNS
+from cartlake.schemas import EVENT_FIELDS, TOPIC_FIELDS, TOPICS, Columns, table_name
 from cartlake.sources import catalog, dataset
 from cartlake.sources.folders import Location
 from cartlake.sources.lake import Lake
 
 TABLE_PREFIX = "bronze_topic_"
-MAX_COLUMNS = 30_000
+# What a catalog can be expected to hold: the columns of a table and the characters of a name.
+CATALOG_COLUMNS = 500
+CATALOG_NAME_LENGTH = 128
+
+# No column has the empty name, so none is mistaken for the place of corrupt records.
+_JSON_OPTIONS = STRICT_OPTIONS | {"columnNameOfCorruptRecord": ""}
 
 
 def bronze_table(lake: Lake, topic: str) -> str:
@@ -24,17 +28,23 @@ def bronze_table(lake: Lake, topic: str) -> str:
 
 
 def crawl_raw(lake: Lake) -> DataFrame:
-    """Infer each topic's columns from all its raw lines and register a JSON table over them.
+    """Learn each topic's keys from the raw files not crawled yet, and register its JSON table.
 
-    Returns what was found: ``table_name``, ``column_name``, ``data_type`` and ``is_partition``.
-    Crawling again adds new partitions and columns, and otherwise changes nothing.
+    Returns every key ever seen, however many: ``table_name``, ``column_name``, ``data_type`` and
+    ``is_partition``. A table has columns for the declared keys and the commonest others, with arrays
+    and objects as JSON text. Any further key, as from a producer that uses ids as keys, can be read
+    from the payloads of the table ``raw_lines``.
     """
-    found = checkpointed(infer_columns(lake.raw.lines()))
-    if found.count() > MAX_COLUMNS:
-        raise ValueError("Too many different keys for a table: does a producer use ids as keys?")
-    rows = found.collect()
-    for topic in sorted({row["topic"] for row in rows}):
-        columns = _table_columns(topic, [row for row in rows if row["topic"] == topic])
+    seen = lake.upserted_table("bronze_keys", discovery.KIND_COLUMNS, discovery.add_up_kinds)
+    for load in lake.intake("crawl"):
+        seen.merge(discovery.kinds_seen(load.lines), load.load_id)
+        for topic in TOPICS:
+            own = {(date, hour) for of_topic, date, hour in load.folders if of_topic == topic}
+            catalog.add_partitions(lake.spark, bronze_table(lake, topic), PARTITION_COLUMNS, own)
+    found = discovery.inferred_columns(seen.read())
+    chosen = _commonest(found).collect()
+    for topic in sorted({row["topic"] for row in chosen}):
+        columns = _table_columns(topic, [row for row in chosen if row["topic"] == topic])
         _register_raw(lake, topic, columns)
     return found.select(
         F.concat(F.lit(TABLE_PREFIX), F.translate("topic", "-", "_")).alias("table_name"),
@@ -62,42 +72,30 @@ def register_event_tables(lake: Lake, data_dir: str) -> None:
 def _register_raw(lake: Lake, topic: str, fields: Columns) -> None:
     name, folder = bronze_table(lake, topic), lake.raw.folder / f"topic={topic}"
     columns = fields | dict.fromkeys(PARTITION_COLUMNS, "string")
-    catalog.register(name, folder, columns, PARTITION_COLUMNS, "json", STRICT_OPTIONS)
-    lake.spark.catalog.recoverPartitions(name)
+    catalog.register(name, folder, columns, PARTITION_COLUMNS, "json", _JSON_OPTIONS)
+    catalog.find_partitions(lake.spark, name, again=False)
+
+
+def _commonest(found: DataFrame) -> DataFrame:
+    name = F.col("column_name")
+    # The filter on the rank lets Spark keep just each task's leaders before the shuffle.
+    by_use = Window.partitionBy("topic").orderBy(~name.isin(*EVENT_FIELDS), F.desc("lines"), name)
+    return (
+        found.where(F.length(name).between(1, CATALOG_NAME_LENGTH))
+        .withColumn("rank", F.row_number().over(by_use))
+        .where(F.col("rank") <= CATALOG_COLUMNS)
+    )
 
 
-def _table_columns(topic: str, found: list[Row]) -> Columns:
-    """Declared fields first, then the others by name."""
+def _table_columns(topic: str, found: Collection[Row]) -> Columns:
+    """Declared fields first, then the others by name. Of names that differ in case, the first."""
     types = {
-        row["column_name"]: _column_type(row)
+        row["column_name"]: "string" if row["data_type"] in ("array", "struct") else row["data_type"]
         for row in found
         if row["column_name"].lower() not in PARTITION_COLUMNS
     }
-    names = [name for name in TOPIC_FIELDS[topic] if name in types] + sorted(types)
+    spellings = {}
+    for name in [name for name in TOPIC_FIELDS[topic] if name in types] + sorted(types):
+        spellings.setdefault(name.lower(), name)
     # A table cannot consist of partition columns alone.
-    return _one_spelling((name, types[name]) for name in names) or TOPIC_FIELDS[topic]
-
-
-def _column_type(column: Row) -> str:
-    if column["data_type"] not in ("array", "struct"):
-        return column["data_type"]
-    return _sql_type(T.DataType.fromDDL(column["shape"].replace("OBJECT<", "STRUCT<")))
-
-
-def _sql_type(shape: T.DataType) -> str:
-    """A type that the JSON reader can fill. Values of mixed or unknown kind are read as text."""
-    if isinstance(shape, T.ArrayType):
-        return f"array<{_sql_type(shape.elementType)}>"
-    if isinstance(shape, T.StructType) and shape.fields:
-        return f"struct<{ddl(_one_spelling((f.name, _sql_type(f.dataType)) for f in shape))}>"
-    if isinstance(shape, T.FractionalType):
-        return "double"
-    return shape.simpleString() if isinstance(shape, T.LongType | T.BooleanType) else "string"
-
-
-def _one_spelling(columns: Iterable[tuple[str, str]]) -> Columns:
-    """Keep the first of any names that differ only in case, which SQL cannot tell apart."""
-    first = {}
-    for name, kind in columns:
-        first.setdefault(name.lower(), (name, kind))
-    return dict(first.values())
+    return {name: types[name] for name in spellings.values()} or TOPIC_FIELDS[topic]

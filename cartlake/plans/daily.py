@@ -1,26 +1,31 @@
 """The daily batch: catalog bronze, build silver, catalog it, build the three summaries.
 
-By default a run infers the bronze columns from all raw lines and creates the tables that are
-missing. In ``incremental`` mode it reads only the raw files that have arrived since the last run:
-bronze gets the declared columns, and silver and gold take in the new events.
+No raw file is crawled or loaded twice. By default a run creates the tables that are missing and
+leaves the others alone. In ``incremental`` mode silver and gold also take in the new raw files.
 """
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cartlake.operators.events import decode
-from cartlake.operators.gold import SUMMARIES
+from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_events, screen_messages, screen_strictly
-from cartlake.plans.crawl import crawl_raw, declare_raw, register_event_tables
-from cartlake.plans.layers import create_gold, create_silver, register_silver
-from cartlake.sources.dataset import read_events
+from cartlake.plans.crawl import bronze_table, crawl_raw, register_event_tables
+from cartlake.plans.layers import (
+    create_gold,
+    create_silver,
+    create_silver_from_raw,
+    refresh_from_raw,
+    register_silver,
+)
+from cartlake.schemas import TOPICS
+from cartlake.sources.dataset import read_catalog_events
 from cartlake.sources.lake import Lake
-from cartlake.streaming.layers import follow_raw
 
 RETRY_DELAY_SECONDS = 300
 
@@ -35,22 +40,18 @@ def tasks_for_raw(lake: Lake, strict: bool = False, incremental: bool = False) -
     def screen(lines: DataFrame) -> Screened:
         return screen_strictly(decode(lines)) if strict else screen_messages(lines)
 
-    def build_silver() -> None:
-        if incremental:
-            follow_raw(lake, screen, interval=None).awaitTermination()
-        else:
-            create_silver(lake, screen(lake.raw.lines()))
+    build_silver = refresh_from_raw if incremental else create_silver_from_raw
+    return _tasks(lake, partial(crawl_raw, lake), partial(build_silver, lake, screen))
+
 
-    return _tasks(lake, partial(declare_raw if incremental else crawl_raw, lake), build_silver)
+def tasks_for_dataset(lake: Lake, data_dir: str, summaries: Sequence[Summary] = SUMMARIES) -> Tasks:
+    """The batch over a dataset's typed event tables, which it reads through the catalog."""
 
+    def build_silver() -> None:
+        bronze = {topic: bronze_table(lake, topic) for topic in TOPICS}
+        create_silver(lake, screen_events(read_catalog_events(lake.spark, bronze)))
 
-def tasks_for_dataset(lake: Lake, data_dir: str) -> Tasks:
-    """The batch over a dataset's typed event tables."""
-    return _tasks(
-        lake,
-        partial(register_event_tables, lake, data_dir),
-        lambda: create_silver(lake, screen_events(read_events(lake.spark, data_dir))),
-    )
+    return _tasks(lake, partial(register_event_tables, lake, data_dir), build_silver, summaries)
 
 
 def run_daily(
@@ -109,10 +110,15 @@ class Journal:
         self._folder.write_record(f"{task}.{state}.{attempt}.json", record)
 
 
-def _tasks(lake: Lake, crawl_bronze: Callable, build_silver: Callable) -> Tasks:
+def _tasks(
+    lake: Lake,
+    crawl_bronze: Callable,
+    build_silver: Callable,
+    summaries: Sequence[Summary] = SUMMARIES,
+) -> Tasks:
     return {
         "bronze_crawl": crawl_bronze,
         "silver_build": build_silver,
-        "silver_crawl": partial(register_silver, lake),
-        **{f"gold_{summary.label}": partial(create_gold, lake, summary) for summary in SUMMARIES},
+        "silver_crawl": partial(register_silver, lake, again=False),
+        **{f"gold_{summary.label}": partial(create_gold, lake, summary) for summary in summaries},
     }

@@ -1,7 +1,6 @@
 """Creating silver and gold, and keeping them up to date as more events land."""
 
-from collections.abc import Collection
-from dataclasses import replace
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from itertools import compress
@@ -11,12 +10,16 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_messages, with_payload_fields
-from cartlake.session import concurrently
-from cartlake.sources.lake import SILVER_TABLE, Lake
-from cartlake.sources.partitions import dates_between, dates_of
+from cartlake.plans.policies import admitted, retention_cutoff
+from cartlake.session import checkpointed, concurrently
+from cartlake.sources import catalog
+from cartlake.sources.lake import SILVER_TABLE, Lake, PayloadFields
+from cartlake.sources.partitions import NULL_PARTITION, dates_between, is_before
 from cartlake.sources.revised import RevisedTable
 from cartlake.sources.tables import FIRST_LOAD, AppendTable, append_together
 
+Screen = Callable[[DataFrame], Screened]
+
 
 def set_aside(lake: Lake, rejected: DataFrame, load_id: str) -> None:
     """Store a load's rejects in the quarantine, once."""
@@ -29,12 +32,23 @@ def append_screened(lake: Lake, table: AppendTable, screened: Screened, load_id:
     return append_together([rejects, (table, screened.accepted)], load_id)
 
 
+def as_stored(lake: Lake, screened: Screened) -> Screened:
+    """A load in the columns of silver and the quarantine, with the lake's policies applied."""
+    accepted, rejected = admitted(lake, screened)
+    if fields := lake.added_fields():
+        if "payload" not in accepted.columns:
+            accepted = accepted.withColumn("payload", F.lit("{}"))
+        accepted = with_payload_fields(accepted, fields)
+    reject_columns = [name for name in lake.quarantine.columns if name != "load_id"]
+    return Screened(accepted.select(*lake.silver.columns), rejected.select(reject_columns))
+
+
 def append_silver(lake: Lake, screened: Screened, load_id: str) -> bool:
     """Add a load to silver and its rejects to the quarantine. Returns whether it was new.
 
     Late events become new files in old partitions; no existing file is read or rewritten.
     """
-    return append_screened(lake, lake.silver, screened, load_id)
+    return append_screened(lake, lake.silver, as_stored(lake, screened), load_id)
 
 
 def create_silver(lake: Lake, screened: Screened) -> bool:
@@ -45,29 +59,29 @@ def create_silver(lake: Lake, screened: Screened) -> bool:
 
 
 def append_widened(
-    lake: Lake, messages: DataFrame, fields: dict[str, tuple[str, str]], load_id: str
+    lake: Lake, messages: DataFrame, fields: PayloadFields, load_id: str
 ) -> AppendTable:
-    """Add a load to silver with further payload ``fields``, and return the widened table.
+    """Widen silver for good by further payload ``fields``, add a load, and return the table.
 
-    Old files are left as they are. The catalog entry gains the columns, which are null for them.
+    Old files are left as they are, and their rows read as null in the new columns.
     """
-    accepted, rejected = screen_messages(messages)
-    added = {name: kind for name, (kind, _) in fields.items()}
-    widened = replace(lake.silver, columns=lake.silver.columns | added)
-    screened = Screened(with_payload_fields(accepted, fields), rejected)
-    append_screened(lake, widened, screened, load_id)
-    widened.register()
-    return widened
+    lake.add_fields(fields)
+    append_silver(lake, screen_messages(messages), load_id)
+    lake.silver.register()
+    return lake.silver
 
 
-def register_silver(lake: Lake) -> None:
-    """Enter silver and the quarantine, with all their partitions, in the catalog."""
-    lake.silver.register()
+def register_silver(lake: Lake, again: bool = True) -> None:
+    """Enter silver and the quarantine in the catalog. Silver's folders are walked ``again``, or once.
+
+    Once is enough where all loads come by ``refresh``, which enters the partitions that it touches.
+    """
+    lake.silver.register(again)
     lake.quarantine.register()
 
 
 def gold_table(lake: Lake, summary: Summary) -> RevisedTable:
-    return lake.revised_table(summary.table, summary.columns)
+    return lake.revised_table(summary.table, summary.columns, lake.gold_place)
 
 
 def create_gold(lake: Lake, summary: Summary) -> bool:
@@ -89,7 +103,9 @@ def create_missing(lake: Lake, screened: Screened) -> list[str]:
 
 
 def rebuild_gold(lake: Lake, summary: Summary, dates: Collection[str], load_id: str = "") -> None:
-    """Recompute some dates of a summary, reading only those dates of silver."""
+    """Recompute some dates of a summary from just those of silver, unless they have expired."""
+    if cutoff := retention_cutoff(lake):
+        dates = {day for day in dates if not is_before(day, cutoff)}
     gold_table(lake, summary).replace(summary.build(_finished_silver(lake, dates)), dates, load_id)
 
 
@@ -105,8 +121,11 @@ def refresh(lake: Lake, screened: Screened, load_id: str) -> None:
 
     Repeating a refresh finishes whatever was left undone and adds nothing twice.
     """
-    append_silver(lake, screened, load_id)
-    refresh_gold(lake, screened.accepted, load_id)
+    accepted, rejected = as_stored(lake, screened)
+    # Stored once, so that finding the load's dates does not parse it again.
+    accepted = checkpointed(accepted)
+    append_screened(lake, lake.silver, Screened(accepted, rejected), load_id)
+    refresh_gold(lake, accepted, load_id)
 
 
 def refresh_gold(lake: Lake, loaded: DataFrame, load_id: str) -> None:
@@ -114,17 +133,41 @@ def refresh_gold(lake: Lake, loaded: DataFrame, load_id: str) -> None:
 
     No other date of silver is read or even listed, so the cost does not grow with the history.
     """
+    hours = loaded.selectExpr("topic", "string(date) AS date", "string(hour) AS hour")
+    touched = hours.distinct().collect()
+    partitions = {(day, hour) for _, day, hour in touched}
+    catalog.add_partitions(lake.spark, lake.silver.name, ["date", "hour"], partitions)
 
     def refresh_summary(summary: Summary) -> None:
-        if gold_table(lake, summary).exists():
-            touched = dates_of(loaded.where(F.col("topic") == summary.topic))
-            rebuild_gold(lake, summary, touched, load_id)
-        else:
-            create_gold(lake, summary)
+        dates = {day or NULL_PARTITION for topic, day, _ in touched if topic == summary.topic}
+        if not create_gold(lake, summary) and dates:
+            rebuild_gold(lake, summary, dates, load_id)
 
     concurrently(lake.spark, refresh_summary, SUMMARIES)
 
 
+def create_silver_from_raw(lake: Lake, screen: Screen = screen_messages) -> bool:
+    """``create_silver`` from the raw files, noting which they were so that refreshes can go on."""
+    silver, intake = lake.silver, lake.intake("silver-files")
+    if silver.has_load(FIRST_LOAD) or (silver.exists() and not intake.has_begun()):
+        return False
+    with silver.loading(FIRST_LOAD):
+        for load in intake:
+            append_silver(lake, screen(load.lines), load.load_id)
+    return True
+
+
+def refresh_from_raw(lake: Lake, screen: Screen = screen_messages) -> None:
+    """Add each raw file that silver lacks, once, and refresh the dates of gold that it touches."""
+    if create_silver_from_raw(lake, screen):
+        return
+    intake = lake.intake("silver-files")
+    if lake.silver_folder.names() and not intake.has_begun():
+        raise ValueError("This silver table was not built from the raw files; rows would repeat.")
+    for load in intake:
+        refresh(lake, screen(load.lines), load.load_id)
+
+
 def _finished_silver(lake: Lake, dates: Collection[str] | None = None) -> DataFrame:
     if lake.silver.has_begun(FIRST_LOAD) and not lake.silver.has_load(FIRST_LOAD):
         raise ValueError("The build of silver was interrupted; finish it before summarising.")

@@ -54,10 +54,8 @@ def compact_silver(
 ) -> DataFrame:
     """Copy all or some ``dates`` of a table with a file per load and hour into few large files.
 
-    Columns that only some files have are kept. Returns each hour's files and rows in both tables,
-    and whether the rows are ``intact``.
+    Returns each hour's files and rows in both tables, and whether the rows are ``intact``.
     """
-    source = source.with_stored_columns(dates)
     target = replace(source, folder=folder, layout=sized_by(F.lit(1), file_rows))
     rows = source.read(dates)
     _copy(rows, target, _compaction_id(dates))

@@ -6,7 +6,8 @@ The quarantine never forgets a row. A second table lists the rows that were rele
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.silver import repaired_events, with_repair
+from cartlake.operators.silver import Screened, repaired_events, with_repair
+from cartlake.plans.layers import append_screened, as_stored
 from cartlake.sources.lake import Lake
 from cartlake.sources.recovery import missing_rows
 from cartlake.sources.tables import AppendTable
@@ -33,5 +34,6 @@ def replay_repairable(lake: Lake, replay_id: str) -> DataFrame:
     repairable = waiting.where(F.col("repaired_time").isNotNull())
     released.append(repairable.withColumn("replay_id", F.lit(replay_id)), replay_id)
     events = repaired_events(released.read_load(replay_id))
-    lake.silver.append(events, f"repair-{replay_id}")
-    return events
+    stored = as_stored(lake, Screened(events, lake.quarantine.read().limit(0)))
+    append_screened(lake, lake.silver, stored, f"repair-{replay_id}")
+    return stored.accepted

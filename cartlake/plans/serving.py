@@ -1,6 +1,6 @@
 """Serving a lake to those who read it: dashboards and SQL users."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +8,12 @@ from cartlake.functions.times import register_parse_instant
 from cartlake.operators import dashboards
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY
 from cartlake.plans.crawl import bronze_table, declare_raw
-from cartlake.plans.layers import gold_table, register_silver
+from cartlake.plans.layers import create_gold, gold_table, refresh_from_raw, register_silver
 from cartlake.schemas import TOPICS
+from cartlake.session import concurrently
 from cartlake.sources.lake import Lake
-from cartlake.streaming.layers import follow_raw, ingest_raw
+from cartlake.streaming.layers import ingest_raw
+from cartlake.streaming.summaries import device_activity_table, streamed_user_summary
 
 # Each dashboard, with the summary that it reads and the figures that it shows.
 DASHBOARDS = {
@@ -25,6 +27,8 @@ DASHBOARDS = {
 def dashboard(lake: Lake, name: str) -> DataFrame:
     """The figures of one dashboard, read from gold."""
     summary, figures = DASHBOARDS[name]
+    if summary is USER_SUMMARY and device_activity_table(lake).exists():
+        return figures(streamed_user_summary(lake))
     return figures(gold_table(lake, summary).read())
 
 
@@ -34,18 +38,22 @@ def side_by_side(*daily_figures: DataFrame) -> DataFrame:
 
 
 def open_for_sql(lake: Lake) -> None:
-    """Enter bronze, silver, the quarantine and gold in a catalog that does not know them yet."""
+    """Enter the tables of every layer in a catalog that does not know them yet."""
     register_parse_instant(lake.spark)
     if not any(lake.spark.catalog.tableExists(bronze_table(lake, topic)) for topic in TOPICS):
         declare_raw(lake)
-    for table in (lake.silver, lake.quarantine, *(gold_table(lake, each) for each in SUMMARIES)):
+    gold = [gold_table(lake, summary) for summary in SUMMARIES]
+    for table in (lake.raw, lake.silver, lake.quarantine, *gold):
         if table.exists():
             table.register()
+    if device_activity_table(lake).exists():
+        streamed_user_summary(lake)
 
 
 def carry_through(messages: DataFrame, lake: Lake) -> DataFrame:
     """Take a stream's new messages through raw, silver and gold, and return all dashboards."""
     ingest_raw(messages, lake, interval=None).awaitTermination()
-    follow_raw(lake, interval=None).awaitTermination()
-    register_silver(lake)
+    refresh_from_raw(lake)
+    register_silver(lake, again=False)
+    concurrently(lake.spark, partial(create_gold, lake), SUMMARIES)
     return side_by_side(*[dashboard(lake, name) for name in DASHBOARDS])

@@ -1,8 +1,4 @@
-"""Tables with one row per key, kept current by merging in one load after another.
-
-A load reads the key column of the whole table to find the rows that it replaces, and rewrites only
-the dates that hold them or receive new rows.
-"""
+"""Tables with one row per key, kept current by merging in one load after another."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +7,15 @@ from cartlake.operators.orders import ORDER_STATE_COLUMNS, combine_order_states,
 from cartlake.operators.silver import MERGED_COLUMNS, latest_versions, screen_for_merge
 from cartlake.plans.layers import set_aside
 from cartlake.sources.lake import Lake
-from cartlake.sources.revised import RevisedTable
+from cartlake.sources.upserted import UpsertedTable
 
 
-def merged_events_table(lake: Lake) -> RevisedTable:
-    return lake.revised_table("merged_events", MERGED_COLUMNS)
+def merged_events_table(lake: Lake) -> UpsertedTable:
+    return lake.upserted_table("merged_events", MERGED_COLUMNS, latest_versions)
 
 
-def order_state_table(lake: Lake) -> RevisedTable:
-    return lake.revised_table("order_state", ORDER_STATE_COLUMNS)
+def order_state_table(lake: Lake) -> UpsertedTable:
+    return lake.upserted_table("order_state", ORDER_STATE_COLUMNS, combine_order_states)
 
 
 def merge_events(lake: Lake, events: DataFrame, load: int) -> None:
@@ -28,10 +24,9 @@ def merge_events(lake: Lake, events: DataFrame, load: int) -> None:
     accepted, rejected = screen_for_merge(events)
     set_aside(lake, rejected, load_id)
     changes = accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-    merged_events_table(lake).merge(changes, latest_versions, load_id, key="event_id")
+    merged_events_table(lake).merge(changes, load_id)
 
 
 def upsert_orders(lake: Lake, events: DataFrame, load_id: str) -> None:
     """Fold a load of order events into each order's state. Old news never replaces newer."""
-    changes = order_state_changes(events)
-    order_state_table(lake).merge(changes, combine_order_states, load_id, key="order_id")
+    order_state_table(lake).merge(order_state_changes(events), load_id)

@@ -12,6 +12,7 @@ JOB_MODULES = (
     "silver",
     "gold",
     "runs",
+    "upkeep",
     "streams",
     "quality",
     "orders",

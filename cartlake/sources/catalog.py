@@ -3,7 +3,7 @@
 All entries are external tables: changing or dropping one never touches a file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -52,6 +52,29 @@ def crawl_parquet(name: str, folder: Location) -> None:
     folder.spark.catalog.recoverPartitions(name)
 
 
+def find_partitions(spark: SparkSession, name: str, again: bool = True) -> None:
+    """Walk a table's folders to bring its partitions up to date, or only do so the first time."""
+    walked = get_property(spark, name, "partitions_found")
+    if not walked:
+        spark.catalog.recoverPartitions(name)
+        set_property(spark, name, "partitions_found", "true")
+    elif again:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def add_partitions(
+    spark: SparkSession, name: str, columns: Sequence[str], partitions: Collection[Sequence]
+) -> None:
+    """Enter some partitions, given by their values as text, if the table is in the catalog."""
+
+    def spec(values: Sequence[str | None]) -> str:
+        literals = ("null" if value is None else _literal(value) for value in values)
+        return f"PARTITION ({', '.join(map('{} = {}'.format, columns, literals))})"
+
+    if partitions and spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(spec, partitions))}")
+
+
 def unregister(name: str, folder: Location) -> None:
     """Remove the folder's entry from the catalog, if there is one. The files stay."""
     if _is_registered(name, folder):

@@ -4,6 +4,7 @@ Every table is read with its declared schema, which spares a pass over the file
 Timestamps are stored without a zone and mean UTC.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,20 @@ def read_events(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return unite({topic: read_table(spark, data_dir, table_name(topic)) for topic in topics})
 
 
+def read_catalog_events(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """``read_events`` from the catalog table of each topic. Fields that a table lacks are null."""
+
+    def declared(topic: str, name: str) -> DataFrame:
+        spark.catalog.refreshTable(name)
+        rows, columns = configure(spark).table(name), TABLES[table_name(topic)]
+        absent = columns.keys() - {column.lower() for column in rows.columns}
+        return rows.selectExpr(
+            *[f"CAST({'NULL' if n in absent else n} AS {kind}) AS {n}" for n, kind in columns.items()]
+        )
+
+    return unite({topic: declared(topic, name) for topic, name in tables.items()})
+
+
 def unite(tables: dict[str, DataFrame]) -> DataFrame:
     """Stack per-topic tables, tagging each row's ``topic``. Other topics' fields are null.
 

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from cartlake.session import scratch_path
+
 
 def load_tag(load_id: str) -> str:
     """A load's name in file names, whatever characters its id holds."""
@@ -91,3 +93,16 @@ class Location:
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+class OwnFolder(Location):
+    """A folder that this run makes under a fresh name. Only in here does the library delete."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_path(spark))
+        self.make_folder()
+
+    def remove(self, inside: Location) -> None:
+        if not inside.uri.startswith(f"{self.uri}/"):
+            raise ValueError(f"{inside.path} was not made by this run.")
+        self._file_system.delete(inside._hadoop_path, True)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -9,20 +10,33 @@ from cartlake.schemas import QUARANTINE_COLUMNS, SILVER_COLUMNS, Columns
 from cartlake.session import configure, scratch_path
 from cartlake.sources import catalog
 from cartlake.sources.folders import Location
+from cartlake.sources.intake import Intake
 from cartlake.sources.raw import RawLayer
 from cartlake.sources.revised import RevisedTable
 from cartlake.sources.tables import AppendTable
+from cartlake.sources.upserted import Combine, UpsertedTable
 
 DEFAULT_DATABASE = "cartlake"
 SILVER_TABLE = "silver_events"
 MESSAGE_LINEAGE: Columns = {"message_id": "bigint"}
 
+# For each column, its type and the dotted path of its value in the payload.
+PayloadFields = dict[str, tuple[str, str]]
+
+
+class Place(NamedTuple):
+    """Where a layer lies: the folder that holds a folder for each table, and their database."""
+
+    path: str
+    database: str
+
 
 class Lake:
     """A root folder and a catalog database.
 
-    ``raw_path`` places the raw layer outside the root. ``lineage`` names columns of the input,
-    such as a message id, that silver and the quarantine store beside their own.
+    ``raw_path``, ``silver`` and ``gold`` place those layers elsewhere. Gold in a place of its own is
+    also kept as plain ``date=`` folders. ``lineage`` names columns of the input, such as a message
+    id, that silver and the quarantine store beside their own.
     """
 
     def __init__(
@@ -32,37 +46,85 @@ class Lake:
         database: str = DEFAULT_DATABASE,
         raw_path: str | None = None,
         lineage: Columns | None = None,
+        silver: Place | None = None,
+        gold: Place | None = None,
     ):
         self.spark = configure(spark)
         self.root = Location(spark, root)
         self.database = database
-        catalog.create_database(database, self.root)
-        lineage = lineage or {}
+        self.silver_place, self.gold_place = silver, gold
+        for place in filter(None, (Place(root, database), silver, gold)):
+            catalog.create_database(place.database, Location(spark, place.path))
+        self._lineage = lineage or {}
         raw_folder = Location(spark, raw_path) if raw_path else self.root / "raw"
         self.raw = RawLayer.at(raw_folder, self.qualified("raw_lines"))
-        self.silver = self.event_table(SILVER_TABLE, lineage | SILVER_COLUMNS)
-        self.quarantine = self.append_table("quarantine", lineage | QUARANTINE_COLUMNS, ["topic"])
+        _, self.silver_folder = self._address(SILVER_TABLE, silver)
+        rejects = self._lineage | QUARANTINE_COLUMNS
+        self.quarantine = self.append_table("quarantine", rejects, ["topic"], place=silver)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, lineage: Columns | None = None) -> "Lake":
-        """A new, empty lake in the session's shared checkpoint folder."""
-        return cls(spark, scratch_path(spark), f"cartlake_{uuid.uuid4().hex}", lineage=lineage)
+    def scratch(
+        cls, spark: SparkSession, lineage: Columns | None = None, root: str | None = None
+    ) -> "Lake":
+        """A new, empty lake, by default in the session's shared checkpoint folder."""
+        database = f"cartlake_{uuid.uuid4().hex}"
+        return cls(spark, root or scratch_path(spark), database, lineage=lineage)
+
+    @property
+    def silver(self) -> AppendTable:
+        """The wide event table, with every field that it has been widened by."""
+        added = {name: kind for name, (kind, _) in self.added_fields().items()}
+        columns = self._lineage | SILVER_COLUMNS | added
+        return self.event_table(SILVER_TABLE, columns, self.silver_place)
+
+    def added_fields(self) -> PayloadFields:
+        records = self.silver_folder / "_fields"
+        latest = max(records.names(), default=None)
+        fields = records.read_record(latest) if latest else {}
+        return {name: tuple(definition) for name, definition in fields.items()}
+
+    def add_fields(self, fields: PayloadFields) -> None:
+        """Widen silver for every later load and reader. A column never changes its meaning."""
+        known, taken = self.added_fields(), {name.lower() for name in self.silver.columns}
+        new = {name: field for name, field in fields.items() if known.get(name) != field}
+        if clashes := sorted(name for name in new if name.lower() in taken):
+            raise ValueError(f"Silver already has other columns named {', '.join(clashes)}.")
+        if new:
+            (self.silver_folder / "_fields").write_record(f"{len(known):06d}.json", known | new)
 
     def qualified(self, table: str) -> str:
         return f"{self.database}.{table}"
 
     def append_table(
-        self, name: str, columns: Columns, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        columns: Columns,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        place: Place | None = None,
     ) -> AppendTable:
-        return AppendTable(self.qualified(name), self.root / name, columns, partition_by, sort_by)
+        return AppendTable(*self._address(name, place), columns, partition_by, sort_by)
 
-    def event_table(self, name: str, columns: Columns) -> AppendTable:
+    def event_table(self, name: str, columns: Columns, place: Place | None = None) -> AppendTable:
         """A table by date and hour, sorted by topic so that a topic's scan skips other pages."""
-        return self.append_table(name, columns, ["date", "hour"], sort_by=["topic"])
+        return self.append_table(name, columns, ["date", "hour"], ["topic"], place)
+
+    def revised_table(self, name: str, columns: Columns, place: Place | None = None) -> RevisedTable:
+        return RevisedTable(*self._address(name, place), columns, published=place is not None)
 
-    def revised_table(self, name: str, columns: Columns) -> RevisedTable:
-        return RevisedTable(self.qualified(name), self.root / name, columns)
+    def upserted_table(self, name: str, columns: Columns, combine: Combine) -> UpsertedTable:
+        """The catalog shows its parts before they are combined, as ``<name>_parts``."""
+        parts = self.qualified(f"{name}_parts"), self.root / name, columns | {"part": "string"}
+        return UpsertedTable(RevisedTable(*parts, partition_by="part"), combine)
+
+    def intake(self, job: str) -> Intake:
+        return Intake(self.raw, self.root / "progress" / job)
 
     def progress_path(self, job: str) -> str:
         """Where a streaming job keeps its offsets and state."""
         return (self.root / "progress" / job).path
+
+    def _address(self, table: str, place: Place | None) -> tuple[str, Location]:
+        if place is None:
+            return self.qualified(table), self.root / table
+        return f"{place.database}.{table}", Location(self.spark, place.path) / table

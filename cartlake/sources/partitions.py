@@ -32,6 +32,11 @@ def dates_between(first: date, last: date) -> set[str]:
     return {(first + timedelta(day)).isoformat() for day in range((last - first).days + 1)}
 
 
+def is_before(partition: str, day: date) -> bool:
+    """Whether a date partition is earlier than a day. Years below 0 and past 9999 have a sign."""
+    return partition[0] == "-" or (partition[0].isdigit() and partition < day.isoformat())
+
+
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     wanted = rows.sparkSession.conf.get(CHECKSUM_FILES, "true").lower() == "true"
     return rows.write.partitionBy(*partition_by).options(**({} if wanted else _NO_CHECKSUM_FILES))

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.schemas import TOPICS, ddl
+from cartlake.schemas import TOPICS
 from cartlake.sources.folders import Location
 from cartlake.sources.tables import AppendTable
 
@@ -28,13 +28,9 @@ class RawLayer(AppendTable):
         """The non-empty lines, as ``payload``, with their folder's topic, date and hour."""
         return self.read(topics).where(F.col("payload") != "")
 
-    def stream_lines(self) -> DataFrame:
-        """``lines`` as a stream, which remembers the files that it has already seen."""
-        self.folder.make_folder()
-        reader = self.folder.spark.readStream.schema(ddl(LINE_COLUMNS)).options(**self.options)
-        # By default Spark would skip a restored file that is a week older than the newest.
-        lines = reader.option("maxFileAge", "36500d").text(self.folder.path)
-        return lines.where(F.col("topic").isin(*TOPICS) & (F.col("payload") != ""))
+    def lines_in(self, files: Collection[str]) -> DataFrame:
+        """The ``lines`` of some files, given by their paths within the layer."""
+        return self.read_files(files).where(F.col("payload") != "")
 
     def _write(self, rows: DataFrame, load_id: str) -> None:
         # Text readers swallow a byte order mark that opens a file, but not one after a blank line.

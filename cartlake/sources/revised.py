@@ -1,13 +1,14 @@
-"""Parquet tables in which whole dates can be replaced.
+"""Parquet tables in which whole partitions, usually dates, can be replaced.
 
 Overwriting a partition in place deletes its old files before the new ones are there, so a crash in
-between would lose the rows that an upsert builds on. Here new rows go to a new folder, and the
-table's partitions are pointed at it once it is complete.
+between would lose rows. Here new rows go to a new hidden folder, and the table's partitions are
+pointed at it once it is complete.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -15,74 +16,53 @@ from cartlake.schemas import Columns
 from cartlake.sources import catalog
 from cartlake.sources.folders import Location, load_tag
 from cartlake.sources.layout import rebalanced
-from cartlake.sources.partitions import (
-    NULL_PARTITION,
-    dates_of,
-    partitioned_writer,
-    read_partitions,
-)
-
-Transform = Callable[[DataFrame], DataFrame]
+from cartlake.sources.partitions import NULL_PARTITION, partitioned_writer, read_partitions
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A table by ``date`` that ``read`` sees wholly before or wholly after each change."""
+    """A table that ``read`` sees wholly before or wholly after each change.
+
+    If it is ``published``, its folder also shows a copy of the current rows as plain partitions,
+    for engines that read files instead of the catalog.
+    """
 
     name: str
     folder: Location
     columns: Columns
+    partition_by: str = "date"
+    published: bool = False
 
     def exists(self) -> bool:
         return self._history.writes(self._history.latest()) is not None
 
-    def dates(self) -> set[str]:
-        """The dates that currently hold rows."""
+    def partitions(self) -> set[str]:
+        """The partitions that currently hold rows."""
         return set(self._paths(self._history.latest()))
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all dates or of the given ones."""
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or ``only`` of some."""
         current = self._paths(self._history.latest())
-        paths = [path for date, path in current.items() if dates is None or date in dates]
+        paths = [path for value, path in current.items() if only is None or value in only]
         reader = self.folder.spark.read.format("parquet")
-        rows = read_partitions(reader, self.folder, paths, self.columns | {"write": "string"})
+        rows = read_partitions(reader, self._writes, paths, self.columns | {"write": "string"})
         return rows.drop("write")
 
     def replace(self, rows: DataFrame, clear: Collection[str] = (), load_id: str = "") -> None:
-        """Replace the dates that ``rows`` fall on, and empty the other dates in ``clear``.
+        """Replace the partitions that ``rows`` fall in, and empty the others in ``clear``.
 
         With a ``load_id``, a repeat of the same load does nothing.
         """
+        if self.published and self.folder.names() and self._history.latest() is None:
+            raise ValueError(f"{self.folder.path} already holds other data; name a new folder.")
         if not self._history.has_load(load_id):
-            latest, write = self._history.latest(), f"write={uuid.uuid4().hex}"
-            by_date = rebalanced(rows.select(*self.columns), ["date"])
-            partitioned_writer(by_date, ["date"]).parquet((self.folder / write).path)
+            latest, write = self._history.latest(), self._write(rows)
             before = self._history.writes(latest) or {}
-            kept = {date: at for date, at in before.items() if date not in clear}
-            written = {name.removeprefix("date="): write for name in (self.folder / write).names()}
+            kept = {value: at for value, at in before.items() if value not in clear}
+            written = dict.fromkeys(_values_in(self._writes / write), write)
             self._history.add(latest, kept | written, load_id)
         self.register()
 
-    def merge(
-        self, changes: DataFrame, combine: Transform, load_id: str = "", key: str | None = None
-    ) -> None:
-        """Upsert ``changes``, once per ``load_id`` if given, rewriting only the dates involved.
-
-        ``combine`` reduces the union of stored rows and changes to the new rows. Where a change can
-        concern a stored row of another date, name the ``key`` column by which to find that row.
-        """
-        if self._history.has_load(load_id):
-            self.register()
-            return
-        involved = changes.select("date")
-        if key and self.dates():
-            known = self.read().join(changes.select(key).distinct(), key, "left_semi")
-            involved = involved.union(known.select("date"))
-        dates = dates_of(involved)
-        if dates or not self.exists():
-            combined = combine(self.read(dates).unionByName(changes.select(*self.columns)))
-            self.replace(combined, dates, load_id)
-
     def drop(self) -> None:
         """Mark the table as gone, so that the next run creates it anew. Its files stay."""
         catalog.unregister(self.name, self.folder)
@@ -96,36 +76,77 @@ class RevisedTable:
         if self._history.latest() is None:
             raise ValueError(f"{self.folder.path} is not a table of replaceable dates.")
         written = {
-            f"{self.folder.uri}/{write}/{date}"
-            for write in self.folder.names()
-            for date in (self.folder / write).names()
+            f"{self._writes.uri}/{write}/{partition}"
+            for write in self._writes.names()
+            for partition in (self._writes / write).names()
         }
         return sorted(written - set(self._paths(self._history.latest()).values()))
 
     def register(self) -> None:
-        """Enter the table in the catalog, or move its entry on to the latest revision."""
+        """Move the catalog entry, and the plain copy if there is one, on to the latest revision."""
         spark = self.folder.spark
-        catalog.register(self.name, self.folder, self.columns, ["date"])
+        catalog.register(self.name, self.folder, self.columns, [self.partition_by])
         shown, latest = catalog.get_property(spark, self.name, "revision"), self._history.latest()
         if shown != latest:
             catalog.repoint_partitions(spark, self.name, self._specs(shown), self._specs(latest))
             catalog.set_property(spark, self.name, "revision", latest)
+        if self.published:
+            self._publish(latest)
 
-    @property
+    @cached_property
     def _history(self) -> "_History":
         return _History(self.folder / "_revisions", self.folder / "_loads")
 
+    @cached_property
+    def _writes(self) -> Location:
+        return self.folder / "_writes"
+
+    def _write(self, rows: DataFrame) -> str:
+        write, by = _new_write(), [self.partition_by]
+        writer = partitioned_writer(rebalanced(rows.select(*self.columns), by), by)
+        writer.parquet((self._writes / write).path)
+        return write
+
+    def _publish(self, latest: str) -> None:
+        """Swap in copies of the changed partitions. The earlier copies join the table's history."""
+        marks = self.folder / "_published"
+        before, after = self._paths(max(marks.names(), default=None)), self._paths(latest)
+        shown = _values_in(self.folder)
+        current = {value for value in shown & after.keys() if before.get(value) == after[value]}
+        if current == shown == after.keys():
+            return
+        fresh = self._writes / self._write(self.read(after.keys() - current))
+        earlier = self._writes / _new_write()
+        earlier.make_folder()
+        for value in (shown | after.keys()) - current:
+            name = f"{self.partition_by}={value}"
+            if value in shown:
+                (self.folder / name).rename(earlier / name)
+            if value in after:
+                (fresh / name).rename(self.folder / name)
+        (marks / latest).touch()
+
     def _paths(self, revision: str | None) -> dict[str, str]:
-        writes = self._history.writes(revision) or {}
-        return {date: f"{self.folder.uri}/{write}/date={date}" for date, write in writes.items()}
+        return {
+            value: f"{self._writes.uri}/{write}/{self.partition_by}={value}"
+            for value, write in (self._history.writes(revision) or {}).items()
+        }
 
     def _specs(self, revision: str | None) -> dict[str, str]:
         return {
-            "date=null" if date == NULL_PARTITION else f"date='{date}'": path
-            for date, path in self._paths(revision).items()
+            f"{self.partition_by}={'null' if value == NULL_PARTITION else repr(value)}": path
+            for value, path in self._paths(revision).items()
         }
 
 
+def _new_write() -> str:
+    return f"write={uuid.uuid4().hex}"
+
+
+def _values_in(folder: Location) -> set[str]:
+    return {name.partition("=")[2] for name in folder.names()}
+
+
 @dataclass(frozen=True)
 class _History:
     """One small, numbered record per revision of a table, saying which write holds each date.

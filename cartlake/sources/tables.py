@@ -6,8 +6,9 @@ plain files, only one job may write to a table at a time.
 """
 
 import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -48,32 +49,34 @@ class AppendTable:
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """All rows, or ``only`` some values of the first partition column, listing no others."""
-        return self._scan(only)
+        return self._scan(self._paths(only))
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load has stored, which are found by the names of their files."""
-        return self._scan(None, pathGlobFilter=f"{load_tag(load_id)}-*")
+        return self._scan(self._paths(None), pathGlobFilter=f"{load_tag(load_id)}-*")
 
-    def with_stored_columns(self, only: Collection[str] | None = None) -> "AppendTable":
-        """This Parquet table, widened by any further columns in the files of ``read(only)``."""
-        paths = self._paths(only)
-        if not paths:
-            return self
-        reader = self.folder.spark.read.options(basePath=self.folder.path, mergeSchema=True)
-        stored = reader.parquet(*paths)
-        return replace(self, columns=dict(stored.dtypes) | self.columns)
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, given by their paths within the table's folder."""
+        return self._scan([(self.folder / file).path for file in files])
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add ``rows`` unless this load was added before. Returns whether it is new."""
         return append_together([(self, rows)], load_id)
 
-    def register(self) -> None:
-        """Enter the table and all its partitions in the catalog."""
+    @contextmanager
+    def loading(self, load_id: str) -> Iterator[None]:
+        """Mark several loads as one, which is finished when the block has run through."""
+        self._marker(load_id, "begun").touch()
+        yield
+        self._marker(load_id, "finished").touch()
+
+    def register(self, again: bool = True) -> None:
+        """Enter the table in the catalog and find its partitions, ``again`` or only once."""
         catalog.register(
             self.name, self.folder, self.columns, self.partition_by, self.file_format, self.options
         )
         if self.partition_by:
-            self.folder.spark.catalog.recoverPartitions(self.name)
+            catalog.find_partitions(self.folder.spark, self.name, again)
 
     def _marker(self, load_id: str, state: str) -> Location:
         return self.folder / "_loads" / f"{load_tag(load_id)}.{state}"
@@ -84,9 +87,9 @@ class AppendTable:
             return [self.folder.path] if names else []
         return [(self.folder / name).path for name in names if name.partition("=")[2] in only]
 
-    def _scan(self, only: Collection[str] | None, **options: str) -> DataFrame:
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
         reader = self.folder.spark.read.format(self.file_format).options(**self.options, **options)
-        return read_partitions(reader, self.folder, self._paths(only), self.columns)
+        return read_partitions(reader, self.folder, paths, self.columns)
 
     def _complete(self, rows: DataFrame, load_id: str) -> None:
         """Write the rows of a load, less those that an interrupted attempt has already stored."""

@@ -1,7 +1,5 @@
 """Streams that fill the raw and silver layers. None of them drops a row for being late."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.functions.columns import is_blank
 from cartlake.operators.bronze import route
 from cartlake.operators.events import decode, subscribed, timed
-from cartlake.operators.silver import Screened, screen_messages
-from cartlake.plans.layers import append_silver, refresh
+from cartlake.operators.silver import screen_messages
+from cartlake.plans.layers import append_silver
 from cartlake.sources.lake import Lake
 from cartlake.sources.partitions import dates_of
-from cartlake.sources.tables import FIRST_LOAD, AppendTable
+from cartlake.sources.tables import AppendTable
 from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 
 _UNIQUE_EVENT_COLUMNS = {
@@ -36,21 +34,6 @@ def ingest_raw(
     return start(route(messages), lake, "ingest", lake.raw.append, interval, cache=False)
 
 
-def follow_raw(
-    lake: Lake,
-    screen: Callable[[DataFrame], Screened] = screen_messages,
-    interval: str | None = MERGE_INTERVAL,
-) -> StreamingQuery:
-    """Add each new raw file to silver, once, and refresh the dates of gold that it touches."""
-    if lake.silver.exists() and lake.silver.has_begun(FIRST_LOAD):
-        raise ValueError("This silver table was built in one go; following would repeat its rows.")
-
-    def write(lines: DataFrame, load_id: str) -> None:
-        refresh(lake, screen(lines), load_id)
-
-    return start(lake.raw.stream_lines(), lake, "follow", write, interval, cache=False)
-
-
 def fill_silver(
     messages: DataFrame, lake: Lake, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.columns import count_equal
-from cartlake.functions.times import HOUR, micros_between, shifted
+from cartlake.functions.times import HOUR, micros_between, shifted, time_slice
 from cartlake.operators.events import timed, with_event_time
 from cartlake.operators.orders import PAYMENT_DEADLINE, match_payments
 from cartlake.schemas import ORDERS, PAYMENTS, TOPIC_FIELDS
+from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
 from cartlake.sources.partitions import dates_of
 from cartlake.sources.revised import RevisedTable
 from cartlake.sources.tables import AppendTable
+from cartlake.sources.upserted import UpsertedTable
 from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 
 TOLERANCE = 2 * HOUR
@@ -32,7 +34,7 @@ _MATCH_COLUMNS = {
     "outcome": "string",
     "date": "date",
 }
-_SUCCESS_COLUMNS = {"order_id": "string", "event_at": "timestamp", "date": "date"}
+_DECISIVE_COLUMNS = {"topic": "string", "order_id": "string", "event_at": "timestamp", "date": "date"}
 
 
 def failure_windows_table(lake: Lake) -> RevisedTable:
@@ -44,8 +46,13 @@ def untimely_payments_table(lake: Lake) -> AppendTable:
     return lake.append_table("untimely_payments", columns, ["landed_date"])
 
 
-def order_matches_table(lake: Lake) -> RevisedTable:
-    return lake.revised_table("order_payment_matches", _MATCH_COLUMNS)
+def order_matches_table(lake: Lake) -> UpsertedTable:
+    def earliest(matches: DataFrame) -> DataFrame:
+        outcome = F.when(F.isnull("paid_at"), "timed_out").otherwise("paid")
+        orders = matches.groupBy("order_id", "ordered_at").agg(F.min("paid_at").alias("paid_at"))
+        return orders.withColumns({"outcome": outcome, "date": F.to_date("ordered_at")})
+
+    return lake.upserted_table("order_payment_matches", _MATCH_COLUMNS, earliest)
 
 
 def watch_failures(
@@ -88,7 +95,8 @@ def watch_failures(
 
     def write(changed: DataFrame, load_id: str) -> None:
         # Merged even when repeated: a batch that is not read would not save its state.
-        table.merge(changed, fullest)
+        known = table.read(dates_of(changed))
+        table.replace(fullest(known.unionByName(changed.select(*table.columns))))
 
     return start(counts, lake, "failure_windows", write, interval)
 
@@ -110,28 +118,28 @@ def match_orders(
 
     ``events`` is the union of the order and the payment stream. A stream-stream join would have to
     give up on late rows, and would pair all rows of a much repeated order id. Instead both sides
-    are stored by date, and each batch matches the dates that it can affect again.
+    are stored by date, and a batch matches again only its own orders around its own times. An order
+    and a payment meet when the later of them lands, and the earliest match is kept.
     """
     matches = order_matches_table(lake)
-    successes = lake.append_table("successful_payments", _SUCCESS_COLUMNS, ["date"])
+    stored = lake.append_table("orders_and_payments", _DECISIVE_COLUMNS, ["date"])
+    own_slice = time_slice("event_at", PAYMENT_DEADLINE).alias("slice")
+    nearby = F.array(*[shifted("event_at", step * PAYMENT_DEADLINE) for step in (-1, 0, 1)])
 
     def write(batch: DataFrame, load_id: str) -> None:
-        successes.append(batch.where(F.col("topic") == PAYMENTS), load_id)
-        # The deadline can span midnight, so an order and its payment can be a date apart.
-        order_dates = _own_date_and(batch, F.to_date(shifted("event_at", -PAYMENT_DEADLINE)))
-        payment_dates = _own_date_and(order_dates, F.date_add("date", 1))
-        known = matches.read(dates_of(order_dates)).select("order_id", "ordered_at")
-        created = known.union(batch.where(F.col("topic") == ORDERS).select("order_id", "event_at"))
-        matched = match_payments(created, successes.read(dates_of(payment_dates)))
-        matches.replace(matched.withColumn("date", F.to_date("ordered_at")), load_id=load_id)
+        stored.append(batch, load_id)
+        reach = batch.select("order_id", F.explode(nearby).alias("event_at"))
+        related = checkpointed(
+            stored.read(dates_of(reach.select(F.to_date("event_at").alias("date"))))
+            .select("*", own_slice)
+            .join(reach.select("order_id", own_slice).distinct(), ["order_id", "slice"], "semi")
+        )
+        created = related.where(F.col("topic") == ORDERS).withColumnRenamed("event_at", "ordered_at")
+        matches.merge(match_payments(created, related.where(F.col("topic") == PAYMENTS)), load_id)
 
     decisive = (F.col("order_status") == "CREATED") | (F.col("payment_status") == "SUCCESS")
     rows = timed(events.where(decisive & F.col("order_id").isNotNull()))
-    return start(rows.select("topic", *_SUCCESS_COLUMNS), lake, "order_matches", write, interval)
-
-
-def _own_date_and(rows: DataFrame, other_date: Column) -> DataFrame:
-    return rows.select(F.explode(F.array("date", other_date)).alias("date"))
+    return start(rows.select(*_DECISIVE_COLUMNS), lake, "order_matches", write, interval)
 
 
 def _is_timely() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.sources.lake import Lake
 
 FLUSH_INTERVAL = "20 seconds"
-# For jobs that rewrite whole dates of a large table with each batch.
+# For jobs whose every batch adds a part to a table or searches a few of its dates.
 MERGE_INTERVAL = "10 minutes"
 
 

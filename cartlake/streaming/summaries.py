@@ -14,12 +14,10 @@ from cartlake.operators.gold import (
     USER_SUMMARY,
     Summary,
     device_activity,
-    roll_up_devices,
 )
 from cartlake.plans.layers import gold_table
-from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
-from cartlake.sources.partitions import dates_of
+from cartlake.sources.upserted import UpsertedTable
 from cartlake.streaming.runner import FLUSH_INTERVAL, MERGE_INTERVAL, start
 
 _DEVICE_KEYS = {"user_id": "string", "device_type": "string", "date": "date"}
@@ -45,24 +43,38 @@ def maintain_user_summary(
     """Keep the per-user summary current, with exact device counts.
 
     A stream cannot count distinct values, and a state row per user and date would never expire.
-    So the counts per device are kept in a table, from which the touched dates are rolled up.
+    So each batch adds its counts per device to a table, and the summary is a view of that.
     """
-    columns = dict.fromkeys(ACTIVITY_COUNTS, "bigint") | _DEVICE_KEYS
-    per_device = lake.revised_table("user_daily_device_activity", columns)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_DEVICE_KEYS).agg(*[F.sum(n).alias(n) for n in ACTIVITY_COUNTS])
+    per_device = device_activity_table(lake)
+    streamed_user_summary(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        changes = checkpointed(device_activity(batch))
-        per_device.merge(changes, add_up, load_id)
-        touched = per_device.read(dates_of(changes))
-        gold_table(lake, USER_SUMMARY).replace(roll_up_devices(touched), load_id=load_id)
+        per_device.merge(device_activity(batch), load_id)
 
     needed = silver.select("topic", "event_type", *_DEVICE_KEYS)
     return start(needed, lake, USER_SUMMARY.table, write, interval, cache=False)
 
 
+def device_activity_table(lake: Lake) -> UpsertedTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_DEVICE_KEYS).agg(*[F.sum(n).alias(n) for n in ACTIVITY_COUNTS])
+
+    columns = dict.fromkeys(ACTIVITY_COUNTS, "bigint") | _DEVICE_KEYS
+    return lake.upserted_table("user_daily_device_activity", columns, add_up)
+
+
+def streamed_user_summary(lake: Lake) -> DataFrame:
+    """The summary that ``maintain_user_summary`` keeps, entered in the catalog if it is not yet."""
+    name, parts = gold_table(lake, USER_SUMMARY).name, device_activity_table(lake).parts
+    parts.register()
+    counts = ", ".join(f"sum({count}) AS {count}" for count in ACTIVITY_COUNTS)
+    lake.spark.sql(f"""
+        CREATE OR REPLACE VIEW {name} AS
+        SELECT user_id, {counts}, count(DISTINCT device_type) AS device_count, date
+        FROM {parts.name} GROUP BY user_id, date""")
+    return lake.spark.table(name)
+
+
 def _maintain_by_date(
     summary: Summary, silver: DataFrame, lake: Lake, interval: str | None
 ) -> StreamingQuery:

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.sessions import activity_fragments, join_across_midnight, join_within_dates
 from cartlake.operators.users import USER_STATE_COLUMNS, USER_TRAITS, combine_states, latest_states
-from cartlake.session import checkpointed
 from cartlake.sources.lake import Lake
-from cartlake.sources.revised import RevisedTable
+from cartlake.sources.upserted import UpsertedTable
 from cartlake.streaming.runner import MERGE_INTERVAL, start
 
 _ACTIVITY = ("topic", "user_id", "event_type", "event_time")
@@ -25,13 +24,13 @@ _SESSION_COLUMNS = {
 }
 
 
-def daily_sessions_table(lake: Lake) -> RevisedTable:
+def daily_sessions_table(lake: Lake) -> UpsertedTable:
     """Sessions cut at midnight, so that a batch never has to look beyond its own dates."""
-    return lake.revised_table("user_daily_sessions", _SESSION_COLUMNS)
+    return lake.upserted_table("user_daily_sessions", _SESSION_COLUMNS, join_within_dates)
 
 
-def user_state_table(lake: Lake) -> RevisedTable:
-    return lake.revised_table("user_state", USER_STATE_COLUMNS)
+def user_state_table(lake: Lake) -> UpsertedTable:
+    return lake.upserted_table("user_state", USER_STATE_COLUMNS, combine_states)
 
 
 def read_sessions(lake: Lake) -> DataFrame:
@@ -46,7 +45,7 @@ def maintain_sessions(
     table = daily_sessions_table(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        table.merge(checkpointed(activity_fragments(batch)), join_within_dates, load_id)
+        table.merge(activity_fragments(batch), load_id)
 
     return start(events.select(*_ACTIVITY), lake, "sessions", write, interval, cache=False)
 
@@ -58,7 +57,7 @@ def maintain_latest_state(
     table = user_state_table(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        table.merge(checkpointed(latest_states(batch)), combine_states, load_id, key="user_id")
+        table.merge(latest_states(batch), load_id)
 
     needed = events.select(*_ACTIVITY, *USER_TRAITS)
     return start(needed, lake, "user_state", write, interval, cache=False)

@@ -56,13 +56,13 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
 
 
 def files_under(folder: Location | Path) -> dict[str, tuple[int, bytes]]:
-    """The visible files by their relative paths, each with its time of change and its content."""
+    """The data files by their relative paths, each with its time of change and its content."""
     root = Path(folder.path if isinstance(folder, Location) else folder)
     relative = {path.relative_to(root): path for path in root.rglob("*") if path.is_file()}
     return {
         str(name): (path.stat().st_mtime_ns, path.read_bytes())
         for name, path in relative.items()
-        if not any(part.startswith(("_", ".")) for part in name.parts)
+        if not any(part.startswith(("_", ".")) and part != "_writes" for part in name.parts)
     }
 
 

@@ -1,18 +1,31 @@
 """The daily batch and the upkeep of gold, on a day that can be added up by hand."""
 
+from dataclasses import replace
 from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY
 from cartlake.operators.silver import screen_events
 from cartlake.plans import daily, layers, serving
+from cartlake.plans.crawl import crawl_raw
 from cartlake.plans.reconciliation import reconcile
-from cartlake.schemas import ORDERS
+from cartlake.schemas import ORDERS, TOPICS, table_name
+from cartlake.sources import intake
 from tests.compare import files_under, rows_of
 from tests.faults import before_a_change_is_recorded, before_a_load_is_finished
-from tests.rows import events_frame, iso, order, payload_of, payment, visit, write_raw_file
+from tests.rows import (
+    events_frame,
+    iso,
+    order,
+    payload_of,
+    payment,
+    visit,
+    write_dataset,
+    write_raw_file,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
 A_DAY = [
@@ -77,6 +90,54 @@ def test_incremental_runs_take_in_each_raw_file_once(lake):
     assert gold(lake, ORDER_SUMMARY) == [(1, 0, 0, 100.0, TUESDAY), (2, 1, 0, 200.0, MONDAY)]
 
 
+def test_a_default_lake_goes_on_incrementally_without_looking_back(spark, lake, monkeypatch):
+    land(lake, "first", order("A", "CREATED"))
+    daily.run_daily(lake, retries=0)
+    # Made-up damage: reading this file again would show in the keys, in silver or in quarantine.
+    land(lake, "first", order("A", "CREATED", "no time", read_again=True))
+    for number in range(3):
+        late = payload_of(order("B", "CREATED", iso(days=1)))
+        write_raw_file(lake, f"topic={ORDERS}/date=2026-01-06/hour=07/a {number}.json", late)
+    statements = Mock(wraps=spark.sql)
+    monkeypatch.setattr(intake, "FILES_PER_LOAD", 2)
+    monkeypatch.setattr(spark, "sql", statements)
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", None)
+    for _ in range(2):
+        daily.run_daily(lake, daily.tasks_for_raw(lake, incremental=True), retries=0)
+
+    walks = [call.args[0] for call in statements.call_args_list if "REPAIR" in call.args[0]]
+    assert all("quarantine" in statement for statement in walks)
+    assert crawl_raw(lake).where("column_name = 'read_again'").isEmpty()
+    sizes = {"bronze_topic_order_events": 4, "silver_events": 4, "quarantine": 0}
+    assert {table: spark.table(lake.qualified(table)).count() for table in sizes} == sizes
+    assert gold(lake, ORDER_SUMMARY) == [(1, 0, 0, 100.0, MONDAY), (3, 0, 0, 300.0, TUESDAY)]
+
+
+def test_silver_from_another_source_is_not_refreshed_from_raw(spark, lake):
+    layers.create_silver(lake, screen_events(events_frame(spark, *A_DAY)))
+    with pytest.raises(ValueError, match="rows would repeat"):
+        layers.refresh_from_raw(lake)
+
+
+def test_a_dataset_run_resumes_after_its_gold_write_failed_twice(spark, lake, tmp_path):
+    def failing(silver):
+        fault = "if(failed_payments > 0, raise_error('made-up fault'), 0)"
+        return PAYMENT_SUMMARY.build(silver).withColumn("failed_payments", F.expr(fault))
+
+    tables = {table_name(t): [event for event in A_DAY if event["topic"] == t] for t in TOPICS}
+    data_dir, table = write_dataset(tmp_path, tables), layers.gold_table(lake, PAYMENT_SUMMARY)
+    summaries = ORDER_SUMMARY, replace(PAYMENT_SUMMARY, build=failing), USER_SUMMARY
+    with pytest.raises(Exception, match="made-up fault"):
+        daily.run_daily(lake, daily.tasks_for_dataset(lake, data_dir, summaries), "run", 1, 0)
+    assert not table.exists() and not spark.catalog.tableExists(table.name)
+
+    tasks = daily.tasks_for_dataset(lake, data_dir)
+    daily.run_daily(lake, tasks, "run")
+    starts = [daily.Journal(lake, "run").count(task, "started") for task in tasks]
+    assert starts == [1, 1, 1, 1, 3, 1]
+    assert gold(lake, PAYMENT_SUMMARY) == [(4, 1, 1, 2, 40.0, MONDAY)]
+
+
 def test_a_failed_task_is_retried_once_then_stops_the_run_which_can_resume(lake, monkeypatch):
     sleep = Mock()
     monkeypatch.setattr(daily.time, "sleep", sleep)
@@ -104,8 +165,6 @@ def test_nothing_is_built_on_a_half_written_table(lake):
         layers.create_gold(lake, ORDER_SUMMARY)
     with pytest.raises(ValueError, match="Build orders_daily_summary first"):
         layers.backfill_gold(lake, ORDER_SUMMARY, MONDAY, MONDAY)
-    with pytest.raises(ValueError, match="would repeat its rows"):
-        daily.run_daily(lake, daily.tasks_for_raw(lake, incremental=True), retries=0)
 
     daily.run_daily(lake, retries=0)
     assert gold(lake, ORDER_SUMMARY) == [(1, 0, 0, 100.0, MONDAY)]

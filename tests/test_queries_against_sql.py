@@ -12,6 +12,7 @@ from cartlake.queries import (
     runs,
     silver,
     streams,
+    upkeep,
     users,
 )
 from tests.compare import assert_matches_sql
@@ -50,6 +51,9 @@ STATEMENTS = {
     runs.daily_rerun_create_if_absent: runs.RERUN_TABLE_SIZES_SQL,
     runs.topics_to_dashboards: runs.DASHBOARD_FIGURES_SQL,
     runs.layer_reconciliation: runs.LAYER_COUNTS_SQL,
+    upkeep.lake_run_from_catalog: upkeep.LAYER_READINGS_SQL,
+    upkeep.silver_retention: upkeep.RETAINED_ROWS_SQL,
+    upkeep.user_erasure: upkeep.ROWS_AROUND_ERASURE_SQL,
     publishing.template_flatten: publishing.TEMPLATE_EVENTS_SQL,
     quality.schema_drift_report: quality.SCHEMA_DRIFT_SQL,
     quality.event_column_profile: quality.COLUMN_PROFILE_SQL,

@@ -3,8 +3,9 @@
 import pytest
 
 from cartlake.operators import bronze
-from cartlake.plans import maintenance
+from cartlake.plans import maintenance, serving
 from cartlake.plans.crawl import bronze_table, crawl_raw
+from cartlake.plans.daily import run_daily
 from cartlake.schemas import ORDERS, USERS
 from cartlake.sources.raw import RawLayer
 from tests.compare import assert_same_rows, files_under, rows_of
@@ -56,8 +57,8 @@ def test_crawled_tables_read_the_raw_files_and_follow_their_changes(spark, lake)
     write_raw_file(lake, AT_TEN + "1.json", first, '{"order_id": "B", "Order_ID": 1}')
     found, schema = rows_of(crawl_raw(lake)), spark.table(name).schema
     assert rows_of(crawl_raw(lake)) == found and spark.table(name).schema == schema
-    assert rows_of(spark.sql(f"SELECT order_id, skus[0], gateway.`a b`, hour FROM {name}")) == [
-        ("A", "x", 1.5, "10"),
+    assert rows_of(spark.sql(f"SELECT order_id, skus, gateway, hour FROM {name}")) == [
+        ("A", '["x"]', '{"a b": 1.5}', "10"),
         ("B", None, None, "10"),
     ]
 
@@ -70,6 +71,27 @@ def test_crawled_tables_read_the_raw_files_and_follow_their_changes(spark, lake)
     assert rows_of(spark.sql(f"SELECT count(*), sum(order_amount) FROM {name}")) == [(4, 3.5)]
 
 
+def test_no_line_however_odd_stops_the_crawl_or_the_batch(spark, lake):
+    many_keys = {f"sku{number}": 1 for number in range(30_001)}
+    extras = [many_keys, {"_corrupt_record": 1, "": 2, 500 * "k": 3}, {"cart": many_keys}]
+    lines = [payload_of(order("A", "CREATED") | extra) for extra in extras]
+    for depth in (400, 990):
+        nested = depth * '{"in":' + "1" + depth * "}"
+        lines.append(f'{{"deep": {nested}, {payload_of(order("A", "CREATED"))[1:]}')
+    write_raw_file(lake, AT_TEN + "1.json", *lines)
+    run_daily(lake, retries=0)
+
+    kinds = {name: kind for _, name, kind, _ in rows_of(crawl_raw(lake))}
+    assert kinds.keys() > {key for extra in extras for key in extra}
+    assert (kinds["deep"], kinds["cart"], kinds["sku30000"]) == ("struct", "struct", "bigint")
+    table = spark.table(bronze_table(lake, ORDERS))
+    assert rows_of(table.selectExpr("count(order_id)", "sum(_corrupt_record)")) == [(5, 1)]
+    assert rows_of(serving.dashboard(lake, "orders_per_day").select("total_orders")) == [(5,)]
+    serving.open_for_sql(lake)
+    rare = f"SELECT count(get_json_object(payload, '$.sku9999')) FROM {lake.raw.name}"
+    assert "sku9999" not in table.columns and rows_of(spark.sql(rare)) == [(1,)]
+
+
 def test_compaction_cuts_a_large_folder_by_size_and_leaves_the_originals(lake):
     for number in range(12):
         lines = [f"{number:04d}-{line:05d}" for line in range(25)]

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from cartlake import Lake
 from cartlake.operators import silver
 from cartlake.operators.events import decode
-from cartlake.plans import layers, maintenance, repairs, upserts
+from cartlake.plans import layers, maintenance, repairs, serving, upserts
 from cartlake.schemas import ORDERS, SILVER_COLUMNS
 from cartlake.sources import catalog
 from tests.compare import assert_same_rows, files_under, rows_of
@@ -103,6 +104,23 @@ def test_widening_and_compacting_keep_old_rows_and_new_columns(spark, lake):
         assert_same_rows(shown, [("A", None, None), ("B", "SAVE", "east")])
 
 
+def test_a_widened_schema_lasts_for_other_catalogs_and_later_loads(spark, lake, screened):
+    def with_coupon(code):
+        return messages_frame(spark, order(code, "CREATED", coupon_code=code))
+
+    layers.append_widened(lake, with_coupon("A"), silver.VERSION_2_FIELDS, "version 2")
+    reopened = Lake(spark, lake.root.path, f"{lake.database}_2")
+    layers.refresh(reopened, silver.screen_messages(with_coupon("B")), "ordinary")
+    layers.append_silver(reopened, screened(order("typed", "CREATED")), "without payloads")
+    serving.open_for_sql(reopened)
+    for table in (reopened.silver.read(), spark.table(reopened.silver.name)):
+        assert set(table.columns) > set(silver.VERSION_2_FIELDS)
+        expected = [("A", "A"), ("B", "B"), ("typed", None)]
+        assert_same_rows(table.select("order_id", "coupon_code"), expected)
+    with pytest.raises(ValueError, match="other columns named coupon_code"):
+        reopened.add_fields({"coupon_code": ("double", "coupon.value")})
+
+
 def test_repaired_events_enter_silver_once_and_the_rest_stay_held(lake, screened):
     def held():
         return sorted(row["order_id"] for row in repairs.held(lake).collect())
@@ -138,7 +156,6 @@ def test_a_correction_moves_its_event_to_another_date(spark, lake):
 
     table = upserts.merged_events_table(lake)
     assert rows_of(table.read().select("date", "first_load", "last_load")) == [(TUESDAY, 1, 2)]
-    assert table.dates() == {"2026-01-06"}
     assert rows_of(lake.quarantine.read().select("reason")) == [("missing_id",)]
 
 

@@ -11,6 +11,7 @@ from cartlake.functions.times import HOUR
 from cartlake.operators.events import timed
 from cartlake.operators.gold import ORDER_SUMMARY, USER_SUMMARY
 from cartlake.plans.layers import gold_table
+from cartlake.plans.serving import dashboard
 from cartlake.schemas import ORDERS
 from cartlake.sources.topics import open_log
 from cartlake.streaming import layers, payments, summaries, users
@@ -107,7 +108,9 @@ def test_a_device_seen_in_two_batches_counts_once(lake, crashes):
     feed = Feed(lake, job)
     feed.deliver(visit(None, "LOGIN", device_type="WEB"), visit(None, device_type=None))
     feed.deliver(visit(None, device_type="WEB"), visit(None, device_type="web"), crashes=crashes)
-    assert rows_of(gold_table(lake, USER_SUMMARY).read()) == [(None, 4, 0, 1, 3, 2, MONDAY)]
+    summary = lake.spark.table(gold_table(lake, USER_SUMMARY).name)
+    assert rows_of(summary) == [(None, 4, 0, 1, 3, 2, MONDAY)]
+    assert rows_of(dashboard(lake, "user_activity")) == [(MONDAY, 1, 4, 0, 1, 3)]
 
 
 def test_a_late_event_joins_two_sessions_across_midnight(lake, crashes):

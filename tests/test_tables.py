@@ -9,6 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartlake import Lake
+from cartlake.sources import upserted
+from cartlake.sources.folders import Location
+from cartlake.sources.lake import Place
 from cartlake.sources.layout import sized_by
 from cartlake.sources.recovery import missing_rows
 from tests.compare import assert_same_rows, files_under, rows_of
@@ -16,6 +19,7 @@ from tests.faults import (
     after_a_change_is_recorded,
     before_a_change_is_recorded,
     before_a_load_is_finished,
+    crash_at,
 )
 from tests.rows import frame
 
@@ -133,12 +137,12 @@ def test_superseded_folders_are_exactly_those_no_longer_read(revised, rows):
 def test_an_interrupted_change_leaves_the_previous_table(spark, revised, rows):
     changes = rows(("c", MONDAY), ("d", WEDNESDAY))
     with before_a_change_is_recorded():
-        revised.merge(changes, lambda both: both, "load")
+        revised.replace(revised.read().union(changes), load_id="load")
     for table in (revised.read(), spark.table(revised.name)):
         assert rows_of(table) == [("a", MONDAY), ("b", TUESDAY)]
 
     for _ in range(2):
-        revised.merge(changes, lambda both: both, "load")
+        revised.replace(revised.read().union(changes), load_id="load")
     assert [key for key, _ in rows_of(revised.read())] == ["a", "b", "c", "d"]
 
 
@@ -192,3 +196,42 @@ def test_folder_names_may_hold_spaces_commas_and_quotes(spark, tmp_path, rows):
     for key in "ab":
         table.replace(rows((key, MONDAY)))
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("b", MONDAY)]
+
+
+def test_a_published_folder_reads_as_the_table_even_after_a_crash(spark, lake, tmp_path, rows):
+    table = lake.revised_table("plain", COLUMNS, Place(str(tmp_path), lake.database))
+    table.replace(rows(("a", MONDAY), ("b", TUESDAY), ("c", WEDNESDAY)))
+    untouched = files_under(table.folder / "date=2026-01-05")
+    with crash_at(Location, "rename", lambda _, to: to.path.endswith("plain/date=2026-01-06")):
+        table.replace(rows(("d", TUESDAY)), {"2026-01-07"}, "load")
+    table.replace(rows(("d", TUESDAY)), {"2026-01-07"}, "load")
+    for reading in (spark.read.parquet(table.folder.path), spark.table(table.name)):
+        assert rows_of(reading) == [("a", MONDAY), ("d", TUESDAY)]
+    assert files_under(table.folder / "date=2026-01-05") == untouched
+
+
+def latest_dates(rows):
+    return rows.groupBy("key").agg(F.max("date").alias("date"))
+
+
+def test_an_upsert_writes_as_many_rows_as_its_load(spark, lake, rows):
+    table = lake.upserted_table("state", COLUMNS, latest_dates)
+    days = F.date_sub(F.lit(MONDAY), (F.col("id") % 21).cast("int"))
+    table.merge(spark.range(100_000).select(F.col("id").cast("string"), days).toDF(*COLUMNS), "all")
+    before = files_under(table.parts.folder)
+    table.merge(rows(*[(str(key), TUESDAY) for key in range(0, 100_000, 10_001)]), "ten")
+
+    written = files_under(table.parts.folder).keys() - before.keys()
+    assert spark.read.parquet(*[(table.parts.folder / file).path for file in written]).count() == 10
+    assert rows_of(table.read().selectExpr("count(*)", f"count_if(date = '{TUESDAY}')")) == [
+        (100_000, 10)
+    ]
+
+
+def test_parts_are_folded_so_that_readers_meet_few(lake, rows, monkeypatch):
+    monkeypatch.setattr(upserted, "PARTS_PER_FOLD", 2)
+    table = lake.upserted_table("state", COLUMNS, latest_dates)
+    for number, day in enumerate([MONDAY, WEDNESDAY, TUESDAY, MONDAY, MONDAY]):
+        table.merge(rows(("a", day), (f"only in {number}", day)), f"load {number}")
+    assert sorted(part[0] for part in table.parts.partitions()) == ["0", "2"]
+    assert table.read().count() == 6 and rows_of(table.read())[0] == ("a", WEDNESDAY)
