@@ -140,7 +140,7 @@ class Schedule:
         return place
 
     def cuts(self, queue: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For stretches of queues: each piece's stretch, first token and turn."""
+        """For stretches of queues: each piece's stretch, first token and place among all tokens."""
         first, last = self.turn_of(queue, start), self.turn_of(queue, start + size - 1)
         # A tiny share sends nothing in most turns, so there the tokens are listed instead.
         counts = np.minimum(last - first + 1, size)
@@ -149,7 +149,15 @@ class Schedule:
         token = np.where((counts == size)[row], start[row] + step, by_turn)
         turn = self.turn_of(queue[row], token)
         opens = changes(row, turn)
-        return row[opens], token[opens], turn[opens]
+        row, token, turn = row[opens], token[opens], turn[opens]
+        place = self.place_of(queue[row], token, turn)
+
+        # What a queue sends in one turn can reach over the end of a window.
+        length = np.minimum(self.sent(queue[row], turn + 1), (start + size)[row]) - token
+        counts = (place + length - 1) // self.window - place // self.window + 1
+        sending = np.repeat(np.arange(len(row)), counts)
+        places = np.maximum(ranges(place // self.window, counts) * self.window, place[sending])
+        return row[sending], token[sending] + places - place[sending], places
 
 
 def _divided_up(amount: np.ndarray, divisor: np.ndarray) -> np.ndarray:
@@ -202,8 +210,8 @@ def _cut(shared: Broadcast, batches: Batches) -> Batches:
     for batch in resized(batches, "ids", 2 * MEGABYTE):
         queue, size = batch["queue"].to_numpy(), batch["doc_tokens"].to_numpy()
         in_queue = batch["start"].to_numpy() - schedule.queue_starts[queue]
-        row, token, turn = schedule.cuts(queue, in_queue, size)
-        place, start = schedule.place_of(queue[row], token, turn), token - in_queue[row]
+        row, token, place = schedule.cuts(queue, in_queue, size)
+        start = token - in_queue[row]
         stored_ids = zip(Ragged.from_binary(batch["ids"]), size.tolist(), strict=True)
         rows = [data.view(f"<u{len(data) // count}") for data, count in stored_ids]
         ids = Ragged.from_lengths(np.concatenate(rows, dtype=ID_TYPE), size)
