@@ -15,10 +15,15 @@ from cartlake.llm.training import Calibration, labelled_sample
 THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 20_000
 EXAMPLE_BYTES = 4 * MEGABYTE
-DICTIONARY_BYTES = 1 << 16
+DICTIONARY_BYTES = 1 << 15
 # In a long frame a text would be its own dictionary, and the difference would fade.
-FRAME_BYTES = 512
-LEVEL = 6
+FRAME_BYTES = 256
+LEVEL = 3
+# Every text is taken to go on for so many bytes that both dictionaries halve, which keeps a few
+# bytes' difference in a very short text from deciding.
+NEUTRAL_BYTES = 100
+
+_FRAME_HEADER_BYTES = 9
 
 
 @dataclass(frozen=True)
@@ -28,13 +33,22 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def advantage(self, texts: pa.Array) -> pa.Array:
-        """From -1 to 1, how much smaller the good dictionary makes each text than the bad one."""
-        good, bad = _compressed_sizes(texts, self.good), _compressed_sizes(texts, self.bad)
-        return pa.array((bad - good) / np.maximum(bad + good, 1))
+    def measure(self, texts: pa.Array) -> pa.StructArray:
+        """Per byte of each text: the good dictionary's ``advantage``, and the mean packed ``size``.
+
+        A text that only repeats itself is tiny under both, so a small advantage means something
+        else there than in prose. The size lets the calibration allow for that.
+        """
+        content = Ragged.from_binary(texts)
+        good, bad = _compressed_sizes(content, self.good), _compressed_sizes(content, self.bad)
+        length = content.lengths + NEUTRAL_BYTES
+        measures = [(bad - good) / length, (bad + good + NEUTRAL_BYTES) / 2 / length]
+        return pa.StructArray.from_arrays(measures, ["advantage", "size"])
 
-    def advantage_of(self, text: str) -> Column:
-        return text_function(self.advantage, "double")(text)
+    def measured(self, documents: DataFrame, column: str) -> DataFrame:
+        """One column of the documents, and the measures of their texts."""
+        measures = text_function(self.measure, "advantage double, size double")("text")
+        return documents.select(column, measures.alias("measures")).select(column, "measures.*")
 
 
 @dataclass(frozen=True)
@@ -69,8 +83,8 @@ def fit_quality(
     texts, is_good = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
     dictionaries = _build_dictionaries(texts.filter(is_good), texts.filter(~is_good))
     unseen = sample.join(chosen, "doc_id", "left_anti")
-    scored = unseen.select(dictionaries.advantage_of("text"), "label").toArrow()
-    return QualityModel(dictionaries, Calibration.fit(scored[0].to_numpy(), scored[1].to_numpy()))
+    measured = dictionaries.measured(unseen, "label").toArrow()
+    return QualityModel(dictionaries, Calibration.fit(*map(np.asarray, measured.columns)))
 
 
 def score_quality(
@@ -80,8 +94,8 @@ def score_quality(
 
     A null or empty text favours neither dictionary and gets the score of such a tie.
     """
-    score = model.calibration.probability(model.dictionaries.advantage_of("text"))
-    scored = documents.select("doc_id", score.alias("score"))
+    score = model.calibration.probability(F.col("advantage"), F.col("size"))
+    scored = model.dictionaries.measured(documents, "doc_id").select("doc_id", score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -106,9 +120,11 @@ def _build_dictionaries(good: pa.Array, bad: pa.Array) -> Dictionaries:
     return Dictionaries(*map(build, classes))
 
 
-def _compressed_sizes(texts: pa.Array, dictionary: bytes) -> np.ndarray:
+def _compressed_sizes(texts: Ragged, dictionary: bytes) -> np.ndarray:
     compress = zstandard.ZstdCompressor(
         LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
     ).compress
-    sizes = (sum(map(len, map(compress, _frames(text)))) for text in Ragged.from_binary(texts))
+    sizes = (
+        sum(len(compress(frame)) - _FRAME_HEADER_BYTES for frame in _frames(text)) for text in texts
+    )
     return np.fromiter(sizes, np.int64, len(texts))

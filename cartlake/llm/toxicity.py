@@ -116,7 +116,7 @@ def fit_toxicity(
     scored = sample.select(F.sqrt(lexicon.density_of("text")), "label").toArrow()
     # The empty text always serves as one more harmless example.
     scores, marks = (np.append(column.to_numpy(), 0) for column in scored.columns)
-    return ToxicityModel(lexicon, Calibration.fit(scores, marks))
+    return ToxicityModel(lexicon, Calibration.fit(marks, scores))
 
 
 def score_toxicity(

@@ -44,34 +44,39 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, size:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a raw score to the probability of label 1."""
+    """A logistic curve from raw scores to the probability of label 1."""
 
-    slope: float
+    slopes: tuple[float, ...]
     intercept: float
 
     @classmethod
-    def fit(cls, scores: np.ndarray, labels: np.ndarray) -> "Calibration":
+    def fit(cls, labels: np.ndarray, *scores: np.ndarray) -> "Calibration":
         """Platt's method, whose softened targets keep the curve finite on separable examples."""
-        if not len(scores):
-            return cls(0.0, 0.0)
+        if not len(labels):
+            return cls((0.0,) * len(scores), 0.0)
         ones, zeros = np.sum(labels == 1), np.sum(labels == 0)
         targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        centre, spread = scores.mean(), max(scores.std(), 1e-9)
-        inputs = np.column_stack([(scores - centre) / spread, np.ones(len(scores))])
+        raw = np.column_stack(scores)
+        centres, spreads = raw.mean(axis=0), np.maximum(raw.std(axis=0), 1e-3)
+        inputs = np.column_stack([(raw - centres) / spreads, np.ones(len(labels))])
 
         def loss(weights: np.ndarray) -> float:
             return np.sum(np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights))
 
-        weights = np.zeros(2)
+        weights, ridge = np.zeros(len(scores) + 1), 1e-6 * np.eye(len(scores) + 1)
         for _ in range(50):
             chances = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
-            curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
+            curvature = (inputs.T * chances * (1 - chances)) @ inputs + ridge
             step = np.linalg.solve(curvature, inputs.T @ (chances - targets))
-            weights = min((weights - step / 4**halvings for halvings in range(6)), key=loss)
-        return cls(float(weights[0] / spread), float(weights[1] - weights[0] * centre / spread))
-
-    def probability(self, score: Column) -> Column:
-        return 1 / (1 + F.exp(-(score * self.slope + self.intercept)))
+            while loss(weights - step) > loss(weights) + 1e-9:
+                step /= 2
+            weights -= step
+        slopes = weights[:-1] / spreads
+        return cls(tuple(slopes.tolist()), float(weights[-1] - slopes @ centres))
+
+    def probability(self, *scores: Column) -> Column:
+        terms = (score * slope for score, slope in zip(scores, self.slopes, strict=True))
+        return 1 / (1 + F.exp(-sum(terms, self.intercept)))
 
 
 def _near_copies(sample: DataFrame) -> DataFrame:
