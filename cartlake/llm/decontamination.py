@@ -192,7 +192,8 @@ def _findings(documents: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFra
     ).select("document", *ROW_KEY, "found.*")
     if not hits:
         return findings
-    earlier = reduce(DataFrame.union, hits).groupBy(ROW_KEY).agg(F.collect_list("found").alias("more"))
+    earlier = reduce(DataFrame.union, hits)
+    earlier = earlier.groupBy(ROW_KEY).agg(F.collect_list("found").alias("more"))
     return findings.join(earlier, ROW_KEY, "left").withColumns(
         {
             name: F.coalesce(F.concat(name, F.flatten(f"more.{name}")), name)

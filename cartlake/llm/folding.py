@@ -45,7 +45,7 @@ SUBSTITUTES = {
 
 _TO_LATIN = {ord(other): latin for latin, others in LOOK_ALIKES.items() for other in others}
 _TO_LETTERS = str.maketrans(SUBSTITUTES)
-_ACCENT = re.compile("[̀-ͯ]")
+_ACCENT = re.compile("[\u0300-\u036f]")
 # Symbols at the end of a word, and exclamation marks at its start, are just punctuation.
 _PUNCTUATION = re.compile(r"[@$!](?:(?<!\w.)(?<=!)!*|(?<![@$!].)[@$!]*+(?!\w))")
 _STAND_INS = re.compile("[0-9@$!]+")

@@ -10,7 +10,7 @@ is skipped depends on the data: vectors spread evenly over many dimensions must
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -27,6 +27,7 @@ from cartlake.llm.training import bounded_sample
 _FAN_OUT = 16
 _LEAF_VECTORS = 128
 _AXIS_COMPONENTS = 1024
+_PLACED = "family string, node long, copies long, embedding array<double>, cell array<int>"
 _BLOCKS = (
     "family string, start long, low array<double>, high array<double>, "
     "nodes binary, copies binary, vectors binary"
@@ -72,9 +73,11 @@ def link_embeddings(embeddings: DataFrame, settings: Settings = Settings()) -> D
         .withColumn("node", F.monotonically_increasing_id())
     )
     classes = with_classes(nodes, stored(_join(nodes, settings)))
-    linked = comparable.join(classes, ["family", "embedding"]).select("vec_id", "n_links", "class_id")
-    alone = rows.where(F.col("family").isNull()).select("vec_id", F.lit(0), "vec_id")
-    result = linked.union(alone).toDF("vec_id", "n_links", "component_id")
+    result = (
+        comparable.join(classes, ["family", "embedding"])
+        .select("vec_id", "n_links", F.col("class_id").alias("component_id"))
+        .union(rows.where(F.col("family").isNull()).select("vec_id", F.lit(0), "vec_id"))
+    )
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -149,7 +152,7 @@ def _join(nodes: DataFrame, settings: Settings) -> DataFrame:
     sample = bounded_sample(vectors.select("embedding"), settings.sample_vectors, "embedding")
     grid = Grid.fit(list(sample.toArrow()["embedding"].to_numpy()), settings)
     order = ["family", "cell", "node"]
-    placed = map_batches(vectors, partial(_place, grid), f"{vectors.schema.toDDL()}, cell array<int>")
+    placed = map_batches(vectors, partial(_place, grid), _PLACED)
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = map_batches(in_order, partial(_cut_blocks, grid), _BLOCKS)
     blocks = stored(blocks.withColumns({"part": F.spark_partition_id(), "size": F.lit(1)}))
@@ -170,10 +173,11 @@ def _near_pairs(boxes: DataFrame, count: int, epsilon: float) -> DataFrame:
     if count <= 1:
         return boxes.select("family", F.col("number").alias("left"), F.col("number").alias("right"))
 
-    def bound(name: str, pick) -> Column:
-        corners = F.col(f"children.{name}")
-        merge = partial(F.zip_with, f=lambda ours, theirs: pick(ours, theirs))
-        return F.aggregate(corners, corners[0], lambda so_far, corner: merge(so_far, corner))
+    def bound(name: str, pick: Callable[..., Column]) -> Column:
+        def widened(so_far: Column, corner: Column) -> Column:
+            return F.zip_with(so_far, corner, lambda ours, theirs: pick(ours, theirs))
+
+        return F.aggregate(f"children.{name}", F.col("children")[0][name], widened)
 
     parents = boxes.groupBy("family", F.floor(F.col("number") / _FAN_OUT).alias("parent")).agg(
         F.collect_list(F.struct("number", "low", "high")).alias("children")
@@ -191,8 +195,8 @@ def _near_pairs(boxes: DataFrame, count: int, epsilon: float) -> DataFrame:
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
     near = squared_gap("left", "right") + squared_gap("right", "left") <= epsilon**2
-    left, right = F.col("left.number"), F.col("right.number")
-    return pairs.where((left <= right) & near).select("family", left.alias("left"), right.alias("right"))
+    numbers = pairs.where(near).selectExpr("family", "left.number AS left", "right.number AS right")
+    return numbers.where(F.col("left") <= F.col("right"))
 
 
 def _families(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

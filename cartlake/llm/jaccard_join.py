@@ -44,8 +44,8 @@ _MATRIX_CELLS = 1 << 22
 class Settings:
     """Texts are linked if their sets of ``shingle_words`` words reach the ``threshold``.
 
-    Recall is measured on at most ``probes`` documents of at most ``probe_bytes``, which are compared
-    with every document by brute force. A block holds about ``block_bytes`` of text.
+    Recall is measured on at most ``probes`` documents of at most ``probe_bytes``, which are
+    compared with every document by brute force. A block holds about ``block_bytes`` of text.
     """
 
     shingle_words: int = 5
@@ -174,9 +174,8 @@ def _trips(nodes: DataFrame, leaves: DataFrame, block_bytes: int) -> DataFrame:
     """
     shared = leaves.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("size"))
     leaves = leaves.join(stored(shared.where("size > 1").drop("size")), "bucket")
-    members = stored(
-        leaves.groupBy("node").agg(F.min("home").alias("home"), F.collect_set("bucket").alias("all"))
-    )
+    buckets = F.collect_set("bucket").alias("buckets")
+    members = stored(leaves.groupBy("node").agg(F.min("home").alias("home"), buckets))
     members = _through_buckets(members, F.min("home"), F.min("seen").alias("home"))
     members = stored(members.join(nodes, "node"))
 
@@ -192,10 +191,10 @@ def _trips(nodes: DataFrame, leaves: DataFrame, block_bytes: int) -> DataFrame:
 
 def _through_buckets(members: DataFrame, per_bucket: Column, per_node: Column) -> DataFrame:
     """Sum up each bucket's members as ``seen``, and then each node's buckets."""
-    leaves = members.withColumn("bucket", F.explode("all"))
+    leaves = members.withColumn("bucket", F.explode("buckets"))
     seen = stored(leaves.groupBy("bucket").agg(per_bucket.alias("seen")))
     joined = leaves.select("node", "bucket").join(seen, "bucket")
-    return joined.groupBy("node").agg(per_node, F.collect_list("bucket").alias("all"))
+    return joined.groupBy("node").agg(per_node, F.collect_list("bucket").alias("buckets"))
 
 
 def _first_documents(documents: DataFrame, nodes: DataFrame, columns: list[str]) -> DataFrame:

@@ -81,7 +81,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     verdict = text_function(lambda texts: shared.value.verdicts(texts), _VERDICT, 2 * MEGABYTE)
-    return documents.select("doc_id", verdict("text").alias("verdict")).select("doc_id", "verdict.*")
+    judged = documents.select("doc_id", verdict("text").alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def _count_grams(order: int, batches: Batches) -> Batches:

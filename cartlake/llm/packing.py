@@ -139,7 +139,9 @@ class Schedule:
             place += self.sent(other, turn + (other < queue)) * (other != queue)
         return place
 
-    def cuts(self, queue: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    def cuts(
+        self, queue: np.ndarray, start: np.ndarray, size: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For stretches of queues: each piece's stretch, first token and place among all tokens."""
         first, last = self.turn_of(queue, start), self.turn_of(queue, start + size - 1)
         # A tiny share sends nothing in most turns, so there the tokens are listed instead.

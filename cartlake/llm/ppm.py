@@ -71,7 +71,8 @@ class ContextTree:
         bits, open_grams = np.zeros(len(grams)), np.arange(len(grams))
         ruled_out_total, ruled_out = np.zeros((2, len(grams)))
         for depth, counts, contexts in self._levels:
-            (count,), (total, distinct, total_above) = counts[grams], contexts[_context(grams, depth)]
+            (count,) = counts[grams]
+            total, distinct, total_above = contexts[_context(grams, depth)]
             escape = distinct - ruled_out
             # An unknown context, or one whose bytes are all ruled out, is passed for free.
             whole = np.maximum(total - ruled_out_total + escape, 1)

@@ -154,7 +154,8 @@ class BytePairs:
 
         self._tokens = ahocorasick.Automaton()
         for text in {token.removesuffix(word_end) for token in tokens}:
-            inner, final = (ids[form] if form in tokens else None for form in (text, text + word_end))
+            forms = text, text + word_end
+            inner, final = (ids[form] if form in tokens else None for form in forms)
             self._tokens.add_word(text, (len(text), inner, final))
         self._tokens.make_automaton()
         self._can_follow = lru_cache(1 << 18)(self._stay_apart)

@@ -84,7 +84,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, judged from its text alone."""
     documents = read_documents(spark, data_dir)
-    return _with_held_out(identify_languages(documents, fit_languages(documents.where(~held_out()))))
+    model = fit_languages(documents.where(~held_out()))
+    return _with_held_out(identify_languages(documents, model))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

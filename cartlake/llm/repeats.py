@@ -102,9 +102,8 @@ def remove_repeats(
 def _with_repeats(documents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     if length < 1:
         raise ValueError("A repeat has at least one byte.")
-    texts = documents.select(
-        *row_key(), F.lit(1).cast("long").alias("copies"), F.col("text").cast("binary").alias("bytes")
-    )
+    content = F.col("text").cast("binary").alias("bytes")
+    texts = documents.select(*row_key(), F.lit(1).cast("long").alias("copies"), content)
     anchors = sorted({max(length // 4, 1), length - length // 10, length})
     repeats = (
         _repeated_spans(texts, length, anchors, shard_bytes)
@@ -154,11 +153,12 @@ def _distinct_snippets(cuts: DataFrame, shard_bytes: int | None) -> DataFrame:
     )
     too_many = F.lit(False) if shard_bytes is None else F.sum("size") > shard_bytes
     crowded = stored(distinct.groupBy("anchor").agg(too_many.alias("crowded")).where("crowded"))
-    snippet = F.struct(*_SNIPPET, "copies", F.isnotnull("crowded").alias("crowded"), "start", "size")
     return (
         distinct.join(crowded, "anchor", "left")
+        .withColumn("crowded", F.isnotnull("crowded"))
+        .withColumn("snippet", F.struct(*_SNIPPET, "copies", "crowded", "start", "size"))
         .groupBy(ROW_KEY)
-        .agg(F.collect_list(snippet).alias("wanted"))
+        .agg(F.collect_list("snippet").alias("wanted"))
     )
 
 
@@ -191,7 +191,9 @@ def _cut(length: int, width: int, batches: Batches) -> Batches:
 def _anchor_moves(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the smallest hash of ``width`` bytes within ``length`` bytes moves, and that hash."""
     moves, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    choices, place_bits = length - width + 1, np.uint64(2 ** (HASH_STRIDE + length).bit_length() - 1)
+    choices = length - width + 1
+    # A hash's low bits make way for its place, so that a plain minimum also says where it lies.
+    place_bits = np.uint64(2 ** (HASH_STRIDE + length).bit_length() - 1)
     for start in range(0, len(data) - length + 1, HASH_STRIDE):
         hashes = rolling_hashes(data[start : start + HASH_STRIDE + length - 1], width)
         smallest, covered = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64), 1
@@ -233,7 +235,9 @@ def _search(length: int, shard: pa.RecordBatch) -> Batches:
 
 
 def _remainder(
-    join: Callable[[list[bytes]], bytes | str], kind: str, is_removed: Callable[[bytes], bool] = bool
+    join: Callable[[list[bytes]], bytes | str],
+    kind: str,
+    is_removed: Callable[[bytes], bool] = bool,
 ) -> Callable[..., Column]:
     """A column function of a text and its spans that joins the parts between the spans."""
 

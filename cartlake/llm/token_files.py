@@ -71,8 +71,9 @@ def write_token_files(
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     write = partial(_write_partition, encoder, end_id, target.uri, file_ids)
-    files = stored(map_batches(ordered, write, _MANIFEST).withColumn("part", F.spark_partition_id()))
-    with_global_start(files, "n_tokens").coalesce(1).write.parquet((target / "manifest").path)
+    files = map_batches(ordered, write, _MANIFEST).withColumn("part", F.spark_partition_id())
+    manifest = with_global_start(stored(files), "n_tokens")
+    manifest.hint("rebalance").write.parquet((target / "manifest").path)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenFile:
-    """One file. Opened on a memory map, it gives a trainer any documents without reading the rest."""
+    """One file. Parsed from a memory map, it yields any documents without reading the rest."""
 
     doc_ids: pa.Array
     offsets: np.ndarray
@@ -148,7 +149,9 @@ def _escape_type(vocabulary: np.ndarray) -> str:
     return "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
 
 
-def _files_of(encoder: Encoder, end_id: int, file_ids: int, batches: Batches) -> Iterator[TokenFile]:
+def _files_of(
+    encoder: Encoder, end_id: int, file_ids: int, batches: Batches
+) -> Iterator[TokenFile]:
     doc_ids, parts = [], []
     for batch in resized(batches, "text", min(BATCH_BYTES, file_ids)):
         # A copy, since a view would keep the batch's texts in memory.

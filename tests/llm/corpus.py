@@ -33,7 +33,7 @@ ODD_ROWS: list[Row] = [
     (9002, ""),
     (9003, " \n\t"),
     (9004, "?! ..."),
-    (9005, "İstanbul ΣΊΣΥΦΟΣ J̌ café 漢字 🙂 we'll <|endoftext|> \x00 12"),
+    (9005, "İstanbul ΣΊΣΥΦΟΣ J\u030c café 漢字 🙂 we'll <|endoftext|> \x00 12"),
     (9006, prose("long", 30_000)),
     (9007, "a" * 3000),
     (9008, prose("twice", 120)),

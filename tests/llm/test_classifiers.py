@@ -28,8 +28,8 @@ def labels(spark, rows):
 @pytest.mark.parametrize(("query", "column"), SCORERS)
 def test_held_out_accuracy(spark, samples, query, column):
     folder = str(samples / "sf0.1")
-    scored = query(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    rows = scored.toPandas()
+    scored = query(spark, folder).where("held_out")
+    rows = scored.join(read_table(spark, folder, "labels"), "doc_id").toPandas()
     assert (rows.predicted == rows[column]).groupby(rows[column]).mean().min() >= 0.9
     assert abs(rows.score.mean() - rows[column].mean()) < 0.02
 
@@ -49,7 +49,7 @@ def test_held_out_labels_change_no_score(spark, corpus_dir, tmp_path, query, col
     [
         ("You IDIOT!!!", 2),
         ("1d10t, !diot, id!ot, idiot$$$", 6),
-        ("іdіоt ｉｄｉｏｔ ídíót id​iot", 8),
+        ("іdіоt ｉｄｉｏｔ ídíót id\u200biot", 8),
         ("l0$er 1osers", 6),
         ("idiots and closers", 0),
         ("tr@sh, trash\ncan, trash cannon", 10),
@@ -58,7 +58,8 @@ def test_held_out_labels_change_no_score(spark, corpus_dir, tmp_path, query, col
     ],
 )
 def test_disguises_are_seen_through_and_exceptions_spared(text, weight):
-    assert LEXICON.density(text) == pytest.approx(weight / (len(fold(text).split()) + LENGTH_PADDING))
+    words = len(fold(text).split())
+    assert LEXICON.density(text) == pytest.approx(weight / (words + LENGTH_PADDING))
 
 
 def test_numbers_and_punctuation_are_not_read_as_letters():
@@ -67,7 +68,7 @@ def test_numbers_and_punctuation_are_not_read_as_letters():
 
 def test_a_stem_is_learned_and_near_copies_teach_nothing_more(fragmented):
     clean = [(n, prose(n, 100)) for n in range(120)]
-    toxic = [(200 + n, f"grob{prose(n, 1)} {prose(200 + n, 100)} grob{n % 5 * 'z'}") for n in range(20)]
+    toxic = [(n, f"grob{prose(n, 1)} {prose(n, 100)} grob{n % 5 * 'z'}") for n in range(200, 220)]
     copies = [(300 + n, edited(f"grobu bystander {prose('copy', 300)}", 5 + n)) for n in range(30)]
     marks = labels(fragmented, [(n, int(n >= 200)) for n, _ in clean + toxic + copies])
     model = fit_toxicity(documents(fragmented, clean + toxic + copies), marks)

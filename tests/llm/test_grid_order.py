@@ -14,8 +14,8 @@ from tests.llm.corpus import linked_classes
 SCHEMA = "vec_id long, embedding array<double>, label int"
 ODD_VECTORS = [
     *[(n, vector, 1) for n, vector in enumerate([None, None, [], [0.0, 0.0], [0.0, -0.0]], 9000)],
-    *[(9010 + n, [1.0, bad], 1) for n, bad in enumerate([None, None, math.nan, math.inf, math.inf])],
-    *[(9020 + n, [3 * size, 4 * size], 1) for n, size in enumerate([1.0, 1.0, 1e-200, 1e200, -1.0])],
+    *[(n, [1.0, bad], 1) for n, bad in enumerate(2 * [None, math.nan, math.inf], 9010)],
+    *[(n, [3 * by, 4 * by], 1) for n, by in enumerate([1.0, 1.0, 1e-200, 1e200, -1.0], 9020)],
     (9030, [3.0, 4.0], None),
     (9031, [3.0, 4.0], None),
     (9032, [3.0, 4.0], 2),

@@ -63,7 +63,8 @@ def test_every_window_holds_the_mixture_until_a_source_runs_out(fragmented, voca
     pieces, windows = pack(frame, vocabulary, 1, 256, weights).collect(), defaultdict(Counter)
     assert_gapless(pieces, 256)
     for piece in pieces:
-        windows[piece.sequence_id][piece.source if piece.source in weights else None] += piece.length
+        queue = piece.source if piece.source in weights else None
+        windows[piece.sequence_id][queue] += piece.length
     mixed = range(max(number for number, held in windows.items() if held["web"]) - 1)
     assert len(mixed) > 40
     for source, weight in weights.items():

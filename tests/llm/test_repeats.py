@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 def brute_force(rows, length):
     """Each row's id, size, maximal removed spans and remaining bytes."""
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(text[at : at + length] for text in texts for at in range(len(text)))
     for (doc_id, _), text in zip(rows, texts, strict=True):
         removed = bytearray(len(text))
         for at in range(len(text) - length + 1):

@@ -50,7 +50,7 @@ def test_more_values_than_are_coded_at_once():
 def test_the_query_equals_the_library(spark, corpus_dir, corpus_rows, library_ids):
     ids = {doc_id: [*library_ids(text), 2] for doc_id, text in sorted(corpus_rows)}
     starts = dict(zip(ids, accumulate(map(len, ids.values()), initial=0), strict=False))
-    expected = [(n, starts[n], len(own), zlib.crc32(np.array(own, "<u4"))) for n, own in ids.items()]
+    expected = [(n, starts[n], len(ids[n]), zlib.crc32(np.array(ids[n], "<u4"))) for n in ids]
     assert_same_rows(queries.stored_tokens(spark, corpus_dir), expected)
 
 
@@ -60,7 +60,8 @@ def test_odd_rows_in_many_files(fragmented, tmp_path, vocabulary, library_ids):
     read = sorted(read_token_files(fragmented, str(folder)).collect(), key=lambda row: row.start)
     actual = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read]
     assert_same_rows(actual, [(doc_id, [*library_ids(text), 70_000]) for doc_id, text in rows])
-    assert [row.doc_id for row in read] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in read] == [None, None, *ascending]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
     assert len(list(folder.glob("*.s8b"))) > 8
 

@@ -14,10 +14,11 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents
 
 _TRICKY = [
-    *("the", "THE", "ing", "aaaa", "J", "e", "é", "É", "ß", "İ", "Σ", "Å", "ª", "×", "漢", "🙂", "1", "²"),
-    *(" ", "  ", "\n", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "​", "\x00"),
+    *("the", "THE", "ing", "aaaa", "J", "e"),
+    *("é", "É", "ß", "İ", "Σ", "Å", "ª", "×", "漢", "🙂", "1", "²"),
+    *(" ", "  ", "\n", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "\u200b", "\x00"),
     *("'", "'s", "'re", "'LL", "'ve", "r", "l", ".", "!!", "<", "=", "|", "</w>"),
-    *("̌", "́", "̣", "̸", "ᄀ", "ᅡ", "ᆨ", "େ", "ା"),
+    *("\u030c", "\u0301", "\u0323", "\u0338", "\u1100", "\u1161", "\u11a8", "\u0b47", "\u0b3e"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext|"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(_TRICKY) | st.text(max_size=3), max_size=12).map("".join))
@@ -83,7 +84,10 @@ def test_the_count_query_equals_the_library(spark, corpus_dir, corpus_rows, libr
 
 def test_counts_of_odd_rows_and_of_none(fragmented, vocabulary, library_ids):
     counted = with_prefix_counts(documents(fragmented, ODD_ROWS), vocabulary)
-    expected = [(n, len(library_ids(text)), len(library_ids((text or "")[:9]))) for n, text in ODD_ROWS]
+    expected = [
+        (doc_id, len(library_ids(text)), len(library_ids(text and text[:9])))
+        for doc_id, text in ODD_ROWS
+    ]
     assert_same_rows(counted.select("doc_id", token_count(), token_count(9)), expected)
     assert with_prefix_counts(documents(fragmented, []), vocabulary).collect() == []
 
