@@ -25,21 +25,26 @@ Batches = Iterator[pa.RecordBatch]
 
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, batch_bytes: int = BATCH_BYTES
-) -> Callable[[Column | str], Column]:
+) -> Callable[[str], Column]:
     """A column function that gives ``compute`` whole texts, about ``batch_bytes`` at a time.
 
-    Null texts arrive as empty ones.
+    The texts arrive as ``readable`` makes them.
     """
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = texts.fill_null("")
             for first, last in portions(Ragged.from_binary(texts).offsets, batch_bytes):
                 yield compute(texts[first:last])
 
     prepare(SparkSession.active())
     # Otherwise Spark would compute the column once for a filter and again for the result.
-    return F.arrow_udf(in_portions, result_type).asNondeterministic()
+    function = F.arrow_udf(in_portions, result_type).asNondeterministic()
+    return lambda text: function(readable(text))
+
+
+def readable(text: str) -> Column:
+    """A text column with nulls as empty texts, and with bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:

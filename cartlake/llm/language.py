@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.execution import MEGABYTE, Batches, map_batches, resized, stored, text_function
+from cartlake.llm.execution import (
+    MEGABYTE,
+    Batches,
+    map_batches,
+    readable,
+    resized,
+    stored,
+    text_function,
+)
 from cartlake.llm.ppm import MAX_ORDER, ContextTree, grams_of
 
 ORDER = 4
@@ -59,7 +67,8 @@ def fit_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
-    examples = documents.select(F.col("lang").cast("string"), "text").dropna()
+    text = readable("text").alias("text")
+    examples = documents.select(F.col("lang").cast("string"), text).dropna()
     counts = stored(
         map_batches(examples, partial(_count_grams, order), "lang string, gram long, count long")
         .groupBy("lang", "gram")

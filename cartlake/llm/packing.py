@@ -23,6 +23,7 @@ from cartlake.llm.execution import (
     MEGABYTE,
     Batches,
     map_batches,
+    readable,
     resized,
     stored,
     with_global_start,
@@ -182,7 +183,7 @@ def _queued(documents: DataFrame, sources: list[str], vocabulary: str, end_id: i
     queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     order = ["queue", "doc_id", F.xxhash64("source", "text")]
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), _source(), "text")
+        documents.select(F.col("doc_id").cast("long"), _source(), readable("text").alias("text"))
         .withColumn("queue", F.coalesce(queue, F.lit(0)).cast("int"))
         .repartitionByRange(*order[:2])
         .sortWithinPartitions(*order)

@@ -37,7 +37,7 @@ from cartlake.llm.execution import (
     whole_row,
 )
 from cartlake.llm.prefix_free import HASH_STRIDE, repeated_starts, rolling_hashes
-from cartlake.llm.ragged import Ragged, changes, excerpts, run_bounds
+from cartlake.llm.ragged import Ragged, changes, run_bounds
 
 LENGTH = 400
 SHARD_BYTES = 2 * MEGABYTE
@@ -174,8 +174,7 @@ def _cut(length: int, width: int, batches: Batches) -> Batches:
         starts, row, anchors = starts[runs[:-1]], row[runs[:-1]], anchors[runs[:-1]]
         following = np.append(starts, len(texts.values))[1:]
         ends = np.minimum(following + length - 1, texts.ends[row])
-        content, bounds = texts.values.tobytes(), zip(starts.tolist(), ends.tolist(), strict=True)
-        digests = [xxhash.xxh3_64_intdigest(content[start:end]) for start, end in bounds]
+        digests = list(map(xxhash.xxh3_64_intdigest, _slices(texts, starts, ends)))
         yield pa.record_batch(
             {name: batch[name].take(row) for name in (*ROW_KEY, "copies")}
             | {
@@ -188,6 +187,11 @@ def _cut(length: int, width: int, batches: Batches) -> Batches:
         )
 
 
+def _slices(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    content = texts.values.tobytes()
+    return [content[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
 def _anchor_moves(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the smallest hash of ``width`` bytes within ``length`` bytes moves, and that hash."""
     moves, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
@@ -207,17 +211,18 @@ def _anchor_moves(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray
 
 def _extract(batches: Batches) -> Batches:
     """Each wanted snippet as a text of its own, keyed by its anchor and digest."""
-    for batch in resized(batches, "bytes", MEGABYTE // 4):
+    for batch in resized(batches, "bytes", 2 * MEGABYTE):
         texts, wanted = Ragged.from_binary(batch["bytes"]), batch["wanted"].flatten()
         text_starts = np.repeat(texts.starts, batch["wanted"].value_lengths().to_numpy())
-        starts, sizes = wanted.field("start").to_numpy(), wanted.field("size").to_numpy()
+        starts = text_starts + wanted.field("start").to_numpy()
+        snippets = _slices(texts, starts, starts + wanted.field("size").to_numpy())
         yield pa.record_batch(
             {
                 "key_id": wanted.field("anchor"),
                 "key_hash": wanted.field("digest"),
                 "copies": wanted.field("copies"),
                 "crowded": wanted.field("crowded"),
-                "bytes": excerpts(texts.values, text_starts + starts, sizes).to_binary(),
+                "bytes": pa.array(snippets, pa.binary()),
             }
         )
 

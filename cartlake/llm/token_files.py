@@ -35,6 +35,7 @@ from cartlake.llm.execution import (
     BATCH_BYTES,
     Batches,
     map_batches,
+    readable,
     resized,
     stored,
     with_global_start,
@@ -66,7 +67,7 @@ def write_token_files(
     target.make_folder()
     encoder = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), "text")
+        documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )

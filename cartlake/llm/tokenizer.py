@@ -76,7 +76,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids without added special tokens, followed by ``end_id``."""
-        texts = texts.fill_null("")
         if self.is_wordwise:
             ids = self._known_words.concatenated(*self.split_words(texts))
         else:

@@ -92,6 +92,13 @@ def test_counts_of_odd_rows_and_of_none(fragmented, vocabulary, library_ids):
     assert with_prefix_counts(documents(fragmented, []), vocabulary).collect() == []
 
 
+def test_bytes_that_are_not_text_count_as_replacement_characters(spark, vocabulary, library_ids):
+    # The damaged text is made up for the test.
+    damaged = spark.sql("SELECT string(x'6162FF63') AS text")
+    counted = with_prefix_counts(damaged, vocabulary).select(token_count())
+    assert_same_rows(counted, [(len(library_ids("ab\ufffdc")),)])
+
+
 def test_truncation_takes_the_longest_prefix_within_a_budget(spark, vocabulary, library_ids):
     text = "An unbelievable international misunderstanding"
     prefixes = [text[:n] for n in range(len(text) + 1)]
