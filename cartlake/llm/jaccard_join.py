@@ -6,6 +6,9 @@ the target recall demands, and every link is then verified on the whole shingle
 Near copies meet in most trees, so sending each bucket its texts would send them many times. Instead
 overlapping buckets agree on a home, homes are cut into blocks, and a text travels once to each pair
 of blocks in which it has a candidate. For most texts that is a single trip.
+
+A passage that many documents share crowds them into buckets too. Before such a bucket is tiled, the
+texts that have too many shingles of their own to reach the threshold with anyone in it are let go.
 """
 
 from dataclasses import dataclass
@@ -22,6 +25,7 @@ from cartlake.llm.execution import (
     Batches,
     group_bounds,
     map_groups,
+    readable,
     stored,
     text_function,
     text_or_empty,
@@ -45,7 +49,8 @@ class Settings:
     """Texts are linked if their sets of ``shingle_words`` words reach the ``threshold``.
 
     Recall is measured on at most ``probes`` documents of at most ``probe_bytes``, which are
-    compared with every document by brute force. A block holds about ``block_bytes`` of text.
+    compared with every document by brute force. A block holds about ``block_bytes`` of text, and
+    a bucket of over ``crowded_texts`` is thinned out first. These two never change a link.
     """
 
     shingle_words: int = 5
@@ -55,6 +60,7 @@ class Settings:
     probes: int = 256
     probe_bytes: int = 1 << 15
     block_bytes: int = 3 * MEGABYTE
+    crowded_texts: int = 5000
 
 
 def jaccard_join(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -120,14 +126,15 @@ def _classes(documents: DataFrame, settings: Settings) -> tuple[DataFrame, DataF
     leaves = stored(forest.buckets(nodes.where(F.length("labels") > 0), depth))
     nodes = nodes.drop("labels")
 
-    trips = _trips(nodes, leaves, settings.block_bytes)
+    trips = _trips(nodes, _hopeful_leaves(documents, nodes, leaves, settings), settings.block_bytes)
     tiles = (
         _first_documents(documents, trips, ["node", "copies", "block", "partners"])
         .withColumn("partner", F.explode("partners"))
         .select(
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
-            *("block", "node", "copies", "document.text"),
+            readable("document.text").alias("text"),
+            *("block", "node", "copies"),
         )
     )
     reports = stored(map_groups(tiles, _TILE, "text", partial(_verify, settings), TILE_REPORT))
@@ -167,13 +174,42 @@ def _sketch(
     return links.add_column(0, "labels", packed.to_binary()).to_struct_array()
 
 
+def _hopeful_leaves(
+    documents: DataFrame, nodes: DataFrame, leaves: DataFrame, settings: Settings
+) -> DataFrame:
+    """The leaves that may find a link in their bucket, with the bucket's first node as ``home``."""
+    buckets = leaves.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("size"))
+    buckets, is_crowded = stored(buckets.where("size > 1")), F.col("size") > settings.crowded_texts
+    leaves = leaves.join(buckets, "bucket")
+    if not buckets.where(is_crowded).count():
+        return leaves
+
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, settings.shingle_words)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    crowd = nodes.join(leaves.where(is_crowded), "node", "left_semi")
+    shingles = text_function(shingles_of, "array<long>", MEGABYTE)("document.text").alias("set")
+    hopeless = stored(
+        _first_documents(documents, crowd, ["node"])
+        .select("node", shingles)
+        .select("node", F.size("set").alias("total"), F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in ("node", "total")))
+        .where("texts = 1")
+        .groupBy("node", "total")
+        .count()
+        .where((F.col("total") - F.col("count")) / F.col("total") < settings.threshold)
+        .select("node", F.lit(True).alias("hopeless"))
+    )
+    return leaves.join(hopeless, "node", "left").where(~is_crowded | F.isnull("hopeless"))
+
+
 def _trips(nodes: DataFrame, leaves: DataFrame, block_bytes: int) -> DataFrame:
     """The nodes that have candidates, each with its ``block`` and its candidates' blocks.
 
     What is joined to a bucket or home is stored first, so that Spark can split a crowded one.
     """
-    shared = leaves.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("size"))
-    leaves = leaves.join(stored(shared.where("size > 1").drop("size")), "bucket")
     buckets = F.collect_set("bucket").alias("buckets")
     members = stored(leaves.groupBy("node").agg(F.min("home").alias("home"), buckets))
     members = _through_buckets(members, F.min("home"), F.min("seen").alias("home"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartlake.llm import jaccard_join as joining
 from cartlake.llm import queries
 from cartlake.llm.jaccard_join import Settings, drop_near_duplicates, jaccard_join
 from cartlake.llm.lsh_forest import Forest
@@ -50,10 +51,23 @@ def test_large_groups_are_cut_into_tiles_without_losing_a_link(spark):
     rows = [(n, edited(BASE, n, 7 * n % 200, 11 * n % 200)) for n in range(90)]
     rows += [(100 + n, BASE) for n in range(60)]
     rows += [(200 + n, f"{prose('passage', 60)} {prose(n, 5 + n % 20)}") for n in range(60)]
-    result = jaccard_join(documents(spark, rows), Settings(block_bytes=40_000))
+    result = jaccard_join(documents(spark, rows), Settings(block_bytes=40_000, crowded_texts=10))
     assert_same_rows(result, brute_force(rows))
 
 
+def test_texts_that_only_share_a_passage_are_hardly_compared(spark, monkeypatch):
+    trips, map_groups = [], joining.map_groups
+
+    def watched(tiles, *arguments):
+        trips.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(joining, "map_groups", watched)
+    rows = [(n, f"{prose('passage', 75)} {prose(n, 25)}") for n in range(600)]
+    result = jaccard_join(documents(spark, rows), Settings(block_bytes=40_000, crowded_texts=10))
+    assert result.where("n_links > 0").isEmpty() and trips[0] < 600
+
+
 def test_another_width_and_threshold(spark):
     result = jaccard_join(documents(spark, ROWS), Settings(shingle_words=2, threshold=0.5))
     assert_same_rows(result, brute_force(ROWS, 2, 0.5))
