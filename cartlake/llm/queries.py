@@ -1,8 +1,11 @@
 """Each operator over a whole corpus, as a function of a session and the corpus's folder.
 
 Results carry digests in place of bulky outputs. Models learn only from rows that are not held out.
+Where SQL can state a result, the DuckDB statement follows the function.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +27,13 @@ from cartlake.session import scratch_path
 PACKED_END_ID = 1
 STORED_END_ID = 2
 
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     found = contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    lengths = F.transform("matches", lambda match: match["end"] - match["start"])
     return found.select(
         "doc_id",
         "n_words",
@@ -36,10 +41,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_match"),
     )
 
 
+CONTAMINATION_SQL = f"""WITH
+texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+windows AS (
+    SELECT item_id, least(len(words), 13) AS size,
+        array_to_string(words[place : place + 12], ' ') AS phrase
+    FROM (
+        SELECT *, unnest(range(1, greatest(len(words) - 11, 2))) AS place
+        FROM (SELECT item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0)),
+phrases AS (
+    SELECT doc_id, place, size, array_to_string(words[place : place + size - 1], ' ') AS phrase
+    FROM (
+        SELECT *, unnest(range(1, len(words) - size + 2)) AS place
+        FROM texts, (SELECT DISTINCT size FROM windows) sizes)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (
+        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word
+        FROM phrases JOIN windows USING (size, phrase))
+    GROUP BY doc_id)
+SELECT doc_id, coalesce(len(words), 0) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows that mirror the mixture of sources."""
     return piece_digests(pack(read_documents(spark, data_dir), vocabulary_path(), PACKED_END_ID))
@@ -93,6 +124,25 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
+EMBEDDING_COMPONENTS_SQL = """WITH RECURSIVE
+usable AS (
+    SELECT vec_id, label, list_filter(embedding::DOUBLE[], lambda x: isfinite(x)) AS vector
+    FROM embeddings
+    WHERE len(vector) = len(embedding) AND len(list_filter(vector, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT ours.vec_id, theirs.vec_id AS other
+    FROM usable ours JOIN usable theirs USING (label)
+    WHERE ours.vec_id <> theirs.vec_id AND CASE WHEN len(ours.vector) = len(theirs.vector)
+        THEN list_cosine_similarity(ours.vector, theirs.vector) >= 0.93 END),
+reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id))
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and whether they overflow one window."""
     return with_prefix_counts(read_documents(spark, data_dir), vocabulary_path()).select(

@@ -65,8 +65,7 @@ def test_the_query_equals_brute_force(spark, corpus_dir, corpus_rows):
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), verdict)
         for doc_id, words, hit, ids, verdict in brute_force(corpus_rows, items)
     ]
-    result = queries.benchmark_contamination(spark, corpus_dir)
-    assert_same_rows(result.select(result.columns[:6]), expected)
+    assert_same_rows(queries.benchmark_contamination(spark, corpus_dir), expected)
 
 
 @pytest.mark.parametrize("rule", [Rule(), Rule(block_bytes=200)], ids=["whole", "in blocks"])
