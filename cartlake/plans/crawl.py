@@ -31,9 +31,9 @@ def crawl_raw(lake: Lake) -> DataFrame:
     """Learn each topic's keys from the raw files not crawled yet, and register its JSON table.
 
     Returns every key ever seen, however many: ``table_name``, ``column_name``, ``data_type`` and
-    ``is_partition``. A table has columns for the declared keys and the commonest others, with arrays
-    and objects as JSON text. Any further key, as from a producer that uses ids as keys, can be read
-    from the payloads of the table ``raw_lines``.
+    ``is_partition``. A table has columns for the declared keys and the commonest others, with
+    arrays and objects as JSON text. Any further key, as from a producer that uses ids as keys, can
+    be read from the payloads of the table ``raw_lines``.
     """
     seen = lake.upserted_table("bronze_keys", discovery.KIND_COLUMNS, discovery.add_up_kinds)
     for load in lake.intake("crawl"):
@@ -90,9 +90,9 @@ def _commonest(found: DataFrame) -> DataFrame:
 def _table_columns(topic: str, found: Collection[Row]) -> Columns:
     """Declared fields first, then the others by name. Of names that differ in case, the first."""
     types = {
-        row["column_name"]: "string" if row["data_type"] in ("array", "struct") else row["data_type"]
+        row.column_name: "string" if row.data_type in ("array", "struct") else row.data_type
         for row in found
-        if row["column_name"].lower() not in PARTITION_COLUMNS
+        if row.column_name.lower() not in PARTITION_COLUMNS
     }
     spellings = {}
     for name in [name for name in TOPIC_FIELDS[topic] if name in types] + sorted(types):

@@ -1,9 +1,9 @@
 """Letting go of stored events: those of old dates, and those of users who asked to be erased.
 
 These jobs work out what is obsolete, but the library does not delete from a lake that it was given.
-Each obsolete file or folder is passed to ``remove``, a function of the caller's, who thereby decides
-how and with what rights. It must be gone when the function returns. A job that fails part way is
-finished by running it again.
+Each obsolete file or folder is passed to ``remove``, a function of the caller's, who thereby
+decides how and with what rights. It must be gone when the function returns. A job that fails part
+way is finished by running it again.
 """
 
 import uuid

@@ -72,9 +72,10 @@ def append_widened(
 
 
 def register_silver(lake: Lake, again: bool = True) -> None:
-    """Enter silver and the quarantine in the catalog. Silver's folders are walked ``again``, or once.
+    """Enter silver and the quarantine, with their partitions, in the catalog.
 
-    Once is enough where all loads come by ``refresh``, which enters the partitions that it touches.
+    Silver's folders need not be walked ``again`` where all loads come by ``refresh``, which enters
+    the partitions that it touches.
     """
     lake.silver.register(again)
     lake.quarantine.register()

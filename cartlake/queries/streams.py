@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.times import HOUR
 from cartlake.operators.events import timed
-from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, USER_SUMMARY
+from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY
 from cartlake.operators.silver import usable_events
 from cartlake.operators.users import USER_TRAITS
 from cartlake.plans.layers import gold_table
@@ -63,7 +63,7 @@ def stream_gold_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user daily summary current from the activity stream, and return it."""
     lake, replay = Lake.scratch(spark), _events(spark, data_dir, USERS)
     play([replay], partial(summaries.maintain_user_summary, timed(replay.stream), lake))
-    return gold_table(lake, USER_SUMMARY).read()
+    return summaries.streamed_user_summary(lake)
 
 
 def stream_payment_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:

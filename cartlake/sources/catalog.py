@@ -30,8 +30,10 @@ def register(
     if _is_registered(name, folder):
         known = {field.name.lower(): field.dataType for field in spark.table(name).schema}
         wanted = StructType.fromDDL(ddl(columns))
-        if all(known.get(field.name.lower(), field.dataType) == field.dataType for field in wanted):
-            added = {key: kind for key, kind in columns.items() if key.lower() not in known}
+        added = {key: kind for key, kind in columns.items() if key.lower() not in known}
+        same = all(known.get(each.name.lower(), each.dataType) == each.dataType for each in wanted)
+        # A table can be created with any column names, but not altered to gain them.
+        if same and all(key.isidentifier() for key in added):
             if added:
                 spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
             return

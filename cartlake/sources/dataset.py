@@ -49,9 +49,8 @@ def read_catalog_events(spark: SparkSession, tables: Mapping[str, str]) -> DataF
         spark.catalog.refreshTable(name)
         rows, columns = configure(spark).table(name), TABLES[table_name(topic)]
         absent = columns.keys() - {column.lower() for column in rows.columns}
-        return rows.selectExpr(
-            *[f"CAST({'NULL' if n in absent else n} AS {kind}) AS {n}" for n, kind in columns.items()]
-        )
+        padded = rows.selectExpr("*", *[f"NULL AS {column}" for column in absent])
+        return padded.selectExpr([f"CAST({column} AS {kind})" for column, kind in columns.items()])
 
     return unite({topic: declared(topic, name) for topic, name in tables.items()})
 

@@ -34,9 +34,9 @@ class Place(NamedTuple):
 class Lake:
     """A root folder and a catalog database.
 
-    ``raw_path``, ``silver`` and ``gold`` place those layers elsewhere. Gold in a place of its own is
-    also kept as plain ``date=`` folders. ``lineage`` names columns of the input, such as a message
-    id, that silver and the quarantine store beside their own.
+    ``raw_path``, ``silver`` and ``gold`` place those layers elsewhere. Gold in a place of its own
+    is also kept as plain ``date=`` folders. ``lineage`` names columns of the input, such as a
+    message id, that silver and the quarantine store beside their own.
     """
 
     def __init__(
@@ -109,7 +109,9 @@ class Lake:
         """A table by date and hour, sorted by topic so that a topic's scan skips other pages."""
         return self.append_table(name, columns, ["date", "hour"], ["topic"], place)
 
-    def revised_table(self, name: str, columns: Columns, place: Place | None = None) -> RevisedTable:
+    def revised_table(
+        self, name: str, columns: Columns, place: Place | None = None
+    ) -> RevisedTable:
         return RevisedTable(*self._address(name, place), columns, published=place is not None)
 
     def upserted_table(self, name: str, columns: Columns, combine: Combine) -> UpsertedTable:

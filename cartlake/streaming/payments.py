@@ -34,7 +34,12 @@ _MATCH_COLUMNS = {
     "outcome": "string",
     "date": "date",
 }
-_DECISIVE_COLUMNS = {"topic": "string", "order_id": "string", "event_at": "timestamp", "date": "date"}
+_DECISIVE_COLUMNS = {
+    "topic": "string",
+    "order_id": "string",
+    "event_at": "timestamp",
+    "date": "date",
+}
 
 
 def failure_windows_table(lake: Lake) -> RevisedTable:
@@ -134,7 +139,7 @@ def match_orders(
             .select("*", own_slice)
             .join(reach.select("order_id", own_slice).distinct(), ["order_id", "slice"], "semi")
         )
-        created = related.where(F.col("topic") == ORDERS).withColumnRenamed("event_at", "ordered_at")
+        created = related.where(F.col("topic") == ORDERS).selectExpr("*", "event_at AS ordered_at")
         matches.merge(match_payments(created, related.where(F.col("topic") == PAYMENTS)), load_id)
 
     decisive = (F.col("order_status") == "CREATED") | (F.col("payment_status") == "SUCCESS")

@@ -43,9 +43,9 @@ def test_one_event_can_break_several_rules(spark):
         spark,
         payment("A", "SUCCESS", event_id="1"),
         payment("A", "success", "yesterday", event_id=""),
-        payment("A", "FAILED", None, event_id="3", event_type="PAYMENT_SUCCESS", payment_amount=0.0),
+        payment("A", "FAILED", None, event_id="3", event_type="OTHER", payment_amount=0.0),
     )
-    broken = {"bad_amount": 1, "bad_time": 2, "missing_id": 1, "type_mismatch": 1, "unknown_code": 1}
+    broken = dict(bad_amount=1, bad_time=2, missing_id=1, type_mismatch=1, unknown_code=1)
     expected = [(PAYMENTS, MONDAY, rule, 3, count) for rule, count in broken.items()]
     assert_same_rows(quality.rule_violations(events), expected)
 
@@ -112,5 +112,8 @@ def test_the_cube_tells_a_null_value_from_a_subtotal(spark):
 def test_transitions_skip_repeats_and_span_any_pause(spark):
     events = [visit(user, "LOGIN") for user in "UUVW"]
     events += [visit(user, time=iso(days=9)) for user in "UV"] + [visit("W", "LOGIN", iso(hours=1))]
-    expected = [("USER_LOGIN", "USER_ACTIVITY", 2, 2, 2 / 3), ("USER_LOGIN", "USER_LOGIN", 1, 1, 1 / 3)]
+    expected = [
+        ("USER_LOGIN", "USER_ACTIVITY", 2, 2, 2 / 3),
+        ("USER_LOGIN", "USER_LOGIN", 1, 1, 1 / 3),
+    ]
     assert_same_rows(journeys.transitions(events_frame(spark, *events)), expected)
