@@ -9,8 +9,8 @@ from cartlake.functions.columns import is_blank
 from cartlake.operators.events import decode, with_event_time
 from cartlake.operators.gold import SUMMARIES
 from cartlake.operators.silver import repaired_events
-from cartlake.plans.layers import gold_table
 from cartlake.plans.repairs import released_table
+from cartlake.plans.serving import read_gold
 from cartlake.sources.lake import Lake
 
 _COUNTS = ("bronze_lines", "quarantined_lines", "silver_rows", "gold_events", "repeated_ids")
@@ -45,7 +45,7 @@ def reconcile(lake: Lake, raw_lines: DataFrame) -> DataFrame:
         layers.append(per_date(dated(released), bronze_lines=fewer, quarantined_lines=fewer))
         layers.append(per_date(repaired_events(released), bronze_lines=F.count("*")))
     for summary in SUMMARIES:
-        stored = gold_table(lake, summary).read().withColumn("topic", F.lit(summary.topic))
+        stored = read_gold(lake, summary).withColumn("topic", F.lit(summary.topic))
         layers.append(per_date(stored, gold_events=F.sum(summary.event_count)))
 
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layers)

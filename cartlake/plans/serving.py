@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartlake.functions.times import register_parse_instant
 from cartlake.operators import dashboards
-from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY
+from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY, Summary
 from cartlake.plans.crawl import bronze_table, declare_raw
 from cartlake.plans.layers import create_gold, gold_table, refresh_from_raw, register_silver
 from cartlake.schemas import TOPICS
@@ -24,12 +24,17 @@ DASHBOARDS = {
 }
 
 
+def read_gold(lake: Lake, summary: Summary) -> DataFrame:
+    """A summary's rows, whether the batch or a stream keeps it."""
+    if summary is USER_SUMMARY and device_activity_table(lake).exists():
+        return streamed_user_summary(lake)
+    return gold_table(lake, summary).read()
+
+
 def dashboard(lake: Lake, name: str) -> DataFrame:
     """The figures of one dashboard, read from gold."""
     summary, figures = DASHBOARDS[name]
-    if summary is USER_SUMMARY and device_activity_table(lake).exists():
-        return figures(streamed_user_summary(lake))
-    return figures(gold_table(lake, summary).read())
+    return figures(read_gold(lake, summary))
 
 
 def side_by_side(*daily_figures: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ carry their load's name, which tells a repeated job what is already there. As wi
 plain files, only one job may write to a table at a time.
 """
 
+import re
 import secrets
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -57,7 +58,9 @@ class AppendTable:
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows of some files, given by their paths within the table's folder."""
-        return self._scan([(self.folder / file).path for file in files])
+        # Spark takes a path for a pattern, and other writers may give files any names.
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+        return self._scan([(self.folder / file).path for file in literal])
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add ``rows`` unless this load was added before. Returns whether it is new."""

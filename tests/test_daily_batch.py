@@ -97,7 +97,7 @@ def test_a_default_lake_goes_on_incrementally_without_looking_back(spark, lake,
     land(lake, "first", order("A", "CREATED", "no time", read_again=True))
     for number in range(3):
         late = payload_of(order("B", "CREATED", iso(days=1)))
-        write_raw_file(lake, f"topic={ORDERS}/date=2026-01-06/hour=07/a {number}.json", late)
+        write_raw_file(lake, f"topic={ORDERS}/date=2026-01-06/hour=07/a [{number}].json", late)
     statements = Mock(wraps=spark.sql)
     monkeypatch.setattr(intake, "FILES_PER_LOAD", 2)
     monkeypatch.setattr(spark, "sql", statements)
