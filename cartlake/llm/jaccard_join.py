@@ -7,8 +7,8 @@ Near copies meet in most trees, so sending each bucket its texts would send them
 overlapping buckets agree on a home, homes are cut into blocks, and a text travels once to each pair
 of blocks in which it has a candidate. For most texts that is a single trip.
 
-A passage that many documents share crowds them into buckets too. Before such a bucket is tiled, the
-texts that have too many shingles of their own to reach the threshold with anyone in it are let go.
+Before a huge bucket is tiled, ``crowds`` takes out the texts that are certain to have no link in
+it, and the pairs that are certain to be links.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm import crowds
 from cartlake.llm.execution import (
     MEGABYTE,
     Batches,
@@ -50,7 +51,7 @@ class Settings:
 
     Recall is measured on at most ``probes`` documents of at most ``probe_bytes``, which are
     compared with every document by brute force. A block holds about ``block_bytes`` of text, and
-    a bucket of over ``crowded_texts`` is thinned out first. These two never change a link.
+    a bucket of over ``crowded_texts`` counts as huge. Neither of these can lose a link.
     """
 
     shingle_words: int = 5
@@ -126,19 +127,10 @@ def _classes(documents: DataFrame, settings: Settings) -> tuple[DataFrame, DataF
     leaves = stored(forest.buckets(nodes.where(F.length("labels") > 0), depth))
     nodes = nodes.drop("labels")
 
-    trips = _trips(nodes, _hopeful_leaves(documents, nodes, leaves, settings), settings.block_bytes)
-    tiles = (
-        _first_documents(documents, trips, ["node", "copies", "block", "partners"])
-        .withColumn("partner", F.explode("partners"))
-        .select(
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            readable("document.text").alias("text"),
-            *("block", "node", "copies"),
-        )
-    )
-    reports = stored(map_groups(tiles, _TILE, "text", partial(_verify, settings), TILE_REPORT))
-    return sketches.select("doc_id", "digest"), with_classes(nodes, reports)
+    leaves, cliques = _settle_crowds(documents, nodes, leaves, settings)
+    tiles = _tiles(documents, _trips(nodes, leaves, cliques, settings.block_bytes))
+    reports = map_groups(tiles, _TILE, "text", partial(_verify, settings), TILE_REPORT)
+    return sketches.select("doc_id", "digest"), with_classes(nodes, reports.union(cliques))
 
 
 def _sketches(documents: DataFrame, settings: Settings) -> DataFrame:
@@ -174,55 +166,67 @@ def _sketch(
     return links.add_column(0, "labels", packed.to_binary()).to_struct_array()
 
 
-def _hopeful_leaves(
+def _settle_crowds(
     documents: DataFrame, nodes: DataFrame, leaves: DataFrame, settings: Settings
-) -> DataFrame:
-    """The leaves that may find a link in their bucket, with the bucket's first node as ``home``."""
+) -> tuple[DataFrame, DataFrame]:
+    """The leaves that may find a link, with their bucket's first node as ``home``; and cliques."""
     buckets = leaves.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("size"))
     buckets, is_crowded = stored(buckets.where("size > 1")), F.col("size") > settings.crowded_texts
     leaves = leaves.join(buckets, "bucket")
     if not buckets.where(is_crowded).count():
-        return leaves
+        return leaves, nodes.selectExpr("node", "copies AS links", "node AS root").limit(0)
 
     def shingles_of(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, settings.shingle_words)
         return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
 
-    crowd = nodes.join(leaves.where(is_crowded), "node", "left_semi")
-    shingles = text_function(shingles_of, "array<long>", MEGABYTE)("document.text").alias("set")
-    hopeless = stored(
-        _first_documents(documents, crowd, ["node"])
-        .select("node", shingles)
-        .select("node", F.size("set").alias("total"), F.explode("set").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in ("node", "total")))
-        .where("texts = 1")
-        .groupBy("node", "total")
-        .count()
-        .where((F.col("total") - F.col("count")) / F.col("total") < settings.threshold)
-        .select("node", F.lit(True).alias("hopeless"))
-    )
-    return leaves.join(hopeless, "node", "left").where(~is_crowded | F.isnull("hopeless"))
+    homes = leaves.where(is_crowded).groupBy("node").agg(F.min("home").alias("home"))
+    crowd = _first_documents(documents, nodes.join(homes, "node"), ["node", "home", "copies"])
+    shingles = text_function(shingles_of, "array<long>", MEGABYTE)("document.text")
+    sets = stored(crowd.select("node", "home", "copies", shingles.alias("shingles")))
+    loners = stored(crowds.loners(sets, settings.threshold).withColumn("alone", F.lit(True)))
+    hopeful = leaves.join(loners, "node", "left").where(~is_crowded | F.isnull("alone"))
+    return hopeful, stored(crowds.cliques(sets, settings.threshold))
 
 
-def _trips(nodes: DataFrame, leaves: DataFrame, block_bytes: int) -> DataFrame:
-    """The nodes that have candidates, each with its ``block`` and its candidates' blocks.
+def _trips(nodes: DataFrame, leaves: DataFrame, cliques: DataFrame, block_bytes: int) -> DataFrame:
+    """The nodes that have candidates, each with its ``block`` and its candidates' homes.
 
-    What is joined to a bucket or home is stored first, so that Spark can split a crowded one.
+    A clique is a home of its own, with a negative number, and is not compared with itself. What is
+    joined to a bucket or home is stored first, so that Spark can split a crowded one.
     """
     buckets = F.collect_set("bucket").alias("buckets")
     members = stored(leaves.groupBy("node").agg(F.min("home").alias("home"), buckets))
-    members = _through_buckets(members, F.min("home"), F.min("seen").alias("home"))
-    members = stored(members.join(nodes, "node"))
-
-    parts = F.ceil(F.sum("weight") / block_bytes).alias("parts")
     members = stored(
-        members.join(stored(members.groupBy("home").agg(parts)), "home").withColumn(
-            "block", F.xxhash64("home", F.pmod(F.xxhash64("digest"), "parts"))
-        )
+        _through_buckets(members, F.min("home"), F.min("seen").alias("home"))
+        .join(nodes, "node")
+        .join(cliques, "node", "left")
+        .withColumn("home", F.coalesce(-1 - F.col("root"), "home"))
     )
+    parts = F.ceil(F.sum("weight") / block_bytes).alias("parts")
+    members = stored(members.join(stored(members.groupBy("home").agg(parts)), "home"))
+
+    homes = F.collect_set(F.struct("home", "parts"))
     partners = F.array_distinct(F.flatten(F.collect_set("seen"))).alias("partners")
-    return members.join(_through_buckets(members, F.collect_set("block"), partners), "node")
+    home, part = F.col("home"), F.pmod(F.xxhash64("digest"), "parts")
+    return members.join(_through_buckets(members, homes, partners), "node").withColumns(
+        {
+            "block": F.xxhash64(home, part),
+            "partners": F.filter("partners", lambda other: (home >= 0) | (other["home"] != home)),
+        }
+    )
+
+
+def _tiles(documents: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each travelling text once for every block of its partners."""
+    partner = F.xxhash64("home", "part")
+    return (
+        _first_documents(documents, trips, ["node", "copies", "block", "partners"])
+        .select("*", F.inline("partners"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
+        .select(*_TILE, "block", "node", "copies", readable("document.text").alias("text"))
+    )
 
 
 def _through_buckets(members: DataFrame, per_bucket: Column, per_node: Column) -> DataFrame:

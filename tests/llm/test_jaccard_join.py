@@ -55,7 +55,14 @@ def test_large_groups_are_cut_into_tiles_without_losing_a_link(spark):
     assert_same_rows(result, brute_force(rows))
 
 
-def test_texts_that_only_share_a_passage_are_hardly_compared(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("text_of", "links"),
+    [
+        pytest.param(lambda n: f"{prose('passage', 75)} {prose(n, 25)}", 0, id="shared passage"),
+        pytest.param(lambda n: f"{edited(BASE, n % 200)} {n}", 599, id="near copies"),
+    ],
+)
+def test_a_crowd_is_settled_with_hardly_a_comparison(spark, monkeypatch, text_of, links):
     trips, map_groups = [], joining.map_groups
 
     def watched(tiles, *arguments):
@@ -63,9 +70,9 @@ def test_texts_that_only_share_a_passage_are_hardly_compared(spark, monkeypatch)
         return map_groups(tiles, *arguments)
 
     monkeypatch.setattr(joining, "map_groups", watched)
-    rows = [(n, f"{prose('passage', 75)} {prose(n, 25)}") for n in range(600)]
+    rows = [(n, text_of(n)) for n in range(600)]
     result = jaccard_join(documents(spark, rows), Settings(block_bytes=40_000, crowded_texts=10))
-    assert result.where("n_links > 0").isEmpty() and trips[0] < 600
+    assert {row.n_links for row in result.collect()} == {links} and trips[0] < 600
 
 
 def test_another_width_and_threshold(spark):
