@@ -87,6 +87,18 @@ def resized(batches: Batches, payload: str, size: int) -> Batches:
             yield batch[first:last]
 
 
+def gathered(batches: Batches, rows: int) -> Batches:
+    """The same rows in batches of about this many."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, then free the shuffles that produced them."""
     rows = rows.select("*")

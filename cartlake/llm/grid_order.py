@@ -72,7 +72,7 @@ def link_embeddings(embeddings: DataFrame, settings: Settings = Settings()) -> D
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    classes = with_classes(nodes, stored(_join(nodes, settings)))
+    classes = with_classes(nodes, _join(nodes, settings))
     result = (
         comparable.join(classes, ["family", "embedding"])
         .select("vec_id", "n_links", F.col("class_id").alias("component_id"))
@@ -156,47 +156,54 @@ def _join(nodes: DataFrame, settings: Settings) -> DataFrame:
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = map_batches(in_order, partial(_cut_blocks, grid), _BLOCKS)
     blocks = stored(blocks.withColumns({"part": F.spark_partition_id(), "size": F.lit(1)}))
+    count = blocks.count()
     blocks = with_global_start(blocks, "size").withColumnRenamed("start", "number")
 
     def side(name: str) -> DataFrame:
         content = [F.col(part).alias(f"{name}_{part}") for part in ("nodes", "copies", "vectors")]
         return blocks.select(F.col("number").alias(name), *content)
 
-    boxes = stored(blocks.select("family", "number", "low", "high"))
-    pairs = _near_pairs(boxes, boxes.count(), settings.epsilon)
+    pairs = _near_pairs(blocks, count, settings.epsilon)
     tiles = pairs.join(side("left"), "left").join(side("right"), "right")
     return map_batches(tiles, partial(_join_blocks, grid), TILE_REPORT)
 
 
 def _near_pairs(boxes: DataFrame, count: int, epsilon: float) -> DataFrame:
     """The pairs of ``count`` numbered intervals that may hold a link, found from their parents'."""
-    if count <= 1:
-        return boxes.select("family", F.col("number").alias("left"), F.col("number").alias("right"))
+    parents = boxes.groupBy("family", F.floor(F.col("number") / _FAN_OUT).alias("number")).agg(
+        F.collect_list(F.struct("number", "low", "high")).alias("children")
+    )
+    if count <= _FAN_OUT:
+        pairs = parents.selectExpr("family", "children AS left", "children AS right")
+    else:
+        parents = stored(parents)
+        corners = {"low": _outermost("low", F.least), "high": _outermost("high", F.greatest)}
+        pairs = _near_pairs(parents.withColumns(corners), math.ceil(count / _FAN_OUT), epsilon)
+        for side in ("left", "right"):
+            pairs = pairs.join(parents.toDF("family", side, "children"), ["family", side])
+            pairs = pairs.drop(side).withColumnRenamed("children", side)
+    return (
+        pairs.withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
+        .where("left.number <= right.number")
+        .where(_squared_gap("left", "right") + _squared_gap("right", "left") <= epsilon**2)
+        .selectExpr("family", "left.number AS left", "right.number AS right")
+    )
 
-    def bound(name: str, pick: Callable[..., Column]) -> Column:
-        def widened(so_far: Column, corner: Column) -> Column:
-            return F.zip_with(so_far, corner, lambda ours, theirs: pick(ours, theirs))
 
-        return F.aggregate(f"children.{name}", F.col("children")[0][name], widened)
+def _outermost(corner: str, pick: Callable[..., Column]) -> Column:
+    """A corner of the box around all children."""
 
-    parents = boxes.groupBy("family", F.floor(F.col("number") / _FAN_OUT).alias("parent")).agg(
-        F.collect_list(F.struct("number", "low", "high")).alias("children")
-    )
-    parents = stored(parents.withColumnRenamed("parent", "number"))
-    wider = parents.withColumns({"low": bound("low", F.least), "high": bound("high", F.greatest)})
-    pairs = _near_pairs(wider, math.ceil(count / _FAN_OUT), epsilon)
-    for name in ("left", "right"):
-        children = parents.toDF("family", name, "children")
-        pairs = pairs.join(children, ["family", name]).withColumn(name, F.explode("children"))
-        pairs = pairs.drop("children")
-
-    def squared_gap(upper: str, lower: str) -> Column:
-        gaps = F.zip_with(f"{upper}.low", f"{lower}.high", lambda a, b: F.greatest(a - b, F.lit(0)))
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-    near = squared_gap("left", "right") + squared_gap("right", "left") <= epsilon**2
-    numbers = pairs.where(near).selectExpr("family", "left.number AS left", "right.number AS right")
-    return numbers.where(F.col("left") <= F.col("right"))
+    def widened(so_far: Column, other: Column) -> Column:
+        return F.zip_with(so_far, other, lambda ours, theirs: pick(ours, theirs))
+
+    return F.aggregate(f"children.{corner}", F.col("children")[0][corner], widened)
+
+
+def _squared_gap(upper: str, lower: str) -> Column:
+    """The squared distance between two boxes on the axes where the first lies above the second."""
+    gaps = F.zip_with(f"{upper}.low", f"{lower}.high", lambda a, b: F.greatest(a - b, F.lit(0)))
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
 def _families(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

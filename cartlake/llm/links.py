@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.execution import stored
+from cartlake.llm.execution import Batches, gathered, map_batches, stored
 from cartlake.operators.components import component_roots
 
 TILE_REPORT = "node long, links long, root long"
+_BRIDGES_PER_TASK = 1_000_000
 
 
 def tile_report(
@@ -23,11 +24,8 @@ def tile_report(
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    leaders = _leaders(len(nodes), left, right)
-    roots = nodes.copy()
-    np.minimum.at(roots, leaders, nodes)
-    report = pa.record_batch({"node": nodes, "links": links, "root": roots[leaders]})
-    return report.filter(links > 0)
+    roots = _least_reached(nodes, left, right)
+    return pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
 
 def with_classes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -36,12 +34,16 @@ def with_classes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
     ``n_links`` counts the other items that one copy is linked to, its fellow copies included.
     ``class_id`` is the least id in the class, and ``leads`` marks the one node chosen to hold it.
     """
-    degrees = reports.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = component_roots(reports.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    linked = stored(
+        reports.groupBy("node").agg(
+            F.sum("links").alias("links"), F.collect_set("root").alias("tile_roots")
+        )
+    )
     rooted = stored(
-        nodes.join(degrees, "node", "left")
-        .join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+        nodes.join(linked, "node", "left")
+        .withColumn("tile_root", F.coalesce(F.array_min("tile_roots"), "node"))
+        .join(_united(linked).toDF("tile_root", "root"), "tile_root", "left")
+        .select(*nodes.columns, "links", F.coalesce("root", "tile_root").alias("root"))
     )
     leader = F.min(F.struct(F.isnull("first_id"), "first_id", "node")).alias("leader")
     return rooted.join(stored(rooted.groupBy("root").agg(leader)), "root").select(
@@ -52,13 +54,30 @@ def with_classes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least position connected to each position, by hooking and pointer jumping."""
-    leaders = np.arange(count)
+def _united(linked: DataFrame) -> DataFrame:
+    """The roots of tiles that belong together because some node has both, with their own root."""
+    bridges = linked.selectExpr("explode(tile_roots) AS a", "array_min(tile_roots) AS b")
+    bridges = bridges.where("a <> b")
+    # Contracting each task's bridges first saves most passes of the distributed search.
+    shares = bridges.coalesce(bridges.count() // _BRIDGES_PER_TASK + 1)
+    return component_roots(map_batches(shares, _contract, "a long, b long"))
+
+
+def _contract(batches: Batches) -> Batches:
+    for bridges in gathered(batches, _BRIDGES_PER_TASK):
+        nodes, ends = np.unique([bridges["a"], bridges["b"]], return_inverse=True)
+        yield pa.record_batch({"a": nodes, "b": _least_reached(nodes, *ends)})
+
+
+def _least_reached(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each position the least node connected to it, by hooking and pointer jumping."""
+    leaders = np.arange(len(nodes))
     while len(left):
         np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(jumped := leaders[leaders], leaders):
             leaders = jumped
         left, right = leaders[left], leaders[right]
         left, right = left[left != right], right[left != right]
-    return leaders
+    least = nodes.copy()
+    np.minimum.at(least, leaders, nodes)
+    return least[leaders]
