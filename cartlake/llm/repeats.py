@@ -41,6 +41,7 @@ from cartlake.llm.ragged import Ragged, changes, run_bounds
 
 LENGTH = 400
 SHARD_BYTES = 2 * MEGABYTE
+_PERIODIC_BYTES = 8192
 _SNIPPET = ["anchor", "digest"]
 _CUTS = (
     "key_id long, key_hash long, copies long, start int, size int, "
@@ -169,8 +170,8 @@ def _cut(length: int, width: int, batches: Batches) -> Batches:
         starts = np.union1d(moves, texts.starts[texts.lengths >= length])
         starts = starts[starts + length <= texts.ends[texts.row_of(starts)]]
         row, anchors = texts.row_of(starts), anchors[np.searchsorted(moves, starts, "right") - 1]
-        # In periodic text the anchor moves on to a copy of itself, and the snippet goes on.
-        runs = run_bounds(row, anchors)
+        # In periodic text the anchor moves on to a copy of itself, and the snippet goes on a while.
+        runs = run_bounds(row, anchors, (starts - texts.starts[row]) // _PERIODIC_BYTES)
         starts, row, anchors = starts[runs[:-1]], row[runs[:-1]], anchors[runs[:-1]]
         following = np.append(starts, len(texts.values))[1:]
         ends = np.minimum(following + length - 1, texts.ends[row])

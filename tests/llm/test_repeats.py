@@ -50,6 +50,7 @@ def test_borderline_periodic_and_odd_rows(fragmented):
         (6, "c" * 401),
         (7, "xyz" * 134),
         (8, "uvw" * 135),
+        (13, "De " * 9000),
         (9, prose("first half", 40)),
         (10, prose("second half", 40)),
         (11, prose("first half", 40) + prose("second half", 40)),
