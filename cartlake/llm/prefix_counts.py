@@ -12,6 +12,7 @@ truncation and budgets without a tokenizer.
 import json
 import math
 import re
+from bisect import bisect_left
 from functools import cached_property, lru_cache
 from itertools import accumulate
 
@@ -113,19 +114,26 @@ class PrefixCounter:
         clusters = regex.findall(r"\X", text)
         normal = "".join(map(normalize, clusters))
         table, counts, done = self._normal_counts(normal), [], 0
+        starts = [0, *(start for _, (start, _) in self._pieces(normal))]
         for cluster in clusters:
             for begun in map(normalize, accumulate(cluster)):
                 if normal.startswith(begun, done):
                     counts.append(table[done + len(begun)])
                 else:
-                    counts.append(self._normal_counts(normal[:done] + begun)[-1])
+                    # Another ending can change no more than the last two pieces.
+                    settled = starts[max(bisect_left(starts, done) - 2, 0)]
+                    rest = self._normal_counts(normal[settled:done] + begun)
+                    counts.append(table[settled] + rest[-1])
             done += len(begun)
         return counts
 
+    def _pieces(self, normal: str) -> list[tuple[str, tuple[int, int]]]:
+        return self._encoder.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+
     def _normal_counts(self, normal: str) -> list[int]:
         """The counts of all prefixes of a normalised text, the empty one first."""
         counts = [0]
-        for piece, (start, end) in self._encoder.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+        for piece, (start, end) in self._pieces(normal):
             before, within = counts[-1], self._pairs.prefix_counts(piece)
             if piece in _LONG_CONTRACTIONS:
                 within[2] = 2
