@@ -185,7 +185,7 @@ def _queued(documents: DataFrame, sources: list[str], vocabulary: str, end_id: i
     ordered = (
         documents.select(F.col("doc_id").cast("long"), _source(), readable("text").alias("text"))
         .withColumn("queue", F.coalesce(queue, F.lit(0)).cast("int"))
-        .repartitionByRange(*order[:2])
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
     encoded = map_batches(ordered, partial(_encode, encoder, end_id), _QUEUED)

@@ -66,10 +66,11 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty.")
     target.make_folder()
     encoder = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    order = ["doc_id", F.xxhash64("text")]
     ordered = (
         documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     write = partial(_write_partition, encoder, end_id, target.uri, file_ids)
     files = map_batches(ordered, write, _MANIFEST).withColumn("part", F.spark_partition_id())

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from cartlake.llm import queries, simple8b
+from cartlake.llm import queries, simple8b, token_files
 from cartlake.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -66,6 +67,20 @@ def test_odd_rows_in_many_files(fragmented, tmp_path, vocabulary, library_ids):
     assert len(list(folder.glob("*.s8b"))) > 8
 
 
+def test_a_task_lost_after_a_file_doubles_nothing(spark, tmp_path, vocabulary, monkeypatch):
+    def lose_first_attempt(*arguments):
+        for manifest_row in token_files._write_partition(*arguments):
+            yield manifest_row
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of a task")
+
+    monkeypatch.setattr(token_files, "_write_partition", lose_first_attempt)
+    frame = documents(spark, [(n, prose(n, 50)) for n in range(30)])
+    write_token_files(frame, str(tmp_path), vocabulary, 2, file_ids=500)
+    read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in read] == list(range(30))
+
+
 def test_only_whole_files_of_the_manifest_are_read(spark, tmp_path, vocabulary):
     frame, folder = documents(spark, [(1, "one text")]), tmp_path / "tokens"
     write_token_files(frame, str(folder), vocabulary, 2)
