@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import spans
 from cartlake.llm.execution import MEGABYTE, ROW_KEY, row_key, stored, text_function, whole_row
-from cartlake.llm.ragged import Ragged, ranges, run_bounds
+from cartlake.llm.ragged import ranges, run_bounds
 from cartlake.llm.suffixes import sort_suffixes
 from cartlake.llm.words import numbered_words
 

@@ -8,7 +8,6 @@ with probability s ** k, so shortening the matched prefix buys recall with more
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -88,6 +88,15 @@ def test_one_document_of_each_class_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(2,), (2,), (None,), (7,)])
 
 
+@pytest.mark.parametrize("target", [0.9, Settings().target_recall])
+def test_pairs_right_at_the_threshold_are_found_with_the_target_recall(spark, target):
+    texts = [[f"t{pair}w{word}" for word in range(54)] for pair in range(400)]
+    rows = list(enumerate(" ".join(words[:size]) for words in texts for size in (54, 44)))
+    assert brute_force(rows[:3]) == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]
+    found = jaccard_join(documents(spark, rows), Settings(target_recall=target))
+    assert found.where("n_links = 1").count() / len(rows) >= target
+
+
 def test_weaker_or_missed_links_shorten_the_prefix(spark):
     def depth(similarity, matched, forest=Forest()):
         links = spark.range(200).selectExpr(
