@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.execution import MEGABYTE, text_function
@@ -70,15 +71,7 @@ def fit_quality(
     labels every text scores one half.
     """
     sample = labelled_sample(documents, labels, "quality", sample_documents)
-    shuffled = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    in_first_half = F.percent_rank().over(shuffled) < 0.5
-    chosen = F.broadcast(
-        sample.select("doc_id", "label", F.octet_length("text").alias("size"))
-        .where(F.col("size") <= example_bytes)
-        .withColumn("chosen", in_first_half & (F.sum("size").over(shuffled) <= example_bytes))
-        .where("chosen")
-        .select("doc_id")
-    )
+    chosen = F.broadcast(_example_ids(sample, example_bytes))
     examples = sample.join(chosen, "doc_id", "left_semi").toArrow().sort_by("doc_id")
     texts, is_good = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
     dictionaries = _build_dictionaries(texts.filter(is_good), texts.filter(~is_good))
@@ -99,6 +92,19 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _example_ids(sample: DataFrame, example_bytes: int) -> DataFrame:
+    """Of each class of the bounded sample a random half, or as much of it as fits the bytes."""
+    sizes = sample.select("doc_id", "label", F.octet_length("text").alias("size"))
+    sizes = sizes.where(F.col("size") <= example_bytes).withColumn("draw", F.xxhash64("doc_id"))
+    shuffled, chosen = sizes.toArrow().sort_by("draw"), []
+    for label in (0, 1):
+        own = shuffled.filter(pc.field("label") == label)
+        half = own[: (len(own) + 1) // 2]
+        chosen.append(half.filter(half["size"].to_numpy().cumsum() <= example_bytes))
+    ids = pa.concat_tables(chosen).select(["doc_id"]).combine_chunks()
+    return sample.sparkSession.createDataFrame(ids)
+
+
 def _frames(text: np.ndarray) -> list[bytes]:
     """The whole text in equal parts of at most ``FRAME_BYTES``."""
     content, count = text.tobytes(), -(-len(text) // FRAME_BYTES)
