@@ -7,6 +7,7 @@ on those axes are more than epsilon apart hold no link and are skipped. The join
 
 Spark runs the recursion down to pairs of blocks, and a task continues it within each pair. How much
 is skipped depends on the data: vectors spread evenly over many dimensions must all be compared.
+A block travels once for each block that it meets, so large blocks keep the shuffle small.
 """
 
 import math
@@ -20,17 +21,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.execution import Batches, group_bounds, map_batches, stored, with_global_start
-from cartlake.llm.links import TILE_REPORT, tile_report, with_classes
+from cartlake.llm.execution import (
+    MEGABYTE,
+    Batches,
+    group_bounds,
+    map_batches,
+    stored,
+    with_global_start,
+)
+from cartlake.llm.links import TILE_REPORT, LinkMatrix, matrix_report, with_classes
 from cartlake.llm.training import bounded_sample
 
 _FAN_OUT = 16
 _LEAF_VECTORS = 128
+_MATRIX_CELLS = 1 << 20
 _AXIS_COMPONENTS = 1024
 _PLACED = "family string, node long, copies long, embedding array<double>, cell array<int>"
 _BLOCKS = (
     "family string, start long, low array<double>, high array<double>, "
-    "nodes binary, copies binary, vectors binary"
+    "nodes binary, copies binary, vectors binary, dtype string"
 )
 
 
@@ -39,13 +48,15 @@ class Settings:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
     The grid has ``axes`` principal axes, fitted on at most ``sample_vectors``. They decide only how
-    much is skipped, never the result. A block holds at most ``block_vectors``.
+    much is skipped, never the result. A block holds at most ``block_vectors``, and fewer if they
+    would take much over ``block_bytes``.
     """
 
     threshold: float = 0.93
     axes: int = 12
     sample_vectors: int = 4096
-    block_vectors: int = 1024
+    block_vectors: int = 10_000
+    block_bytes: int = 4 * MEGABYTE
 
     @property
     def epsilon(self) -> float:
@@ -105,35 +116,60 @@ class Grid:
         return np.floor(self.project(vectors) / self.settings.epsilon).astype(np.int32)
 
     def near_intervals(self, points: np.ndarray, left: range, right: range) -> Iterator[tuple]:
-        """The pairs of short intervals within two intervals that may hold a link."""
-        ours, theirs = points[left.start : left.stop], points[right.start : right.stop]
-        gaps = np.maximum(ours.min(0) - theirs.max(0), theirs.min(0) - ours.max(0)).clip(0)
-        if left.start >= right.stop or gaps @ gaps > self.settings.epsilon**2:
-            return
-        if max(len(left), len(right)) <= _LEAF_VECTORS:
-            yield left, right
-        elif len(left) >= len(right):
-            for half in _halves(left):
-                yield from self.near_intervals(points, half, right)
-        else:
-            for half in _halves(right):
-                yield from self.near_intervals(points, left, half)
-
-    def links(self, vectors: np.ndarray, left: range, right: range) -> np.ndarray:
-        """The linked pairs of two intervals of sorted vectors, the earlier position first."""
-        scaled, pairs = _scaled(vectors), [np.zeros((0, 2), np.int64)]
-        squares = np.einsum("ij,ij->i", scaled, scaled)
+        """The pairs of short intervals within two intervals that may hold a link.
+
+        The longer interval is halved until none of their leaves are near each other, or all are.
+        """
+        (low, high), (other_low, other_high) = _leaf_boxes(points, left), _leaf_boxes(points, right)
+        gaps = np.maximum(low[:, None] - other_high, other_low - high[:, None]).clip(0)
+
+        def join(ours: range, theirs: range, near: np.ndarray) -> Iterator[tuple]:
+            if ours.start >= theirs.stop or not near.any():
+                return
+            half = max(near.shape) // 2
+            cut = half * _LEAF_VECTORS
+            if near.all() and len(ours) * len(theirs) <= _MATRIX_CELLS:
+                yield ours, theirs
+            elif len(ours) >= len(theirs):
+                yield from join(ours[:cut], theirs, near[:half])
+                yield from join(ours[cut:], theirs, near[half:])
+            else:
+                yield from join(ours, theirs[:cut], near[:, :half])
+                yield from join(ours, theirs[cut:], near[:, half:])
+
+        return join(left, right, np.square(gaps).sum(axis=-1) <= self.settings.epsilon**2)
+
+    def links(self, vectors: np.ndarray, left: range, right: range) -> Iterator[LinkMatrix]:
+        """The links between two intervals of sorted vectors, each in its earlier position's row.
+
+        Single precision rules out what misses the threshold by more than its rounding can explain.
+        Every link is decided in double precision.
+        """
+        scaled, rough = _scaled(vectors), _unit(vectors).astype(np.float32)
+        squares, threshold = np.einsum("ij,ij->i", scaled, scaled), self.settings.threshold
+        lowest = threshold - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
         for ours, theirs in self.near_intervals(self.project(vectors), left, right):
-            rows, columns = slice(ours.start, ours.stop), slice(theirs.start, theirs.stop)
-            norms = np.sqrt(np.outer(squares[rows], squares[columns]))
-            linked = scaled[rows] @ scaled[columns].T / norms >= self.settings.threshold
-            pairs.append(np.argwhere(linked) + [ours.start, theirs.start])
-        pairs = np.concatenate(pairs)
-        return pairs[pairs[:, 0] < pairs[:, 1]]
+            cosines = rough[ours.start : ours.stop] @ rough[theirs.start : theirs.stop].T
+            hopeful = np.flatnonzero(cosines.max(axis=1) >= lowest)
+            if len(hopeful):
+                rows = ours.start + hopeful
+                columns = theirs.start + np.flatnonzero(cosines[hopeful].max(axis=0) >= lowest)
+                norms = np.sqrt(np.outer(squares[rows], squares[columns]))
+                linked = scaled[rows] @ scaled[columns].T / norms >= threshold
+                yield rows, columns, linked & (rows[:, None] < columns)
+
+
+def _leaf_boxes(points: np.ndarray, interval: range) -> tuple[np.ndarray, np.ndarray]:
+    """The low and the high corner of the box around each leaf, a short run of an interval."""
+    inside, starts = points[interval.start : interval.stop], range(0, len(interval), _LEAF_VECTORS)
+    return np.minimum.reduceat(inside, starts), np.maximum.reduceat(inside, starts)
 
 
-def _halves(interval: range) -> tuple[range, range]:
-    return interval[: len(interval) // 2], interval[len(interval) // 2 :]
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision if that changes no component."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -160,8 +196,8 @@ def _join(nodes: DataFrame, settings: Settings) -> DataFrame:
     blocks = with_global_start(blocks, "size").withColumnRenamed("start", "number")
 
     def side(name: str) -> DataFrame:
-        content = [F.col(part).alias(f"{name}_{part}") for part in ("nodes", "copies", "vectors")]
-        return blocks.select(F.col("number").alias(name), *content)
+        content = F.struct("nodes", "copies", "vectors", "dtype").alias(f"{name}_block")
+        return blocks.select(F.col("number").alias(name), content)
 
     pairs = _near_pairs(blocks, count, settings.epsilon)
     tiles = pairs.join(side("left"), "left").join(side("right"), "right")
@@ -224,8 +260,9 @@ def _place(grid: Grid, batches: Batches) -> Batches:
 def _cut_blocks(grid: Grid, batches: Batches) -> Batches:
     number = 0
     for run, vectors in _families(batches):
-        count = math.ceil(len(run) / grid.settings.block_vectors)
-        for rows in np.array_split(np.arange(len(run)), count):
+        vectors = _narrowed(vectors)
+        size = min(grid.settings.block_vectors, grid.settings.block_bytes // vectors[0].nbytes + 1)
+        for rows in np.array_split(np.arange(len(run)), math.ceil(len(run) / size)):
             points = grid.project(vectors[rows])
             yield pa.record_batch(
                 {
@@ -236,6 +273,7 @@ def _cut_blocks(grid: Grid, batches: Batches) -> Batches:
                     "nodes": [run["node"].to_numpy()[rows].tobytes()],
                     "copies": [run["copies"].to_numpy()[rows].tobytes()],
                     "vectors": [vectors[rows].tobytes()],
+                    "dtype": [vectors.dtype.str],
                 }
             )
             number += 1
@@ -244,10 +282,15 @@ def _cut_blocks(grid: Grid, batches: Batches) -> Batches:
 def _join_blocks(grid: Grid, batches: Batches) -> Batches:
     for tile in (tile for batch in batches for tile in batch.to_pylist()):
         sides = ["left"] if tile["left"] == tile["right"] else ["left", "right"]
-        nodes, copies, vectors = (
-            np.frombuffer(b"".join(tile[f"{side}_{part}"] for side in sides), dtype)
-            for part, dtype in (("nodes", np.int64), ("copies", np.int64), ("vectors", np.float64))
-        )
-        ours, theirs = (len(tile[f"{side}_nodes"]) // nodes.itemsize for side in ("left", "right"))
-        intervals = range(ours), range(len(nodes) - theirs, len(nodes))
-        yield tile_report(nodes, copies, *grid.links(vectors.reshape(len(nodes), -1), *intervals).T)
+        nodes, copies, vectors = zip(*(_unpacked(tile, side) for side in sides), strict=True)
+        count = sum(map(len, nodes))
+        intervals = range(len(nodes[0])), range(count - len(nodes[-1]), count)
+        links = grid.links(np.concatenate(vectors), *intervals)
+        yield matrix_report(np.concatenate(nodes), np.concatenate(copies), links)
+
+
+def _unpacked(tile: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes, copies and vectors of one of a tile's blocks."""
+    block = tile[f"{side}_block"]
+    nodes, copies = (np.frombuffer(block[part], np.int64) for part in ("nodes", "copies"))
+    return nodes, copies, np.frombuffer(block["vectors"], block["dtype"]).reshape(len(nodes), -1)

@@ -5,6 +5,8 @@ tile compares two blocks, so every pair is met in one tile at most. A tile repor
 linked node instead of its pairs, which keeps a large group of near copies from flooding a shuffle.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,9 @@ from cartlake.operators.components import component_roots
 TILE_REPORT = "node long, links long, root long"
 _BRIDGES_PER_TASK = 1_000_000
 
+# The positions that a matrix's rows and columns stand for, and which of them are linked.
+LinkMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def tile_report(
     nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -28,6 +33,27 @@ def tile_report(
     return pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
 
+def matrix_report(
+    nodes: np.ndarray, copies: np.ndarray, matrices: Iterable[LinkMatrix]
+) -> pa.RecordBatch:
+    """The ``tile_report`` of a tile with too many pairs to list, from matrices with each link once.
+
+    In a pass every node follows one link that leaves its class, which at least halves the classes.
+    """
+    leaders = positions = np.arange(len(nodes))
+    links = np.zeros(len(nodes), np.int64)
+    for rows, columns, linked in matrices:
+        links[rows] += linked @ copies[columns]
+        links[columns] += np.einsum("i,ij->j", copies[rows], linked)
+        while (leaving := linked & (leaders[rows, None] != leaders[columns])).any():
+            by_row, by_column = leaving.any(axis=1), leaving.any(axis=0)
+            left = np.append(rows[by_row], rows[leaving.argmax(axis=0)[by_column]])
+            right = np.append(columns[leaving.argmax(axis=1)[by_row]], columns[by_column])
+            leaders = _least_reached(positions, leaders[left], leaders[right])[leaders]
+    roots = _least_reached(nodes, positions, leaders)
+    return pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+
+
 def with_classes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
     """Add to nodes, which have ``copies`` and a ``first_id``, what the tiles found.
 

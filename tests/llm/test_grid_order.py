@@ -7,6 +7,7 @@ import pytest
 
 from cartlake.llm import grid_order, queries
 from cartlake.llm.grid_order import Grid, Settings, link_embeddings
+from cartlake.llm.links import matrix_report, tile_report
 from cartlake.llm.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import linked_classes
@@ -62,6 +63,25 @@ def test_chains_copies_and_odd_vectors(spark, settings):
     assert_same_rows(link_embeddings(frame, settings), brute_force(rows, settings.threshold))
 
 
+def test_cosines_too_close_to_the_threshold_for_single_precision(spark):
+    draw, rows = np.random.default_rng(5), []
+    for number in range(0, 200, 2):
+        first, across = np.linalg.qr(draw.normal(size=(64, 2)))[0].T
+        cosine = 0.93 + (1e-12 if number % 4 else -1e-12)
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        rows += [(number, first.tolist(), 0), (number + 1, second.tolist(), 0)]
+    expected = brute_force(rows)
+    assert sum(links for _, links, _, _ in expected) == 100
+    assert_same_rows(link_embeddings(spark.createDataFrame(rows, SCHEMA)), expected)
+
+
+def test_a_large_group_of_distinct_near_copies_in_blocks_of_few_bytes(spark):
+    vectors = (1 + 0.01 * np.random.default_rng(7).normal(size=(5000, 8))).astype(np.float32)
+    frame = spark.createDataFrame([(n, each, 0) for n, each in enumerate(vectors.tolist())], SCHEMA)
+    expected = [(n, 4999, 0, n == 0) for n in range(5000)]
+    assert_same_rows(link_embeddings(frame, Settings(block_bytes=10_000)), expected)
+
+
 def test_distant_blocks_never_meet(spark, monkeypatch):
     sizes, near_pairs = [], grid_order._near_pairs
 
@@ -85,5 +105,18 @@ def test_distant_intervals_of_a_block_are_skipped():
     assert sum(len(left) * len(right) for left, right in compared) < 8000**2 / 2 / 4
 
 
+@pytest.mark.parametrize("left, right", [(range(2500),) * 2, (range(1100), range(1100, 2500))])
+def test_skipping_intervals_loses_no_link(left, right):
+    vectors = scattered(2500, 4)
+    grid = Grid.fit(list(vectors[:500]), Settings(0.99))
+    vectors = vectors[np.lexsort(grid.cells(vectors).T[::-1])]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = np.argwhere(units[left] @ units[right].T >= 0.99) + [left.start, right.start]
+    nodes, copies = np.arange(2500, 0, -1), np.arange(2500) % 3 + 1
+    expected = tile_report(nodes, copies, *pairs[pairs[:, 0] < pairs[:, 1]].T)
+    assert len(expected) > 50
+    assert matrix_report(nodes, copies, grid.links(vectors, left, right)) == expected
+
+
 def test_an_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], SCHEMA)).collect() == []
