@@ -10,7 +10,8 @@ from cartlake.operators import bronze
 from cartlake.sources.folders import Location
 from cartlake.sources.lake import Lake
 from cartlake.sources.layout import sized_by
-from cartlake.sources.raw import RawLayer
+from cartlake.sources.raw import RawLayer, files_of
+from cartlake.sources.replacements import record_replacements
 from cartlake.sources.tables import AppendTable, append_together
 
 RAW_FILE_BYTES = 128 * 2**20
@@ -46,6 +47,22 @@ def compact_raw(
     return bronze.folder_fingerprints(target.lines())
 
 
+def compact_raw_layer(
+    source: RawLayer,
+    target: RawLayer,
+    dates: Collection[str] | None = None,
+    file_bytes: int = RAW_FILE_BYTES,
+) -> DataFrame:
+    """``compact_raw`` for a layer in use. Each date's folder also records which files it replaces.
+
+    Such a folder can take the place of its original without the daily batch loading it again.
+    """
+    lines = source.lines()
+    report = compact_raw(lines, target, dates, file_bytes)
+    record_replacements(source, files_of(lines), target, files_of(report))
+    return report
+
+
 def compact_silver(
     source: AppendTable,
     folder: Location,

@@ -3,12 +3,12 @@
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from cartlake.sources.folders import Location
-from cartlake.sources.raw import FOLDER_COLUMNS, RawLayer
+from cartlake.sources.raw import RawLayer, files_of
+from cartlake.sources.replacements import unread_files
 
 FILES_PER_LOAD = 50_000
 
@@ -33,10 +33,10 @@ class Intake:
     def __iter__(self) -> Iterator[Load]:
         """An interrupted load once more, then the new files. Moving on marks a load finished."""
         everything = self._raw.lines()
-        depth = len(FOLDER_COLUMNS) + 1
-        present = {"/".join(unquote(uri).split("/")[-depth:]) for uri in everything.inputFiles()}
+        present = files_of(everything)
         loads = {name: self._begun.read_record(name)["files"] for name in self._begun.names()}
-        for files in batched(sorted(present.difference(*loads.values())), FILES_PER_LOAD):
+        unread = unread_files(self._raw, present, set().union(*loads.values()))
+        for files in batched(sorted(unread), FILES_PER_LOAD):
             name = f"raw-{len(loads) + 1:08d}"
             self._begun.write_record(name, {"files": files})
             loads[name] = files

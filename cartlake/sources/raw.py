@@ -1,6 +1,7 @@
 """The raw layer: every payload, unchanged, as a line of a file under ``topic=/date=/hour=``."""
 
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ FOLDER_COLUMNS = ("topic", "date", "hour")
 LINE_COLUMNS = dict.fromkeys(("payload", *FOLDER_COLUMNS), "string")
 
 
+def files_of(lines: DataFrame) -> set[str]:
+    """The files that a scan of a raw layer reads, by their paths within the layer."""
+    depth = len(FOLDER_COLUMNS) + 1
+    return {"/".join(unquote(uri).split("/")[-depth:]) for uri in lines.inputFiles()}
+
+
 class RawLayer(AppendTable):
     """Append-only JSON-lines folders, written by this library or by any other consumer.
 
