@@ -13,8 +13,10 @@ import json
 import math
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -114,19 +116,42 @@ class PrefixCounter:
         clusters = regex.findall(r"\X", text)
         normal = "".join(map(normalize, clusters))
         table, counts, done = self._normal_counts(normal), [], 0
-        starts = [0, *(start for _, (start, _) in self._pieces(normal))]
+        recount = self._recounter(normal, table)
         for cluster in clusters:
             for begun in map(normalize, accumulate(cluster)):
-                if normal.startswith(begun, done):
-                    counts.append(table[done + len(begun)])
-                else:
-                    # Another ending can change no more than the last two pieces.
-                    settled = starts[max(bisect_left(starts, done) - 2, 0)]
-                    rest = self._normal_counts(normal[settled:done] + begun)
-                    counts.append(table[settled] + rest[-1])
+                is_known = normal.startswith(begun, done)
+                counts.append(table[done + len(begun)] if is_known else recount(done, begun))
             done += len(begun)
         return counts
 
+    def _recounter(self, normal: str, counts: list[int]) -> Callable[[int, str], int]:
+        """Counts a normalised text's first characters with another ending, in constant time.
+
+        The ending can change only the piece that it touches, and an apostrophe before that.
+        """
+        pieces = [("", (0, 0)), *self._pieces(normal)]
+        starts = [start for _, (start, _) in pieces]
+        sizes = [0, *accumulate(map(len, map(str.encode, normal)))]
+        table_of = lru_cache(1)(lambda index: self._pairs.table(pieces[index][0]))
+
+        def recount(length: int, ending: str) -> int:
+            index = max(bisect_left(starts, length) - 1, 0)
+            start, end = pieces[index][1]
+            if end < length:
+                start = length
+            elif length - start > len(_LONG_CONTRACTIONS[0]):
+                # This is a run of one kind of character, and two of them show where it goes on.
+                cut = length - 2
+                (tail, _), *others = self._pieces(normal[cut:length] + ending)
+                run = self._pairs.resumed(table_of(index), sizes[cut] - sizes[start], tail)
+                tables = [run, *(self._pairs.table(piece) for piece, _ in others)]
+                return counts[start] + sum(table.ending[-1] for table in tables)
+            elif index and pieces[index - 1][0] == "'":
+                start = starts[index - 1]
+            return counts[start] + self._normal_counts(normal[start:length] + ending)[-1]
+
+        return recount
+
     def _pieces(self, normal: str) -> list[tuple[str, tuple[int, int]]]:
         return self._encoder.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
 
@@ -134,7 +159,7 @@ class PrefixCounter:
         """The counts of all prefixes of a normalised text, the empty one first."""
         counts = [0]
         for piece, (start, end) in self._pieces(normal):
-            before, within = counts[-1], self._pairs.prefix_counts(piece)
+            before, within = counts[-1], self._pairs.table(piece).ending
             if piece in _LONG_CONTRACTIONS:
                 within[2] = 2
             counts += [before] * (start + 1 - len(counts))
@@ -146,6 +171,21 @@ class PrefixCounter:
         return counts + [counts[-1]] * (len(normal) + 1 - len(counts))
 
 
+class PieceTable(NamedTuple):
+    """For n from 0, what a piece's first n bytes come to.
+
+    If the word goes on, that is the token ``last`` and a count ``going_on``; if not, ``ending``.
+    """
+
+    piece: str
+    last: list[int | None]
+    going_on: list[int]
+    ending: list[int]
+
+
+_WORD_START = PieceTable("", [None], [0], [0])
+
+
 class BytePairs:
     """The merges of a byte-pair model. A piece is written with one character for each byte."""
 
@@ -166,12 +206,21 @@ class BytePairs:
             inner, final = (ids[form] if form in tokens else None for form in forms)
             self._tokens.add_word(text, (len(text), inner, final))
         self._tokens.make_automaton()
+        self._longest = max(map(len, self._tokens.keys()))
         self._can_follow = lru_cache(1 << 18)(self._stay_apart)
 
-    def prefix_counts(self, piece: str) -> list[int]:
-        """For n from 0, the tokens of the piece's first n bytes if the word ends there."""
-        size, can_follow = len(piece) + 1, self._can_follow
-        last, going_on, ending = [None] * size, [0] * size, [0] * size
+    def resumed(self, table: PieceTable, length: int, tail: str) -> PieceTable:
+        """The end of the table of a piece's first ``length`` bytes followed by ``tail``."""
+        first = max(length - self._longest, 0)
+        piece, *columns = table
+        columns = (column[first : length + 1] for column in columns)
+        return self.table(tail, PieceTable(piece[first:length], *columns))
+
+    def table(self, piece: str, before: PieceTable = _WORD_START) -> PieceTable:
+        """The table ``before``, continued over the bytes of ``piece``."""
+        unknown, can_follow = [0] * len(piece), self._can_follow
+        piece, last = before.piece + piece, before.last + unknown
+        going_on, ending = before.going_on + unknown, before.ending + unknown
         for end, (length, inner, final) in self._tokens.iter(piece):
             end += 1
             start = end - length
@@ -179,7 +228,7 @@ class BytePairs:
                 last[end], going_on[end] = inner, going_on[start] + 1
             if final is not None and not ending[end] and can_follow(last[start], final):
                 ending[end] = going_on[start] + 1
-        return ending
+        return PieceTable(piece, last, going_on, ending)
 
     def _stay_apart(self, left: int | None, right: int) -> bool:
         """Undo both tokens' merges, latest first, and see that none across them came sooner."""

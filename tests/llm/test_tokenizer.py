@@ -21,6 +21,10 @@ _TRICKY = [
     *("\u030c", "\u0301", "\u0323", "\u0338", "\u1100", "\u1161", "\u11a8", "\u0b47", "\u0b3e"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext|"),
 ]
+_COMPOSING = [
+    *("e\u0301", "S\u0301", "=\u0338", "\u1100\u1161\u11a8", "a\u0301\u0323", "か\u3099"),
+    *("'", "'r", "'re\u0301", "'s\u0301", "!", "1", "\xa0", "international"),
+]
 TEXTS = st.lists(st.lists(st.sampled_from(_TRICKY) | st.text(max_size=3), max_size=12).map("".join))
 
 
@@ -48,6 +52,21 @@ def test_each_prefix_counts_as_if_it_were_encoded(counter, library_ids, texts):
         assert counts.tolist() == [len(library_ids(text[: n + 1])) for n in range(len(text))]
 
 
+@settings(deadline=None, database=None, max_examples=400)
+@given(runs=st.lists(st.tuples(st.sampled_from(_COMPOSING), st.integers(1, 25)), max_size=6))
+def test_prefixes_of_long_runs_that_normalising_composes(counter, library_ids, runs):
+    text = "".join(part * times for part, times in runs)
+    (counts,) = counter.counts(pa.array([text]))
+    assert counts.tolist() == [len(library_ids(text[: n + 1])) for n in range(len(text))]
+
+
+def test_one_very_long_word_of_decomposed_letters(counter, library_ids):
+    text = "re\u0301sume\u0301" * 10_000
+    (counts,) = counter.counts(pa.array([text]))
+    for length in (2, 40_002, 40_003, len(text) - 1, len(text)):
+        assert counts[length - 1] == len(library_ids(text[:length]))
+
+
 def test_prefixes_of_the_vocabulary_itself(counter, encoder, library_ids):
     tokens = sorted(token.removesuffix("</w>") for token in encoder.tokenizer.get_vocab())[::40]
     texts = [first + second for first, second in zip(tokens, reversed(tokens), strict=True)]
