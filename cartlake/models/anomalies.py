@@ -11,18 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import count_equal
+from cartlake.functions.times import MINUTE, time_slice
+from cartlake.operators.abuse import CARD_METHODS
 from cartlake.operators.sequences import with_rank
 from cartlake.operators.users import user_rows
-from cartlake.schemas import USERS
-from cartlake.session import checkpointed
+from cartlake.schemas import ORDERS, PAYMENTS, USERS
+from cartlake.session import broadcast_if_small, checkpointed
 
 # The signals of each pattern. A day shows a pattern only if the first is above zero.
 PATTERNS = {
-    "bot": ("actions_per_order", "actions", "active_hours"),
-    "account_takeover": ("new_countries", "new_platforms", "login_surge", "order_surge"),
-    "card_testing": ("excess_failures", "failures", "failed_methods"),
+    "bot": ("actions_per_order", "top_pace", "mean_pace"),
+    "account_takeover": ("new_countries", "new_platforms", "login_surge", "top_order"),
+    "card_testing": ("excess_failures", "failed_orders", "failed_card_orders"),
 }
 SIGNALS = tuple(signal for signals in PATTERNS.values() for signal in signals)
+_DAY = ["user_id", "date"]
 
 
 def unusual_days(events: DataFrame) -> DataFrame:
@@ -44,45 +47,84 @@ def unusual_days(events: DataFrame) -> DataFrame:
 def daily_signals(events: DataFrame) -> DataFrame:
     """One row per user and date with the value of each signal.
 
-    A country or platform is new on the first date that it is used, unless that is also the first
-    date on which the user showed any. A surge is measured against the user's own other days, so an
-    account that is always busy has none.
+    Volume is only one signal of a pattern, since honest shoppers also stay long and retry often. A
+    surge is measured against the user's own other days, so an account that is always busy has none.
     """
-    rows = user_rows(events)
-    failed = F.col("payment_status") == "FAILED"
-    volumes = rows.groupBy("user_id", "date").agg(
+    days = user_rows(events).groupBy(_DAY)
+    days = days.agg(
         count_equal("topic", USERS).alias("actions"),
-        F.expr("CAST(bit_count(bit_or(shiftleft(1, hour))) AS bigint)").alias("active_hours"),
         count_equal("event_type", "USER_LOGIN").alias("logins"),
         count_equal("order_status", "CREATED").alias("orders"),
-        F.count_if(failed).alias("failures"),
+        count_equal("payment_status", "FAILED").alias("failures"),
         count_equal("payment_status", "SUCCESS").alias("successes"),
     )
-    traits = F.array("location_country", "platform", F.when(failed, F.col("payment_method")))
-    is_country, is_platform, is_failed_method = (F.col("trait") == place for place in range(3))
+    for signals_of in (_pace, _novelty, _top_order, _failed_orders):
+        days = days.join(signals_of(events), _DAY, "left")
+    return (
+        days.fillna(0)
+        .withColumn("actions_per_order", F.expr("actions DIV (orders + 1)"))
+        .withColumn("excess_failures", F.expr("greatest(failures - successes, 0)"))
+        .withColumn("login_surge", _surge("logins"))
+        .select(*_DAY, *SIGNALS)
+    )
+
+
+def _pace(events: DataFrame) -> DataFrame:
+    """In how many seconds of an active minute the user acted, at most and on average."""
+    seconds = F.expr("bit_count(bit_or(shiftleft(1L, second(event_at))))").alias("seconds")
+    return (
+        user_rows(events, USERS)
+        .groupBy(*_DAY, time_slice("event_at", MINUTE))
+        .agg(seconds)
+        .groupBy(_DAY)
+        .agg(F.max("seconds").alias("top_pace"), F.avg("seconds").alias("mean_pace"))
+    )
+
+
+def _novelty(events: DataFrame) -> DataFrame:
+    """The countries and platforms first used on a date, unless the user showed none before it."""
+    traits = F.posexplode(F.array("location_country", "platform")).alias("trait", "value")
     same_trait = Window.partitionBy("user_id", "trait")
     first_use = F.min("date").over(Window.partitionBy("user_id", "trait", "value"))
     is_new = (F.col("date") > F.min("date").over(same_trait)) & (F.col("date") == first_use)
-    variety = (
-        rows.select("user_id", "date", F.posexplode(traits).alias("trait", "value"))
+    return (
+        user_rows(events, USERS)
+        .select(*_DAY, traits)
+        .withColumn("value", F.upper(F.trim("value")))
         .where(F.col("value") != "")
-        .withColumn("value", F.upper("value"))
         .distinct()
-        .withColumn("is_new", is_new)
-        .groupBy("user_id", "date")
+        .withColumn("new_trait", F.when(is_new, F.col("trait")))
+        .groupBy(_DAY)
         .agg(
-            F.count_if(is_country & F.col("is_new")).alias("new_countries"),
-            F.count_if(is_platform & F.col("is_new")).alias("new_platforms"),
-            F.count_if(is_failed_method).alias("failed_methods"),
+            F.count_if(F.col("new_trait") == 0).alias("new_countries"),
+            F.count_if(F.col("new_trait") == 1).alias("new_platforms"),
         )
     )
+
+
+def _top_order(events: DataFrame) -> DataFrame:
+    """The day's costliest new order, as a multiple of the geometric mean of its currency."""
+    created = (F.col("order_status") == "CREATED") & (F.col("order_amount") > 0)
+    orders = user_rows(events, ORDERS).where(created).withColumn("size", F.ln("order_amount"))
+    usual = orders.groupBy("currency").agg(F.avg("size").alias("usual"))
     return (
-        volumes.join(variety, ["user_id", "date"], "left")
-        .fillna(0)
-        .withColumn("actions_per_order", F.expr("actions DIV (orders + 1)"))
-        .withColumn("excess_failures", F.expr("greatest(failures - successes, 0)"))
-        .withColumns({"login_surge": _surge("logins"), "order_surge": _surge("orders")})
-        .select("user_id", "date", *SIGNALS)
+        orders.groupBy(*_DAY, "currency")
+        .agg(F.max("size").alias("size"))
+        .join(broadcast_if_small(usual), "currency")
+        .groupBy(_DAY)
+        .agg(F.round(F.exp(F.max(F.col("size") - F.col("usual"))), 2).alias("top_order"))
+    )
+
+
+def _failed_orders(events: DataFrame) -> DataFrame:
+    """The different orders for which a payment failed, and those for which a card did."""
+    return (
+        user_rows(events, PAYMENTS)
+        .where(F.col("payment_status") == "FAILED")
+        .groupBy(*_DAY, "order_id")
+        .agg(F.bool_or(F.col("payment_method").isin(*CARD_METHODS)).alias("by_card"))
+        .groupBy(_DAY)
+        .agg(F.count("*").alias("failed_orders"), F.count_if("by_card").alias("failed_card_orders"))
     )
 
 
@@ -95,8 +137,9 @@ def _surge(count: str) -> Column:
 
 
 def _level(value: Column) -> Column:
-    """A value on a logarithmic scale with eight levels per doubling, so at most 505 levels."""
-    return F.floor(8 * F.log2(value + 1)).cast("int")
+    """A value on a logarithmic scale with eight levels per doubling, so at most 8,193 levels."""
+    # The largest finite double is just below 2 ** 1024, and infinity shares its level.
+    return F.floor(8 * F.least(F.log2(value + 1), F.lit(1024))).cast("int")
 
 
 def _learn_surprise(days: DataFrame) -> dict[str, Column]:

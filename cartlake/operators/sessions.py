@@ -64,6 +64,21 @@ def join_across_midnight(daily_sessions: DataFrame, gap: int = SESSION_GAP) -> D
     return pieces.where(~near_midnight).unionByName(joined)
 
 
+def bursts(rows: DataFrame, gap: int, **counted: Column) -> DataFrame:
+    """Each user's runs of rows at most ``gap`` apart, with how many meet each condition."""
+    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+    return (
+        _numbered(_fragments(rows, gap, *counts), gap, "user_id")
+        .groupBy("user_id", "session_number")
+        .agg(
+            F.min("session_start").alias("started_at"),
+            F.max("session_end").alias("ended_at"),
+            *[F.sum(name).alias(name) for name in counted],
+        )
+        .drop("session_number")
+    )
+
+
 def _fused(fragments: DataFrame, gap: int, *keys: str) -> DataFrame:
     return (
         _numbered(fragments, gap, *keys)

@@ -19,4 +19,5 @@ JOB_MODULES = (
     "payments",
     "users",
     "estimates",
+    "abuse",
 )

@@ -25,6 +25,7 @@ TABLES: dict[str, Columns] = {
     "topic_messages": MESSAGE_COLUMNS,
     "bronze_objects": {"object_key": "string", "written_at": "timestamp", "body": "string"},
     "template_documents": {"template_id": "bigint", "body": "string"},
+    "outlet_events": {"topic": "string"} | EVENT_FIELDS | {"landed_at": "timestamp"},
 }
 
 
@@ -42,6 +43,12 @@ def read_events(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return unite({topic: read_table(spark, data_dir, table_name(topic)) for topic in topics})
 
 
+def read_outlet_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_events`` of the second storefront. Rows of other topics are ignored."""
+    events = read_table(spark, data_dir, "outlet_events")
+    return events.where(events["topic"].isin(*TOPICS))
+
+
 def read_catalog_events(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """``read_events`` from the catalog table of each topic. Fields that a table lacks are null."""
 
