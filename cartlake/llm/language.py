@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from cartlake.llm.execution import (
     text_function,
 )
 from cartlake.llm.ppm import MAX_ORDER, ContextTree, grams_of
+from cartlake.session import broadcast_if_small
 
 ORDER = 4
 MODEL_GRAMS = 1_000_000
@@ -62,8 +63,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the grams of every document that has a ``lang``, and freeze them in a tree for each.
 
-    The trees together keep at most ``model_grams`` grams, an equal number of each language's most
-    frequent ones, which bounds what is collected and broadcast.
+    The trees together keep at most ``model_grams`` grams, an equal share for each language, which
+    bounds what is collected and broadcast. Where a language has more, its rare grams give up their
+    oldest bytes until they fit, and so still count in the shorter contexts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
@@ -74,11 +76,12 @@ def fit_languages(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    kept = _most_frequent(counts, model_grams).toArrow()
+    kept = _shortened_to_fit(counts, order, model_grams).toArrow()
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+        grams, totals, depths = (own[name].to_numpy() for name in ("gram", "count", "depth"))
+        trees[lang] = ContextTree(grams, totals, order, depths)
     return LanguageModel(trees, order)
 
 
@@ -104,19 +107,39 @@ def _count_grams(order: int, batches: Batches) -> Batches:
                 )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """Find each language's cut from a histogram of its counts, without sorting its grams."""
-    share = limit // max(counts.select("lang").distinct().count(), 1)
+def _shortened_to_fit(counts: DataFrame, order: int, limit: int) -> DataFrame:
+    """At most ``limit`` counted grams, each with the ``depth`` of context that it has kept.
+
+    No count is lost while a language's share has room for its single bytes ``2 ** order`` times.
+    """
+    room, kept = limit // max(counts.select("lang").distinct().count(), 1), []
+    for depth in range(order, -1, -1):
+        judged = _with_fits(counts, room >> (order - depth))
+        kept.append(judged.where("fits").select(*counts.columns, F.lit(depth).alias("depth")))
+        rare = judged.where("NOT fits").withColumn("gram", F.shiftright("gram", 8))
+        counts = stored(rare.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+        if counts.isEmpty():
+            break
+    return reduce(DataFrame.union, kept)
+
+
+def _with_fits(counts: DataFrame, room: int) -> DataFrame:
+    """Mark all of a language's grams if there is ``room``, or else the commonest that fill half.
+
+    The cut is found from a histogram of the counts, without sorting the grams.
+    """
     # Grams of about equal count are told apart by a hash, so that the cut can fall among them.
     level = F.floor(16 * F.log2("count")) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
     ranked = counts.withColumn("level", level)
-    from_the_top = Window.partitionBy("lang").orderBy(F.desc("level"))
+    language = Window.partitionBy("lang")
+    from_the_top = F.sum("count").over(language.orderBy(F.desc("level")))
     cuts = (
         ranked.groupBy("lang", "level")
         .count()
-        .withColumn("grams", F.sum("count").over(from_the_top))
-        .where(F.col("grams") <= share)
+        .withColumn("fits", (F.sum("count").over(language) <= room) | (2 * from_the_top <= room))
+        .where("fits")
         .groupBy("lang")
         .agg(F.min("level").alias("cut"))
     )
-    return ranked.join(F.broadcast(cuts), "lang").where("level >= cut").select(*counts.columns)
+    fits = F.coalesce(F.col("level") >= F.col("cut"), F.lit(False))
+    return ranked.join(broadcast_if_small(cuts), "lang", "left").withColumn("fits", fits)

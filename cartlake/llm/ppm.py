@@ -48,16 +48,24 @@ class ContextTree:
 
     Each level of the tree is two sorted tables: the count of each gram, and for each context its
     total, its number of distinct bytes, and the total of those same bytes one level up.
+
+    ``depths`` gives the length of each gram's context, by default ``order``. A gram counts at that
+    level and at all shorter ones.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, order: int, depths: np.ndarray | None = None
+    ):
         self.order, self._levels = order, []
-        level = _Table.summing(grams, counts)
+        depths = np.full(len(grams), order) if depths is None else depths
+        level = _Table.summing(grams[depths == order], counts[depths == order])
         for depth in range(order, -1, -1):
-            grams, counts = level.keys[:-1], level.numbers[0, :-1]
-            shorter = _Table.summing(grams >> 8, counts)
+            keys, totals, joining = level.keys[:-1], level.numbers[0, :-1], depths == depth - 1
+            shorter = _Table.summing(
+                np.append(keys >> 8, grams[joining]), np.append(totals, counts[joining])
+            )
             contexts = _Table.summing(
-                _context(grams, depth), counts, np.ones_like(counts), shorter[grams >> 8][0]
+                _context(keys, depth), totals, np.ones_like(totals), shorter[keys >> 8][0]
             )
             self._levels.append((depth, level, contexts))
             level = shorter

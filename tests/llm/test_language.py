@@ -80,6 +80,20 @@ def test_odd_rows_and_a_pruned_model(fragmented, model_grams):
     assert [verdicts[n] for n in (1, 2, 3, 9001, 9002, 9004)] == ["hard", "soft", *["und"] * 4]
 
 
+def test_a_model_that_is_cut_to_size_still_counts_every_byte(spark):
+    texts = [*(prose(n, 80, SOUNDS["soft"] + SOUNDS["hard"]) for n in range(30)), "a rare q"]
+    known = documents(spark, list(enumerate(texts)), lang=["one"] * len(texts))
+    small, whole = fit_languages(known, model_grams=400).trees["one"], tree_of(texts, 4)
+    grams = np.unique(grams_of(pa.array(texts), 4).values)
+    assert len(grams) > 400
+    assert not np.allclose(small.code_lengths(grams), whole.code_lengths(grams))
+    # After an unknown context, a byte is priced by its count in the whole corpus.
+    every_byte = np.arange(256) << 32
+    assert small.code_lengths(every_byte) == pytest.approx(whole.code_lengths(every_byte))
+    for context in np.unique(grams & 0xFFFFFFFF):
+        assert np.exp2(-small.code_lengths(every_byte + context)).sum() == pytest.approx(1)
+
+
 def test_ties_and_empty_tables(spark):
     twins = fit_languages(documents(spark, [(1, "same"), (2, "same")], lang=["b", "a"]))
     asked = documents(spark, [(1, "same")])
