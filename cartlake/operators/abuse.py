@@ -80,7 +80,10 @@ def scripted_browsing(events: DataFrame, rules: AbuseRules = AbuseRules()) -> Da
 
 
 def card_testing(events: DataFrame, rules: AbuseRules = AbuseRules()) -> DataFrame:
-    """Runs of small card payments in which most orders fail. The evidence is the failed orders."""
+    """Runs of small card payments in which most orders fail. The evidence is the failed orders.
+
+    Without any successful payment to compare with, none is small.
+    """
     succeeded = F.col("payment_status") == "SUCCESS"
     outcomes = checkpointed(
         user_rows(events, PAYMENTS)
