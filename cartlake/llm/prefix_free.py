@@ -77,16 +77,19 @@ def repeated_starts(texts: Ragged, length: int, copies: np.ndarray) -> np.ndarra
     previous[order[1:]] = order[:-1]
     suffixes = np.flatnonzero(previous >= 0)
     differs = np.ones(len(texts.values), bool)
-    differs[suffixes] = _common_prefixes(texts, suffixes, previous[suffixes]) < length
+    differs[suffixes] = _common_prefixes(texts, suffixes, previous[suffixes], length) < length
     interval = np.cumsum(differs[order])
     occurrences = np.bincount(interval, texts.per_value(copies)[order])
     return np.sort(order[occurrences[interval] > 1])
 
 
-def _common_prefixes(texts: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _common_prefixes(
+    texts: Ragged, left: np.ndarray, right: np.ndarray, enough: int
+) -> np.ndarray:
     """How many bytes pairs of suffixes share, for pairs in order of position.
 
     A pair that lies one byte after an agreeing pair shares one byte less, so few are compared.
+    Counts below ``enough`` are exact. A comparison ends once all pairs that rest on it reach that.
     """
     data, ends = texts.values, texts.per_value(texts.ends)
     limits = np.minimum(ends[left] - left, ends[right] - right)
@@ -94,8 +97,10 @@ def _common_prefixes(texts: Ragged, left: np.ndarray, right: np.ndarray) -> np.n
     compared[1:] = (np.diff(left) != 1) | (np.diff(right) != 1)
     compared[1:] |= ((data[left] != data[right]) | (limits == 1))[:-1]
     heads = np.flatnonzero(compared)
-    shared = _match_lengths(data, left[heads], right[heads], limits[heads])
-    return np.repeat(left[heads] + shared, np.diff(heads, append=len(left))) - left
+    pairs = np.diff(heads, append=len(left))
+    needed = np.minimum(limits[heads], enough + pairs - 1)
+    shared = _match_lengths(data, left[heads], right[heads], needed)
+    return np.repeat(left[heads] + shared, pairs) - left
 
 
 def _match_lengths(

@@ -95,13 +95,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all passages that occur twice are removed."""
-    return find_repeats(read_documents(spark, data_dir)).select(
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    ``n_passage_bytes`` also counts the passages of over 50 words that are too short for that.
+    """
+    return find_repeats(read_documents(spark, data_dir), with_passages=True).select(
         "doc_id",
         "n_bytes",
         spans.total_length(F.col("repeats")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        spans.total_length(F.col("passages")).alias("n_passage_bytes"),
     )
 
 

@@ -40,6 +40,9 @@ from cartlake.llm.prefix_free import HASH_STRIDE, repeated_starts, rolling_hashe
 from cartlake.llm.ragged import Ragged, changes, run_bounds
 
 LENGTH = 400
+PASSAGE_WORDS = 50
+# Fifty words of prose take at least this many bytes.
+SHORTEST_PASSAGE_BYTES = 200
 SHARD_BYTES = 2 * MEGABYTE
 _PERIODIC_BYTES = 8192
 _SNIPPET = ["anchor", "digest"]
@@ -49,23 +52,41 @@ _CUTS = (
 )
 _SNIPPETS = "key_id long, key_hash long, copies long, crowded boolean, bytes binary"
 _SPANS = "key_id long, key_hash long, start long, end long"
+_RUNS = (
+    "key_id long, text_hash long, copies long, start long, end long, "
+    "is_passage boolean, bytes binary"
+)
+
+
+def is_passage(repeat: bytes) -> bool:
+    """Whether a run of repeated bytes is long enough to matter, in bytes or in words."""
+    return len(repeat) >= LENGTH or len(repeat.split()) > PASSAGE_WORDS
 
 
 def find_repeats(
-    documents: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    length: int = LENGTH,
+    shard_bytes: int = SHARD_BYTES,
+    with_passages: bool = False,
 ) -> DataFrame:
     """For each document, its ``repeats`` as maximal spans of UTF-8 bytes, and the bytes ``kept``.
 
     A byte is repeated if it lies in ``length`` bytes that also start anywhere else, in the same
     document or another. All occurrences count, the first too, and so do overlapping ones. Repeated
     rows repeat each other. A null text is empty.
+
+    Over 50 words can repeat in fewer bytes than that. ``with_passages`` therefore also reports the
+    ``passages``: the maximal spans that repeats of 200 bytes (``length``, if that is less) cover
+    and for which ``is_passage`` holds. They do not change what is kept.
     """
-    marked = _with_repeats(documents.select("doc_id", "text"), length, shard_bytes)
-    marked = marked.select("document.*", "repeats")
+    search = _repeats_and_passages if with_passages else _repeats
+    found = search(_texts(documents), length, shard_bytes)
+    span_columns = found.drop(*ROW_KEY).columns
+    marked = _marked(documents.select("doc_id", "text"), found).select("document.*", *span_columns)
     return marked.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
-        "repeats",
+        *span_columns,
         _remainder(b"".join, "binary")(text_or_empty(), "repeats").alias("kept"),
     )
 
@@ -92,7 +113,7 @@ def remove_repeats(
     if kind := dict(documents.dtypes).get("n_chars"):
         shortened = shortened.withField("n_chars", F.length(rest).cast(kind))
     return (
-        _with_repeats(documents, length, shard_bytes)
+        _marked(documents, _repeats(_texts(documents), length, shard_bytes))
         .withColumn("rest", _remainder(join, "string", is_removed)(affected, "repeats"))
         .where(~changed | rest.rlike(r"\S"))
         .select(F.when(changed, shortened).otherwise(F.col("document")).alias("document"))
@@ -100,25 +121,74 @@ def remove_repeats(
     )
 
 
-def _with_repeats(documents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _texts(documents: DataFrame) -> DataFrame:
+    content = F.col("text").cast("binary").alias("bytes")
+    return documents.select(*row_key(), F.lit(1).cast("long").alias("copies"), content)
+
+
+def _marked(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Each whole ``document`` with the arrays of spans that were found in its text."""
+    arrays = [F.coalesce(name, F.array()).alias(name) for name in found.drop(*ROW_KEY).columns]
+    keyed = documents.select(whole_row(), *row_key())
+    return keyed.join(found, ROW_KEY, "left").select("document", *arrays)
+
+
+def _repeats(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The ``repeats`` of each keyed text that has any."""
     if length < 1:
         raise ValueError("A repeat has at least one byte.")
-    content = F.col("text").cast("binary").alias("bytes")
-    texts = documents.select(*row_key(), F.lit(1).cast("long").alias("copies"), content)
     anchors = sorted({max(length // 4, 1), length - length // 10, length})
-    repeats = (
+    return stored(
         _repeated_spans(texts, length, anchors, shard_bytes)
         .groupBy(ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
         .withColumn("repeats", spans.merged(F.col("repeats")))
     )
-    return (
-        documents.select(whole_row(), *row_key())
-        .join(stored(repeats), ROW_KEY, "left")
-        .select("document", F.coalesce("repeats", F.array()).alias("repeats"))
+
+
+def _repeats_and_passages(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The ``repeats`` and ``passages`` of keyed texts.
+
+    Every occurrence of a long repeat lies within a run of short ones, so only those runs are
+    searched a second time.
+    """
+
+    def in_text(span: Column) -> Column:
+        return F.struct(*((F.col("start") + span[edge]).alias(edge) for edge in ("start", "end")))
+
+    short = _repeats(texts, min(length, SHORTEST_PASSAGE_BYTES), shard_bytes)
+    runs = map_batches(texts.join(short, ROW_KEY), _extract_runs, _RUNS)
+    runs = stored(runs.withColumn("key_hash", F.xxhash64("bytes")))
+    long = _repeats(runs.select(*ROW_KEY, "copies", "bytes"), length, shard_bytes)
+    repeats = F.flatten(F.collect_set(F.transform("repeats", in_text)))
+    passages = F.collect_set(F.when(F.col("is_passage"), F.struct("start", "end")))
+    return stored(
+        runs.join(long, ROW_KEY, "left")
+        .groupBy("key_id", F.col("text_hash").alias("key_hash"))
+        .agg(F.sort_array(repeats).alias("repeats"), F.sort_array(passages).alias("passages"))
     )
 
 
+def _extract_runs(batches: Batches) -> Batches:
+    """Each of the ``repeats`` as a text of its own, with its place in the text it came from."""
+    for batch in resized(batches, "bytes", 2 * MEGABYTE):
+        texts, runs = Ragged.from_binary(batch["bytes"]), batch["repeats"].flatten()
+        row = np.repeat(np.arange(len(batch)), batch["repeats"].value_lengths().to_numpy())
+        starts, ends = runs.field("start").to_numpy(), runs.field("end").to_numpy()
+        contents = _slices(texts, texts.starts[row] + starts, texts.starts[row] + ends)
+        yield pa.record_batch(
+            {
+                "key_id": batch["key_id"].take(row),
+                "text_hash": batch["key_hash"].take(row),
+                "copies": batch["copies"].take(row),
+                "start": starts,
+                "end": ends,
+                "is_passage": pa.array(map(is_passage, contents), pa.bool_()),
+                "bytes": pa.array(contents, pa.binary()),
+            }
+        )
+
+
 def _repeated_spans(
     texts: DataFrame, length: int, anchors: Sequence[int], shard_bytes: int
 ) -> DataFrame:

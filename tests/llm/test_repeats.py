@@ -25,6 +25,12 @@ def brute_force(rows, length):
         yield doc_id, len(text), [run.span() for run in re.finditer(b"x+", removed)], kept
 
 
+def brute_force_passages(rows):
+    """Each row's maximal spans of 200-byte repeats that have 400 bytes or over 50 words."""
+    for (_, text), (_, _, spans, _) in zip(rows, brute_force(rows, 200), strict=True):
+        yield [(a, b) for a, b in spans if b - a >= 400 or len(text.encode()[a:b].split()) > 50]
+
+
 def assert_exact(spark, rows, length, **options):
     found = find_repeats(documents(spark, rows), length, **options).collect()
     actual = [(r.doc_id, r.n_bytes, list(map(tuple, r.repeats)), bytes(r.kept)) for r in found]
@@ -32,13 +38,44 @@ def assert_exact(spark, rows, length, **options):
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus_rows):
+    totals = [sum(b - a for a, b in spans) for spans in brute_force_passages(corpus_rows)]
+    found = brute_force(corpus_rows, 400)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(corpus_rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), total)
+        for (doc_id, size, spans, kept), total in zip(found, totals, strict=True)
     ]
     assert_same_rows(queries.repeated_passages(spark, corpus_dir), expected)
 
 
+def test_a_passage_of_short_words_is_reported_but_not_removed(spark, tmp_path):
+    passage, fewer = (" ".join(f"{count}w{n:02}" for n in range(count)) for count in (51, 50))
+    rows = [(1, f"<{passage}>"), (2, f"[{passage}]"), (3, f"<{fewer}>"), (4, f"[{fewer}]")]
+    rows += [(5, prose("alone", 200)), (6, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(1, 0, 305), (2, 0, 305), (3, 0, 0), (4, 0, 0), (5, 0, 0), (6, 0, 0)]
+    assert_same_rows(report.select("doc_id", "n_removed", "n_passage_bytes"), expected)
+
+
+def test_repeats_stay_exact_within_passages(fragmented):
+    text = prose("passage", 500, ("ka", "lo", "mi", "ne"))
+    rows = [
+        (1, f"é{text}"),
+        (2, f"<{text[:300]}> <{text[250:650]}> <{text[600:850]}> <{text[800:1300]}>"),
+        (2, f"[{text[1400:1799]}] [{text[2000:2400]}]"),
+        (3, f"{prose('inner', 90)} | {prose('inner', 90)}"),
+        (4, "b" * 400),
+        (5, "c" * 401),
+        *ODD_ROWS,
+    ]
+    actual = [
+        (r.doc_id, r.n_bytes, [*map(tuple, r.repeats)], bytes(r.kept), [*map(tuple, r.passages)])
+        for r in find_repeats(documents(fragmented, rows), with_passages=True).collect()
+    ]
+    expected = zip(brute_force(rows, 400), brute_force_passages(rows), strict=True)
+    assert_same_rows(actual, [(*row, passages) for row, passages in expected])
+
+
 def test_borderline_periodic_and_odd_rows(fragmented):
     passage = prose("passage", 200, ("ka", "lo", "mi", "ne"))
     rows = [
@@ -91,3 +128,7 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(find_repeats(documents(spark, []))) == []
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert rows_of(find_repeats(documents(spark, []), with_passages=True)) == []
