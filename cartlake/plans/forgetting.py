@@ -12,7 +12,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.operators.gold import SUMMARIES, Summary
@@ -22,7 +22,7 @@ from cartlake.plans.repairs import released_table
 from cartlake.session import checkpointed, concurrently
 from cartlake.sources.folders import Location
 from cartlake.sources.lake import Lake
-from cartlake.sources.partitions import dates_of, is_before
+from cartlake.sources.partitions import NULL_PARTITION, dates_of, is_before
 from cartlake.sources.tables import AppendTable
 
 Remove = Callable[[Location], object]
@@ -49,42 +49,59 @@ def erase_users(lake: Lake, users: DataFrame, remove: Remove) -> None:
     Only files that hold such rows are rewritten. The raw layer and the tables that streams keep are
     not touched, and order and payment totals of expired dates, which name nobody, stay as they are.
     """
+    tables = [lake.silver, lake.quarantine, released_table(lake)]
+    # Before the list grows, or these would take out rows that gold has not been corrected for.
+    concurrently(lake.spark, partial(_finish_rewrites, lake, remove=remove), tables)
+
     listed = users.select("user_id").dropna().distinct()
     new = checkpointed(policies.by_erasure(lake, listed, erased=False))
     if not new.isEmpty():
         policies.erased_users(lake).append(new, uuid.uuid4().hex)
 
+    found = concurrently(lake.spark, partial(_holders, lake), tables)
+    holders = {table.name: rows for table, rows in zip(tables, found, strict=True)}
     # Gold goes first, since silver's rows are what tells which of its dates are affected.
-    concurrently(lake.spark, partial(_correct_gold, lake, remove=remove), SUMMARIES)
-    tables = [lake.silver, lake.quarantine, released_table(lake)]
-    concurrently(lake.spark, partial(_rewrite, lake, remove=remove), tables)
+    correct = partial(_correct_gold, lake, in_silver=holders[lake.silver.name], remove=remove)
+    concurrently(lake.spark, correct, SUMMARIES)
+    concurrently(lake.spark, lambda each: _rewrite(lake, each, holders[each.name], remove), tables)
     register_silver(lake)
 
 
-def _correct_gold(lake: Lake, summary: Summary, remove: Remove) -> None:
+def _holders(lake: Lake, table: AppendTable) -> list[Row]:
+    """Each ``file`` and ``topic`` with erased rows, and the file's partition values as text."""
+    rows = table.read().withColumn("file", F.input_file_name())
+    file = F.substring_index("file", "/", -len(table.partition_by) - 1).alias("file")
+    keys = [F.col(name).cast("string") for name in sorted({"topic", *table.partition_by})]
+    # These are some of the names that Spark has just listed to plan the scan.
+    return policies.by_erasure(lake, rows, erased=True).select(file, *keys).distinct().collect()
+
+
+def _correct_gold(lake: Lake, summary: Summary, in_silver: list[Row], remove: Remove) -> None:
     table = gold_table(lake, summary)
     if not table.exists():
         return
-    names_users = "user_id" in summary.columns
-
-    def source(dates: set[str] | None = None) -> DataFrame:
-        if names_users:
-            return table.read(dates)
-        return lake.silver.read(dates).where(F.col("topic") == summary.topic)
-
-    if dates := dates_of(policies.by_erasure(lake, source(), erased=True)):
-        others = policies.by_erasure(lake, source(dates), erased=False)
-        table.replace(others if names_users else summary.build(others), dates)
+    others = partial(policies.by_erasure, lake, erased=False)
+    if "user_id" in summary.columns:
+        # Such a summary also names users on dates that silver has given up.
+        if dates := dates_of(policies.by_erasure(lake, table.read(), erased=True)):
+            table.replace(others(table.read(dates)), dates)
+    elif dates := {row.date or NULL_PARTITION for row in in_silver if row.topic == summary.topic}:
+        table.replace(summary.build(others(lake.silver.read(dates))), dates)
     table.register()
     for folder in table.superseded():
         _discard(Location(lake.spark, folder), remove)
 
 
-def _rewrite(lake: Lake, table: AppendTable, remove: Remove) -> None:
+def _rewrite(lake: Lake, table: AppendTable, holders: list[Row], remove: Remove) -> None:
     """Replace the files that hold erased rows. Their list is recorded before anything changes."""
-    begun, finished = (table.folder / "_erasures" / state for state in ("begun", "finished"))
+    if files := sorted({unquote(row.file) for row in holders}):
+        _erasures(table, "begun").write_record(f"erasure-{uuid.uuid4().hex}", {"files": files})
+        _finish_rewrites(lake, table, remove)
+
 
-    def finish(name: str) -> None:
+def _finish_rewrites(lake: Lake, table: AppendTable, remove: Remove) -> None:
+    begun, finished = _erasures(table, "begun"), _erasures(table, "finished")
+    for name in set(begun.names()).difference(finished.names()):
         files = begun.read_record(name)["files"]
         if not table.has_load(name):
             table.append(policies.by_erasure(lake, table.read_files(files), erased=False), name)
@@ -94,16 +111,9 @@ def _rewrite(lake: Lake, table: AppendTable, remove: Remove) -> None:
                 _discard(table.folder / path, remove)
         (finished / name).touch()
 
-    for interrupted in set(begun.names()).difference(finished.names()):
-        finish(interrupted)
-    rows = table.read().withColumn("file", F.input_file_name())
-    holders = policies.by_erasure(lake, rows, erased=True)
-    paths = holders.select(F.substring_index("file", "/", -len(table.partition_by) - 1)).distinct()
-    # These are some of the names that Spark has just listed to plan the scan.
-    if files := [unquote(path) for (path,) in paths.collect()]:
-        name = f"erasure-{uuid.uuid4().hex}"
-        begun.write_record(name, {"files": files})
-        finish(name)
+
+def _erasures(table: AppendTable, state: str) -> Location:
+    return table.folder / "_erasures" / state
 
 
 def _discard(obsolete: Location, remove: Remove) -> None:

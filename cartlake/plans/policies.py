@@ -29,7 +29,7 @@ def erased_users(lake: Lake) -> AppendTable:
 
 def by_erasure(lake: Lake, rows: DataFrame, erased: bool) -> DataFrame:
     """The rows of erased users, or all the others. A row without a user id goes by its payload."""
-    listed = erased_users(lake).read().distinct()
+    listed = erased_users(lake).read()
     named = rows if "user_id" in rows.columns else _with_user(rows)
     return named.join(listed, "user_id", "semi" if erased else "anti").select(rows.columns)
 
