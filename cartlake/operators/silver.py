Parse raw lines once for silver and the quarantine

Symptom: daily_lake_run read and parsed every raw line twice to build silver, once for the usable events and once for the rejects.
Evidence: On 0.02 GB the quarantine's pass read all 282,938 lines again and took 21 of the run's 106 JVM CPU seconds, to keep under 3% of them.
Fix: The daily build decodes each load once into a checkpoint that both tables are written from, without the usable events' payloads unless added fields or retention need them. A lake with an erasure list keeps the two passes, so erased rows are never copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 719 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.77 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2006 -> 1750 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 23.50 -> 16.18 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 569 -> 573 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.77 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -1,5 +1,6 @@
 """Deciding which events enter the wide silver table, and in what form."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,18 +52,31 @@ def screen_events(events: DataFrame) -> Screened:
     return Screened(timed(events), _rejects(events, _time_flaw()))
 
 
-def screen_messages(messages: DataFrame) -> Screened:
-    """Split the event topics' messages into typed events and unchanged rejects."""
-    rejected = _with_reason(decode(subscribed(messages), _FIELDS_THAT_DECIDE))
+def screen_messages(
+    messages: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> Screened:
+    """Split the event topics' messages into typed events and unchanged rejects.
+
+    Each part reads and parses the messages by itself, unless there is a function to ``keep`` them.
+    That is given the decoded rows, the rejects with their ``reason``, and returns a stored copy.
+    """
+    fields = tuple(EVENT_FIELDS) if keep else _FIELDS_THAT_DECIDE
+    judged = _with_reason(decode(subscribed(messages), fields))
+    if keep:
+        judged = keep(judged)
     return Screened(
-        usable_events(messages),
-        rejected.where(F.col("reason").isNotNull()).select(*messages.columns, "reason"),
+        usable_events(judged if keep else messages),
+        judged.where(F.col("reason").isNotNull()).select(*messages.columns, "reason"),
     )
 
 
 def usable_events(messages: DataFrame) -> DataFrame:
-    """The typed events of the payloads that are strict, well-typed JSON with a valid time."""
-    return timed(decode(subscribed(messages)).where(~F.col("is_mistyped")))
+    """The typed events of the payloads that are strict, well-typed JSON with a valid time.
+
+    Messages that are already decoded are not parsed again.
+    """
+    decoded = messages if "is_mistyped" in messages.columns else decode(subscribed(messages))
+    return timed(decoded.where(~F.col("is_mistyped")))
 
 
 def has_malformed_time() -> Column:

@@ -22,6 +22,7 @@ from cartlake.plans.layers import (
     create_silver_from_raw,
     refresh_from_raw,
     register_silver,
+    screen_once,
 )
 from cartlake.schemas import TOPICS
 from cartlake.sources.dataset import read_catalog_events
@@ -38,7 +39,10 @@ def tasks_for_raw(lake: Lake, strict: bool = False, incremental: bool = False) -
     """The batch over the lake's raw files. If ``strict``, a malformed time fails the build."""
 
     def screen(lines: DataFrame) -> Screened:
-        return screen_strictly(decode(lines)) if strict else screen_messages(lines)
+        if strict:
+            return screen_strictly(decode(lines))
+        # A refresh makes a checkpoint of its own.
+        return screen_messages(lines) if incremental else screen_once(lake, lines)
 
     build_silver = refresh_from_raw if incremental else create_silver_from_raw
     return _tasks(lake, partial(crawl_raw, lake), partial(build_silver, lake, screen))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.gold import SUMMARIES, Summary
 from cartlake.operators.silver import Screened, screen_messages, with_payload_fields
-from cartlake.plans.policies import admitted, retention_cutoff
+from cartlake.plans.policies import admitted, erased_users, retention_cutoff
 from cartlake.session import checkpointed, concurrently
 from cartlake.sources import catalog
 from cartlake.sources.lake import SILVER_TABLE, Lake, PayloadFields
@@ -43,6 +43,21 @@ def as_stored(lake: Lake, screened: Screened) -> Screened:
     return Screened(accepted.select(*lake.silver.columns), rejected.select(reject_columns))
 
 
+def screen_once(lake: Lake, messages: DataFrame) -> Screened:
+    """``screen_messages`` with one pass over the messages for both silver and the quarantine."""
+    if erased_users(lake).exists():
+        # The checkpoint would be a new copy of those users' rows.
+        return screen_messages(messages)
+
+    def keep(judged: DataFrame) -> DataFrame:
+        # A usable event's payload is needed only to read added fields, or to refuse it as expired.
+        if not (lake.added_fields() or retention_cutoff(lake)):
+            judged = judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        return checkpointed(judged)
+
+    return screen_messages(messages, keep)
+
+
 def append_silver(lake: Lake, screened: Screened, load_id: str) -> bool:
     """Add a load to silver and its rejects to the quarantine. Returns whether it was new.
 

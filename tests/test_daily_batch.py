@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.gold import ORDER_SUMMARY, PAYMENT_SUMMARY, SUMMARIES, USER_SUMMARY
-from cartlake.operators.silver import screen_events
-from cartlake.plans import daily, layers, serving
+from cartlake.operators.silver import screen_events, screen_messages
+from cartlake.plans import daily, layers, policies, serving
 from cartlake.plans.crawl import crawl_raw
 from cartlake.plans.reconciliation import reconcile
 from cartlake.schemas import ORDERS, TOPICS, table_name
 from cartlake.sources import intake
-from tests.compare import files_under, rows_of
+from tests.compare import assert_same_rows, files_under, rows_of
 from tests.faults import before_a_change_is_recorded, before_a_load_is_finished
 from tests.rows import (
     events_frame,
@@ -215,3 +215,42 @@ def test_a_backfill_rebuilds_its_range_even_where_silver_has_nothing(spark, lake
     assert gold(lake, ORDER_SUMMARY) == [(1, 0, 0, 100.0, MONDAY), (2, 0, 0, 200.0, TUESDAY)]
     with pytest.raises(ValueError, match="before it starts"):
         layers.backfill_gold(lake, ORDER_SUMMARY, WEDNESDAY, TUESDAY)
+
+
+def land_odd_lines(lake):
+    # The damaged lines are made up for the test.
+    sent = [
+        *[order("A", "CREATED", coupon_code="SPRING")] * 2,
+        order(None, None, iso(days=1), user_id=None),
+        order("B", "CREATED", iso(days=1), currency=1.5),
+        order("C", "CREATED", order_amount="much"),
+        *[order("D", "CREATED", time) for time in (None, "", "no time", "no time")],
+    ]
+    lines = [*map(payload_of, sent), "", " ", "{}", "[]", "null", '{"user_id": "USR-1", "cut']
+    write_raw_file(lake, f"topic={ORDERS}/date=2026-01-05/hour=09/odd.json", *lines)
+
+
+def test_silver_and_the_quarantine_share_one_reading_of_the_raw_files(lake, monkeypatch):
+    land_odd_lines(lake)
+    monkeypatch.setattr(layers, "append_together", append := Mock(wraps=layers.append_together))
+    monkeypatch.setattr(layers, "checkpointed", store := Mock(wraps=layers.checkpointed))
+    daily.tasks_for_raw(lake)["silver_build"]()
+    assert [rows.inputFiles() for _, rows in append.call_args.args[0]] == [[], []]
+    store.assert_called_once()
+    assert store.call_args.args[0].where("reason IS NULL AND payload IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("setting", ["plain", "widened", "cutoff", "erasure"])
+def test_one_reading_stores_the_same_odd_lines_as_two(spark, lake, setting, monkeypatch):
+    land_odd_lines(lake)
+    if setting == "widened":
+        lake.add_fields({"coupon_code": ("string", "coupon_code")})
+    elif setting == "cutoff":
+        policies.record_cutoff(lake, TUESDAY)
+    elif setting == "erasure":
+        policies.erased_users(lake).append(events_frame(spark, visit("USR-1")), "requests")
+        monkeypatch.setattr(layers, "checkpointed", lambda _: pytest.fail("Copied erased rows."))
+    daily.tasks_for_raw(lake)["silver_build"]()
+    accepted, rejected = layers.as_stored(lake, screen_messages(lake.raw.lines()))
+    assert_same_rows(lake.silver.read(), accepted)
+    assert_same_rows(lake.quarantine.read().drop("load_id"), rejected)
