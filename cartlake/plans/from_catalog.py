@@ -40,7 +40,7 @@ def run_from_catalog(
     load_id = f"catalog-{uuid.uuid4().hex}"
     if loaded and only_later:
         new = events.where(_landed_by(marks) & ~_landed_by(loaded))
-        layers.refresh(lake, screen_events(new), load_id)
+        layers.refresh_from_events(lake, new, load_id)
     else:
         surveyed = events.where(_landed_by(marks) | F.col("landed_at").isNull())
         _catch_up(lake, screen_events(surveyed), load_id)
